@@ -14,17 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, prefix_scan, resolve_width, seq_bucket
+from kestrel.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, bucket_column, prefix_scan
 
 
 def number_rows(df: DataFrame, *, key: str = "id", order=("seq",), name: str = "n",
                 bucket_width="auto") -> DataFrame:
     """Add ``name`` = 1-based position of the row within its key along ``order``."""
-    first = order[0]
-    width = resolve_width(df, first, bucket_width)
+    bucket = bucket_width if not isinstance(bucket_width, (str, int)) else bucket_column(
+        df, order[0], bucket_width)
     return prefix_scan(df, keys=[key], order=[F.col(c) for c in order],
-                       aggs=[Agg(name, "sum", F.lit(1).cast("bigint"))],
-                       bucket=seq_bucket(first, width))
+                       aggs=[Agg(name, "sum", F.lit(1).cast("bigint"))], bucket=bucket)
 
 
 def count_window(df: DataFrame, *, aggs, key: str = "id", order=("seq",), size: int = 10,
@@ -33,12 +32,12 @@ def count_window(df: DataFrame, *, aggs, key: str = "id", order=("seq",), size:
     to aggregate expressions (e.g. ``F.avg("temperature")``) evaluated over the
     frame of the last ``size`` rows.  Returns the firing rows with ``n`` and the aggregates
     added."""
-    width = resolve_width(df, order[0], bucket_width)
-    numbered = number_rows(df, key=key, order=order, bucket_width=width)
+    bucket = bucket_column(df, order[0], bucket_width)
+    numbered = number_rows(df, key=key, order=order, bucket_width=bucket)
     if block_rows == "auto":
         # Blocks are needed exactly when the input is large enough for the
         # numbering scan to be split.
-        block_rows = None if width is None else DEFAULT_ROWS_PER_BUCKET
+        block_rows = None if bucket is None else DEFAULT_ROWS_PER_BUCKET
     w_cols = [key]
     if block_rows is not None:
         b = int(block_rows)

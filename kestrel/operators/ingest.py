@@ -12,11 +12,11 @@ the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.numbers import parse_double, parse_long
-from kestrel.functions.text import is_blank, java_trim, split_fields
+from kestrel.functions.text import is_blank, java_trim
 
 # The reading a blank line stands for: the four-letter id "null", time 0, 0 degrees.
 SENTINEL_ID = "null"
@@ -26,33 +26,35 @@ SENTINEL_TEMPERATURE = 0.0
 VALID, BLANK, INVALID = "valid", "blank", "invalid"
 
 
-def parse_reading(value: Column) -> Column:
-    """A struct ``(status, id, timestamp, temperature)`` for one raw line.
+def tag_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add the parsed columns ``status, id, timestamp, temperature``.
 
     ``status`` is ``valid``, ``blank`` or ``invalid``; blank lines carry the
-    sentinel fields, invalid lines nulls.
+    sentinel fields, invalid lines nulls.  The parse is a chain of
+    projections, each computing an intermediate once: Catalyst keeps
+    projections apart when collapsing them would repeat a regular expression,
+    so every pattern runs once per line.
     """
-    fields = split_fields(value, ",")
-    f_id = F.try_element_at(fields, F.lit(1))
-    ts = parse_long(F.try_element_at(fields, F.lit(2)))
-    temp = parse_double(java_trim(F.try_element_at(fields, F.lit(3))))
-    ok = (F.size(fields) >= 3) & ts.isNotNull() & temp.isNotNull()
-    blank = is_blank(value)
-    status = F.when(blank, F.lit(BLANK)).when(ok, F.lit(VALID)).otherwise(F.lit(INVALID))
-    return F.struct(
-        status.alias("status"),
-        F.when(blank, F.lit(SENTINEL_ID)).when(ok, f_id).alias("id"),
-        F.when(blank, F.lit(SENTINEL_TIMESTAMP).cast("bigint")).when(ok, ts).alias("timestamp"),
-        F.when(blank, F.lit(SENTINEL_TEMPERATURE)).when(ok, temp).alias("temperature"),
-    )
-
-
-def tag_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add the parsed columns ``status, id, timestamp, temperature``."""
-    parsed = lines.withColumn("_parsed", parse_reading(F.col(value_col)))
-    return parsed.select(
-        *[c for c in lines.columns if c not in ("id", "timestamp", "temperature", "status")],
-        "_parsed.status", "_parsed.id", "_parsed.timestamp", "_parsed.temperature",
+    v = F.col(value_col)
+    base = [c for c in lines.columns if c not in ("id", "timestamp", "temperature", "status")]
+    step = lines.select(*base, F.regexp_replace(v, r",+\z", "").alias("_stripped"),
+                        is_blank(v).alias("_blank"))
+    step = step.select("*", F.when(v == "", F.array(F.lit("")))
+                       .when(F.col("_stripped") == "", F.array().cast("array<string>"))
+                       .otherwise(F.split(F.col("_stripped"), ",", -1)).alias("_f"))
+    step = step.select("*", F.try_element_at("_f", F.lit(1)).alias("_id"),
+                       F.try_element_at("_f", F.lit(2)).alias("_ts_text"),
+                       java_trim(F.try_element_at("_f", F.lit(3))).alias("_temp_text"))
+    step = step.select("*", parse_long(F.col("_ts_text")).alias("_ts"),
+                       parse_double(F.col("_temp_text")).alias("_temp"))
+    ok = (F.size("_f") >= 3) & F.col("_ts").isNotNull() & F.col("_temp").isNotNull()
+    blank = F.col("_blank")
+    return step.select(
+        *base,
+        F.when(blank, F.lit(BLANK)).when(ok, F.lit(VALID)).otherwise(F.lit(INVALID)).alias("status"),
+        F.when(blank, F.lit(SENTINEL_ID)).when(ok, F.col("_id")).alias("id"),
+        F.when(blank, F.lit(SENTINEL_TIMESTAMP).cast("bigint")).when(ok, F.col("_ts")).alias("timestamp"),
+        F.when(blank, F.lit(SENTINEL_TEMPERATURE)).when(ok, F.col("_temp")).alias("temperature"),
     )
 
 

@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.numbers import zero_rank
-from kestrel.operators.scan import Agg, prefix_scan, resolve_width, seq_bucket
+from kestrel.operators.scan import Agg, bucket_column, prefix_scan
 
 
 def _scan(readings, key, seq, aggs, bucket_width):
-    width = resolve_width(readings, seq, bucket_width)
     return prefix_scan(readings, keys=[key], order=[F.col(seq)], aggs=aggs,
-                       bucket=seq_bucket(seq, width))
+                       bucket=bucket_column(readings, seq, bucket_width))
 
 
 def rolling_max(readings: DataFrame, *, key: str = "id", seq: str = "seq",
@@ -69,7 +68,6 @@ def running_count(df: DataFrame, *, key: str, order, bucket_col: str, name: str
                   bucket_width="auto") -> DataFrame:
     """Add ``name`` = number of rows of the key so far, this row included,
     along ``order`` (whose first column is ``bucket_col``)."""
-    width = resolve_width(df, bucket_col, bucket_width)
     return prefix_scan(df, keys=[key], order=[F.col(c) for c in order],
                        aggs=[Agg(name, "sum", F.lit(1).cast("bigint"))],
-                       bucket=seq_bucket(bucket_col, width))
+                       bucket=bucket_column(df, bucket_col, bucket_width))

@@ -51,20 +51,32 @@ def _combine(kind: str, carry: Column, inner: Column) -> Column:
     return F.least(carry, inner)
 
 
-def auto_bucket_width(df: DataFrame, column: str,
-                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int | None:
-    """A bucket width for ``column`` so buckets hold about ``rows_per_bucket``
-    rows in total, or None when the whole input is smaller than one bucket.
-
-    Runs one small aggregate (min, max, count) over the input.
+def bucket_column(df: DataFrame, column: str, spec="auto", *,
+                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, min_buckets: int = 1) -> Column | None:
+    """A bucket expression monotone in ``column``, or None for an unsplit scan.
+
+    ``spec`` is an integer width (``column // width``), None, or ``"auto"``:
+    one aggregate pass reads the row count and the 0.1% and 99.9% quantiles
+    of the column, and buckets of equal width between those quantiles are
+    sized to hold about ``rows_per_bucket`` rows (at least ``min_buckets``
+    buckets).  Values outside the quantiles are clamped into the end buckets,
+    so a few outliers (such as the sentinel time 0) do not stretch the range.
     """
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"),
-                 F.count(F.lit(1)).alias("n")).first()
-    if row is None or row["n"] <= rows_per_bucket or row["lo"] is None:
+    if spec is None:
+        return None
+    if spec != "auto":
+        return F.floor(F.col(column) / F.lit(int(spec))).cast("bigint")
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.percentile_approx(column, [0.001, 0.999], 10000).alias("q")).first()
+    if row is None or row["n"] == 0 or row["q"] is None:
         return None
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    buckets = math.ceil(row["n"] / rows_per_bucket)
-    return max(1, math.ceil(span / buckets))
+    wanted = max(min_buckets, math.ceil(row["n"] / rows_per_bucket))
+    if wanted <= 1:
+        return None
+    lo, hi = int(row["q"][0]), int(row["q"][1])
+    width = max(1, math.ceil((hi - lo + 1) / wanted))
+    clamped = F.least(F.greatest(F.col(column), F.lit(lo)), F.lit(hi))
+    return F.floor((clamped - F.lit(lo)) / F.lit(width)).cast("bigint")
 
 
 def prefix_scan(df: DataFrame, *, keys, order, aggs, bucket: Column | None = None,
@@ -108,17 +120,3 @@ def prefix_scan(df: DataFrame, *, keys, order, aggs, bucket: Column | None = Non
         *[_combine(a.kind, F.col(f"_scan_c{i}"), F.col(f"_scan_in{i}")).alias(a.name)
           for i, a in enumerate(aggs)],
     )
-
-
-def seq_bucket(column: str, width: int | None) -> Column | None:
-    """``column // width`` as a bucket, or None for an unsplit scan."""
-    if width is None:
-        return None
-    return F.floor(F.col(column) / F.lit(int(width))).cast("bigint")
-
-
-def resolve_width(df: DataFrame, column: str, width) -> int | None:
-    """``width`` as given, or chosen from the data when it is ``"auto"``."""
-    if width == "auto":
-        return auto_bucket_width(df, column)
-    return width

@@ -1,8 +1,9 @@
-"""The sensor feed: raw landing-file lines parsed once into staged tables.
+"""The sensor feed: raw landing-file lines parsed once into a staged table.
 
-``reading_lines`` is parsed in one pass into two tables under the shared
-checkpoint folder: the typed readings (blank lines as the sentinel reading,
-flagged) and the quarantine of rejected lines.  Downstream queries read the
+``reading_lines`` is parsed in one pass into a table under the shared
+checkpoint folder, partitioned by parse status: the typed readings (valid
+lines, and blank lines as the sentinel reading) and the quarantine of
+rejected lines.  Downstream queries read the
 staged readings, so the string parsing runs once per input rather than once
 per query.  Stages are keyed by a fingerprint of the input file, so a changed
 input is parsed again.
@@ -30,23 +31,28 @@ def parse_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_feed(spark: SparkSession, data_dir: str, *, force: bool = False) -> str:
-    """Write the staged readings and quarantine tables if not present; return
-    their folder."""
-    stage = _stage_dir(spark, data_dir)
-    readings_path, quarantine_path = f"{stage}/readings", f"{stage}/quarantine"
-    done = path_exists(spark, f"{readings_path}/_SUCCESS") and path_exists(
-        spark, f"{quarantine_path}/_SUCCESS")
-    if done and not force:
-        return stage
+    """Parse the feed once into a staged table partitioned by parse status,
+    unless an up-to-date stage exists; return the table's folder.
+
+    ``status=valid`` and ``status=blank`` hold the readings, ``status=invalid``
+    is the quarantine: the raw line with its file and line number.  Raw text
+    is kept only for rejected and blank lines.  One write, one parse: the
+    status is computed once and the folders split the rows, so no filter has
+    to re-evaluate the parser.
+    """
+    path = f"{_stage_dir(spark, data_dir)}/lines"
+    if path_exists(spark, f"{path}/_SUCCESS") and not force:
+        return path
     tagged = parse_feed(spark, data_dir)
-    (tagged.where(F.col("status").isin(VALID, BLANK))
-        .select(F.col("line_id").alias("seq"), "id", "timestamp", "temperature",
-                (F.col("status") == BLANK).alias("blank"))
-        .write.mode("overwrite").parquet(readings_path))
-    (tagged.where(F.col("status").isin(INVALID, BLANK))
-        .select("line_id", "file_name", "line_no", "value", F.col("status").alias("reason"))
-        .write.mode("overwrite").parquet(quarantine_path))
-    return stage
+    keep_raw = F.col("status") != VALID
+    (tagged.select(
+        "line_id",
+        F.when(keep_raw, F.col("file_name")).alias("file_name"),
+        F.when(keep_raw, F.col("line_no")).alias("line_no"),
+        F.when(keep_raw, F.col("value")).alias("value"),
+        "id", "timestamp", "temperature", "status")
+     .write.mode("overwrite").partitionBy("status").parquet(path))
+    return path
 
 
 def sensor_readings(spark: SparkSession, data_dir: str, *, blank_sentinel: bool = True) -> DataFrame:
@@ -55,18 +61,18 @@ def sensor_readings(spark: SparkSession, data_dir: str, *, blank_sentinel: bool
     With ``blank_sentinel`` blank lines are the sentinel reading; without it
     they are rejected like any invalid line.
     """
-    df = spark.read.parquet(f"{stage_feed(spark, data_dir)}/readings")
-    if not blank_sentinel:
-        df = df.where(~F.col("blank"))
-    return df.select("seq", "id", "timestamp", "temperature")
+    df = spark.read.parquet(stage_feed(spark, data_dir))
+    keep = [VALID, BLANK] if blank_sentinel else [VALID]
+    return df.where(F.col("status").isin(keep)).select(
+        F.col("line_id").alias("seq"), "id", "timestamp", "temperature")
 
 
 def sensor_quarantine(spark: SparkSession, data_dir: str, *, blank_sentinel: bool = True) -> DataFrame:
     """Rejected lines ``line_id, file_name, line_no, value, reason``."""
-    df = spark.read.parquet(f"{stage_feed(spark, data_dir)}/quarantine")
-    if blank_sentinel:
-        df = df.where(F.col("reason") == INVALID)
-    return df
+    df = spark.read.parquet(stage_feed(spark, data_dir))
+    bad = [INVALID] if blank_sentinel else [INVALID, BLANK]
+    return df.where(F.col("status").isin(bad)).select(
+        "line_id", "file_name", "line_no", "value", F.col("status").alias("reason"))
 
 
 def ingest_blank_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:

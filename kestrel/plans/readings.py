@@ -13,6 +13,7 @@ from kestrel.operators.count_windows import count_window
 from kestrel.operators.rolling import rolling_max as _rolling_max
 from kestrel.operators.rolling import rolling_max_by as _rolling_max_by
 from kestrel.operators.rolling import rolling_reduce as _rolling_reduce
+from kestrel.session import job
 from kestrel.sources.tables import event_readings
 
 # Readings of the events table, as DuckDB SQL; shared by the checks below.
@@ -71,24 +72,28 @@ SELECT id, CAST(n AS BIGINT) AS n, CAST(least(n, 10) AS INTEGER) AS row_count FR
 """
 
 
+@job
 def rolling_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every reading, the sensor's highest temperature so far, with the
     current reading's timestamp."""
     return _rolling_reduce(event_readings(spark, data_dir))
 
 
+@job
 def rolling_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every reading, the sensor's highest temperature so far, with the
     timestamp of the sensor's first reading."""
     return _rolling_max(event_readings(spark, data_dir))
 
 
+@job
 def rolling_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every reading, the sensor's reading with the highest temperature so
     far (earliest on ties)."""
     return _rolling_max_by(event_readings(spark, data_dir))
 
 
+@job
 def count_window_avg(spark: SparkSession, data_dir: str, size: int = 10, slide: int = 2) -> DataFrame:
     """Per sensor, at every second reading, the average of its last ten."""
     out = count_window(event_readings(spark, data_dir), size=size, slide=slide,
@@ -96,6 +101,7 @@ def count_window_avg(spark: SparkSession, data_dir: str, size: int = 10, slide:
     return out.select("id", "n", "avg_temperature")
 
 
+@job
 def count_window_apply(spark: SparkSession, data_dir: str, size: int = 10, slide: int = 2) -> DataFrame:
     """Per sensor, at every second reading, the number of readings its window
     function sees (2, 4, ..., 10, 10, ...)."""

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
+from functools import wraps
 
 from pyspark.sql import SparkSession
 
@@ -33,17 +35,23 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises if the cluster names none: staging tables and stream checkpoints
-    must live on storage every executor can reach.
+    On a cluster the setting is required: staging tables and stream
+    checkpoints must live on storage every executor can reach, so a missing
+    setting raises.  Only a ``local[...]`` session, whose executors share the
+    driver's disk, gets a scratch folder when none is named.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(e.g. an object-store or HDFS path) before running this job"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(e.g. an object-store or HDFS path) before running this job"
+            )
+        root = tempfile.mkdtemp(prefix="kestrel-local-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -82,3 +90,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def job(fn):
+    """Mark a query or job entry point: applies ``REQUIRED_CONF`` to the
+    session before building the plan."""
+
+    @wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        configure(spark)
+        return fn(spark, *args, **kwargs)
+
+    return run
