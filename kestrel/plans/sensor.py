@@ -89,16 +89,6 @@ SELECT line_id, CAST(generate_subscripts(f, 1) - 1 AS INTEGER) AS pos, unnest(f)
 
 FILTER_PREFIX_SQL = "SELECT line_id, value FROM reading_lines WHERE starts_with(value, 'source_1')"
 
-SOURCE_COLLECTION_SQL = f"""
-WITH r AS ({READINGS_SQL}), v AS (SELECT r.* FROM r JOIN reading_lines l ON l.line_id = r.seq
-  WHERE NOT regexp_full_match(l.value, '[\\t\\n\\x0B\\f\\r \\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{205F}}\\x{{3000}}]*'))
-SELECT CAST(row_number() OVER (ORDER BY seq) - 1 AS INTEGER) AS pos, id, "timestamp", temperature FROM v
-"""
-
-SOURCE_ELEMENTS_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY line_id) - 1 AS INTEGER) AS pos, line_no AS value FROM reading_lines
-"""
-
 # Start (epoch seconds) of every sliding window of a reading.
 _SLIDING_SQL = f"""
 WITH r AS ({READINGS_SQL}),

@@ -5,6 +5,9 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = REPO + os.pathsep + os.environ.get("PYTHONPATH", "")
+
 from kestrel.session import configure
 
 
