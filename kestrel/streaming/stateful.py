@@ -1,0 +1,180 @@
+"""Per-key state across micro-batches: one output row per input row.
+
+Each function is an ``applyInPandasWithState`` step.  A key's rows of one
+micro-batch arrive as pandas chunks; they are concatenated, sorted by the
+key's order and scanned with vectorised numpy, starting from the state the
+key left after the previous micro-batch.  State per key is constant (a
+running maximum, a count) or bounded (the last ``size - 1`` values of a count
+window), so it never grows with the stream.
+
+Doubles leave the Python worker as a value plus an ``is NaN`` flag, because
+the pandas-to-Arrow hand-over turns NaN into null; the flag restores NaN on
+the JVM side.
+"""
+
+from __future__ import annotations
+
+import json
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+
+def _nan_safe(col: str):
+    return F.when(F.col(f"{col}_nan"), F.lit(float("nan"))).otherwise(F.col(col)).alias(col)
+
+
+def _concat(chunks) -> pd.DataFrame:
+    parts = list(chunks)
+    return pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
+
+
+def _order_key(t: np.ndarray):
+    """Sort key of temperatures: (is NaN, value, is not negative zero)."""
+    nan = np.isnan(t)
+    pz = (t == 0.0) & ~np.signbit(t)
+    return nan, np.where(nan, 0.0, t), pz
+
+
+def running_max_stream(readings: DataFrame, *, key: str = "id",
+                       order=("kafka_partition", "kafka_offset")) -> DataFrame:
+    """``kafka_partition, kafka_offset, id, timestamp, temperature``: the
+    key's greatest temperature so far (NaN highest, 0.0 above -0.0) with the
+    current reading's timestamp."""
+    order = list(order)
+
+    def step(k, chunks, state):
+        pdf = _concat(chunks).sort_values(order, kind="stable")
+        t = pdf["temperature"].to_numpy(dtype="float64")
+        if state.exists:
+            s_nan, s_val, s_pz = state.get
+        else:
+            s_nan, s_val, s_pz = False, -np.inf, False
+        nan, val, pz = _order_key(t)
+        nan_seen = np.logical_or.accumulate(nan) | s_nan
+        vmax = np.maximum.accumulate(np.concatenate([[s_val], val]))[1:]
+        # 0.0 beats -0.0: a running maximum of exactly zero is positive once
+        # a positive zero has been seen.
+        pz_seen = np.logical_or.accumulate(pz) | s_pz
+        out_t = np.where(nan_seen, np.nan, np.where((vmax == 0.0) & pz_seen, 0.0, vmax))
+        out_t = np.where((vmax == 0.0) & ~pz_seen & ~nan_seen, -0.0, out_t)
+        state.update((bool(nan_seen[-1]), float(vmax[-1]), bool(pz_seen[-1])))
+        yield pd.DataFrame({
+            "kafka_partition": pdf["kafka_partition"].to_numpy(), "kafka_offset": pdf["kafka_offset"].to_numpy(),
+            "id": k[0], "timestamp": pdf["timestamp"].to_numpy(),
+            "temperature": np.where(np.isnan(out_t), 0.0, out_t), "temperature_nan": np.isnan(out_t)})
+
+    out = readings.groupBy(key).applyInPandasWithState(
+        step, "kafka_partition int, kafka_offset long, id string, timestamp long, temperature double, "
+              "temperature_nan boolean",
+        "nan boolean, val double, pz boolean", "append", GroupStateTimeout.NoTimeout)
+    return out.select("kafka_partition", "kafka_offset", "id", "timestamp", _nan_safe("temperature"))
+
+
+def running_max_by_stream(readings: DataFrame, *, key: str = "id",
+                          order=("kafka_partition", "kafka_offset")) -> DataFrame:
+    """``kafka_partition, kafka_offset, id, max_offset, timestamp,
+    temperature``: the key's reading with the greatest temperature so far;
+    an equal later value never replaces it."""
+    order = list(order)
+
+    def rank(t):
+        if t != t:
+            return (1, 0.0, 1)
+        return (0, t, 0 if (t == 0.0 and np.signbit(t)) else 1)
+
+    def step(k, chunks, state):
+        pdf = _concat(chunks).sort_values(order, kind="stable")
+        if state.exists:
+            b_off, b_ts, b_t = state.get
+            best = (b_off, b_ts, b_t)
+        else:
+            best = None
+        offs, tss, ts_out = [], [], []
+        for off, ts, t in zip(pdf["kafka_offset"].to_numpy(), pdf["timestamp"].to_numpy(),
+                              pdf["temperature"].to_numpy(dtype="float64")):
+            if best is None or rank(t) > rank(best[2]):
+                best = (int(off), int(ts), float(t))
+            offs.append(best[0])
+            tss.append(best[1])
+            ts_out.append(best[2])
+        state.update(best)
+        tv = np.array(ts_out, dtype="float64")
+        yield pd.DataFrame({
+            "kafka_partition": pdf["kafka_partition"].to_numpy(), "kafka_offset": pdf["kafka_offset"].to_numpy(),
+            "id": k[0], "max_offset": np.array(offs, dtype="int64"), "timestamp": np.array(tss, dtype="int64"),
+            "temperature": np.where(np.isnan(tv), 0.0, tv), "temperature_nan": np.isnan(tv)})
+
+    out = readings.groupBy(key).applyInPandasWithState(
+        step, "kafka_partition int, kafka_offset long, id string, max_offset long, timestamp long, "
+              "temperature double, temperature_nan boolean",
+        "off long, ts long, t double", "append", GroupStateTimeout.NoTimeout)
+    return out.select("kafka_partition", "kafka_offset", "id", "max_offset", "timestamp", _nan_safe("temperature"))
+
+
+def count_window_avg_stream(readings: DataFrame, *, size: int = 10, slide: int = 2, key: str = "id",
+                            order=("kafka_partition", "kafka_offset")) -> DataFrame:
+    """``kafka_partition, kafka_offset, id, n, avg_temperature`` at every
+    ``n`` divisible by ``slide``: the mean of the key's last ``size`` readings.
+    State: the count so far and the last ``size - 1`` temperatures."""
+    order = list(order)
+
+    def step(k, chunks, state):
+        pdf = _concat(chunks).sort_values(order, kind="stable")
+        if state.exists:
+            n0, tail_json = state.get
+            tail = [float(x) for x in json.loads(tail_json)]
+        else:
+            n0, tail = 0, []
+        t = pdf["temperature"].to_numpy(dtype="float64")
+        values = np.concatenate([np.array(tail, dtype="float64"), t])
+        base = n0 - len(tail)
+        ns = np.arange(n0 + 1, n0 + len(t) + 1)
+        fire = ns % slide == 0
+        rows_p, rows_o, rows_n, avgs = [], [], [], []
+        parts, offs = pdf["kafka_partition"].to_numpy(), pdf["kafka_offset"].to_numpy()
+        for i in np.nonzero(fire)[0]:
+            n = int(ns[i])
+            lo = max(1, n - size + 1)
+            window = values[lo - 1 - base: n - base]
+            with np.errstate(invalid="ignore"):
+                avgs.append(float(np.sum(window) / len(window)))
+            rows_p.append(parts[i])
+            rows_o.append(offs[i])
+            rows_n.append(n)
+        keep = values[-(size - 1):] if size > 1 else values[:0]
+        state.update((int(n0 + len(t)), json.dumps([repr(float(x)) for x in keep])))
+        a = np.array(avgs, dtype="float64")
+        yield pd.DataFrame({"kafka_partition": np.array(rows_p, dtype="int32"),
+                            "kafka_offset": np.array(rows_o, dtype="int64"), "id": k[0],
+                            "n": np.array(rows_n, dtype="int64"),
+                            "avg_temperature": np.where(np.isnan(a), 0.0, a), "avg_temperature_nan": np.isnan(a)})
+
+    out = readings.groupBy(key).applyInPandasWithState(
+        step, "kafka_partition int, kafka_offset long, id string, n long, avg_temperature double, "
+              "avg_temperature_nan boolean",
+        "n long, tail string", "append", GroupStateTimeout.NoTimeout)
+    return out.select("kafka_partition", "kafka_offset", "id", "n", _nan_safe("avg_temperature"))
+
+
+def running_count_stream(tokens: DataFrame, *, key: str = "word", order, keep) -> DataFrame:
+    """Add ``total``: occurrences of the key so far in ``order``, carried
+    across micro-batches in a one-number state per key."""
+    order, keep = list(order), list(keep)
+    fields = [f for f in tokens.schema.fields if f.name in keep]
+    out_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields) + ", total long"
+
+    def step(k, chunks, state):
+        pdf = _concat(chunks).sort_values(order, kind="stable")
+        n0 = state.get[0] if state.exists else 0
+        total = n0 + np.arange(1, len(pdf) + 1, dtype="int64")
+        state.update((int(total[-1]),))
+        out = pdf[keep].copy()
+        out["total"] = total
+        yield out
+
+    return tokens.groupBy(key).applyInPandasWithState(step, out_schema, "n long", "append",
+                                                      GroupStateTimeout.NoTimeout)
