@@ -58,12 +58,34 @@ def window_members(readings: DataFrame, *, size: int = 15, slide: int = 5, key:
 
 def apply_to_windows(readings: DataFrame, fn, schema, *, size: int = 15, slide: int = 5,
                      key: str = "id", time_col: str = "timestamp") -> DataFrame:
-    """Hand every window's readings, as one pandas DataFrame (with
-    ``window_start_s`` and ``window_end_s`` columns), to ``fn`` and emit the
-    rows it returns.  Groups are single windows of one key, so their size is
-    bounded by one sensor's rate over one window length."""
+    """Hand every window of every key, with all its readings, to
+    ``fn(key, window_start_s, window_end_s, rows)`` (``rows`` a list of
+    dicts) and emit the dicts it returns.
+
+    Windows are built on the JVM (``groupBy`` plus ``collect_list`` of the
+    reading structs); the Python function then runs over Arrow batches of
+    whole windows.  A window holds one key's readings over one window length,
+    so its size is bounded by that key's rate.
+    """
+    from kestrel.operators.udf import _arrow_schema, _struct
+
+    cols = [c for c in readings.columns]
     w = assign_windows(readings, size=size, slide=slide, time_col=time_col)
-    return w.groupBy(key, "window_start_s").applyInPandas(fn, schema)
+    grouped = w.groupBy(key, "window_start_s", "window_end_s").agg(
+        F.collect_list(F.struct(*[F.col(c) for c in cols])).alias("_rows"))
+    st = _struct(schema)
+    aschema = _arrow_schema(st)
+
+    def run(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            out = []
+            for r in batch.to_pylist():
+                out.extend(fn(r[key], r["window_start_s"], r["window_end_s"], r["_rows"]))
+            yield pa.RecordBatch.from_pylist(out, schema=aschema)
+
+    return grouped.mapInArrow(run, st)
 
 
 def session_counts(readings: DataFrame, *, gap: int = 60, key: str = "id", time_col: str = "timestamp",

@@ -81,16 +81,14 @@ def udaf_accumulator(spark: SparkSession, data_dir: str, acc=MEAN_TEMPERATURE) -
     return udf.aggregate_rows(r, ["id"], acc, "id string, count long, avg_temperature double")
 
 
-def _members(key, pdf):
-    import pandas as pd
-
-    return pd.DataFrame({"id": [key[0]], "window_start_s": [key[1]],
-                         "window_end_s": [int(pdf["window_end_s"].iloc[0])],
-                         "count": [len(pdf)], "seqs": [sorted(int(s) for s in pdf["seq"])]})
+def window_members(key, start, end, rows):
+    """Default window function: the window's size and its readings' seqs."""
+    return [{"id": key, "window_start_s": start, "window_end_s": end, "count": len(rows),
+             "seqs": sorted(r["seq"] for r in rows)}]
 
 
 @job
-def udf_window_apply(spark: SparkSession, data_dir: str, fn=_members) -> DataFrame:
+def udf_window_apply(spark: SparkSession, data_dir: str, fn=window_members) -> DataFrame:
     """A user window function over each sensor's sliding windows (default:
     size and members of the window)."""
     out = apply_to_windows(sensor_readings(spark, data_dir), fn,

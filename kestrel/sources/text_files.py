@@ -29,7 +29,7 @@ def _relative(path_col, folder: str):
 
 def read_text_lines(spark: SparkSession, folder: str, *, strip_cr: bool = True) -> DataFrame:
     """``file_name, line_no, value`` for every line of every file below ``folder``."""
-    raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    raw = (spark.read.option("recursiveFileLookup", "true").text(folder, lineSep="\n")
            .select("value", F.col("_metadata.file_path").alias("_path"),
                    F.col("_metadata.file_block_start").alias("_split"),
                    F.monotonically_increasing_id().alias("_row")))
@@ -49,10 +49,10 @@ def stream_text_lines(spark: SparkSession, folder: str, *, strip_cr: bool = True
     small enough for that.  Feeds with very large files should carry their
     own line sequence instead.
     """
-    reader = spark.readStream.option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.text(folder).select("value", F.col("_metadata.file_path").alias("_path"))
+    raw = reader.text(folder, wholetext=True).select("value", F.col("_metadata.file_path").alias("_path"))
     lines = raw.select("_path", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("_pos", "value"),
                        F.size(F.split(F.col("value"), "\n", -1)).alias("_n"))
     # The text after the final LF is empty and is not a line.
