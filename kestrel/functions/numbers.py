@@ -85,18 +85,20 @@ def double_text(c) -> Column:
     At least one digit follows the point (``40.0``); magnitudes below 10^-3 or
     from 10^7 use ``mantissa E exponent`` (``1.0E7``, ``1.5E-4``); NaN and the
     infinities print as ``NaN``, ``Infinity`` and ``-Infinity``.  Spark's own
-    cast already prints this layout and is shortest for every value with at
-    most 15 significant digits; longer outputs are recomputed by trying 15, 16
-    and 17 significant digits and keeping the first that round-trips.
+    cast already prints this layout and is shortest for normal values with
+    at most 15 significant digits; longer outputs and subnormals are
+    recomputed by trying 1 to 17 significant digits and keeping the first
+    that round-trips.  Only those rare rows pay for the search.
     """
     t = _col(c)
     java = t.cast("string")
-    candidates = [F.format_string(f"%.{p - 1}e", t) for p in (15, 16, 17)]
+    candidates = [F.format_string(f"%.{p - 1}e", t) for p in range(1, 18)]
     chosen = F.coalesce(
-        *[F.when(cand.try_cast("double") == t, cand) for cand in candidates[:2]],
-        candidates[2],
+        *[F.when(cand.try_cast("double") == t, cand) for cand in candidates[:-1]],
+        candidates[-1],
     )
-    long_form = _significant_digits(java) > 15
+    # Subnormal values are the other case where the cast may add a digit.
+    long_form = (_significant_digits(java) > 15) | ((F.abs(t) < 2.2250738585072014e-308) & (t != 0.0))
     special = F.isnan(t) | (F.abs(t) == float("inf"))
     return F.when(t.isNull(), F.lit(None).cast("string")).when(
         special | ~long_form, java
