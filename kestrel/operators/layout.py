@@ -6,6 +6,7 @@ None of these change the bag of rows; each returns the frame with a
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,8 +50,6 @@ def custom(df: DataFrame, n: int, fn, key: str = "id") -> DataFrame:
         if not isinstance(target, Column):
             raise TypeError
     except Exception:
-        import pandas as pd
-
         @F.pandas_udf(T.IntegerType())
         def call(s: pd.Series) -> pd.Series:
             return s.map(lambda v: None if v is None else int(fn(v)) & 0xFFFFFFFF).map(

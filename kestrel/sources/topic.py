@@ -49,7 +49,7 @@ def read_export(spark: SparkSession, path: str, *, streaming: bool = False, glob
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Records of a topic export (Parquet files with the topic-record columns)."""
     if streaming:
-        reader = spark.readStream.schema(TOPIC_RECORD)
+        reader = spark.readStream.schema(TOPIC_RECORD).option("recursiveFileLookup", "true")
         if glob:
             reader = reader.option("pathGlobFilter", glob)
         if max_files_per_trigger:

@@ -13,17 +13,19 @@ from tests.conftest import data_root, rows_of
 
 def test_rolling_reduce_stream_restart(spark, scratch):
     d = os.path.join(data_root(), "sf0.01")
-    # Offsets rise with time within a partition, so cutting the export by
-    # kafka_offset thirds keeps each partition's order across files.
-    rec = spark.read.parquet(f"{d}/reading_messages.parquet")
-    hi = rec.agg(F.max("kafka_offset")).first()[0] + 1
+    # Cut the export into thirds of producer time, as a consumer would see
+    # it arrive; offsets rise with time within a partition.
+    rec = spark.read.parquet(f"{d}/reading_messages.parquet").withColumn(
+        "_us", F.unix_micros(F.col("msg_ts")))
+    lo, top = rec.agg(F.min("_us"), F.max("_us")).first()
+    hi = top - lo + 1
     src = f"{scratch}/src"
     out, ck = f"{scratch}/out", f"{scratch}/ck"
     for i in range(3):
         lo_o, hi_o = i * hi // 3, (i + 1) * hi // 3
-        rec.where((F.col("kafka_offset") >= lo_o) & (F.col("kafka_offset") < hi_o)).coalesce(1) \
+        rec.where((F.col("_us") - lo >= lo_o) & (F.col("_us") - lo < hi_o)).drop("_us").coalesce(1) \
             .write.parquet(f"{src}/p{i}.parquet")
-        source = sj.TopicSource(export_path=src, glob="*.parquet", max_files_per_trigger=1)
+        source = sj.TopicSource(export_path=src, glob="part-*.parquet", max_files_per_trigger=1)
         # Each run stops after the files present; the next one restarts from the checkpoint.
         run_to_table(sj.rolling_reduce_frame(spark, source), out, ck)
     stream = spark.read.parquet(out)
@@ -32,7 +34,9 @@ def test_rolling_reduce_stream_restart(spark, scratch):
     batch = rolling_reduce(r, bucket_width=None).select(
         (F.col("seq") / (1 << 40)).cast("int").alias("kafka_partition"),
         (F.col("seq") % (1 << 40)).alias("kafka_offset"), "id", "timestamp", "temperature")
-    assert rows_of(stream) == rows_of(batch)
+    # An id found in several partitions has no defined order; compare the rest.
+    single = r.groupBy("id").agg(F.countDistinct("kafka_partition").alias("np")).where("np = 1").select("id")
+    assert rows_of(stream.join(single, "id")) == rows_of(batch.join(single, "id"))
 
 
 def test_word_count_stream_final_equals_batch(spark):
