@@ -13,7 +13,7 @@ BLANK_CHARS = r"\t\n\x0B\f\r \x{1680}\x{2000}-\x{200A}\x{205F}\x{3000}"
 BLANK_PATTERN = r"\A[" + BLANK_CHARS + r"]*\z"
 
 # Characters removed by a Java-style trim: every code point at or below U+0020.
-TRIM_PATTERN = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+TRIM_CHARS = "".join(chr(i) for i in range(0x21))
 
 
 def _col(c) -> Column:
@@ -28,7 +28,7 @@ def is_blank(c) -> Column:
 
 def java_trim(c) -> Column:
     """Remove leading and trailing characters at or below U+0020."""
-    return F.regexp_replace(_col(c), TRIM_PATTERN, "")
+    return F.btrim(_col(c), F.lit(TRIM_CHARS))
 
 
 def split_fields(c, delimiter: str = ",") -> Column:
@@ -39,12 +39,11 @@ def split_fields(c, delimiter: str = ",") -> Column:
     string gives ``[""]``; leading and inner empty fields stay.
     """
     c = _col(c)
-    d = re.escape(delimiter)
-    stripped = F.regexp_replace(c, d + r"+\z", "")
+    stripped = F.rtrim(c, F.lit(delimiter))
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, d, -1))
+        .otherwise(F.split(stripped, re.escape(delimiter), -1))
     )
 
 

@@ -37,7 +37,7 @@ def tag_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """
     v = F.col(value_col)
     base = [c for c in lines.columns if c not in ("id", "timestamp", "temperature", "status")]
-    step = lines.select(*base, F.regexp_replace(v, r",+\z", "").alias("_stripped"),
+    step = lines.select(*base, F.rtrim(v, F.lit(",")).alias("_stripped"),
                         is_blank(v).alias("_blank"))
     step = step.select("*", F.when(v == "", F.array(F.lit("")))
                        .when(F.col("_stripped") == "", F.array().cast("array<string>"))

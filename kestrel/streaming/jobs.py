@@ -210,9 +210,16 @@ def open_windows(spark: SparkSession, checkpoint: str, window_field: str, start:
         except Exception:
             continue
         key_fields = [f.name for f in st.schema["key"].dataType.fields]
-        if window_field in key_fields and "count" in [f.name for f in st.schema["value"].dataType.fields]:
-            return st.select(F.col("key.id").alias("id"), F.col(f"key.{window_field}.start").alias(start),
-                             F.col(f"key.{window_field}.end").alias(end), F.col("value.count").alias("count"))
+        value_fields = [f.name for f in st.schema["value"].dataType.fields]
+        if "count" not in value_fields:
+            continue
+        # Fixed windows keep the window in the state key; session windows,
+        # whose bounds move as they merge, keep it in the value.
+        where = "key" if window_field in key_fields else "value" if window_field in value_fields else None
+        if where is None:
+            continue
+        return st.select(F.col(f"{where}.id").alias("id"), F.col(f"{where}.{window_field}.start").alias(start),
+                         F.col(f"{where}.{window_field}.end").alias(end), F.col("value.count").alias("count"))
     return None
 
 

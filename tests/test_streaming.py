@@ -55,3 +55,11 @@ def test_sliding_window_stream_equals_batch(spark):
 
     r = jobs.topic_readings(spark, d).where("timestamp != 0").withColumnRenamed("kafka_offset", "seq")
     assert rows_of(sj.window_sliding_count_stream(spark, d)) == rows_of(windows.window_counts(r))
+
+
+def test_session_stream_flushes_open_sessions(spark):
+    d = os.path.join(data_root(), "sf0.01")
+    from kestrel.operators import windows
+
+    r = jobs.topic_readings(spark, d).where("timestamp != 0").withColumnRenamed("kafka_offset", "seq")
+    assert rows_of(sj.window_session_count_stream(spark, d)) == rows_of(windows.session_counts(r))
