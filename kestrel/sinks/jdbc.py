@@ -45,9 +45,14 @@ def upserted_table(table: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def write_jdbc_upsert(spark: SparkSession, latest: DataFrame, *, url: str, table: str = TABLE_NAME,
-                      staging: str | None = None, properties: dict | None = None) -> None:
+                      staging: str | None = None, properties: dict | None = None, quote: str = '"') -> None:
     """Load ``latest`` into a staging table, then ``MERGE`` it into ``table``
-    inside the database (update all rows of a matched id, insert otherwise)."""
+    inside the database (update all rows of a matched id, insert otherwise).
+
+    Column names are quoted with ``quote`` as Spark's JDBC writer creates
+    them; the statement is standard SQL ``MERGE`` (Derby, PostgreSQL 15+,
+    SQL Server, Oracle).
+    """
     props = dict(properties or {})
     staging = staging or f"{table}_stage"
     (latest.write.mode("overwrite").option("createTableColumnTypes", "f1 VARCHAR(2000)")
@@ -59,10 +64,11 @@ def write_jdbc_upsert(spark: SparkSession, latest: DataFrame, *, url: str, table
     conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
     try:
         st = conn.createStatement()
+        f1, f2 = f"{quote}f1{quote}", f"{quote}f2{quote}"
         st.executeUpdate(
-            f"MERGE INTO {table} t USING {staging} s ON t.f1 = s.f1 "
-            f"WHEN MATCHED THEN UPDATE SET f2 = s.f2 "
-            f"WHEN NOT MATCHED THEN INSERT (f1, f2) VALUES (s.f1, s.f2)")
+            f"MERGE INTO {table} t USING {staging} s ON t.{f1} = s.{f1} "
+            f"WHEN MATCHED THEN UPDATE SET {f2} = s.{f2} "
+            f"WHEN NOT MATCHED THEN INSERT ({f1}, {f2}) VALUES (s.{f1}, s.{f2})")
         st.close()
     finally:
         conn.close()
