@@ -476,3 +476,38 @@ def late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     src = TopicSource(export_path=data_dir, glob=EXPORT_GLOB)
     run_to_table(late_rows_frame(spark, src), out, ck)
     return read_output(spark, out)
+
+
+# --- producing to a topic ------------------------------------------------------------------------
+
+def run_to_topic(frame: DataFrame, value: F.Column, *, checkpoint: str, bootstrap_servers: str | None = None,
+                 topic: str | None = None, export_path: str | None = None, available_now: bool = True):
+    """Produce ``value`` (text, no key) of every row to a Kafka topic, or, with
+    ``export_path``, append the records to a topic-export folder."""
+    out = frame.withColumn("value", value.cast("string"))
+    if bootstrap_servers:
+        w = (out.select("value").writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+             .option("topic", topic).option("checkpointLocation", checkpoint))
+        w = w.trigger(availableNow=True) if available_now else w
+        q = w.start()
+        if available_now:
+            q.awaitTermination()
+        return q
+    return run_to_table(out, export_path, checkpoint, available_now=available_now)
+
+
+def run_high_temp_warnings(spark, source: TopicSource, *, checkpoint: str, bootstrap_servers: str | None = None,
+                           topic: str = "sensor-warnings", export_path: str | None = None, available_now=True):
+    """Warning or normal notices per topic reading, produced as text records."""
+    w = warnings_frame(spark, source)
+    text = F.concat_ws(",", F.col("id"), F.coalesce(F.col("temperature").cast("string"), F.lit("")), F.col("message"))
+    return run_to_topic(w, text, checkpoint=checkpoint, bootstrap_servers=bootstrap_servers, topic=topic,
+                        export_path=export_path, available_now=available_now)
+
+
+def run_kafka_relay(spark, source: TopicSource, *, checkpoint: str, bootstrap_servers: str | None = None,
+                    topic: str = "sink_test", export_path: str | None = None, available_now=True):
+    """Record text of every parsed sensor reading, produced without a key."""
+    return run_to_topic(relay_frame(spark, source), F.col("value"), checkpoint=checkpoint,
+                        bootstrap_servers=bootstrap_servers, topic=topic, export_path=export_path,
+                        available_now=available_now)

@@ -63,3 +63,13 @@ def test_session_stream_flushes_open_sessions(spark):
 
     r = jobs.topic_readings(spark, d).where("timestamp != 0").withColumnRenamed("kafka_offset", "seq")
     assert rows_of(sj.window_session_count_stream(spark, d)) == rows_of(windows.session_counts(r))
+
+
+def test_topic_outputs_to_export_folder(spark, scratch):
+    d = os.path.join(data_root(), "sf0.01")
+    src = sj.export_source(d)
+    sj.run_kafka_relay(spark, src, checkpoint=f"{scratch}/ck1", export_path=f"{scratch}/relay")
+    got = spark.read.parquet(f"{scratch}/relay").select("kafka_partition", "kafka_offset", "value")
+    assert rows_of(got) == rows_of(jobs.kafka_relay_job(spark, d))
+    sj.run_high_temp_warnings(spark, src, checkpoint=f"{scratch}/ck2", export_path=f"{scratch}/warn")
+    assert spark.read.parquet(f"{scratch}/warn").count() == jobs.topic_readings(spark, d).count()
