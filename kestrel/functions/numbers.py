@@ -86,20 +86,21 @@ def double_text(c) -> Column:
     from 10^7 use ``mantissa E exponent`` (``1.0E7``, ``1.5E-4``); NaN and the
     infinities print as ``NaN``, ``Infinity`` and ``-Infinity``.  Spark's own
     cast already prints this layout and is shortest for normal values with
-    at most 15 significant digits; longer outputs and subnormals are
-    recomputed by trying 1 to 17 significant digits and keeping the first
-    that round-trips.  Only those rare rows pay for the search.
+    at most 15 significant digits.  Longer outputs and subnormals -- rare --
+    are recomputed by trying 1 to 17 significant digits and keeping the first
+    that round-trips; the search is written with higher-order functions so
+    the expression stays small and only those rows evaluate it.
     """
     t = _col(c)
     java = t.cast("string")
-    candidates = [F.format_string(f"%.{p - 1}e", t) for p in range(1, 18)]
-    chosen = F.coalesce(
-        *[F.when(cand.try_cast("double") == t, cand) for cand in candidates[:-1]],
-        candidates[-1],
-    )
-    # Subnormal values are the other case where the cast may add a digit.
-    long_form = (_significant_digits(java) > 15) | ((F.abs(t) < 2.2250738585072014e-308) & (t != 0.0))
+    many_digits = F.when(F.length(java) > 17, _significant_digits(java) > 15).otherwise(F.lit(False))
+    subnormal = (F.abs(t) < 2.2250738585072014e-308) & (t != 0.0)
     special = F.isnan(t) | (F.abs(t) == float("inf"))
-    return F.when(t.isNull(), F.lit(None).cast("string")).when(
-        special | ~long_form, java
-    ).otherwise(_layout(t, chosen))
+    candidates = F.transform(
+        F.sequence(F.lit(1), F.lit(17)),
+        lambda p: F.call_function("format_string", F.concat(F.lit("%."), (p - 1).cast("string"), F.lit("e")), t))
+    chosen = F.element_at(F.filter(candidates, lambda s: s.try_cast("double") == t), 1)
+    laid_out = F.element_at(F.transform(F.array(chosen), lambda s: _layout(t, s)), 1)
+    return (F.when(t.isNull(), F.lit(None).cast("string"))
+            .when(special | ~(many_digits | subnormal), java)
+            .otherwise(laid_out))

@@ -55,7 +55,8 @@ def bucket_column(df: DataFrame, column: str, spec="auto", *,
                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, min_buckets: int = 1) -> Column | None:
     """A bucket expression monotone in ``column``, or None for an unsplit scan.
 
-    ``spec`` is an integer width (``column // width``), None, or ``"auto"``:
+    ``spec`` is an integer width (``column // width``), None, a ready bucket
+    Column (for stats taken from a cheaper upstream frame), or ``"auto"``:
     one aggregate pass reads the row count and the 0.1% and 99.9% quantiles
     of the column, and buckets of equal width between those quantiles are
     sized to hold about ``rows_per_bucket`` rows (at least ``min_buckets``
@@ -64,6 +65,8 @@ def bucket_column(df: DataFrame, column: str, spec="auto", *,
     """
     if spec is None:
         return None
+    if isinstance(spec, Column):
+        return spec
     if spec != "auto":
         return F.floor(F.col(column) / F.lit(int(spec))).cast("bigint")
     row = df.agg(F.count(F.lit(1)).alias("n"),

@@ -16,6 +16,21 @@ from kestrel.plans.feed import sensor_readings
 from kestrel.session import fresh_path, job
 from kestrel.sinks.custom import RowSink, deliver
 from kestrel.sources.tables import read_table
+from kestrel.plans.sensor import FILTER_PREFIX_SQL
+from kestrel.plans.words import TOKENIZE_WORDS_SQL
+
+# UTF-16 length of every raw sensor line (what the default map computes).
+UDF_MAP_SQL = r"""
+SELECT line_id,
+       CAST(length(value) + length(regexp_replace(value, '[^\x{10000}-\x{10FFFF}]', '', 'g')) AS INTEGER) AS length
+FROM reading_lines
+"""
+
+# Lines starting with source_1 (what the default predicate keeps).
+UDF_FILTER_SQL = FILTER_PREFIX_SQL
+
+# Space-separated tokens of non-blank text lines (what the default flat map yields).
+UDTF_FLAT_MAP_SQL = TOKENIZE_WORDS_SQL
 
 # Blank lines for the Python tokenizer: the same white space as the column rule.
 _BLANK = re.compile("[\t\n\x0b\x0c\r \u1680\u2000-\u200a\u205f\u3000]*")

@@ -205,10 +205,10 @@ def partitioner_demo_job(spark: SparkSession, data_dir: str, n: int = 4) -> Data
 def collection_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two labelled lists from the feed: its valid readings (``data``) and the
     line numbers of all its lines (``integer``), each with its position."""
-    lines = read_table(spark, data_dir, "reading_lines", ["line_id", "line_no", "value"])
-    valid = tag_lines(lines).where(F.col("status") == "valid")
-    data = collections.index_rows(valid.select("line_id", "id", "timestamp", "temperature"), "line_id")
-    ints = collections.index_rows(lines.select("line_id", "line_no"), "line_id")
+    lines = read_table(spark, data_dir, "reading_lines", ["line_id", "line_no"])
+    valid = sensor_readings(spark, data_dir, blank_sentinel=False).withColumnRenamed("seq", "line_id")
+    data = collections.index_rows(valid, "line_id")
+    ints = collections.index_rows(lines, "line_id")
     a = data.select(F.lit("data").alias("label"), "pos", "id", "timestamp", "temperature",
                     F.lit(None).cast("int").alias("element"))
     b = ints.select(F.lit("integer").alias("label"), "pos", F.lit(None).cast("string").alias("id"),
@@ -220,10 +220,8 @@ def collection_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def source_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's valid readings as a positioned list (blank lines excluded)."""
-    lines = read_table(spark, data_dir, "reading_lines", ["line_id", "value"])
-    valid = tag_lines(lines).where(F.col("status") == "valid")
-    return collections.index_rows(valid.select("line_id", "id", "timestamp", "temperature"), "line_id") \
-        .select("pos", "id", "timestamp", "temperature")
+    valid = sensor_readings(spark, data_dir, blank_sentinel=False).withColumnRenamed("seq", "line_id")
+    return collections.index_rows(valid, "line_id").select("pos", "id", "timestamp", "temperature")
 
 
 @job

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import text as T
+from kestrel.operators.scan import bucket_column
 from kestrel.session import job
 from kestrel.sources.tables import read_table
 
@@ -87,5 +88,9 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every token occurrence, the word's running total in (line_id, pos)
     order -- the batch replay of the streaming word count."""
-    tok = T.tokens(word_lines(spark, data_dir))
-    return T.running_word_totals(tok, order=["line_id", "pos"]).select("line_id", "pos", "word", "total")
+    lines = word_lines(spark, data_dir)
+    # Bucket sizes from the lines, so the tokenizer does not run twice.
+    bucket = bucket_column(lines, "line_id", "auto")
+    tok = T.tokens(lines)
+    return T.running_word_totals(tok, order=["line_id", "pos"], bucket_width=bucket).select(
+        "line_id", "pos", "word", "total")

@@ -27,11 +27,17 @@ def from_elements(spark: SparkSession, values, data_type=T.IntegerType()) -> Dat
     return spark.createDataFrame([(i, v) for i, v in enumerate(values)], schema)
 
 
-def index_rows(df: DataFrame, order: str, *, name: str = "pos", bucket_width="auto") -> DataFrame:
-    """Add ``name``: the row's 0-based position along the unique column ``order``."""
+def index_rows(df: DataFrame, order: str, *, name: str = "pos", bucket_width="auto",
+               stats_from: DataFrame | None = None) -> DataFrame:
+    """Add ``name``: the row's 0-based position along the unique column ``order``.
+
+    Bucket sizes come from ``stats_from`` when given (a cheaper frame with
+    the same ``order`` column, e.g. the unparsed input), else from ``df``.
+    """
     par = df.sparkSession.sparkContext.defaultParallelism
-    bucket = bucket_column(df, order, bucket_width, min_buckets=max(64, 4 * par)) \
-        if bucket_width == "auto" else bucket_column(df, order, bucket_width)
+    src = stats_from if stats_from is not None else df
+    bucket = bucket_column(src, order, bucket_width, min_buckets=max(64, 4 * par)) \
+        if bucket_width == "auto" else bucket_column(src, order, bucket_width)
     out = prefix_scan(df, keys=[], order=[F.col(order)], inclusive=False, bucket=bucket,
                       aggs=[Agg("_before", "sum", F.lit(1).cast("bigint"))])
     return out.withColumn(name, F.coalesce(F.col("_before"), F.lit(0)).cast("int")).drop("_before")
