@@ -33,17 +33,21 @@ def with_prefix(lines: DataFrame, prefix: str, *, value: str = "value") -> DataF
     return lines.where(F.col(value).startswith(prefix))
 
 
-def split_lines(docs: DataFrame, *, text: str = "text", keys=("doc_id",)) -> DataFrame:
+def split_lines(docs: DataFrame, *, text: str = "text", keys=("doc_id",), with_pos: bool = True) -> DataFrame:
     """``keys, line_no, value``: documents split at LF; null text gives no lines."""
-    return docs.where(F.col(text).isNotNull()).select(
-        *keys, F.posexplode(F.split(F.col(text), "\n", -1)).alias("line_no", "value"))
+    docs = docs.where(F.col(text).isNotNull())
+    if not with_pos:
+        return docs.select(*keys, F.explode(F.split(F.col(text), "\n", -1)).alias("value"))
+    return docs.select(*keys, F.posexplode(F.split(F.col(text), "\n", -1)).alias("line_no", "value"))
 
 
-def tokens(lines: DataFrame, *, keys=("line_id",), value: str = "value") -> DataFrame:
+def tokens(lines: DataFrame, *, keys=("line_id",), value: str = "value", with_pos: bool = True) -> DataFrame:
     """``keys, pos, word``: one row per space-separated token of every
-    non-blank line."""
-    return lines.where(~is_blank(F.col(value))).select(
-        *keys, F.posexplode(split_words(F.col(value))).alias("pos", "word"))
+    non-blank line (``word`` alone with ``with_pos=False``)."""
+    kept = lines.where(~is_blank(F.col(value)))
+    if not with_pos:
+        return kept.select(*keys, F.explode(split_words(F.col(value))).alias("word"))
+    return kept.select(*keys, F.posexplode(split_words(F.col(value))).alias("pos", "word"))
 
 
 def word_counts(tok: DataFrame, *, word: str = "word") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import text as T
 from kestrel.operators.scan import bucket_column
 from kestrel.session import job
-from kestrel.sources.tables import read_table
+from kestrel.sources.tables import read_table, spread
 
 # A blank line: empty or only tab, LF, VT, FF, CR and non-no-break Unicode spaces.
 BLANK_SQL = r"regexp_full_match({v}, '[\t\n\x0B\f\r \x{{1680}}\x{{2000}}-\x{{200A}}\x{{205F}}\x{{3000}}]*')"
@@ -74,14 +74,15 @@ def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def word_count_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each space-separated word occurs over all text lines."""
-    return T.word_counts(T.tokens(word_lines(spark, data_dir)))
+    return T.word_counts(T.tokens(word_lines(spark, data_dir), keys=(), with_pos=False))
 
 
 @job
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each space-separated word occurs over all document lines."""
-    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    return T.word_counts(T.tokens(T.split_lines(docs), keys=("doc_id", "line_no")))
+    docs = spread(read_table(spark, data_dir, "documents", ["text"]))
+    lines = T.split_lines(docs, keys=(), with_pos=False)
+    return T.word_counts(T.tokens(lines, keys=(), with_pos=False))
 
 
 @job

@@ -37,3 +37,17 @@ def event_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         seconds.alias("timestamp"),
         F.col("value").cast("double").alias("temperature"),
     )
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over at least ``min_partitions`` tasks (default:
+    the cluster's parallelism) when the scan yields fewer splits.
+
+    A small file of large rows (whole documents) may come in a handful of
+    row groups and so in a handful of tasks; on large inputs the scan already
+    has more splits than cores and nothing is added.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
