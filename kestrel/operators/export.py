@@ -1,4 +1,4 @@
-"""Record text of a reading, as the original jobs print and publish it."""
+"""Record text of a reading, the one-line form printed and published by the jobs."""
 
 from __future__ import annotations
 

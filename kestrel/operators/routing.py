@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HIGH, LOW = "high", "low"
-# The two notices of the merged output, spelled as the original job prints them.
+# The two notices of the merged output, exactly as downstream consumers expect them (typo included).
 HIGH_MESSAGE = "high temp waring!"
 LOW_MESSAGE = "normal"
 

@@ -193,7 +193,7 @@ def repartition_demo_job(spark: SparkSession, data_dir: str, n: int = 4, seed: i
 @job
 def partitioner_demo_job(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
     """The readings unchanged; the redistributed versions are built and
-    discarded, as the original job does."""
+    discarded: a demonstration that redistribution leaves the rows alone."""
     r = _readings(spark, data_dir)
     for _ in (layout.replicate(r, n), layout.random_spread(r, n), layout.round_robin(r, n), layout.single(r),
               layout.custom(r, n, F.hash)):

@@ -7,7 +7,7 @@ from kestrel.functions import double_text, is_blank, split_fields, utf16_length
 
 
 def java_double_text(x: float) -> str:
-    """Brute-force reference: shortest round-trip digits in Java's layout."""
+    """Brute-force check: shortest round-trip digits in the record layout."""
     if math.isnan(x):
         return "NaN"
     if math.isinf(x):
