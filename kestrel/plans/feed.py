@@ -20,7 +20,7 @@ from kestrel.sources.tables import read_table, table_path
 
 
 def _stage_dir(spark: SparkSession, data_dir: str) -> str:
-    fp = input_fingerprint(table_path(data_dir, "reading_lines"))
+    fp = input_fingerprint(spark, table_path(data_dir, "reading_lines"))
     return work_path(spark, "stage", f"reading_feed-{fp}")
 
 

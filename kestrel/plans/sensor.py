@@ -261,7 +261,7 @@ def window_late_rows(spark: SparkSession, data_dir: str, size: int = 15, slide:
 
 
 def _pairs_path(spark: SparkSession, data_dir: str, size, slide, allowed_lateness, delay) -> str:
-    fp = input_fingerprint(table_path(data_dir, "reading_lines"))
+    fp = input_fingerprint(spark, table_path(data_dir, "reading_lines"))
     return work_path(spark, "stage", f"lateness_pairs-{fp}-{size}-{slide}-{allowed_lateness}-{delay}")
 
 

@@ -87,21 +87,26 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def input_fingerprint(path: str) -> str:
-    """A short digest of a file or folder's names, sizes and modification times.
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short digest of a file or folder's names, sizes and modification
+    times, read through the Hadoop file system of the path (local, HDFS or an
+    object store alike).
 
     Used to key staged tables to the exact input they were derived from, so a
     changed input is never served from a stale stage.
     """
-    h = hashlib.sha1(os.path.abspath(path).encode())
-    if os.path.isdir(path):
-        entries = sorted(os.listdir(path))
-        for e in entries:
-            st = os.stat(os.path.join(path, e))
-            h.update(f"{e}:{st.st_size}:{int(st.st_mtime)}".encode())
-    elif os.path.exists(path):
-        st = os.stat(path)
-        h.update(f"{st.st_size}:{int(st.st_mtime)}".encode())
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    h = hashlib.sha1(str(fs.makeQualified(hpath).toString()).encode())
+    if fs.exists(hpath):
+        it = fs.listFiles(hpath, True)
+        entries = []
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        for e in sorted(entries):
+            h.update(e.encode())
     return h.hexdigest()[:16]
 
 

@@ -32,8 +32,9 @@ def topic_stream(spark: SparkSession, *, export_path: str | None = None, glob: s
     event-time watermark (a query may define only one watermark per input).
     """
     if bootstrap_servers:
+        # Kafka never hands a checkpointed query the same offset twice, so no
+        # de-duplication (and no watermark) is needed.
         rec = read_kafka(spark, bootstrap_servers=bootstrap_servers, topic=topic)
-        rec = rec.withWatermark("msg_ts", dedup_delay) if dedup_delay else rec
     else:
         rec = read_export(spark, export_path, streaming=True, glob=glob,
                           max_files_per_trigger=max_files_per_trigger)
