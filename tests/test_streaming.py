@@ -73,3 +73,26 @@ def test_topic_outputs_to_export_folder(spark, scratch):
     assert rows_of(got) == rows_of(jobs.kafka_relay_job(spark, d))
     sj.run_high_temp_warnings(spark, src, checkpoint=f"{scratch}/ck2", export_path=f"{scratch}/warn")
     assert spark.read.parquet(f"{scratch}/warn").count() == jobs.topic_readings(spark, d).count()
+
+
+def _topic_seq(spark, d):
+    r = jobs.topic_readings(spark, d)
+    single = r.groupBy("id").agg(F.countDistinct("kafka_partition").alias("np")).where("np = 1").select("id")
+    return r.withColumn("seq", F.col("kafka_partition").cast("long") * (1 << 40) + F.col("kafka_offset")), single
+
+
+def test_max_by_and_count_window_streams_equal_batch(spark):
+    from kestrel.operators.count_windows import count_window
+    from kestrel.operators.rolling import rolling_max_by
+
+    d = os.path.join(data_root(), "odd")
+    r, single = _topic_seq(spark, d)
+    batch = rolling_max_by(r, bucket_width=None).select(
+        (F.col("seq") % (1 << 40)).alias("kafka_offset"), "id", (F.col("max_seq") % (1 << 40)).alias("max_offset"),
+        "timestamp", "temperature")
+    stream = sj.rolling_max_by_stream(spark, d).drop("kafka_partition")
+    assert rows_of(stream.join(single, "id")) == rows_of(batch.join(single, "id"))
+    cw = count_window(r, size=10, slide=2, aggs={"avg_temperature": F.avg("temperature")}, block_rows=None,
+                      bucket_width=None).select("id", "n", "avg_temperature")
+    s2 = sj.count_window_avg_stream(spark, d).select("id", "n", "avg_temperature")
+    assert rows_of(s2.join(single, "id")) == rows_of(cw.join(single, "id"))
