@@ -11,10 +11,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from kestrel.plans import feed, hooks, jobs, readings, sensor, words
+from kestrel.plans import feed, files, hooks, jobs, readings, sensor, words
 from kestrel.streaming import jobs as stream_jobs
 
-_MODULES = [feed, sensor, jobs, readings, words, hooks, stream_jobs]
+_MODULES = [feed, files, sensor, jobs, readings, words, hooks, stream_jobs]
 
 
 def catalogue() -> dict:

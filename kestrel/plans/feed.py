@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.ingest import BLANK, INVALID, VALID, tag_lines
-from kestrel.session import input_fingerprint, path_exists, work_path
+from kestrel.session import input_fingerprint, job, path_exists, work_path
 from kestrel.sources.tables import read_table, table_path
 
 
@@ -75,12 +75,14 @@ def sensor_quarantine(spark: SparkSession, data_dir: str, *, blank_sentinel: boo
         "line_id", "file_name", "line_no", "value", F.col("status").alias("reason"))
 
 
+@job
 def ingest_blank_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings of the sensor feed, blank lines as the sentinel reading;
     unparseable lines go to the staged quarantine table."""
     return sensor_readings(spark, data_dir, blank_sentinel=True)
 
 
+@job
 def ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings of the sensor feed where blank lines are rejected too;
     the quarantine then holds blank and invalid lines, so readings plus
