@@ -58,8 +58,9 @@ SELECT seq, id, -best.ns AS max_seq, best.ts AS "timestamp", best.t AS temperatu
 COUNT_WINDOW_AVG_SQL = f"""
 WITH r AS ({EVENT_READINGS_SQL}),
 n AS (
-  SELECT id, row_number() OVER (PARTITION BY id ORDER BY seq) AS n,
-         avg(temperature) OVER (PARTITION BY id ORDER BY seq ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS a
+  SELECT id, row_number() OVER (PARTITION BY id ORDER BY seq, "timestamp", temperature) AS n,
+         avg(temperature) OVER (PARTITION BY id ORDER BY seq, "timestamp", temperature
+                                ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS a
   FROM r)
 SELECT id, CAST(n AS BIGINT) AS n, a AS avg_temperature FROM n WHERE n % 2 = 0
 """
@@ -72,6 +73,11 @@ SELECT id, CAST(n AS BIGINT) AS n, CAST(least(n, 10) AS INTEGER) AS row_count FR
 """
 
 
+# Arrival order of event readings; an event id repeated with other values is
+# ordered by its time and value so numbering is deterministic.
+_EVENT_ORDER = ("seq", "timestamp", "temperature")
+
+
 @job
 def rolling_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every reading, the sensor's highest temperature so far, with the
@@ -96,7 +102,7 @@ def rolling_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def count_window_avg(spark: SparkSession, data_dir: str, size: int = 10, slide: int = 2) -> DataFrame:
     """Per sensor, at every second reading, the average of its last ten."""
-    out = count_window(event_readings(spark, data_dir), size=size, slide=slide,
+    out = count_window(event_readings(spark, data_dir), size=size, slide=slide, order=_EVENT_ORDER,
                        aggs={"avg_temperature": F.avg("temperature")})
     return out.select("id", "n", "avg_temperature")
 
@@ -105,6 +111,6 @@ def count_window_avg(spark: SparkSession, data_dir: str, size: int = 10, slide:
 def count_window_apply(spark: SparkSession, data_dir: str, size: int = 10, slide: int = 2) -> DataFrame:
     """Per sensor, at every second reading, the number of readings its window
     function sees (2, 4, ..., 10, 10, ...)."""
-    out = count_window(event_readings(spark, data_dir), size=size, slide=slide,
+    out = count_window(event_readings(spark, data_dir), size=size, slide=slide, order=_EVENT_ORDER,
                        aggs={"row_count": F.count(F.lit(1))})
     return out.select("id", "n", F.col("row_count").cast("int").alias("row_count"))

@@ -35,9 +35,8 @@ CASES = [
 ]
 
 
-# The odd events table repeats event ids, which leaves the order of a
-# sensor's readings (and so its count windows) undefined there.
-ORDER_BY_EVENT_ID = {"count_window_avg"}
+# Queries whose order is undefined on the odd tables (none at present).
+ORDER_BY_EVENT_ID = set()
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
