@@ -511,3 +511,30 @@ def run_kafka_relay(spark, source: TopicSource, *, checkpoint: str, bootstrap_se
     return run_to_topic(relay_frame(spark, source), F.col("value"), checkpoint=checkpoint,
                         bootstrap_servers=bootstrap_servers, topic=topic, export_path=export_path,
                         available_now=available_now)
+
+
+# --- consuming a topic as text -----------------------------------------------------------------
+
+def run_topic_text(spark, source: TopicSource, output: str, checkpoint: str, *, topic: str = tp.SENSOR_TOPIC,
+                   console_label: str | None = None, available_now: bool = True):
+    """Consume ``topic`` and append each record (partition, offset, time, key
+    and value as text) to ``output``; offsets live in the checkpoint, so a
+    restart resumes without loss or repeat.  With ``console_label`` the
+    values are printed instead."""
+    rec = source.records(spark, topic)
+    if console_label:
+        from kestrel.sinks.console import print_stream
+
+        q = print_stream(rec.select(F.col("value").alias("text")), console_label, checkpoint)
+        if available_now:
+            q.awaitTermination()
+        return q
+    return run_to_table(rec, output, checkpoint, available_now=available_now)
+
+
+@job
+def kafka_source_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming consumption of the sensor topic: each record's text once."""
+    out, ck = _paths(spark, "kafka_source_stream")
+    run_topic_text(spark, export_source(data_dir), out, ck)
+    return read_output(spark, out).select("kafka_partition", "kafka_offset", "value")

@@ -62,3 +62,25 @@ def test_custom_sink_opens_per_task(spark, scratch):
     assert len(files) == 3
     seqs = sorted(int(x) for f in files for x in open(os.path.join(scratch, f)).read().split())
     assert seqs == list(range(1, 19))
+
+
+def test_delivery_runners(spark, scratch):
+    from tests.conftest import data_root
+
+    from kestrel.plans import delivery, jobs
+
+    d = os.path.join(data_root(), "odd")
+    url = "jdbc:derby:memory:kestrel_delivery;create=true"
+    table = spark.read.parquet(f"{d}/sensor_temps.parquet")
+    table.write.mode("overwrite").option("createTableColumnTypes", "f1 VARCHAR(2000)").jdbc(url, "table_1")
+    delivery.deliver_jdbc_upsert(spark, d, url=url, quarantine_path=os.path.join(scratch, "q"))
+    assert rows_of(spark.read.jdbc(url, "table_1")) == rows_of(jobs.jdbc_upsert_job(spark, d))
+    hash_path = os.path.join(scratch, "hash")
+    delivery.deliver_latest_hash(spark, d, table_path=hash_path)
+    assert rows_of(spark.read.parquet(hash_path)) == rows_of(jobs.redis_sink_job(spark, d))
+    delivery.deliver_documents(spark, d, folder=os.path.join(scratch, "index"))
+    assert spark.read.json(os.path.join(scratch, "index")).count() == jobs.search_index_job(spark, d).count()
+    delivery.deliver_relay(spark, d, export_path=os.path.join(scratch, "relay"))
+    relay = spark.read.parquet(os.path.join(scratch, "relay")).select(
+        "kafka_partition", "kafka_offset", F.decode("value", "UTF-8").alias("value"))
+    assert rows_of(relay) == rows_of(jobs.kafka_relay_job(spark, d))

@@ -96,3 +96,8 @@ def test_max_by_and_count_window_streams_equal_batch(spark):
                       bucket_width=None).select("id", "n", "avg_temperature")
     s2 = sj.count_window_avg_stream(spark, d).select("id", "n", "avg_temperature")
     assert rows_of(s2.join(single, "id")) == rows_of(cw.join(single, "id"))
+
+
+def test_topic_text_stream_equals_batch(spark):
+    d = os.path.join(data_root(), "odd")
+    assert rows_of(sj.kafka_source_stream(spark, d)) == rows_of(jobs.kafka_source_job(spark, d))
