@@ -19,7 +19,7 @@ from kestrel.operators.export import record_text
 from kestrel.operators.ingest import tag_lines
 from kestrel.operators.rolling import rolling_max, rolling_max_by, rolling_reduce
 from kestrel.plans.feed import sensor_readings
-from kestrel.plans.sensor import READINGS_SQL
+from kestrel.plans.sensor import READINGS_SQL, WINDOW_ALLOWED_LATENESS_SQL, WINDOW_LATE_ROWS_SQL
 from kestrel.session import job
 from kestrel.sinks import jdbc, kv_hash, search
 from kestrel.sources import collections, random_walk
@@ -105,6 +105,44 @@ v AS (SELECT r.* FROM r JOIN reading_lines l ON l.line_id = r.seq
 SELECT CAST(row_number() OVER (ORDER BY seq) - 1 AS INTEGER) AS pos, id, "timestamp", temperature FROM v
 """
 
+# Both positioned lists of the feed, labelled.
+COLLECTION_SOURCE_JOB_SQL = f"""
+WITH c AS ({SOURCE_COLLECTION_SQL}),
+e AS (SELECT CAST(row_number() OVER (ORDER BY line_id) - 1 AS INTEGER) AS pos, line_no FROM reading_lines)
+SELECT 'data' AS label, pos, id, "timestamp", temperature, NULL::INTEGER AS element FROM c
+UNION ALL
+SELECT 'integer', pos, NULL, NULL, NULL, line_no FROM e
+"""
+
+# The four labelled outputs of the raw lines.
+BASIC_TRANSFORM_JOB_SQL = r"""
+WITH s AS (
+  SELECT line_id,
+         CASE WHEN value = '' THEN ['']
+              WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS f
+  FROM reading_lines),
+fm AS (SELECT line_id, CAST(generate_subscripts(f, 1) - 1 AS INTEGER) AS pos, unnest(f) AS text FROM s)
+SELECT 'input' AS label, line_id, 0 AS pos, value AS text, NULL::INTEGER AS length FROM reading_lines
+UNION ALL
+SELECT 'lengthMap', line_id, 0, NULL,
+       CAST(length(value) + length(regexp_replace(value, '[^\x{10000}-\x{10FFFF}]', '', 'g')) AS INTEGER)
+FROM reading_lines
+UNION ALL
+SELECT 'flatMap', line_id, pos, text, NULL FROM fm
+UNION ALL
+SELECT 'filter', line_id, 0, value, NULL FROM reading_lines WHERE starts_with(value, 'source_1')
+"""
+
+# Window firings and too-late readings of the time-window job, labelled.
+TIME_WINDOW_JOB_SQL = f"""
+WITH a AS ({WINDOW_ALLOWED_LATENESS_SQL}), b AS ({WINDOW_LATE_ROWS_SQL})
+SELECT 'window' AS label, id, window_start, window_end, count, fire_seq AS seq,
+       NULL::BIGINT AS "timestamp", NULL::DOUBLE AS temperature FROM a
+UNION ALL
+SELECT 'late', id, NULL::TIMESTAMP, NULL::TIMESTAMP, NULL::BIGINT, seq, "timestamp", temperature FROM b
+"""
+
 # The line numbers of all feed lines with their 0-based list position.
 SOURCE_ELEMENTS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY line_id) - 1 AS INTEGER) AS pos, line_no AS value FROM reading_lines

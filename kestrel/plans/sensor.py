@@ -46,6 +46,13 @@ FROM q WHERE blank OR (ts IS NOT NULL AND tp IS NOT NULL)
 
 INGEST_BLANK_SENTINEL_SQL = READINGS_SQL
 
+# Readings where blank lines are rejected too.
+INGEST_STRICT_SQL = rf"""
+WITH r AS ({READINGS_SQL})
+SELECT r.* FROM r JOIN reading_lines l ON l.line_id = r.seq
+WHERE NOT regexp_full_match(l.value, '[\t\n\x0B\f\r \x{{1680}}\x{{2000}}-\x{{200A}}\x{{205F}}\x{{3000}}]*')
+"""
+
 PROJECT_ID_TEMPERATURE_SQL = f"WITH r AS ({READINGS_SQL}) SELECT seq, id, temperature FROM r"
 
 PROJECT_ID_LENGTH_SQL = f"""
@@ -153,6 +160,30 @@ FROM w
 """
 
 
+# Sliding-window firings with allowed lateness (size 15, slide 5, lateness 60,
+# delay 0): one firing per window with on-time pairs at the first reading
+# whose running maximum time reaches the window end, and one per late pair.
+WINDOW_ALLOWED_LATENESS_SQL = _WATERMARK_SQL + """,
+mi AS (SELECT seq, max("timestamp") OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING) AS run_max FROM r),
+p AS (
+  SELECT x.seq, x.id, ws,
+         CASE WHEN wm IS NULL OR wm < ws + 15 THEN 'on_time'
+              WHEN wm < ws + 15 + 60 THEN 'late' ELSE 'expired' END AS status
+  FROM (SELECT m.*, ("timestamp" - ((("timestamp" % 5) + 5) % 5)) - 5 * k AS ws
+        FROM m, (SELECT unnest([0, 1, 2]) AS k)) x),
+w AS (SELECT id, ws, count(*) AS on_cnt FROM p WHERE status = 'on_time' GROUP BY id, ws),
+f AS (SELECT w.id, w.ws, w.on_cnt, (SELECT min(mi.seq) FROM mi WHERE mi.run_max >= w.ws + 15) AS fire_seq FROM w),
+l AS (
+  SELECT p.id, p.ws, p.seq AS fire_seq,
+         coalesce(w.on_cnt, 0) + row_number() OVER (PARTITION BY p.id, p.ws ORDER BY p.seq) AS cnt
+  FROM p LEFT JOIN w ON w.id = p.id AND w.ws = p.ws WHERE p.status = 'late')
+SELECT id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 15) * 1000000) AS window_end,
+       fire_seq, on_cnt AS count FROM f
+UNION ALL
+SELECT id, make_timestamp(ws * 1000000), make_timestamp((ws + 15) * 1000000), fire_seq, cnt FROM l
+"""
+
+
 def _lines(spark: SparkSession, data_dir: str, cols=("line_id", "value")) -> DataFrame:
     return read_table(spark, data_dir, "reading_lines", list(cols))
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from kestrel.plans import hooks, jobs, readings, sensor, words
+from kestrel.plans import feed, hooks, jobs, readings, sensor, words
 from tests.conftest import data_root, duck_rows, rows_of
 
 TABLES = ["reading_lines", "reading_messages", "word_lines", "sensor_temps", "sensor_hash", "events", "documents"]
@@ -32,6 +32,11 @@ CASES = [
     (jobs.jdbc_upsert_job, jobs.JDBC_UPSERT_JOB_SQL),
     (jobs.source_collection, jobs.SOURCE_COLLECTION_SQL),
     (hooks.udtf_flat_map, words.TOKENIZE_WORDS_SQL),
+    (feed.ingest_strict, sensor.INGEST_STRICT_SQL),
+    (sensor.window_allowed_lateness, sensor.WINDOW_ALLOWED_LATENESS_SQL),
+    (jobs.time_window_job, jobs.TIME_WINDOW_JOB_SQL),
+    (jobs.basic_transform_job, jobs.BASIC_TRANSFORM_JOB_SQL),
+    (jobs.collection_source_job, jobs.COLLECTION_SOURCE_JOB_SQL),
 ]
 
 
