@@ -48,10 +48,10 @@ def main(argv=None) -> int:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
     df = cat[args.name](spark, args.input)
-    df.write.mode("overwrite").parquet(f"{args.output}/{args.name}")
+    df.write.mode("errorifexists").parquet(f"{args.output}/{args.name}")
     if args.name in _FEED_JOBS:
         strict = args.name == "ingest_strict"
-        feed.sensor_quarantine(spark, args.input, blank_sentinel=not strict).write.mode("overwrite").parquet(
+        feed.sensor_quarantine(spark, args.input, blank_sentinel=not strict).write.mode("errorifexists").parquet(
             f"{args.output}/{args.name}_quarantine")
     return 0
 

@@ -17,6 +17,7 @@ from kestrel.plans.feed import sensor_readings
 from kestrel.plans.jobs import topic_readings
 from kestrel.session import job
 from kestrel.sinks import console, jdbc, kv_hash, search, topic
+from kestrel.sinks.attempts import write_attempt
 from kestrel.sources.tables import read_table
 
 
@@ -38,7 +39,7 @@ def deliver_latest_hash(spark: SparkSession, data_dir: str, *, redis_host: str |
 def deliver_documents(spark: SparkSession, data_dir: str, *, es_url: str | None = None,
                       folder: str | None = None, index: str = search.INDEX_NAME) -> DataFrame:
     """Index one document per reading; document ids come from the reading, so
-    a rerun overwrites instead of duplicating."""
+    a rerun updates the same documents instead of adding copies."""
     docs = search.documents(sensor_readings(spark, data_dir))
     if es_url:
         search.write_elasticsearch(docs, url=es_url, index=index)
@@ -55,7 +56,7 @@ def deliver_jdbc_upsert(spark: SparkSession, data_dir: str, *, url: str, table:
     r = sensor_readings(spark, data_dir)
     _, bad = jdbc.split_storable(r)
     if quarantine_path:
-        bad.write.mode("overwrite").parquet(quarantine_path)
+        write_attempt(bad, quarantine_path)
     latest = jdbc.latest_values(r)
     jdbc.write_jdbc_upsert(spark, latest, url=url, table=table, properties=properties)
     return latest

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.ingest import BLANK, INVALID, VALID, tag_lines
-from kestrel.session import input_fingerprint, job, path_exists, work_path
+from kestrel.session import input_fingerprint, job, work_path
+from kestrel.sinks.attempts import complete_attempt, write_attempt
 from kestrel.sources.tables import read_table, table_path
 
 
@@ -40,19 +41,20 @@ def stage_feed(spark: SparkSession, data_dir: str, *, force: bool = False) -> st
     status is computed once and the folders split the rows, so no filter has
     to re-evaluate the parser.
     """
-    path = f"{_stage_dir(spark, data_dir)}/lines"
-    if path_exists(spark, f"{path}/_SUCCESS") and not force:
-        return path
+    base = f"{_stage_dir(spark, data_dir)}/lines"
+    done = complete_attempt(spark, base)
+    if done and not force:
+        return done
     tagged = parse_feed(spark, data_dir)
     keep_raw = F.col("status") != VALID
-    (tagged.select(
+    staged = tagged.select(
         "line_id",
         F.when(keep_raw, F.col("file_name")).alias("file_name"),
         F.when(keep_raw, F.col("line_no")).alias("line_no"),
         F.when(keep_raw, F.col("value")).alias("value"),
         "id", "timestamp", "temperature", "status")
-     .write.mode("overwrite").partitionBy("status").parquet(path))
-    return path
+    # A new attempt folder per write: an earlier stage is never replaced.
+    return write_attempt(staged, base, partition_by=["status"])
 
 
 def sensor_readings(spark: SparkSession, data_dir: str, *, blank_sentinel: bool = True) -> DataFrame:

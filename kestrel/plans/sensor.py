@@ -16,7 +16,8 @@ from kestrel.operators import layout, lateness, routing, windows
 from kestrel.operators import text as T
 from kestrel.operators.export import RECORD_LABEL, record_text
 from kestrel.plans.feed import sensor_readings
-from kestrel.session import job, work_path, input_fingerprint
+from kestrel.session import input_fingerprint, job, work_path
+from kestrel.sinks.attempts import write_attempt
 from kestrel.sources.tables import read_table, table_path
 
 # Readings of reading_lines in DuckDB SQL: the same parse rules, for checks.
@@ -301,11 +302,11 @@ def window_lateness_pairs(spark: SparkSession, data_dir: str, size: int = 15, sl
                           allowed_lateness: int = 60, delay: int = 0) -> DataFrame:
     """Every reading-window pair tagged on time, late or expired, written as a
     staging table from which the lateness outputs derive."""
-    path = _pairs_path(spark, data_dir, size, slide, allowed_lateness, delay)
+    base = _pairs_path(spark, data_dir, size, slide, allowed_lateness, delay)
     pairs = lateness.lateness_pairs(readings(spark, data_dir), size=size, slide=slide,
                                     lateness=allowed_lateness, delay=delay)
-    (pairs.select("seq", "id", "timestamp", "window_start_s", "window_end_s", "watermark", "status")
-        .write.mode("overwrite").parquet(path))
+    path = write_attempt(
+        pairs.select("seq", "id", "timestamp", "window_start_s", "window_end_s", "watermark", "status"), base)
     staged = spark.read.parquet(path)
     return staged.select("seq", "id", windows.to_utc("window_start_s").alias("window_start"),
                          windows.to_utc("window_end_s").alias("window_end"), "watermark", "status")

@@ -53,9 +53,12 @@ def write_jdbc_upsert(spark: SparkSession, latest: DataFrame, *, url: str, table
     them; the statement is standard SQL ``MERGE`` (Derby, PostgreSQL 15+,
     SQL Server, Oracle).
     """
+    import uuid
+
     props = dict(properties or {})
-    staging = staging or f"{table}_stage"
-    (latest.write.mode("overwrite").option("createTableColumnTypes", "f1 VARCHAR(2000)")
+    # A staging table of this call only, dropped again after the merge.
+    staging = staging or f"{table}_stage_{uuid.uuid4().hex[:12]}"
+    (latest.write.mode("errorifexists").option("createTableColumnTypes", "f1 VARCHAR(2000)")
         .jdbc(url, staging, properties=props))
     jvm = spark.sparkContext._jvm
     jprops = jvm.java.util.Properties()
@@ -69,6 +72,7 @@ def write_jdbc_upsert(spark: SparkSession, latest: DataFrame, *, url: str, table
             f"MERGE INTO {table} t USING {staging} s ON t.{f1} = s.{f1} "
             f"WHEN MATCHED THEN UPDATE SET {f2} = s.{f2} "
             f"WHEN NOT MATCHED THEN INSERT ({f1}, {f2}) VALUES (s.{f1}, s.{f2})")
+        st.executeUpdate(f"DROP TABLE {staging}")
         st.close()
     finally:
         conn.close()

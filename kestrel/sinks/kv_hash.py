@@ -56,8 +56,16 @@ def write_redis(updates: DataFrame, *, host: str, port: int = 6379, name: str =
 
 
 def write_table_hash(spark, updates: DataFrame, path: str, stored: DataFrame | None = None) -> DataFrame:
-    """A hash kept as a Parquet table: write the merged state to ``path`` and
-    return it.  ``stored`` is the state before the batch."""
+    """A hash kept as a Parquet table: write the merged state as a new attempt
+    below ``path`` and return it.  ``stored`` is the state before the batch."""
+    from kestrel.sinks.attempts import write_attempt
+
     merged = merge_hash(stored, updates) if stored is not None else updates
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_attempt(merged, path))
+
+
+def read_table_hash(spark, path: str) -> DataFrame:
+    """The newest committed state of a table-kept hash."""
+    from kestrel.sinks.attempts import complete_attempt
+
+    return spark.read.parquet(complete_attempt(spark, path))

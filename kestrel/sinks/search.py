@@ -1,5 +1,5 @@
 """Search documents, one per reading, with ids derived from the reading so
-that a retried or replayed batch overwrites instead of duplicating."""
+that a retried or replayed batch updates documents instead of duplicating them."""
 
 from __future__ import annotations
 
@@ -22,11 +22,20 @@ def documents(readings: DataFrame, *, id_cols=("seq",)) -> DataFrame:
                            F.col("timestamp").cast("string").alias("ts"))
 
 
-def write_folder_index(docs: DataFrame, path: str) -> None:
-    """An index kept as JSON documents in a folder, one file set per write;
-    ``doc_id`` is the document key, so rewriting the same batch is idempotent."""
-    docs.select("doc_id", F.to_json(F.struct("id", "temp", "ts")).alias("source")) \
-        .write.mode("overwrite").json(path)
+def write_folder_index(docs: DataFrame, path: str) -> str:
+    """An index kept as JSON documents in a folder, one attempt folder per
+    write; ``doc_id`` is the document key."""
+    from kestrel.sinks.attempts import write_attempt
+
+    return write_attempt(docs.select("doc_id", F.to_json(F.struct("id", "temp", "ts")).alias("source")),
+                         path, fmt="json")
+
+
+def read_folder_index(spark, path: str) -> DataFrame:
+    """The documents of a folder index, one per ``doc_id`` however many
+    writes (retries, replays) delivered it."""
+    df = spark.read.option("recursiveFileLookup", "true").schema("doc_id string, source string").json(path)
+    return df.dropDuplicates(["doc_id"])
 
 
 def write_elasticsearch(docs: DataFrame, *, url: str, index: str = INDEX_NAME, batch: int = 500) -> None:

@@ -15,6 +15,6 @@ def write_kafka(df: DataFrame, *, bootstrap_servers: str, topic: str, value_col:
 
 
 def write_export(df: DataFrame, path: str, *, topic: str, value_col: str = "value", keep=()) -> None:
-    """Write the records a producer would send as a topic export folder."""
+    """Append the records a producer would send to a topic export folder."""
     df.select(F.lit(topic).alias("topic"), *keep, F.lit(None).cast("binary").alias("msg_key"),
-              F.encode(F.col(value_col), "UTF-8").alias("value")).write.mode("overwrite").parquet(path)
+              F.encode(F.col(value_col), "UTF-8").alias("value")).write.mode("append").parquet(path)

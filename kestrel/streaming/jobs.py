@@ -24,6 +24,7 @@ from kestrel.sinks import jdbc, kv_hash, search
 from kestrel.sources.tables import read_table
 from kestrel.streaming import stateful
 from kestrel.streaming import topic as tp
+from kestrel.sinks.attempts import complete_attempt, numbered_children, read_batches, write_attempt
 from kestrel.streaming.runner import read_output, run_batches, run_to_table
 
 EXPORT_GLOB = "reading_messages.parquet"
@@ -57,18 +58,19 @@ def _paths(spark, name):
 
 def run_topic_readings_ingest(spark, source: TopicSource, output: str, checkpoint: str, available_now=True):
     """Readings table and quarantine of the sensor topic, written per
-    micro-batch into ``batch_id`` folders (overwritten on replay)."""
+    micro-batch into ``batch_id`` folders; a replayed batch adds an attempt
+    and readers take one committed attempt per batch."""
     rec = source.records(spark, tp.SENSOR_TOPIC)
     parsed = tp.parsed(rec)
 
     def write(batch: DataFrame, batch_id: int):
         batch.persist()
         try:
-            batch.where(F.col("status") != "invalid").select(
-                "kafka_partition", "kafka_offset", "id", "timestamp", "temperature", "msg_ts") \
-                .write.mode("overwrite").parquet(f"{output}/readings/batch_id={batch_id}")
-            batch.where(F.col("status") == "invalid").select("kafka_partition", "kafka_offset", "msg_ts", "value") \
-                .write.mode("overwrite").parquet(f"{output}/quarantine/batch_id={batch_id}")
+            write_attempt(batch.where(F.col("status") != "invalid").select(
+                "kafka_partition", "kafka_offset", "id", "timestamp", "temperature", "msg_ts"),
+                f"{output}/readings/batch_id={batch_id}")
+            write_attempt(batch.where(F.col("status") == "invalid").select(
+                "kafka_partition", "kafka_offset", "msg_ts", "value"), f"{output}/quarantine/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
@@ -80,7 +82,11 @@ def topic_readings_ingest_stream(spark: SparkSession, data_dir: str) -> DataFram
     """The readings table the streaming ingest of the sensor topic writes."""
     out, ck = _paths(spark, "topic_readings_ingest")
     run_topic_readings_ingest(spark, export_source(data_dir), out, ck)
-    return spark.read.parquet(f"{out}/readings").drop("batch_id")
+    got = read_batches(spark, f"{out}/readings")
+    if got is None:
+        return spark.createDataFrame([], "kafka_partition int, kafka_offset long, id string, timestamp long, "
+                                         "temperature double, msg_ts timestamp")
+    return got
 
 
 def _append_job(spark, data_dir, name, build):
@@ -260,8 +266,9 @@ def run_latest_temperature_hash(spark, source: TopicSource, stored: DataFrame, o
                                 *, redis_host: str | None = None, available_now=True):
     """Keep each sensor's latest temperature text in a hash.
 
-    The hash state is a versioned table: batch ``b`` reads version ``b - 1``
-    and writes version ``b``, so a replayed batch rewrites the same version.
+    The hash state is a versioned table: batch ``b`` reads the newest version
+    before ``b`` and writes version ``b`` (a replay adds an attempt of the
+    same version; nothing is overwritten).
     The latest reading is the greatest ``(msg_ts, partition, offset)``; the
     order key is kept with the value so a late-arriving older reading never
     overwrites a newer one.
@@ -271,7 +278,8 @@ def run_latest_temperature_hash(spark, source: TopicSource, stored: DataFrame, o
                                                                  "kafka_offset:bigint>").alias("_order"))
 
     def write(batch: DataFrame, batch_id: int):
-        prev = spark.read.parquet(f"{output}/v={batch_id - 1}") if batch_id > 0 else initial
+        prev_path = _version_before(spark, output, batch_id)
+        prev = spark.read.parquet(prev_path) if prev_path else initial
         upd = batch.groupBy("id").agg(F.max_by(F.col("temperature"), _order()).alias("_t"), F.max(_order()).alias("_o"))
         upd = upd.select(F.col("id").alias("field"), kv_hash.double_text(F.col("_t")).alias("_nv"),
                          F.col("_o").alias("_no"))
@@ -279,24 +287,23 @@ def run_latest_temperature_hash(spark, source: TopicSource, stored: DataFrame, o
         newer = F.col("_no").isNotNull() & (F.col("_order").isNull() | (F.col("_no") > F.col("_order")))
         merged = j.select("field", F.when(newer, F.col("_nv")).otherwise(F.col("value")).alias("value"),
                           F.when(newer, F.col("_no")).otherwise(F.col("_order")).alias("_order"))
-        merged.write.mode("overwrite").parquet(f"{output}/v={batch_id}")
+        write_attempt(merged, f"{output}/v={batch_id}")
         if redis_host:
             kv_hash.write_redis(upd.select("field", F.col("_nv").alias("value")), host=redis_host)
 
     return run_batches(r, write, checkpoint, available_now=available_now)
 
 
-def _last_version(spark, output):
-    from kestrel.session import path_exists
-
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(output)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not path_exists(spark, output):
-        return None
-    versions = [int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(p)
-                if s.getPath().getName().startswith("v=")]
-    return max(versions) if versions else None
+def _version_before(spark, output, batch_id=None):
+    """Path of the newest committed version below ``batch_id`` (all versions
+    when None), or None."""
+    for n, path in sorted(numbered_children(spark, output, "v=").items(), reverse=True):
+        if batch_id is not None and n >= batch_id:
+            continue
+        done = complete_attempt(spark, path)
+        if done:
+            return done
+    return None
 
 
 @job
@@ -305,10 +312,10 @@ def latest_temperature_hash_stream(spark: SparkSession, data_dir: str) -> DataFr
     out, ck = _paths(spark, "latest_temperature_hash")
     stored = read_table(spark, data_dir, "sensor_hash", ["field", "value"])
     run_latest_temperature_hash(spark, export_source(data_dir), stored, out, ck)
-    v = _last_version(spark, out)
+    v = _version_before(spark, out)
     if v is None:
         return stored
-    return spark.read.parquet(f"{out}/v={v}").select("field", "value")
+    return spark.read.parquet(v).select("field", "value")
 
 
 def run_jdbc_upsert(spark, source: TopicSource, output: str, checkpoint: str, *, jdbc_url: str | None = None,
@@ -325,12 +332,13 @@ def run_jdbc_upsert(spark, source: TopicSource, output: str, checkpoint: str, *,
         batch.persist()
         try:
             good, bad = jdbc.split_storable(batch)
-            bad.write.mode("overwrite").parquet(f"{output}/quarantine/batch_id={batch_id}")
+            write_attempt(bad, f"{output}/quarantine/batch_id={batch_id}")
             upd = good.groupBy("id").agg(F.max_by(F.col("temperature"), _order()).alias("_t"),
                                          F.max(_order()).alias("_o"))
             upd = upd.select(F.col("id").alias("f1"), F.col("_t").alias("_nv"), F.col("_o").alias("_no"))
-            if batch_id > 0:
-                prev = spark.read.parquet(f"{output}/latest/v={batch_id - 1}")
+            prev_path = _version_before(spark, f"{output}/latest", batch_id)
+            if prev_path:
+                prev = spark.read.parquet(prev_path)
             else:
                 prev = spark.createDataFrame([], "f1 string, f2 double, _order struct<msg_ts:timestamp,"
                                                  "kafka_partition:int,kafka_offset:bigint>")
@@ -338,7 +346,7 @@ def run_jdbc_upsert(spark, source: TopicSource, output: str, checkpoint: str, *,
             newer = F.col("_no").isNotNull() & (F.col("_order").isNull() | (F.col("_no") > F.col("_order")))
             merged = j.select("f1", F.when(newer, F.col("_nv")).otherwise(F.col("f2")).alias("f2"),
                               F.when(newer, F.col("_no")).otherwise(F.col("_order")).alias("_order"))
-            merged.write.mode("overwrite").parquet(f"{output}/latest/v={batch_id}")
+            write_attempt(merged, f"{output}/latest/v={batch_id}")
             if jdbc_url:
                 jdbc.write_jdbc_upsert(spark, upd.select("f1", F.col("_nv").alias("f2")), url=jdbc_url, table=table)
         finally:
@@ -354,10 +362,10 @@ def jdbc_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _paths(spark, "jdbc_upsert")
     run_jdbc_upsert(spark, export_source(data_dir), out, ck)
     table = read_table(spark, data_dir, "sensor_temps", ["f1", "f2"])
-    v = _last_version(spark, f"{out}/latest")
+    v = _version_before(spark, f"{out}/latest")
     if v is None:
         return table
-    latest = spark.read.parquet(f"{out}/latest/v={v}").select("f1", "f2")
+    latest = spark.read.parquet(v).select("f1", "f2")
     return jdbc.upserted_table(table, latest)
 
 
@@ -368,13 +376,14 @@ def run_word_count_final(spark, source: TopicSource, output: str, checkpoint: st
     counts = T.word_counts(T.tokens(rec, keys=("kafka_partition", "kafka_offset")))
 
     def write(batch: DataFrame, batch_id: int):
-        if batch_id > 0:
-            prev = spark.read.parquet(f"{output}/v={batch_id - 1}")
+        prev_path = _version_before(spark, output, batch_id)
+        if prev_path:
+            prev = spark.read.parquet(prev_path)
         else:
             prev = spark.createDataFrame([], "word string, count bigint")
         j = prev.join(batch.select("word", F.col("count").alias("_new")), on="word", how="full_outer")
-        j.select("word", F.coalesce(F.col("_new"), F.col("count")).alias("count")) \
-            .write.mode("overwrite").parquet(f"{output}/v={batch_id}")
+        write_attempt(j.select("word", F.coalesce(F.col("_new"), F.col("count")).alias("count")),
+                      f"{output}/v={batch_id}")
 
     return run_batches(counts, write, checkpoint, mode="update", available_now=available_now)
 
@@ -384,10 +393,10 @@ def word_count_stream_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total count of each word over the text topic, maintained by a stream."""
     out, ck = _paths(spark, "word_count_final")
     run_word_count_final(spark, export_source(data_dir), out, ck)
-    v = _last_version(spark, out)
+    v = _version_before(spark, out)
     if v is None:
         return spark.createDataFrame([], "word string, count bigint")
-    return spark.read.parquet(f"{out}/v={v}")
+    return spark.read.parquet(v)
 
 
 # --- text lines as a stream ----------------------------------------------------------------------

@@ -36,8 +36,8 @@ def test_hash_and_index_replay(spark, scratch):
     docs = search.documents(r)
     path = os.path.join(scratch, "index")
     search.write_folder_index(docs, path)
-    search.write_folder_index(docs, path)
-    back = spark.read.json(path)
+    search.write_folder_index(docs, path)  # a replay adds an attempt, never a duplicate document
+    back = search.read_folder_index(spark, path)
     assert back.count() == 18 and back.select("doc_id").distinct().count() == 18
 
 
@@ -77,9 +77,10 @@ def test_delivery_runners(spark, scratch):
     assert rows_of(spark.read.jdbc(url, "table_1")) == rows_of(jobs.jdbc_upsert_job(spark, d))
     hash_path = os.path.join(scratch, "hash")
     delivery.deliver_latest_hash(spark, d, table_path=hash_path)
-    assert rows_of(spark.read.parquet(hash_path)) == rows_of(jobs.redis_sink_job(spark, d))
+    assert rows_of(kv_hash.read_table_hash(spark, hash_path)) == rows_of(jobs.redis_sink_job(spark, d))
     delivery.deliver_documents(spark, d, folder=os.path.join(scratch, "index"))
-    assert spark.read.json(os.path.join(scratch, "index")).count() == jobs.search_index_job(spark, d).count()
+    assert search.read_folder_index(spark, os.path.join(scratch, "index")).count() == \
+        jobs.search_index_job(spark, d).count()
     delivery.deliver_relay(spark, d, export_path=os.path.join(scratch, "relay"))
     relay = spark.read.parquet(os.path.join(scratch, "relay")).select(
         "kafka_partition", "kafka_offset", F.decode("value", "UTF-8").alias("value"))
