@@ -101,3 +101,17 @@ def test_max_by_and_count_window_streams_equal_batch(spark):
 def test_topic_text_stream_equals_batch(spark):
     d = os.path.join(data_root(), "odd")
     assert rows_of(sj.kafka_source_stream(spark, d)) == rows_of(jobs.kafka_source_job(spark, d))
+
+
+def test_hash_and_table_streams_equal_batch(spark):
+    from kestrel.sinks import jdbc, kv_hash
+
+    d = os.path.join(data_root(), "odd")
+    r = jobs.topic_readings(spark, d)
+    order = ("msg_ts", "kafka_partition", "kafka_offset")
+    stored = spark.read.parquet(f"{d}/sensor_hash.parquet")
+    want = kv_hash.merge_hash(stored, kv_hash.latest_text(r, order=order))
+    assert rows_of(sj.latest_temperature_hash_stream(spark, d)) == rows_of(want)
+    table = spark.read.parquet(f"{d}/sensor_temps.parquet")
+    want_t = jdbc.upserted_table(table, jdbc.latest_values(r, order=order))
+    assert rows_of(sj.jdbc_upsert_stream(spark, d)) == rows_of(want_t)
