@@ -38,3 +38,20 @@ def test_hooks_agree_with_columns(spark):
     acc = {r["id"]: r["count"] for r in hooks.udaf_accumulator(spark, d).collect()}
     r = sensor.readings(spark, d).groupBy("id").count().collect()
     assert acc == {x["id"]: x["count"] for x in r}
+
+
+def test_task_hooks_run_for_every_task(spark, scratch):
+    from kestrel.operators import udf
+
+    class Marks(udf.TaskHooks):
+        def setup(self, i):
+            open(os.path.join(scratch, f"setup-{i}"), "w").close()
+
+        def teardown(self, i):
+            open(os.path.join(scratch, f"teardown-{i}"), "w").close()
+
+    df = spark.range(3).repartition(6)  # several tasks get no rows
+    out = udf.map_with_hooks(df, lambda pdf, i: pdf, "id long", Marks())
+    assert out.count() == 3
+    names = sorted(os.listdir(scratch))
+    assert names == sorted([f"setup-{i}" for i in range(6)] + [f"teardown-{i}" for i in range(6)])
