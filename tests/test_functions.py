@@ -1,7 +1,6 @@
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from kestrel.functions import double_text, is_blank, split_fields, utf16_length
 
