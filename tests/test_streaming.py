@@ -115,3 +115,36 @@ def test_hash_and_table_streams_equal_batch(spark):
     table = spark.read.parquet(f"{d}/sensor_temps.parquet")
     want_t = jdbc.upserted_table(table, jdbc.latest_values(r, order=order))
     assert rows_of(sj.jdbc_upsert_stream(spark, d)) == rows_of(want_t)
+
+
+def test_late_rows_stream_uses_previous_batches_watermark(spark, scratch):
+    d = os.path.join(data_root(), "sf0.01")
+    rec = spark.read.parquet(f"{d}/reading_messages.parquet").withColumn("_us", F.unix_micros(F.col("msg_ts")))
+    lo, top = rec.agg(F.min("_us"), F.max("_us")).first()
+    span = top - lo + 1
+    src = f"{scratch}/src"
+    for i in range(3):
+        rec.where((F.col("_us") - lo >= i * span // 3) & (F.col("_us") - lo < (i + 1) * span // 3)) \
+            .drop("_us").coalesce(1).write.parquet(f"{src}/p{i}.parquet")
+    source = sj.TopicSource(export_path=src, glob="part-*.parquet", max_files_per_trigger=1)
+    run_to_table(sj.late_rows_frame(spark, source), f"{scratch}/out", f"{scratch}/ck")
+    got = {(r["kafka_partition"], r["kafka_offset"]) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    # Replay: the watermark of micro-batch i is the greatest event time of
+    # the files before it (delay 0); duplicates of a record are judged alike.
+    want, best = set(), None
+    for i in range(3):
+        part = spark.read.parquet(f"{src}/p{i}.parquet")
+        from kestrel.operators.ingest import tag_lines
+        from kestrel.sources.topic import decode_utf8
+
+        parsed = tag_lines(part.where(F.col("topic") == "sensor-readings").select(
+            "kafka_partition", "kafka_offset", decode_utf8(F.col("value")).alias("value"))
+            .where(F.col("value").isNotNull())).where(F.col("status") != "invalid").collect()
+        if best is not None:
+            for r in parsed:
+                ts = r["timestamp"]
+                if best >= ts - ts % 5 + 15 + 60:
+                    want.add((r["kafka_partition"], r["kafka_offset"]))
+        m = max((r["timestamp"] for r in parsed), default=None)
+        best = m if best is None else max(best, m if m is not None else best)
+    assert got == want and len(want) > 0
