@@ -25,11 +25,23 @@ REQUIRED_CONF = {
 }
 
 
+# Defaults applied only where the session names nothing else: stream state in
+# RocksDB (state larger than memory, incremental changelog checkpoints).
+DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the operators depend on to an existing session, and
     ship this package to the Python workers that run its pandas functions."""
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
+    for key, value in DEFAULT_CONF.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
     ship_package(spark)
     return spark
 
