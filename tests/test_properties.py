@@ -65,3 +65,40 @@ def test_count_window_blocks_match_fold(spark, rows, width, block):
         if n % 2 == 0:
             want.append((key, n, min(n, 4), seq))
     assert got == sorted(want)
+
+
+TIMES = st.lists(st.tuples(st.sampled_from(["hot", "hot", "a", "b"]), st.integers(min_value=0, max_value=400)),
+                 min_size=1, max_size=50)
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=TIMES, width=st.integers(min_value=1, max_value=120), gap=st.sampled_from([1, 30, 60]))
+def test_sessions_match_fold(spark, rows, width, gap):
+    from kestrel.operators.windows import session_counts
+
+    data = [(seq, key, 1_700_000_000 + t, 1.0) for seq, (key, t) in enumerate(rows)]
+    df = spark.createDataFrame(data, "seq long, id string, timestamp long, temperature double")
+    got = sorted((r["id"], int(r["session_start"].timestamp()), int(r["session_end"].timestamp()), r["count"])
+                 for r in session_counts(df, gap=gap, bucket_width=width).collect())
+    want = []
+    for key in {k for k, _ in rows}:
+        ts = sorted(1_700_000_000 + t for k, t in rows if k == key)
+        start, last, n = ts[0], ts[0], 1
+        for t in ts[1:]:
+            if t - last > gap:
+                want.append((key, start, last + gap, n))
+                start, n = t, 0
+            last, n = t, n + 1
+        want.append((key, start, last + gap, n))
+    assert got == sorted(want)
+
+
+@settings(max_examples=8, deadline=None)
+@given(seqs=st.sets(st.integers(min_value=0, max_value=10_000), min_size=1, max_size=80),
+       width=st.integers(min_value=1, max_value=500))
+def test_positions_match_sorted_order(spark, seqs, width):
+    from kestrel.sources.collections import index_rows
+
+    df = spark.createDataFrame([(s,) for s in seqs], "line_id long").repartition(3)
+    got = {r["line_id"]: r["pos"] for r in index_rows(df, "line_id", bucket_width=width).collect()}
+    assert got == {s: i for i, s in enumerate(sorted(seqs))}
