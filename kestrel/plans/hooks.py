@@ -16,7 +16,7 @@ from kestrel.plans.feed import sensor_readings
 from kestrel.session import fresh_path, job
 from kestrel.sinks.custom import RowSink, deliver
 from kestrel.sources.tables import read_table
-from kestrel.plans.sensor import FILTER_PREFIX_SQL
+from kestrel.plans.sensor import FILTER_PREFIX_SQL, READINGS_SQL, WINDOW_SLIDING_APPLY_SQL
 from kestrel.plans.words import TOKENIZE_WORDS_SQL
 
 # UTF-16 length of every raw sensor line (what the default map computes).
@@ -32,6 +32,12 @@ UDF_FILTER_SQL = FILTER_PREFIX_SQL
 # Space-separated tokens of non-blank text lines (what the default flat map yields).
 UDTF_FLAT_MAP_SQL = TOKENIZE_WORDS_SQL
 
+# Each sliding window's size and members (what the default window function reports).
+UDF_WINDOW_APPLY_SQL = WINDOW_SLIDING_APPLY_SQL
+
+# What the example per-task sink receives: seq and id of every reading.
+SINK_CUSTOM_SQL = f"WITH r AS ({READINGS_SQL}) SELECT seq, id FROM r"
+
 # Blank lines for the Python tokenizer: the same white space as the column rule.
 _BLANK = re.compile("[\t\n\x0b\x0c\r \u1680\u2000-\u200a\u205f\u3000]*")
 

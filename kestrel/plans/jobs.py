@@ -143,6 +143,9 @@ UNION ALL
 SELECT 'late', id, NULL::TIMESTAMP, NULL::TIMESTAMP, NULL::BIGINT, seq, "timestamp", temperature FROM b
 """
 
+# The readings, unchanged by the discarded redistributions.
+PARTITIONER_DEMO_JOB_SQL = READINGS_SQL
+
 # The line numbers of all feed lines with their 0-based list position.
 SOURCE_ELEMENTS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY line_id) - 1 AS INTEGER) AS pos, line_no AS value FROM reading_lines

@@ -185,6 +185,16 @@ SELECT id, make_timestamp(ws * 1000000), make_timestamp((ws + 15) * 1000000), fi
 """
 
 
+# Every reading once in partition 0.
+PARTITION_SINGLE_SQL = f"""WITH r AS ({READINGS_SQL}) SELECT r.*, 0 AS "partition" FROM r"""
+
+# Every reading once in each of four partitions.
+BROADCAST_REPLICATE_SQL = f"""
+WITH r AS ({READINGS_SQL})
+SELECT r.*, CAST(p.range AS INTEGER) AS "partition" FROM r, range(4) p
+"""
+
+
 def _lines(spark: SparkSession, data_dir: str, cols=("line_id", "value")) -> DataFrame:
     return read_table(spark, data_dir, "reading_lines", list(cols))
 

@@ -37,6 +37,10 @@ CASES = [
     (jobs.time_window_job, jobs.TIME_WINDOW_JOB_SQL),
     (jobs.basic_transform_job, jobs.BASIC_TRANSFORM_JOB_SQL),
     (jobs.collection_source_job, jobs.COLLECTION_SOURCE_JOB_SQL),
+    (jobs.partitioner_demo_job, jobs.PARTITIONER_DEMO_JOB_SQL),
+    (sensor.partition_single, sensor.PARTITION_SINGLE_SQL),
+    (sensor.broadcast_replicate, sensor.BROADCAST_REPLICATE_SQL),
+    (hooks.sink_custom, hooks.SINK_CUSTOM_SQL),
 ]
 
 
