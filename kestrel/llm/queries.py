@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import chat, decontaminate, exact, language, packing, sharding, simhash, warc
+from kestrel.llm import (
+    byte_repeats, chat, decontaminate, exact, language, packing, sharding, simhash, warc, word_repeats)
 from kestrel.session import fresh_path, job
 from kestrel.sources.tables import read_table
 
@@ -103,3 +104,15 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     return exact.exact_duplicate_groups(docs).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+@job
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the long byte strings that the corpus repeats."""
+    return byte_repeats.repeated_byte_digests(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+@job
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without long word sequences of earlier ones."""
+    return word_repeats.repeated_word_digests(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
