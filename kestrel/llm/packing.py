@@ -12,6 +12,7 @@ Each input partition packs its own sequences, without a shuffle.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -26,50 +27,40 @@ LENGTH = 1024
 CLOSING_ID = 0
 # Partially filled windows that a task holds before it packs them tightly.
 OPEN_WINDOWS = 8192
-# Tokenised text fragments that a process remembers.
-REMEMBERED = 400_000
+# How byte-level BPE vocabularies of this family cut texts into words.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class Tokens:
-    """Token ids as little-endian unsigned 32-bit bytes, the same as of encoding the
-    whole text at once.
+    """Token ids of texts as little-endian unsigned 32-bit bytes, the same as
+    ``tokenizers`` gives for the whole text.
 
-    Byte-level BPE of this family never merges across a space that precedes a visible
-    character, so texts are cut there and each different fragment is encoded only once.
+    The vocabulary of the ``tokenizers`` file is applied with ``tiktoken``, which is several
+    times faster; texts with a special token's string in them go through ``tokenizers``.
     """
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        # The vocabulary writes printable bytes as themselves and the others from U+0100 on.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printable]
+        byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+        ranks = {bytes(byte_of[c] for c in token): i for token, i in self.tokenizer.get_vocab().items()
+                 if token not in special}
+        self.encode_ordinary = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                             special_tokens={}).encode_ordinary
 
     def encode(self, text: str) -> bytes:
-        parts = text.split(" ")
-        if len(parts) > 1:
-            parts = [parts[0], *(" " + p for p in parts[1:])]
-            if any(p[1:2].isspace() or len(p) == 1 for p in parts[1:]):
-                parts = self._joined(parts)
-        try:
-            return b"".join(map(self.known.__getitem__, parts))
-        except KeyError:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            new = [p for p in dict.fromkeys(parts) if p not in self.known]
-            for part, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[part] = np.array(found.ids, "<u4").tobytes()
-            return b"".join(map(self.known.__getitem__, parts))
-
-    @staticmethod
-    def _joined(parts: list[str]) -> list[str]:
-        """Fragments that begin with more white space belong to the one before."""
-        out = parts[:1]
-        for part in parts[1:]:
-            if len(part) == 1 or part[1].isspace():
-                out[-1] += part
-            else:
-                out.append(part)
-        return out
+        if self.special.search(text):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=2)

@@ -47,7 +47,7 @@ def test_sequences_hold_every_id_once(spark, tokenizer):
 
 @settings(max_examples=300, deadline=None)
 @given(text=st.text(alphabet=st.sampled_from(list("ab's1.,\n\t  　\x1cé<|")), max_size=30))
-def test_fragments_give_the_ids_of_the_whole_text(tokenizer, text):
+def test_ids_are_those_of_the_tokenizer_file(tokenizer, text):
     tokens = packing.tokens_of(tokenizer)
     for t in (text, text + "<|endoftext|> " + text):
         expected = tokens.tokenizer.encode(t, add_special_tokens=False).ids
