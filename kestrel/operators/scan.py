@@ -89,19 +89,25 @@ def prefix_scan(df: DataFrame, *, keys, order, aggs, bucket: Column | None = Non
     ``order`` is a list of columns (use ``.desc()`` for a backward scan and set
     ``descending`` so buckets are visited the same way).  ``bucket`` must be
     monotone in ``order``; None scans each key in one window.  ``inclusive``
-    decides whether a row's own value is part of its result.
+    decides whether a row's own value is part of its result.  Inclusive maxima and minima
+    take in all rows of equal order, so they do not depend on how ties are sorted.
     """
     keys = list(keys)
-    end = Window.currentRow if inclusive else -1
+
+    def running(window):
+        if inclusive and all(a.kind in ("max", "min") for a in aggs):
+            return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return window.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+
     if bucket is None:
-        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+        w = running(Window.partitionBy(*keys).orderBy(*order))
         return df.select("*", *[_AGG[a.kind](a.expr).over(w).alias(a.name) for a in aggs])
 
     b = "_scan_bucket"
     staged = df.withColumn(b, bucket)
     for i, a in enumerate(aggs):
         staged = staged.withColumn(f"_scan_v{i}", a.expr)
-    w_in = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    w_in = running(Window.partitionBy(*keys, b).orderBy(*order))
     within = staged.select(
         *df.columns, b,
         *[_AGG[a.kind](F.col(f"_scan_v{i}")).over(w_in).alias(f"_scan_in{i}") for i, a in enumerate(aggs)],

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from typing import Any, Callable
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,25 +96,24 @@ def aggregate_rows(df: DataFrame, keys, acc: Accumulator, schema) -> DataFrame:
 
     def partials(batches):
         state: dict = {}
-        for pdf in batches:
-            for r in pdf.to_dict("records"):
+        for batch in batches:
+            for r in batch.to_pylist():
                 k = tuple(r[c] for c in keys)
                 state[k] = acc.add(state[k] if k in state else acc.create(), r)
-        rows = [(*k, pickle.dumps(v)) for k, v in state.items()]
-        yield pd.DataFrame(rows, columns=[*keys, "_acc"])
+        rows = [{**dict(zip(keys, k)), "_acc": pickle.dumps(v)} for k, v in state.items()]
+        yield pa.RecordBatch.from_pylist(rows, schema=partial_arrow)
 
-    out_names = [f.name for f in (schema.fields if isinstance(schema, T.StructType) else
-                                  T._parse_datatype_string(schema).fields)]
+    partial_arrow, result_arrow = _arrow_schema(partial_schema), _arrow_schema(_struct(schema))
 
-    def merge(key, pdf):
+    # Arrow on both ways: pandas would turn NaN results into nulls.
+    def merge(key, table):
         total = acc.create()
-        for b in pdf["_acc"]:
+        for b in table["_acc"].to_pylist():
             total = acc.merge(total, pickle.loads(b))
-        res = dict(zip(keys, key))
-        res.update(acc.result(total))
-        return pd.DataFrame([res], columns=out_names)
+        res = {**dict(zip(keys, (k.as_py() for k in key))), **acc.result(total)}
+        return pa.Table.from_pylist([res], schema=result_arrow)
 
-    return df.mapInPandas(partials, partial_schema).groupBy(*keys).applyInPandas(merge, schema)
+    return df.mapInArrow(partials, partial_schema).groupBy(*keys).applyInArrow(merge, _struct(schema))
 
 
 def _java_max(a: float, b: float) -> float:

@@ -18,9 +18,24 @@ from pyspark.sql import functions as F
 from kestrel.operators.scan import Agg, bucket_column, prefix_scan
 
 
+# The last whole second a timestamp can hold, in either direction.
+LAST_SECOND = 9_223_372_036_854
+
+
+def placeable(time_col: str = "timestamp", reach: int = 3600) -> F.Column:
+    """Whether windows that reach ``reach`` seconds from an epoch second still have timestamps."""
+    return F.col(time_col).between(-LAST_SECOND + reach, LAST_SECOND - reach)
+
+
+def unplaceable_readings(readings: DataFrame, *, reach: int = 3600, time_col: str = "timestamp") -> DataFrame:
+    """The readings that no window takes because of their time, with the ``reason``."""
+    return readings.where(~placeable(time_col, reach)).withColumn("reason", F.lit("time outside the calendar"))
+
+
 def assign_windows(df: DataFrame, *, size: int, slide: int, time_col: str = "timestamp") -> DataFrame:
     """Add ``window_start_s`` and ``window_end_s`` (epoch seconds), one row per
-    reading and window containing it."""
+    reading and window containing it (see ``unplaceable_readings`` for the rest)."""
+    df = df.where(placeable(time_col, size + slide))
     t = F.col(time_col)
     k = math.ceil(size / slide)
     base = t - F.pmod(t, F.lit(slide).cast("bigint"))
@@ -97,7 +112,7 @@ def session_counts(readings: DataFrame, *, gap: int = 60, key: str = "id", time_
     Both steps (previous time, running session number) are prefix scans over
     time buckets, so a hot key with a long history stays parallel.
     """
-    base = readings.select(key, time_col, seq)
+    base = readings.select(key, time_col, seq).where(placeable(time_col, gap))
     bucket = bucket_column(base, time_col, bucket_width)
     order = [F.col(time_col), F.col(seq)]
     prev = prefix_scan(base, keys=[key], order=order, bucket=bucket, inclusive=False,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import utf16_length
+from kestrel.functions.text import split_fields, utf16_length
 from kestrel.operators import lateness, layout, routing, udf
 from kestrel.operators import text as T
 from kestrel.operators.count_windows import count_window
@@ -38,7 +38,7 @@ _ORDER_SQL = "{'t': temperature, 'z': CASE WHEN temperature = 0 AND CAST(tempera
 ROLLING_REDUCE_JOB_SQL = f"""
 WITH r AS ({READINGS_SQL})
 SELECT seq, id, "timestamp",
-       (max({_ORDER_SQL}) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING)).t AS temperature
+       (max({_ORDER_SQL}) OVER (PARTITION BY id ORDER BY seq RANGE UNBOUNDED PRECEDING)).t AS temperature
 FROM r
 """
 
@@ -49,11 +49,11 @@ ROLLING_AGGREGATION_JOB_SQL = f"""
 WITH r AS ({READINGS_SQL}),
 m AS (
   SELECT seq, id,
-         first("timestamp") OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS ts0,
-         max({_ORDER_SQL}) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS mx,
+         first("timestamp") OVER (PARTITION BY id ORDER BY seq RANGE UNBOUNDED PRECEDING) AS ts0,
+         max({_ORDER_SQL}) OVER (PARTITION BY id ORDER BY seq RANGE UNBOUNDED PRECEDING) AS mx,
          max({{'t': temperature,
                'z': CASE WHEN temperature = 0 AND CAST(temperature AS VARCHAR) LIKE '-%' THEN 0 ELSE 1 END,
-               'ns': -seq, 'ts': "timestamp"}}) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS best
+               'ns': -seq, 'ts': "timestamp"}}) OVER (PARTITION BY id ORDER BY seq RANGE UNBOUNDED PRECEDING) AS best
   FROM r)
 SELECT 'max' AS label, seq, id, ts0 AS "timestamp", mx.t AS temperature FROM m
 UNION ALL
@@ -160,16 +160,21 @@ def _readings(spark, data_dir):
 def basic_transform_job(spark: SparkSession, data_dir: str, prefix: str = "source_1") -> DataFrame:
     """Four labelled outputs of the raw lines: input, lengthMap, flatMap, filter."""
     lines = read_table(spark, data_dir, "reading_lines", ["line_id", "value"])
-    null_i, null_s = F.lit(None).cast("int"), F.lit(None).cast("string")
-    inp = lines.select(F.lit("input").alias("label"), "line_id", F.lit(0).alias("pos"),
-                       F.col("value").alias("text"), null_i.alias("length"))
-    lengths = lines.select(F.lit("lengthMap").alias("label"), "line_id", F.lit(0).alias("pos"),
-                           null_s.alias("text"), utf16_length(F.col("value")).alias("length"))
-    fields = T.line_fields(lines).select(F.lit("flatMap").alias("label"), "line_id", "pos",
-                                         F.col("field").alias("text"), null_i.alias("length"))
-    pref = T.with_prefix(lines, prefix).select(F.lit("filter").alias("label"), "line_id", F.lit(0).alias("pos"),
-                                               F.col("value").alias("text"), null_i.alias("length"))
-    return routing.union_all(inp, lengths, fields, pref)
+    value = F.col("value")
+
+    def out(label, pos, text, length):
+        return F.struct(F.lit(label).alias("label"), pos.cast("int").alias("pos"), text.cast("string").alias("text"),
+                        length.cast("int").alias("length"))
+
+    none, first = F.lit(None), F.lit(0)
+    kept = F.array(out("filter", first, value, none))
+    # One array of all outputs per line, so that the lines are read once.
+    outputs = F.concat(
+        F.array(out("input", first, value, none), out("lengthMap", first, none, utf16_length(value))),
+        F.transform(split_fields(value), lambda field, pos: out("flatMap", pos, field, none)),
+        F.when(value.startswith(prefix), kept).otherwise(F.slice(kept, 1, 0)))
+    return lines.select("line_id", F.explode(outputs).alias("o")).select(
+        "o.label", "line_id", "o.pos", "o.text", "o.length")
 
 
 @job
@@ -191,20 +196,20 @@ def rolling_reduce_job(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def multiple_streams_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """high, low, all, connect and union outputs of the split readings."""
-    routed = routing.route_split(_readings(spark, data_dir))
-    high = routing.route_select(routed, [routing.HIGH]).drop("routes")
-    low = routing.route_select(routed, [routing.LOW]).drop("routes")
-    every = routed.drop("routes")
-    null_msg = F.lit(None).cast("string").alias("message")
-
-    def lab(df, label):
-        return df.select(F.lit(label).alias("label"), *_READING_COLS, null_msg)
-
-    connect = routing.connect_co_map(high, low).select(
-        F.lit("connect").alias("label"), "seq", "id", F.lit(None).cast("bigint").alias("timestamp"),
-        "temperature", "message")
-    union = routing.union_all(high, low, every)
-    return routing.union_all(lab(high, "high"), lab(low, "low"), lab(every, "all"), connect, lab(union, "union"))
+    high = routing.is_high(F.col("temperature"))
+
+    def out(label, timestamp=F.col("timestamp"), temperature=F.col("temperature"), message=F.lit(None)):
+        return F.struct(label.alias("label"), timestamp.cast("long").alias("timestamp"),
+                        temperature.cast("double").alias("temperature"), message.cast("string").alias("message"))
+
+    merged = out(F.lit("connect"), F.lit(None), F.when(high, F.col("temperature")),
+                 F.when(high, F.lit(routing.HIGH_MESSAGE)).otherwise(F.lit(routing.LOW_MESSAGE)))
+    # One array of all outputs per reading, so that the readings are read once.  The union has each
+    # reading twice: from its own side of the split and from the unsplit stream.
+    outputs = F.array(out(F.when(high, F.lit(routing.HIGH)).otherwise(F.lit(routing.LOW))), out(F.lit("all")), merged,
+                      out(F.lit("union")), out(F.lit("union")))
+    return _readings(spark, data_dir).select("seq", "id", F.explode(outputs).alias("o")).select(
+        "o.label", "seq", "id", "o.timestamp", "o.temperature", "o.message")
 
 
 @job

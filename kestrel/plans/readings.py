@@ -30,7 +30,7 @@ WHERE user_id IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL
 ROLLING_REDUCE_SQL = f"""
 WITH r AS ({EVENT_READINGS_SQL})
 SELECT seq, id, "timestamp",
-       max(temperature) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS temperature
+       max(temperature) OVER (PARTITION BY id ORDER BY seq RANGE UNBOUNDED PRECEDING) AS temperature
 FROM r
 """
 
@@ -38,8 +38,8 @@ FROM r
 ROLLING_MAX_SQL = f"""
 WITH r AS ({EVENT_READINGS_SQL})
 SELECT seq, id,
-       first("timestamp") OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS "timestamp",
-       max(temperature) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS temperature
+       first("timestamp") OVER (PARTITION BY id ORDER BY seq RANGE UNBOUNDED PRECEDING) AS "timestamp",
+       max(temperature) OVER (PARTITION BY id ORDER BY seq RANGE UNBOUNDED PRECEDING) AS temperature
 FROM r
 """
 
@@ -49,7 +49,7 @@ WITH r AS ({EVENT_READINGS_SQL}),
 m AS (
   SELECT seq, id,
          max({{'t': temperature, 'ns': -seq, 'ts': "timestamp"}})
-           OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS best
+           OVER (PARTITION BY id ORDER BY seq RANGE UNBOUNDED PRECEDING) AS best
   FROM r)
 SELECT seq, id, -best.ns AS max_seq, best.ts AS "timestamp", best.t AS temperature FROM m
 """

@@ -2,7 +2,7 @@
 unique key: every row of an id is updated, or one row is inserted.
 
 The table-level result is computed in Spark (``upserted_table``) and the
-database write is a staging-table load followed by one ``MERGE`` executed in
+database write is a staging-table load followed by one transaction in
 the database, so replaying a batch leaves the same table and no row passes
 through the driver.  Readings whose temperature is NaN or infinite cannot be
 stored in a SQL ``DOUBLE`` column; they are returned for quarantine.
@@ -46,33 +46,38 @@ def upserted_table(table: DataFrame, latest: DataFrame) -> DataFrame:
 
 def write_jdbc_upsert(spark: SparkSession, latest: DataFrame, *, url: str, table: str = TABLE_NAME,
                       staging: str | None = None, properties: dict | None = None, quote: str = '"') -> None:
-    """Load ``latest`` into a staging table, then ``MERGE`` it into ``table``
-    inside the database (update all rows of a matched id, insert otherwise).
+    """Load ``latest`` into a staging table, then update all rows of the ids that ``table``
+    has and insert the others, in one transaction inside the database.
 
-    Column names are quoted with ``quote`` as Spark's JDBC writer creates
-    them; the statement is standard SQL ``MERGE`` (Derby, PostgreSQL 15+,
-    SQL Server, Oracle).
+    Column names are quoted with ``quote`` as Spark's JDBC writer creates them (a backtick on
+    MySQL).  The id column of the staging table is as wide as the longest id.
     """
     import uuid
 
     props = dict(properties or {})
     # A staging table of this call only, dropped again after the merge.
     staging = staging or f"{table}_stage_{uuid.uuid4().hex[:12]}"
-    (latest.write.mode("errorifexists").option("createTableColumnTypes", "f1 VARCHAR(2000)")
+    width = max(255, latest.agg(F.max(F.length("f1"))).first()[0] or 0)
+    (latest.write.mode("errorifexists").option("createTableColumnTypes", f"f1 VARCHAR({width})")
         .jdbc(url, staging, properties=props))
     jvm = spark.sparkContext._jvm
     jprops = jvm.java.util.Properties()
     for k, v in props.items():
         jprops.setProperty(k, str(v))
     conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
+    st = conn.createStatement()
+    f1, f2 = f"{quote}f1{quote}", f"{quote}f2{quote}"
     try:
-        st = conn.createStatement()
-        f1, f2 = f"{quote}f1{quote}", f"{quote}f2{quote}"
+        conn.setAutoCommit(False)
         st.executeUpdate(
-            f"MERGE INTO {table} t USING {staging} s ON t.{f1} = s.{f1} "
-            f"WHEN MATCHED THEN UPDATE SET {f2} = s.{f2} "
-            f"WHEN NOT MATCHED THEN INSERT ({f1}, {f2}) VALUES (s.{f1}, s.{f2})")
-        st.executeUpdate(f"DROP TABLE {staging}")
-        st.close()
+            f"UPDATE {table} SET {f2} = (SELECT s.{f2} FROM {staging} s WHERE s.{f1} = {table}.{f1}) "
+            f"WHERE EXISTS (SELECT 1 FROM {staging} s WHERE s.{f1} = {table}.{f1})")
+        st.executeUpdate(
+            f"INSERT INTO {table} ({f1}, {f2}) SELECT s.{f1}, s.{f2} FROM {staging} s "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.{f1} = s.{f1})")
+        conn.commit()
     finally:
+        conn.rollback()
+        st.executeUpdate(f"DROP TABLE {staging}")
+        conn.commit()
         conn.close()

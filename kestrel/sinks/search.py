@@ -38,6 +38,14 @@ def read_folder_index(spark, path: str) -> DataFrame:
     return df.dropDuplicates(["doc_id"])
 
 
+def raise_rejected(reply: bytes) -> None:
+    """Fail, and so have the task retried, when a bulk reply names rejected documents."""
+    found = json.loads(reply)
+    if found.get("errors"):
+        failed = [i["index"] for i in found["items"] if i["index"].get("error")]
+        raise RuntimeError(f"{len(failed)} documents were rejected, the first: {failed[0]}")
+
+
 def write_elasticsearch(docs: DataFrame, *, url: str, index: str = INDEX_NAME, batch: int = 500) -> None:
     """Bulk-index documents from the executors through the HTTP bulk API,
     using ``doc_id`` as the document id."""
@@ -51,7 +59,7 @@ def write_elasticsearch(docs: DataFrame, *, url: str, index: str = INDEX_NAME, b
             body = ("\n".join(lines) + "\n").encode()
             req = urllib.request.Request(f"{url.rstrip('/')}/_bulk", data=body,
                                          headers={"Content-Type": "application/x-ndjson"})
-            urllib.request.urlopen(req).read()
+            raise_rejected(urllib.request.urlopen(req).read())
 
         lines = []
         for r in rows:

@@ -63,15 +63,12 @@ def read_export(spark: SparkSession, path: str, *, streaming: bool = False, glob
     return df.select(*[F.col(f.name).cast(f.dataType) for f in TOPIC_RECORD.fields])
 
 
-def distinct_records(records: DataFrame, *, watermark: str | None = None) -> DataFrame:
+def distinct_records(records: DataFrame) -> DataFrame:
     """Each ``(topic, partition, offset)`` once.
 
-    Batch: a distinct on the record key.  Stream: with ``watermark`` (a delay
-    such as ``"3 hours"``) copies are dropped within the watermark on
-    ``msg_ts`` and state stays bounded; without it every key seen is kept.
+    A stream keeps every key it has seen in its state: partitions may arrive one after the
+    other, so no time limit tells a copy from a first delivery.
     """
-    if records.isStreaming and watermark:
-        return records.withWatermark("msg_ts", watermark).dropDuplicatesWithinWatermark(RECORD_KEY)
     return records.dropDuplicates(RECORD_KEY)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import routing
 from kestrel.operators import text as T
 from kestrel.operators.export import record_text
+from kestrel.operators.windows import placeable
 from kestrel.session import fresh_path, job
 from kestrel.sinks import jdbc, kv_hash, search
 from kestrel.sources.tables import read_table
@@ -27,7 +28,8 @@ from kestrel.streaming import topic as tp
 from kestrel.sinks.attempts import complete_attempt, numbered_children, read_batches, write_attempt
 from kestrel.streaming.runner import read_output, run_batches, run_to_table
 
-EXPORT_GLOB = "reading_messages.parquet"
+# A pattern on the path matches a table stored as one file and as a folder of part files.
+EXPORT_TABLE = "reading_messages.parque[t]"
 
 
 @dataclass
@@ -38,15 +40,18 @@ class TopicSource:
     glob: str | None = None
     bootstrap_servers: str | None = None
     max_files_per_trigger: int | None = None
+    group_id: str | None = None
+    starting_offsets: str = "earliest"
 
-    def records(self, spark: SparkSession, topic: str, dedup_delay=tp.DEFAULT_DEDUP_DELAY) -> DataFrame:
+    def records(self, spark: SparkSession, topic: str, distinct: bool = True) -> DataFrame:
         return tp.topic_stream(spark, export_path=self.export_path, glob=self.glob,
                                bootstrap_servers=self.bootstrap_servers, topic=topic,
-                               max_files_per_trigger=self.max_files_per_trigger, dedup_delay=dedup_delay)
+                               max_files_per_trigger=self.max_files_per_trigger, distinct=distinct,
+                               group_id=self.group_id, starting_offsets=self.starting_offsets)
 
 
 def export_source(data_dir: str) -> TopicSource:
-    return TopicSource(export_path=data_dir, glob=EXPORT_GLOB)
+    return TopicSource(export_path=f"{data_dir}/{EXPORT_TABLE}")
 
 
 def _paths(spark, name):
@@ -182,10 +187,8 @@ def word_count_kafka_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- windows appended as they close ----------------------------------------------------------
 
 def _event_time_readings(spark, source: TopicSource, delay: str) -> DataFrame:
-    rec = source.records(spark, tp.SENSOR_TOPIC, dedup_delay=None)
-    r = tp.readings(rec).where(F.col("timestamp") != 0)
-    r = r.withColumn("event_time", F.timestamp_seconds("timestamp")).withWatermark("event_time", delay)
-    return r.dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
+    r = tp.readings(source.records(spark, tp.SENSOR_TOPIC)).where(F.col("timestamp") != 0).where(placeable("timestamp"))
+    return r.withColumn("event_time", F.timestamp_seconds("timestamp")).withWatermark("event_time", delay)
 
 
 def sliding_counts_frame(spark, source: TopicSource, *, size=15, slide=5, delay="3 hours") -> DataFrame:
@@ -289,7 +292,7 @@ def run_latest_temperature_hash(spark, source: TopicSource, stored: DataFrame, o
                           F.when(newer, F.col("_no")).otherwise(F.col("_order")).alias("_order"))
         write_attempt(merged, f"{output}/v={batch_id}")
         if redis_host:
-            kv_hash.write_redis(upd.select("field", F.col("_nv").alias("value")), host=redis_host)
+            kv_hash.write_redis(j.where(newer).select("field", F.col("_nv").alias("value")), host=redis_host)
 
     return run_batches(r, write, checkpoint, available_now=available_now)
 
@@ -348,7 +351,8 @@ def run_jdbc_upsert(spark, source: TopicSource, output: str, checkpoint: str, *,
                               F.when(newer, F.col("_no")).otherwise(F.col("_order")).alias("_order"))
             write_attempt(merged, f"{output}/latest/v={batch_id}")
             if jdbc_url:
-                jdbc.write_jdbc_upsert(spark, upd.select("f1", F.col("_nv").alias("f2")), url=jdbc_url, table=table)
+                jdbc.write_jdbc_upsert(spark, j.where(newer).select("f1", F.col("_nv").alias("f2")), url=jdbc_url,
+                                       table=table)
         finally:
             batch.unpersist()
 
@@ -414,10 +418,10 @@ def table_line_stream(spark: SparkSession, data_dir: str, table: str = "word_lin
     """A Parquet table of ``line_id, value`` lines read as a file stream."""
     from kestrel.schemas import TEXT_LINE
 
-    reader = spark.readStream.schema(TEXT_LINE).option("pathGlobFilter", f"{table}.parquet")
+    reader = spark.readStream.schema(TEXT_LINE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir).select("line_id", "value")
+    return reader.parquet(f"{data_dir}/{table}.parque[t]").select("line_id", "value")
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -448,8 +452,8 @@ def late_rows_frame(spark, source: TopicSource, *, size=15, slide=5, lateness=60
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    rec = source.records(spark, tp.SENSOR_TOPIC, dedup_delay=None)
-    r = tp.readings(rec).withColumn("event_time", F.timestamp_seconds("timestamp")) \
+    rec = source.records(spark, tp.SENSOR_TOPIC, distinct=False)
+    r = tp.readings(rec).where(placeable("timestamp")).withColumn("event_time", F.timestamp_seconds("timestamp")) \
         .withWatermark("event_time", delay)
     r = r.withColumn("_salt", F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.lit(salt_buckets)))
     cols = ["kafka_partition", "kafka_offset", "id", "timestamp", "temperature"]
@@ -482,8 +486,7 @@ def late_rows_frame(spark, source: TopicSource, *, size=15, slide=5, lateness=60
 def late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming side output of topic readings too late for all their windows."""
     out, ck = _paths(spark, "late_rows_stream")
-    src = TopicSource(export_path=data_dir, glob=EXPORT_GLOB)
-    run_to_table(late_rows_frame(spark, src), out, ck)
+    run_to_table(late_rows_frame(spark, export_source(data_dir)), out, ck)
     return read_output(spark, out)
 
 

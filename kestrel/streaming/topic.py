@@ -1,8 +1,7 @@
 """The sensor topic as a stream of parsed readings.
 
-Records are de-duplicated on ``(topic, partition, offset)`` within a
-watermark on producer time (an export may deliver a record twice; Kafka never
-repeats an offset to a checkpointed query), decoded as UTF-8 and parsed with
+Records of an export are de-duplicated on ``(topic, partition, offset)`` however
+late a copy arrives (Kafka never repeats an offset to a checkpointed query), decoded as UTF-8 and parsed with
 the same rules as the landing files.  Deletion markers are skipped; values
 that do not parse go to a quarantine stream.
 """
@@ -17,30 +16,28 @@ from kestrel.sources.topic import decode_utf8, distinct_records, read_export, re
 
 SENSOR_TOPIC = "sensor-readings"
 TEXT_TOPIC = "text-lines"
-# How far behind the newest record a redelivered copy may arrive and still be
-# recognised; also bounds the de-duplication state.
-DEFAULT_DEDUP_DELAY = "3 hours"
 
 
 def topic_stream(spark: SparkSession, *, export_path: str | None = None, glob: str | None = None,
                  bootstrap_servers: str | None = None, topic: str = SENSOR_TOPIC,
-                 max_files_per_trigger: int | None = None, dedup_delay: str | None = DEFAULT_DEDUP_DELAY) -> DataFrame:
+                 max_files_per_trigger: int | None = None, distinct: bool = True, group_id: str | None = None,
+                 starting_offsets: str = "earliest") -> DataFrame:
     """Decoded records of ``topic``: partition, offset, msg_ts, key, value.
 
-    With ``dedup_delay`` export copies are dropped within that watermark on
-    producer time; pass None when a later step de-duplicates on its own
-    event-time watermark (a query may define only one watermark per input).
+    With ``distinct`` later copies of an export's records are dropped; the keys seen stay
+    in the query's state.
     """
     if bootstrap_servers:
         # Kafka never hands a checkpointed query the same offset twice, so no
         # de-duplication (and no watermark) is needed.
-        rec = read_kafka(spark, bootstrap_servers=bootstrap_servers, topic=topic)
+        rec = read_kafka(spark, bootstrap_servers=bootstrap_servers, topic=topic, group_id=group_id,
+                         starting_offsets=starting_offsets)
     else:
         rec = read_export(spark, export_path, streaming=True, glob=glob,
                           max_files_per_trigger=max_files_per_trigger)
-        if dedup_delay:
-            rec = distinct_records(rec, watermark=dedup_delay)
-    rec = rec.where(F.col("topic") == topic)
+        rec = rec.where(F.col("topic") == topic)
+        if distinct:
+            rec = distinct_records(rec)
     return rec.select("kafka_partition", "kafka_offset", "msg_ts",
                       decode_utf8(F.col("msg_key")).alias("key"), decode_utf8(F.col("value")).alias("value"))
 

@@ -1,28 +1,18 @@
-"""Small hand-made inputs with known results (the classic 18-reading sensor
-file and the four-line word file); made up for the tests."""
+"""A small sensor feed made up for the tests: three sensors, ties, steps back in time."""
 
-BASE = 1542334000
+BASE = 1_700_000_000
 
 # (seq, id, t, temperature) with timestamp = BASE + t
 READINGS = [
-    (1, "source_1", 432, 12.3), (2, "source_2", 445, 29.8), (3, "source_3", 456, 92.3),
-    (4, "source_4", 467, 21.2), (5, "source_5", 469, 29.2), (6, "source_6", 472, 83.2),
-    (7, "source_7", 478, 23.3), (8, "source_8", 492, 61.5), (9, "source_9", 521, 72.1),
-    (10, "source_10", 527, 81.7), (11, "source_1", 432, 15.8), (12, "source_1", 521, 24.3),
-    (13, "source_1", 546, 1.23), (14, "source_1", 763, 78.6), (15, "source_2", 521, 78.4),
-    (16, "source_2", 577, 33.4), (17, "source_2", 583, 33.5), (18, "source_2", 653, 89.6),
-]
-
-WORD_LINES = [
-    "one two one tow one three four one five one",
-    "six seven eight nine ten one ten four",
-    "three four ten",
-    "three tow five",
+    (1, "boiler", 0, 41.5), (2, "boiler", 7, 38.0), (3, "attic", 9, 22.25), (4, "boiler", 8, 55.0),
+    (5, "attic", 130, 22.25), (6, "cellar", 131, -3.5), (7, "boiler", 90, 55.0), (8, "cellar", 60, 40.0),
+    (9, "attic", 200, 47.0), (10, "boiler", 205, 12.0), (11, "cellar", 15, -8.0), (12, "boiler", 300, 60.5),
+    (13, "boiler", 301, 1.0), (14, "attic", 301, 19.0),
 ]
 
 
 def reading_lines(spark):
-    rows = [(seq, "SourceFile", seq, f"{i},{BASE + t},{temp}") for seq, i, t, temp in READINGS]
+    rows = [(seq, "feed.txt", seq, f"{i},{BASE + t},{temp}") for seq, i, t, temp in READINGS]
     return spark.createDataFrame(rows, "line_id long, file_name string, line_no int, value string")
 
 

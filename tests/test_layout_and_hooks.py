@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import layout
 from kestrel.plans import hooks, sensor, words
 from tests.conftest import data_root, rows_of
-from tests.fixtures import readings
+from tests.fixtures import READINGS, readings
 
 
 def test_layout_invariants(spark):
@@ -19,12 +19,12 @@ def test_layout_invariants(spark):
     keyed = layout.by_key(r, 3).collect()
     assert all(len({x["partition"] for x in keyed if x["id"] == k}) == 1 for k in {x["id"] for x in keyed})
     rep = layout.replicate(r, 3)
-    assert rep.count() == 54 and rep.where(F.col("partition") != F.spark_partition_id()).count() == 0
+    assert rep.count() == 3 * len(READINGS) and rep.where(F.col("partition") != F.spark_partition_id()).count() == 0
 
 
 def test_custom_python_partitioner_wraps(spark):
     r = readings(spark)
-    out = layout.custom(r, 4, lambda s: -1 if s.endswith("1") else 4).collect()
+    out = layout.custom(r, 4, lambda s: -1 if s.endswith("r") else 4).collect()
     assert all(0 <= x["partition"] < 4 for x in out)
 
 
@@ -35,9 +35,9 @@ def test_hooks_agree_with_columns(spark):
     lens = rows_of(hooks.udf_map(spark, d))
     assert len(lens) == 45000
     assert rows_of(hooks.udtf_flat_map(spark, d)) == rows_of(words.tokenize_words(spark, d))
-    acc = {r["id"]: r["count"] for r in hooks.udaf_accumulator(spark, d).collect()}
-    r = sensor.readings(spark, d).groupBy("id").count().collect()
-    assert acc == {x["id"]: x["count"] for x in r}
+    acc = hooks.udaf_accumulator(spark, d).select("id", "count", F.isnan("avg_temperature"))
+    r = sensor.readings(spark, d).groupBy("id").agg(F.count("*"), F.isnan(F.avg("temperature")))
+    assert rows_of(acc) == rows_of(r)
 
 
 def test_task_hooks_run_for_every_task(spark, scratch):

@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 from kestrel.sinks import jdbc, kv_hash, search
 from kestrel.sinks.custom import RowSink, deliver
 from tests.conftest import rows_of
-from tests.fixtures import readings
+from tests.fixtures import READINGS, readings
 
 
 def test_jdbc_merge_on_embedded_derby(spark, scratch):
     # An in-memory Derby database lives only inside this JVM: no server, no port.
     url = "jdbc:derby:memory:kestrel_upsert;create=true"
-    table = spark.createDataFrame([("source_1", 1.0), ("source_1", 2.0), ("gone", None)], "f1 string, f2 double")
+    table = spark.createDataFrame([("boiler", 1.0), ("boiler", 2.0), ("gone", None)], "f1 string, f2 double")
     table.write.mode("overwrite").option("createTableColumnTypes", "f1 VARCHAR(2000)").jdbc(url, "table_1")
     r = readings(spark).unionByName(spark.createDataFrame(
-        [(99, "source_3", 1, float("nan"))], "seq long, id string, timestamp long, temperature double"))
+        [(99, "attic", 1, float("nan"))], "seq long, id string, timestamp long, temperature double"))
     latest = jdbc.latest_values(r)
     for _ in range(2):  # a replayed batch leaves the same table
         jdbc.write_jdbc_upsert(spark, latest, url=url, table="table_1")
@@ -28,7 +28,7 @@ def test_jdbc_merge_on_embedded_derby(spark, scratch):
 
 def test_hash_and_index_replay(spark, scratch):
     r = readings(spark)
-    stored = spark.createDataFrame([("source_1", "1.0"), ("old", "NaN")], "field string, value string")
+    stored = spark.createDataFrame([("boiler", "1.0"), ("old", "NaN")], "field string, value string")
     once = kv_hash.merge_hash(stored, kv_hash.latest_text(r))
     twice = kv_hash.merge_hash(once, kv_hash.latest_text(r))
     assert rows_of(once) == rows_of(twice)
@@ -38,7 +38,7 @@ def test_hash_and_index_replay(spark, scratch):
     search.write_folder_index(docs, path)
     search.write_folder_index(docs, path)  # a replay adds an attempt, never a duplicate document
     back = search.read_folder_index(spark, path)
-    assert back.count() == 18 and back.select("doc_id").distinct().count() == 18
+    assert back.count() == back.select("doc_id").distinct().count() == len(READINGS)
 
 
 class Collect(RowSink):
@@ -61,7 +61,7 @@ def test_custom_sink_opens_per_task(spark, scratch):
     files = os.listdir(scratch)
     assert len(files) == 3
     seqs = sorted(int(x) for f in files for x in open(os.path.join(scratch, f)).read().split())
-    assert seqs == list(range(1, 19))
+    assert seqs == [x[0] for x in READINGS]
 
 
 def test_delivery_runners(spark, scratch):

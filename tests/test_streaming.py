@@ -148,3 +148,17 @@ def test_late_rows_stream_uses_previous_batches_watermark(spark, scratch):
         m = max((r["timestamp"] for r in parsed), default=None)
         best = m if best is None else max(best, m if m is not None else best)
     assert got == want and len(want) > 0
+
+
+def test_partitions_delivered_one_after_the_other_lose_no_record(spark, scratch):
+    d = os.path.join(data_root(), "sf0.001")
+    rec = spark.read.parquet(f"{d}/reading_messages.parquet")
+    source, folder = sj.export_source(scratch), f"{scratch}/reading_messages.parquet"
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    for p in sorted(r[0] for r in rec.select("kafka_partition").distinct().collect()):
+        # The table is a folder of part files that grows between runs from one checkpoint.
+        rec.where(F.col("kafka_partition") == p).coalesce(1).write.mode("append").parquet(folder)
+        sj.run_topic_text(spark, source, out, ck)
+    stream = spark.read.parquet(out).select("kafka_partition", "kafka_offset")
+    batch = rec.where("topic = 'sensor-readings'").select("kafka_partition", "kafka_offset").distinct()
+    assert rows_of(stream) == rows_of(batch)
