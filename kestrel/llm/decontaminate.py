@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.support import schema_of, slices, text_bytes, unused
+from kestrel.llm.support import schema_of, slices, text_bytes, unused, with_text
 
 WINDOW = 10
 # Benchmark text that one search pass holds in memory; more text takes more passes.
@@ -126,7 +126,7 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, text_column: str
     passes over each batch.
     """
     keep = [c for c in (keep if keep is not None else docs.columns) if c != "hits"]
-    rows = docs.select(*keep, F.col(text_column).alias(unused(docs, "searched")))
+    rows, at = with_text(docs, keep, text_column)
     context = docs.sparkSession.sparkContext
     passes = [context.broadcast(p) for p in benchmark_passes(benchmark, pass_bytes)]
     hits = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string()))])
@@ -134,7 +134,7 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, text_column: str
     def scan(batches):
         only = BenchmarkSearch(passes[0].value, window) if len(passes) == 1 else None
         for batch in slices(batches, 2_000 if only else 10_000):
-            texts = text_bytes(batch.column(len(keep)))
+            texts = text_bytes(batch.column(at))
             results = [[0, [], set()] for _ in texts]
             for part in passes:
                 search = only or BenchmarkSearch(part.value, window)

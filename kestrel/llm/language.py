@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.support import schema_of, slices, unused
+from kestrel.llm.support import schema_of, slices, unused, with_text
 
 UNDETERMINED = "und"
 # Labelled documents per language that a model is fitted on, about.
@@ -126,14 +126,14 @@ def with_language(docs: DataFrame, counts: dict[str, np.ndarray], text_column: s
     text when nothing was learned.  ``keep`` names the columns to return (default: all).
     """
     keep = [c for c in (keep if keep is not None else docs.columns) if c not in ("lang_pred", "score")]
-    rows = docs.select(*keep, F.col(text_column).alias(unused(docs, "judged")))
+    rows, at = with_text(docs, keep, text_column)
     model = docs.sparkSession.sparkContext.broadcast(counts)
 
     def judge(batches):
         mixture = MixtureModel(model.value) if model.value else None
         for batch in slices(batches):
             best = [next(iter(mixture.shares(t).items())) if mixture and has_letter(t) else (UNDETERMINED, 0.0)
-                    for t in batch.column(len(keep)).to_pylist()]
+                    for t in batch.column(at).to_pylist()]
             yield pa.record_batch([*batch.columns[:len(keep)], pa.array([b[0] for b in best], pa.string()),
                                    pa.array([min(1.0, b[1]) for b in best], pa.float64())],
                                   [*keep, "lang_pred", "score"])

@@ -30,6 +30,14 @@ def schema_of(df: DataFrame, columns: list[str], extra: str = "") -> StructType:
     return StructType([*(df.schema[c] for c in columns), *(StructType.fromDDL(extra).fields if extra else [])])
 
 
+def with_text(df: DataFrame, keep: list[str], text_column: str) -> tuple[DataFrame, int]:
+    """``df`` with the columns ``keep`` first, and the place of the text column, which is
+    added behind them only if it is not one of them."""
+    if text_column in keep:
+        return df.select(*keep), keep.index(text_column)
+    return df.select(*keep, text_column), len(keep)
+
+
 def text_bytes(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of a string column; a null counts as empty."""
     return [b"" if t is None else t for t in column.cast(pa.binary()).to_pylist()]
