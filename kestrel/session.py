@@ -26,8 +26,10 @@ REQUIRED_CONF = {
 
 
 # Defaults applied only where the session names nothing else: stream state in
-# RocksDB (state larger than memory, incremental changelog checkpoints).
+# RocksDB (state larger than memory, incremental changelog checkpoints), and Arrow
+# batches that stay small however long the texts in them are.
 DEFAULT_CONF = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
