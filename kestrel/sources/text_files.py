@@ -9,22 +9,20 @@ row per split).  Only LF ends a line; one trailing CR is removed.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.scan import Agg, prefix_scan
 
 
-def _folder_uri_marker(folder: str) -> str:
-    return os.path.abspath(folder).rstrip("/") + "/"
-
-
-def _relative(path_col, folder: str):
-    decoded = F.url_decode(path_col)
-    marker = _folder_uri_marker(folder)
-    return F.substring(decoded, F.instr(decoded, marker) + len(marker), 1 << 20)
+def _relative(spark: SparkSession, path_col, folder: str):
+    """The path of a file below ``folder``, which may be a plain path or a URI."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root = fs.makeQualified(path).toUri().getPath().rstrip("/") + "/"
+    # Spark percent-encodes file paths; a plus sign in them is a plus sign.
+    decoded = F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B")))
+    return F.substring(decoded, F.instr(decoded, root) + len(root), 1 << 20)
 
 
 def read_text_lines(spark: SparkSession, folder: str, *, strip_cr: bool = True) -> DataFrame:
@@ -36,7 +34,7 @@ def read_text_lines(spark: SparkSession, folder: str, *, strip_cr: bool = True)
     numbered = prefix_scan(raw, keys=["_path"], order=[F.col("_split"), F.col("_row")],
                            bucket=F.col("_split"), aggs=[Agg("line_no", "sum", F.lit(1).cast("int"))])
     value = F.regexp_replace("value", "\r\\z", "") if strip_cr else F.col("value")
-    return numbered.select(_relative(F.col("_path"), folder).alias("file_name"),
+    return numbered.select(_relative(spark, F.col("_path"), folder).alias("file_name"),
                            F.col("line_no").cast("int").alias("line_no"), value.alias("value"))
 
 
@@ -58,5 +56,5 @@ def stream_text_lines(spark: SparkSession, folder: str, *, strip_cr: bool = True
     # The text after the final LF is empty and is not a line.
     lines = lines.where(~((F.col("_pos") == F.col("_n") - 1) & (F.col("value") == "")))
     value = F.regexp_replace("value", "\r\\z", "") if strip_cr else F.col("value")
-    return lines.select(_relative(F.col("_path"), folder).alias("file_name"),
+    return lines.select(_relative(spark, F.col("_path"), folder).alias("file_name"),
                         (F.col("_pos") + 1).cast("int").alias("line_no"), value.alias("value"))
