@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.export import record_text
 from kestrel.plans.feed import sensor_readings
-from kestrel.plans.jobs import topic_readings
+from kestrel.plans.jobs import topic_readings, topic_rejects
 from kestrel.session import job
 from kestrel.sinks import console, jdbc, kv_hash, search, topic
 from kestrel.sinks.attempts import write_attempt
@@ -64,8 +64,12 @@ def deliver_jdbc_upsert(spark: SparkSession, data_dir: str, *, url: str, table:
 
 @job
 def deliver_relay(spark: SparkSession, data_dir: str, *, bootstrap_servers: str | None = None,
-                  topic_name: str = "sink_test", export_path: str | None = None) -> DataFrame:
-    """Produce the record text of every parsed sensor-topic reading (no key)."""
+                  topic_name: str = "sink_test", export_path: str | None = None,
+                  quarantine_path: str | None = None) -> DataFrame:
+    """Produce the record text of every parsed sensor-topic reading (no key); values that
+    do not parse go to ``quarantine_path``."""
+    if quarantine_path:
+        write_attempt(topic_rejects(spark, data_dir), quarantine_path)
     r = topic_readings(spark, data_dir)
     out = r.select("kafka_partition", "kafka_offset",
                    record_text(F.col("id"), F.col("timestamp"), F.col("temperature")).alias("value"))

@@ -16,7 +16,6 @@ from kestrel.operators import lateness, layout, routing, udf
 from kestrel.operators import text as T
 from kestrel.operators.count_windows import count_window
 from kestrel.operators.export import record_text
-from kestrel.operators.ingest import tag_lines
 from kestrel.operators.rolling import rolling_max, rolling_max_by, rolling_reduce
 from kestrel.plans.feed import sensor_readings
 from kestrel.plans.sensor import READINGS_SQL, WINDOW_ALLOWED_LATENESS_SQL, WINDOW_LATE_ROWS_SQL
@@ -25,6 +24,7 @@ from kestrel.sinks import jdbc, kv_hash, search
 from kestrel.sources import collections, random_walk
 from kestrel.sources.tables import read_table
 from kestrel.sources.topic import distinct_records, read_export, topic_text
+from kestrel.streaming import topic as streamed
 
 SENSOR_TOPIC = "sensor-readings"
 TEXT_TOPIC = "text-lines"
@@ -331,10 +331,12 @@ def topic_records(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
 def topic_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed readings of the sensor topic: partition, offset, msg_ts, id,
     timestamp, temperature (deletion markers and invalid values skipped)."""
-    rec = topic_records(spark, data_dir, SENSOR_TOPIC).where(F.col("value").isNotNull())
-    tagged = tag_lines(rec.select("kafka_partition", "kafka_offset", "msg_ts", "value"))
-    return tagged.where(F.col("status") != "invalid").select(
-        "kafka_partition", "kafka_offset", "id", "timestamp", "temperature", "msg_ts")
+    return streamed.readings(topic_records(spark, data_dir, SENSOR_TOPIC))
+
+
+def topic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensor topic's values that do not parse: partition, offset, msg_ts and text."""
+    return streamed.quarantine(topic_records(spark, data_dir, SENSOR_TOPIC))
 
 
 @job

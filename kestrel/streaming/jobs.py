@@ -518,8 +518,13 @@ def run_high_temp_warnings(spark, source: TopicSource, *, checkpoint: str, boots
 
 
 def run_kafka_relay(spark, source: TopicSource, *, checkpoint: str, bootstrap_servers: str | None = None,
-                    topic: str = "sink_test", export_path: str | None = None, available_now=True):
-    """Record text of every parsed sensor reading, produced without a key."""
+                    topic: str = "sink_test", export_path: str | None = None, quarantine_path: str | None = None,
+                    available_now=True):
+    """Record text of every parsed sensor reading, produced without a key.  Values that do not
+    parse are appended to ``quarantine_path`` by a query with a checkpoint of its own."""
+    if quarantine_path:
+        run_to_table(tp.quarantine(source.records(spark, tp.SENSOR_TOPIC)), quarantine_path,
+                     f"{checkpoint}-quarantine", available_now=available_now)
     return run_to_topic(relay_frame(spark, source), F.col("value"), checkpoint=checkpoint,
                         bootstrap_servers=bootstrap_servers, topic=topic, export_path=export_path,
                         available_now=available_now)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from kestrel.sinks import jdbc, kv_hash, search
 from kestrel.sinks.custom import RowSink, deliver
+from kestrel.streaming import jobs as sj
 from tests.conftest import rows_of
 from tests.fixtures import READINGS, readings
 
@@ -81,7 +82,15 @@ def test_delivery_runners(spark, scratch):
     delivery.deliver_documents(spark, d, folder=os.path.join(scratch, "index"))
     assert search.read_folder_index(spark, os.path.join(scratch, "index")).count() == \
         jobs.search_index_job(spark, d).count()
-    delivery.deliver_relay(spark, d, export_path=os.path.join(scratch, "relay"))
+    delivery.deliver_relay(spark, d, export_path=os.path.join(scratch, "relay"),
+                           quarantine_path=os.path.join(scratch, "rejects"))
     relay = spark.read.parquet(os.path.join(scratch, "relay")).select(
         "kafka_partition", "kafka_offset", F.decode("value", "UTF-8").alias("value"))
     assert rows_of(relay) == rows_of(jobs.kafka_relay_job(spark, d))
+    rejects = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(scratch, "rejects"))
+    texts = jobs.topic_records(spark, d, "sensor-readings").where("value is not null").count()
+    assert rejects.count() == texts - relay.count() > 0
+    source = sj.export_source(d)
+    sj.run_kafka_relay(spark, source, checkpoint=f"{scratch}/ck", export_path=f"{scratch}/streamed",
+                       quarantine_path=f"{scratch}/streamed_rejects")
+    assert rows_of(spark.read.parquet(f"{scratch}/streamed_rejects")) == rows_of(rejects)
