@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.text import split_fields, utf16_length
 from kestrel.operators import lateness, layout, routing, udf
-from kestrel.operators import text as T
 from kestrel.operators.count_windows import count_window
 from kestrel.operators.export import record_text
 from kestrel.operators.rolling import rolling_max, rolling_max_by, rolling_reduce
