@@ -37,15 +37,23 @@ def count_window(df: DataFrame, *, aggs, key: str = "id", order=("seq",), size:
         # Blocks are needed exactly when the input is large enough for the
         # numbering scan to be split.
         block_rows = None if bucket is None else DEFAULT_ROWS_PER_BUCKET
+    return frames(numbered.withColumn("_ctx", F.lit(False)), aggs=aggs, key=key, size=size, slide=slide,
+                  split=block_rows is not None, block_rows=block_rows or DEFAULT_ROWS_PER_BUCKET)
+
+
+def frames(numbered: DataFrame, *, aggs, key: str = "id", size: int = 10, slide: int = 2, split: bool = False,
+           block_rows: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """The firing rows among rows numbered ``n`` per key; rows marked ``_ctx`` only feed the
+    frames of others.  ``split`` cuts each key into blocks of ``block_rows``."""
     w_cols = [key]
-    if block_rows is not None:
+    if split:
         b = int(block_rows)
         if b < size:
             raise ValueError("block_rows must be at least the window size")
         home = F.floor((F.col("n") - 1) / F.lit(b)).cast("bigint")
         spill = ((F.col("n") - 1) % b) >= (b - (size - 1))
         placements = F.array(
-            F.struct(home.alias("blk"), F.lit(False).alias("ctx")),
+            F.struct(home.alias("blk"), F.col("_ctx").alias("ctx")),
             F.when(spill, F.struct((home + 1).alias("blk"), F.lit(True).alias("ctx"))),
         )
         numbered = (numbered.withColumn("_pl", F.explode(placements))
@@ -53,8 +61,6 @@ def count_window(df: DataFrame, *, aggs, key: str = "id", order=("seq",), size:
                     .withColumn("_blk", F.col("_pl.blk")).withColumn("_ctx", F.col("_pl.ctx"))
                     .drop("_pl"))
         w_cols.append("_blk")
-    else:
-        numbered = numbered.withColumn("_ctx", F.lit(False))
     frame = Window.partitionBy(*w_cols).orderBy("n").rowsBetween(-(size - 1), Window.currentRow)
     out = numbered.select("*", *[agg.over(frame).alias(name) for name, agg in aggs.items()])
     out = out.where(~F.col("_ctx") & ((F.col("n") % slide) == 0))

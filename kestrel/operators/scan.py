@@ -82,15 +82,26 @@ def bucket_column(df: DataFrame, column: str, spec="auto", *,
     return F.floor((clamped - F.lit(lo)) / F.lit(width)).cast("bigint")
 
 
+def _continued(df: DataFrame, start: DataFrame, keys, columns) -> DataFrame:
+    """``df`` with each running column combined with the value its key starts from;
+    ``columns`` maps it to the column of ``start`` and the kind of aggregate."""
+    names = {name: f"_start_{name}" for name, _ in columns.values()}
+    joined = df.join(start.select(*keys, *[F.col(n).alias(s) for n, s in names.items()]), on=keys, how="left")
+    return joined.select(*[
+        _combine(columns[c][1], F.col(names[columns[c][0]]), F.col(c)).alias(c) if c in columns else F.col(c)
+        for c in df.columns])
+
+
 def prefix_scan(df: DataFrame, *, keys, order, aggs, bucket: Column | None = None,
-                inclusive: bool = True, descending: bool = False) -> DataFrame:
-    """Add running aggregates per ``keys`` along ``order``.
+                inclusive: bool = True, descending: bool = False, initial: DataFrame | None = None) -> DataFrame:
+    """Add running aggregates per ``keys`` along ``order``; keys must not be null.
 
     ``order`` is a list of columns (use ``.desc()`` for a backward scan and set
     ``descending`` so buckets are visited the same way).  ``bucket`` must be
     monotone in ``order``; None scans each key in one window.  ``inclusive``
     decides whether a row's own value is part of its result.  Inclusive maxima and minima
     take in all rows of equal order, so they do not depend on how ties are sorted.
+    ``initial`` (the keys and one column per aggregate, one row per key) is what keys start from.
     """
     keys = list(keys)
 
@@ -101,7 +112,8 @@ def prefix_scan(df: DataFrame, *, keys, order, aggs, bucket: Column | None = Non
 
     if bucket is None:
         w = running(Window.partitionBy(*keys).orderBy(*order))
-        return df.select("*", *[_AGG[a.kind](a.expr).over(w).alias(a.name) for a in aggs])
+        own = df.select("*", *[_AGG[a.kind](a.expr).over(w).alias(a.name) for a in aggs])
+        return own if initial is None else _continued(own, initial, keys, {a.name: (a.name, a.kind) for a in aggs})
 
     b = "_scan_bucket"
     staged = df.withColumn(b, bucket)
@@ -121,9 +133,14 @@ def prefix_scan(df: DataFrame, *, keys, order, aggs, bucket: Column | None = Non
         F.col(b).alias("_scan_cb"),
         *[_AGG[a.kind](F.col(f"_scan_t{i}")).over(w_b).alias(f"_scan_c{i}") for i, a in enumerate(aggs)],
     )
-    cond = [within[k].eqNullSafe(carry[f"_scan_k{j}"]) for j, k in enumerate(keys)]
+    if initial is not None:
+        start = initial.withColumnsRenamed({k: f"_scan_k{j}" for j, k in enumerate(keys)})
+        carry = _continued(carry, start, [f"_scan_k{j}" for j in range(len(keys))],
+                           {f"_scan_c{i}": (a.name, a.kind) for i, a in enumerate(aggs)})
+    # Plain equality keeps the partitioning of the window above, so its rows move once.
+    cond = [within[k] == carry[f"_scan_k{j}"] for j, k in enumerate(keys)]
     cond.append(within[b] == carry["_scan_cb"])
-    joined = within.join(carry, on=cond, how="inner")
+    joined = within.join(carry, on=cond, how="left")
     return joined.select(
         *[within[c] for c in df.columns],
         *[_combine(a.kind, F.col(f"_scan_c{i}"), F.col(f"_scan_in{i}")).alias(a.name)

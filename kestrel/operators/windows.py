@@ -104,18 +104,20 @@ def apply_to_windows(readings: DataFrame, fn, schema, *, size: int = 15, slide:
 
 
 def session_counts(readings: DataFrame, *, gap: int = 60, key: str = "id", time_col: str = "timestamp",
-                   seq: str = "seq", bucket_width="auto") -> DataFrame:
+                   bucket_width="auto") -> DataFrame:
     """``id, session_start, session_end, count``: sessions of each key in
     event-time order, a new one starting where the time exceeds the previous
     reading's by more than ``gap``; ``session_end`` is the last time plus gap.
 
-    Both steps (previous time, running session number) are prefix scans over
-    time buckets, so a hot key with a long history stays parallel.
+    Readings are first counted per distinct time, so the many blank lines of time zero become
+    one row.  Both steps (previous time, running session number) are prefix scans over time
+    buckets, so a hot key with a long history stays parallel.
     """
-    base = readings.select(key, time_col, seq).where(placeable(time_col, gap))
+    base = readings.select(key, time_col).where(placeable(time_col, gap))
     bucket = bucket_column(base, time_col, bucket_width)
-    order = [F.col(time_col), F.col(seq)]
-    prev = prefix_scan(base, keys=[key], order=order, bucket=bucket, inclusive=False,
+    times = base.groupBy(key, time_col).agg(F.count(F.lit(1)).alias("_readings"))
+    order = [F.col(time_col)]
+    prev = prefix_scan(times, keys=[key], order=order, bucket=bucket, inclusive=False,
                        aggs=[Agg("_prev", "max", F.col(time_col))])
     flagged = prev.withColumn(
         "_new", F.when(F.col("_prev").isNull() | ((F.col(time_col) - F.col("_prev")) > gap), 1).otherwise(0)
@@ -123,6 +125,6 @@ def session_counts(readings: DataFrame, *, gap: int = 60, key: str = "id", time_
     numbered = prefix_scan(flagged, keys=[key], order=order, bucket=bucket,
                            aggs=[Agg("_session", "sum", F.col("_new"))])
     agg = numbered.groupBy(key, "_session").agg(
-        F.min(time_col).alias("_lo"), F.max(time_col).alias("_hi"), F.count(F.lit(1)).alias("count"))
+        F.min(time_col).alias("_lo"), F.max(time_col).alias("_hi"), F.sum("_readings").alias("count"))
     return agg.select(F.col(key).alias("id"), to_utc("_lo").alias("session_start"),
                       to_utc(F.col("_hi") + gap).alias("session_end"), "count")

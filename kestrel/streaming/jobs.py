@@ -23,9 +23,9 @@ from kestrel.operators.windows import placeable
 from kestrel.session import fresh_path, job
 from kestrel.sinks import jdbc, kv_hash, search
 from kestrel.sources.tables import read_table
-from kestrel.streaming import stateful
+from kestrel.streaming import keyed
 from kestrel.streaming import topic as tp
-from kestrel.sinks.attempts import complete_attempt, numbered_children, read_batches, write_attempt
+from kestrel.sinks.attempts import read_batches, write_attempt
 from kestrel.streaming.runner import read_output, run_batches, run_to_table
 
 # A pattern on the path matches a table stored as one file and as a folder of part files.
@@ -100,16 +100,77 @@ def _append_job(spark, data_dir, name, build):
     return read_output(spark, out)
 
 
-def rolling_reduce_frame(spark, source: TopicSource) -> DataFrame:
-    return stateful.running_max_stream(tp.readings(source.records(spark, tp.SENSOR_TOPIC)))
+def run_rolling_reduce(spark, source: TopicSource, output: str, checkpoint: str, available_now=True):
+    """At every topic reading, the sensor's greatest temperature so far."""
+    return keyed.run_keyed(tp.readings(source.records(spark, tp.SENSOR_TOPIC)), keyed.running_max, output, checkpoint,
+                           key="id", state=keyed.RUNNING_MAX_STATE, available_now=available_now)
 
 
-def rolling_max_by_frame(spark, source: TopicSource) -> DataFrame:
-    return stateful.running_max_by_stream(tp.readings(source.records(spark, tp.SENSOR_TOPIC)))
+def run_rolling_max_by(spark, source: TopicSource, output: str, checkpoint: str, available_now=True):
+    """At every topic reading, the sensor's reading with the greatest temperature so far."""
+    return keyed.run_keyed(tp.readings(source.records(spark, tp.SENSOR_TOPIC)), keyed.running_max_by, output,
+                           checkpoint, key="id", state=keyed.RUNNING_MAX_BY_STATE, available_now=available_now)
 
 
-def count_window_avg_frame(spark, source: TopicSource) -> DataFrame:
-    return stateful.count_window_avg_stream(tp.readings(source.records(spark, tp.SENSOR_TOPIC)))
+def run_count_window_avg(spark, source: TopicSource, output: str, checkpoint: str, *, size=10, slide=2,
+                         available_now=True):
+    """At every second topic reading of a sensor, the mean of its last ten."""
+    return keyed.run_keyed(tp.readings(source.records(spark, tp.SENSOR_TOPIC)), keyed.count_window_avg(size, slide),
+                           output, checkpoint, key="id", state=keyed.COUNT_WINDOW_STATE, available_now=available_now)
+
+
+def run_late_rows(spark, source: TopicSource, output: str, checkpoint: str, *, size=15, slide=5, lateness=60,
+                  available_now=True):
+    """Topic readings that arrive too late for all their windows."""
+    return keyed.run_keyed(tp.readings(source.records(spark, tp.SENSOR_TOPIC)), keyed.late_rows(size, slide, lateness),
+                           output, checkpoint, key="scope", state=keyed.LATE_ROWS_STATE, available_now=available_now)
+
+
+def run_word_totals(tokens: DataFrame, order, output: str, checkpoint: str, available_now=True):
+    """At every word of a stream of ``order, word`` rows, its occurrences so far."""
+    return keyed.run_keyed(tokens.select(*order, "word"), keyed.running_count(order), output, checkpoint, key="word",
+                           state=keyed.RUNNING_COUNT_STATE, available_now=available_now)
+
+
+def run_topic_word_totals(spark, source: TopicSource, output: str, checkpoint: str, available_now=True):
+    """Running total of each word over the text topic."""
+    return run_word_totals(_topic_tokens(spark, source), TOPIC_TOKEN, output, checkpoint, available_now)
+
+
+def run_socket_word_totals(spark, host: str, port: int, output: str, checkpoint: str, available_now=False):
+    """Running total of each word of the lines that a socket sends."""
+    return run_arriving_word_totals(socket_lines(spark, host, port), output, checkpoint, available_now)
+
+
+def run_arriving_word_totals(lines: DataFrame, output: str, checkpoint: str, available_now=True):
+    """Running total of each word over ``value`` lines without numbers of their own: they count
+    in the order of their batches and, within one, of its partitions."""
+    def numbered(batch, batch_id):
+        ids = batch.select("value", F.lit(batch_id).cast("bigint").alias("batch"),
+                           F.monotonically_increasing_id().alias("line"))
+        return T.tokens(ids, keys=("batch", "line"))
+
+    return keyed.run_keyed(lines, keyed.running_count(("batch", "line", "pos")), output, checkpoint, key="word",
+                           state=keyed.RUNNING_COUNT_STATE, prepare=numbered, available_now=available_now)
+
+
+def run_line_word_totals(lines: DataFrame, output: str, checkpoint: str, available_now=True):
+    """Running total of each word over a stream of ``line_id, value`` lines."""
+    return run_word_totals(T.tokens(lines, keys=("line_id",)), ("line_id", "pos"), output, checkpoint, available_now)
+
+
+TOPIC_TOKEN = ("kafka_partition", "kafka_offset", "pos")
+
+
+def _topic_tokens(spark, source):
+    rec = source.records(spark, tp.TEXT_TOPIC).where(F.col("value").isNotNull())
+    return T.tokens(rec, keys=("kafka_partition", "kafka_offset"))
+
+
+def _keyed_job(spark, data_dir, name, run, schema):
+    out, ck = _paths(spark, name)
+    run(spark, export_source(data_dir), out, ck)
+    return keyed.read_rows(spark, out, schema)
 
 
 def search_documents_frame(spark, source: TopicSource) -> DataFrame:
@@ -133,29 +194,33 @@ def relay_frame(spark, source: TopicSource) -> DataFrame:
                     record_text(F.col("id"), F.col("timestamp"), F.col("temperature")).alias("value"))
 
 
-def word_totals_frame(spark, source: TopicSource) -> DataFrame:
-    rec = source.records(spark, tp.TEXT_TOPIC).where(F.col("value").isNotNull())
-    tok = T.tokens(rec, keys=("kafka_partition", "kafka_offset"))
-    return stateful.running_count_stream(tok, key="word", order=["kafka_partition", "kafka_offset", "pos"],
-                                         keep=["kafka_partition", "kafka_offset", "pos", "word"])
-
-
 @job
 def rolling_reduce_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming running maximum per sensor with the current timestamp."""
-    return _append_job(spark, data_dir, "rolling_reduce_stream", rolling_reduce_frame)
+    return _keyed_job(spark, data_dir, "rolling_reduce_stream", run_rolling_reduce,
+                      "kafka_partition int, kafka_offset long, id string, timestamp long, temperature double")
 
 
 @job
 def rolling_max_by_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming reading with the highest temperature so far per sensor."""
-    return _append_job(spark, data_dir, "rolling_max_by_stream", rolling_max_by_frame)
+    return _keyed_job(spark, data_dir, "rolling_max_by_stream", run_rolling_max_by,
+                      "kafka_partition int, kafka_offset long, id string, max_offset long, timestamp long, "
+                      "temperature double")
 
 
 @job
 def count_window_avg_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming average of each sensor's last ten readings at every second one."""
-    return _append_job(spark, data_dir, "count_window_avg_stream", count_window_avg_frame)
+    return _keyed_job(spark, data_dir, "count_window_avg_stream", run_count_window_avg,
+                      "kafka_partition int, kafka_offset long, id string, n long, avg_temperature double")
+
+
+@job
+def late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming side output of topic readings too late for all their windows."""
+    return _keyed_job(spark, data_dir, "late_rows_stream", run_late_rows,
+                      "kafka_partition int, kafka_offset long, id string, timestamp long, temperature double")
 
 
 @job
@@ -181,7 +246,8 @@ def kafka_relay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def word_count_kafka_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming running total of each word over the text topic."""
-    return _append_job(spark, data_dir, "word_count_kafka", word_totals_frame)
+    return _keyed_job(spark, data_dir, "word_count_kafka", run_topic_word_totals,
+                      "kafka_partition int, kafka_offset long, pos int, word string, total long")
 
 
 # --- windows appended as they close ----------------------------------------------------------
@@ -213,31 +279,24 @@ def open_windows(spark: SparkSession, checkpoint: str, window_field: str, start:
     """Windows still held in a finished query's aggregation state, read with
     Spark's state data source: at the end of a finite input these never saw
     the watermark pass and were not emitted in append mode."""
-    for op in range(4):
-        try:
-            st = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
-        except Exception:
-            continue
-        key_fields = [f.name for f in st.schema["key"].dataType.fields]
-        value_fields = [f.name for f in st.schema["value"].dataType.fields]
-        if "count" not in value_fields:
+    operators = spark.read.format("state-metadata").load(checkpoint).select("operatorId", "operatorName").distinct()
+    for op, name in sorted(map(tuple, operators.collect())):
+        if name not in ("stateStoreSave", "sessionWindowStateStoreSaveExec"):
             continue
+        st = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
         # Fixed windows keep the window in the state key; session windows,
         # whose bounds move as they merge, keep it in the value.
-        where = "key" if window_field in key_fields else "value" if window_field in value_fields else None
-        if where is None:
-            continue
+        where = "key" if window_field in st.schema["key"].dataType.names else "value"
         return st.select(F.col(f"{where}.id").alias("id"), F.col(f"{where}.{window_field}.start").alias(start),
                          F.col(f"{where}.{window_field}.end").alias(end), F.col("value.count").alias("count"))
-    return None
+    raise ValueError(f"no window state in {checkpoint}")
 
 
 def _closing_job(spark, data_dir, name, build, window_field, start, end):
     out, ck = _paths(spark, name)
     run_to_table(build(spark, export_source(data_dir)), out, ck)
     emitted = read_output(spark, out)
-    rest = open_windows(spark, ck, window_field, start, end)
-    return emitted if rest is None else emitted.unionByName(rest)
+    return emitted.unionByName(open_windows(spark, ck, window_field, start, end))
 
 
 @job
@@ -265,98 +324,87 @@ def _order():
     return F.struct(F.col("msg_ts"), F.col("kafka_partition"), F.col("kafka_offset"))
 
 
-def run_latest_temperature_hash(spark, source: TopicSource, stored: DataFrame, output: str, checkpoint: str,
-                                *, redis_host: str | None = None, available_now=True):
-    """Keep each sensor's latest temperature text in a hash.
+LATEST_STATE = ("id string, temperature double, "
+                "position struct<msg_ts:timestamp,kafka_partition:int,kafka_offset:bigint>")
 
-    The hash state is a versioned table: batch ``b`` reads the newest version
-    before ``b`` and writes version ``b`` (a replay adds an attempt of the
-    same version; nothing is overwritten).
-    The latest reading is the greatest ``(msg_ts, partition, offset)``; the
-    order key is kept with the value so a late-arriving older reading never
-    overwrites a newer one.
-    """
-    r = tp.readings(source.records(spark, tp.SENSOR_TOPIC))
-    initial = stored.select("field", "value", F.lit(None).cast("struct<msg_ts:timestamp,kafka_partition:int,"
-                                                                 "kafka_offset:bigint>").alias("_order"))
 
+def _newer_latest(batch: DataFrame, carried: DataFrame) -> DataFrame:
+    """Each id's latest reading of the batch, where none already kept is later."""
+    own = batch.groupBy("id").agg(F.max_by("temperature", _order()).alias("temperature"),
+                                  F.max(_order()).alias("position"))
+    kept = carried.select("id", F.col("position").alias("_kept"))
+    return own.join(kept, "id", "left").where(F.col("_kept").isNull() | (F.col("position") > F.col("_kept"))) \
+        .drop("_kept")
+
+
+def _run_latest(readings, output, checkpoint, available_now, *, accept=None, send=None):
+    """Keep each id's latest reading below ``output``.  ``accept(batch, batch_id)`` picks the
+    readings that count; ``send(newer)`` delivers a batch's newer values, repeated ones too."""
     def write(batch: DataFrame, batch_id: int):
-        prev_path = _version_before(spark, output, batch_id)
-        prev = spark.read.parquet(prev_path) if prev_path else initial
-        upd = batch.groupBy("id").agg(F.max_by(F.col("temperature"), _order()).alias("_t"), F.max(_order()).alias("_o"))
-        upd = upd.select(F.col("id").alias("field"), kv_hash.double_text(F.col("_t")).alias("_nv"),
-                         F.col("_o").alias("_no"))
-        j = prev.join(upd, on="field", how="full_outer")
-        newer = F.col("_no").isNotNull() & (F.col("_order").isNull() | (F.col("_no") > F.col("_order")))
-        merged = j.select("field", F.when(newer, F.col("_nv")).otherwise(F.col("value")).alias("value"),
-                          F.when(newer, F.col("_no")).otherwise(F.col("_order")).alias("_order"))
-        write_attempt(merged, f"{output}/v={batch_id}")
-        if redis_host:
-            kv_hash.write_redis(j.where(newer).select("field", F.col("_nv").alias("value")), host=redis_host)
-
-    return run_batches(r, write, checkpoint, available_now=available_now)
-
-
-def _version_before(spark, output, batch_id=None):
-    """Path of the newest committed version below ``batch_id`` (all versions
-    when None), or None."""
-    for n, path in sorted(numbered_children(spark, output, "v=").items(), reverse=True):
-        if batch_id is not None and n >= batch_id:
-            continue
-        done = complete_attempt(spark, path)
-        if done:
-            return done
-    return None
+        table = keyed.StateTable(batch.sparkSession, output, "id", LATEST_STATE)
+        batch.persist()
+        try:
+            carried = table.before(batch_id)
+            newer = _newer_latest(accept(batch, batch_id) if accept else batch, carried)
+            if send:
+                send(newer)
+            table.write(batch_id, newer, carried)
+        finally:
+            batch.unpersist()
+
+    return run_batches(readings, write, checkpoint, available_now=available_now)
+
+
+def latest_values(spark: SparkSession, output: str) -> DataFrame:
+    """``id, temperature``: the latest reading of every id kept below ``output``."""
+    return keyed.StateTable(spark, output, "id", LATEST_STATE).before().select("id", "temperature")
+
+
+def run_latest_temperature_hash(spark, source: TopicSource, output: str, checkpoint: str, *,
+                                redis_host: str | None = None, available_now=True):
+    """Keep each sensor's latest temperature: the greatest ``(msg_ts, partition, offset)``.
+
+    With ``redis_host`` each batch's newer values are written to the hash as text; a reading
+    that arrives late never replaces a newer one.
+    """
+    def send(newer):
+        kv_hash.write_redis(_hash_fields(newer), host=redis_host)
+
+    return _run_latest(tp.readings(source.records(spark, tp.SENSOR_TOPIC)), output, checkpoint, available_now,
+                       send=send if redis_host else None)
+
+
+def _hash_fields(latest: DataFrame) -> DataFrame:
+    return latest.select(F.col("id").alias("field"), kv_hash.double_text(F.col("temperature")).alias("value"))
 
 
 @job
 def latest_temperature_hash_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key-value hash after streaming the sensor topic into it."""
     out, ck = _paths(spark, "latest_temperature_hash")
+    run_latest_temperature_hash(spark, export_source(data_dir), out, ck)
     stored = read_table(spark, data_dir, "sensor_hash", ["field", "value"])
-    run_latest_temperature_hash(spark, export_source(data_dir), stored, out, ck)
-    v = _version_before(spark, out)
-    if v is None:
-        return stored
-    return spark.read.parquet(v).select("field", "value")
+    return kv_hash.merge_hash(stored, _hash_fields(latest_values(spark, out)))
 
 
 def run_jdbc_upsert(spark, source: TopicSource, output: str, checkpoint: str, *, jdbc_url: str | None = None,
                     table: str = jdbc.TABLE_NAME, available_now=True):
     """Upsert each sensor's latest storable temperature per micro-batch.
 
-    ``output/latest/v=<batch>`` versions the latest storable reading per id
-    (with its order key); unstorable readings go to ``output/quarantine``.
-    With ``jdbc_url`` each batch's newer values are merged into the database.
+    ``output/latest`` keeps the latest storable reading per id; unstorable readings go to
+    ``output/quarantine``.  With ``jdbc_url`` each batch's newer values are written to the database.
     """
-    r = tp.readings(source.records(spark, tp.SENSOR_TOPIC))
+    def accept(batch, batch_id):
+        good, bad = jdbc.split_storable(batch)
+        write_attempt(bad, f"{output}/quarantine/batch_id={batch_id}")
+        return good
 
-    def write(batch: DataFrame, batch_id: int):
-        batch.persist()
-        try:
-            good, bad = jdbc.split_storable(batch)
-            write_attempt(bad, f"{output}/quarantine/batch_id={batch_id}")
-            upd = good.groupBy("id").agg(F.max_by(F.col("temperature"), _order()).alias("_t"),
-                                         F.max(_order()).alias("_o"))
-            upd = upd.select(F.col("id").alias("f1"), F.col("_t").alias("_nv"), F.col("_o").alias("_no"))
-            prev_path = _version_before(spark, f"{output}/latest", batch_id)
-            if prev_path:
-                prev = spark.read.parquet(prev_path)
-            else:
-                prev = spark.createDataFrame([], "f1 string, f2 double, _order struct<msg_ts:timestamp,"
-                                                 "kafka_partition:int,kafka_offset:bigint>")
-            j = prev.join(upd, on="f1", how="full_outer")
-            newer = F.col("_no").isNotNull() & (F.col("_order").isNull() | (F.col("_no") > F.col("_order")))
-            merged = j.select("f1", F.when(newer, F.col("_nv")).otherwise(F.col("f2")).alias("f2"),
-                              F.when(newer, F.col("_no")).otherwise(F.col("_order")).alias("_order"))
-            write_attempt(merged, f"{output}/latest/v={batch_id}")
-            if jdbc_url:
-                jdbc.write_jdbc_upsert(spark, j.where(newer).select("f1", F.col("_nv").alias("f2")), url=jdbc_url,
-                                       table=table)
-        finally:
-            batch.unpersist()
+    def send(newer):
+        jdbc.write_jdbc_upsert(spark, newer.select(F.col("id").alias("f1"), F.col("temperature").alias("f2")),
+                               url=jdbc_url, table=table)
 
-    return run_batches(r, write, checkpoint, available_now=available_now)
+    return _run_latest(tp.readings(source.records(spark, tp.SENSOR_TOPIC)), f"{output}/latest", checkpoint,
+                       available_now, accept=accept, send=send if jdbc_url else None)
 
 
 @job
@@ -365,31 +413,25 @@ def jdbc_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     temperature from the topic into it."""
     out, ck = _paths(spark, "jdbc_upsert")
     run_jdbc_upsert(spark, export_source(data_dir), out, ck)
-    table = read_table(spark, data_dir, "sensor_temps", ["f1", "f2"])
-    v = _version_before(spark, f"{out}/latest")
-    if v is None:
-        return table
-    latest = spark.read.parquet(v).select("f1", "f2")
-    return jdbc.upserted_table(table, latest)
+    latest = latest_values(spark, f"{out}/latest").toDF("f1", "f2")
+    return jdbc.upserted_table(read_table(spark, data_dir, "sensor_temps", ["f1", "f2"]), latest)
 
 
-def run_word_count_final(spark, source: TopicSource, output: str, checkpoint: str, available_now=True):
-    """Maintain total word counts over the text topic: update-mode counts
-    merged per micro-batch into a versioned counts table."""
-    rec = source.records(spark, tp.TEXT_TOPIC).where(F.col("value").isNotNull())
-    counts = T.word_counts(T.tokens(rec, keys=("kafka_partition", "kafka_offset")))
+WORD_COUNTS = "word string, count bigint"
+
 
+def run_word_count_final(spark, source: TopicSource, output: str, checkpoint: str, available_now=True):
+    """Maintain total word counts over the text topic; each batch writes the words it changed."""
     def write(batch: DataFrame, batch_id: int):
-        prev_path = _version_before(spark, output, batch_id)
-        if prev_path:
-            prev = spark.read.parquet(prev_path)
-        else:
-            prev = spark.createDataFrame([], "word string, count bigint")
-        j = prev.join(batch.select("word", F.col("count").alias("_new")), on="word", how="full_outer")
-        write_attempt(j.select("word", F.coalesce(F.col("_new"), F.col("count")).alias("count")),
-                      f"{output}/v={batch_id}")
+        table = keyed.StateTable(batch.sparkSession, output, "word", WORD_COUNTS)
+        carried = table.before(batch_id)
+        own = T.word_counts(batch)
+        earlier = carried.select("word", F.col("count").alias("_earlier"))
+        changed = own.join(earlier, "word", "left").select(
+            "word", (F.col("count") + F.coalesce("_earlier", F.lit(0))).alias("count"))
+        table.write(batch_id, changed, carried)
 
-    return run_batches(counts, write, checkpoint, mode="update", available_now=available_now)
+    return run_batches(_topic_tokens(spark, source).select("word"), write, checkpoint, available_now=available_now)
 
 
 @job
@@ -397,22 +439,11 @@ def word_count_stream_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total count of each word over the text topic, maintained by a stream."""
     out, ck = _paths(spark, "word_count_final")
     run_word_count_final(spark, export_source(data_dir), out, ck)
-    v = _version_before(spark, out)
-    if v is None:
-        return spark.createDataFrame([], "word string, count bigint")
-    return spark.read.parquet(v)
+    return keyed.StateTable(spark, out, "word", WORD_COUNTS).before()
 
 
 # --- text lines as a stream ----------------------------------------------------------------------
 
-def line_word_totals(lines: DataFrame) -> DataFrame:
-    """``line_id, pos, word, total`` over a stream of ``line_id, value`` lines:
-    the running total of each word in (line_id, pos) order."""
-    tok = T.tokens(lines, keys=("line_id",))
-    return stateful.running_count_stream(tok, key="word", order=["line_id", "pos"],
-                                         keep=["line_id", "pos", "word"])
-
-
 def table_line_stream(spark: SparkSession, data_dir: str, table: str = "word_lines",
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table of ``line_id, value`` lines read as a file stream."""
@@ -430,64 +461,15 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return spark.readStream.format("socket").option("host", host).option("port", port).load()
 
 
+LINE_TOTALS = "line_id long, pos int, word string, total long"
+
+
 @job
 def word_count_file_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming running total of each word over the text landing lines."""
     out, ck = _paths(spark, "word_count_file_stream")
-    run_to_table(line_word_totals(table_line_stream(spark, data_dir)), out, ck)
-    return read_output(spark, out)
-
-
-# --- late readings as a side output -------------------------------------------------------------
-
-def late_rows_frame(spark, source: TopicSource, *, size=15, slide=5, lateness=60, delay="0 seconds",
-                    salt_buckets=64) -> DataFrame:
-    """Topic readings too late for all their windows, judged against the
-    stream's event-time watermark as each micro-batch arrives.
-
-    No state is kept: rows are grouped by a salt (so no key is hot) only to
-    reach ``applyInPandasWithState``, whose functions see late rows together
-    with the current watermark.  Records are judged as delivered; an export
-    copy is judged on its own.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    rec = source.records(spark, tp.SENSOR_TOPIC, distinct=False)
-    r = tp.readings(rec).where(placeable("timestamp")).withColumn("event_time", F.timestamp_seconds("timestamp")) \
-        .withWatermark("event_time", delay)
-    r = r.withColumn("_salt", F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.lit(salt_buckets)))
-    cols = ["kafka_partition", "kafka_offset", "id", "timestamp", "temperature"]
-
-    def step(key, chunks, state):
-        import pandas as pd
-
-        wm_ms = state.getCurrentWatermarkMs()
-        for pdf in chunks:
-            if wm_ms <= 0 or pdf.empty:
-                continue
-            ts = pdf["timestamp"].astype("int64")
-            last_end = ts - (ts % slide) + size
-            late = pdf[(wm_ms // 1000) >= last_end + lateness]
-            if not late.empty:
-                out = late[cols].copy()
-                out["temperature_nan"] = out["temperature"].isna()
-                yield out
-        yield pd.DataFrame(columns=cols + ["temperature_nan"])
-
-    out = r.groupBy("_salt").applyInPandasWithState(
-        step, "kafka_partition int, kafka_offset long, id string, timestamp long, temperature double, "
-              "temperature_nan boolean", "unused int", "append", GroupStateTimeout.NoTimeout)
-    return out.select("kafka_partition", "kafka_offset", "id", "timestamp",
-                      F.when(F.col("temperature_nan"), F.lit(float("nan"))).otherwise(F.col("temperature"))
-                      .alias("temperature"))
-
-
-@job
-def late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streaming side output of topic readings too late for all their windows."""
-    out, ck = _paths(spark, "late_rows_stream")
-    run_to_table(late_rows_frame(spark, export_source(data_dir)), out, ck)
-    return read_output(spark, out)
+    run_line_word_totals(table_line_stream(spark, data_dir), out, ck)
+    return keyed.read_rows(spark, out, LINE_TOTALS)
 
 
 # --- producing to a topic ------------------------------------------------------------------------

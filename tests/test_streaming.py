@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from kestrel.operators.rolling import rolling_reduce
 from kestrel.plans import jobs
 from kestrel.streaming import jobs as sj
-from kestrel.streaming.runner import run_to_table
+from kestrel.streaming import keyed
 from tests.conftest import data_root, rows_of
 
 
@@ -27,8 +27,8 @@ def test_rolling_reduce_stream_restart(spark, scratch):
             .write.parquet(f"{src}/p{i}.parquet")
         source = sj.TopicSource(export_path=src, glob="part-*.parquet", max_files_per_trigger=1)
         # Each run stops after the files present; the next one restarts from the checkpoint.
-        run_to_table(sj.rolling_reduce_frame(spark, source), out, ck)
-    stream = spark.read.parquet(out)
+        sj.run_rolling_reduce(spark, source, out, ck)
+    stream = keyed.read_rows(spark, out, "id string")
     r = jobs.topic_readings(spark, d)
     r = r.withColumn("seq", F.col("kafka_partition").cast("long") * (1 << 40) + F.col("kafka_offset"))
     batch = rolling_reduce(r, bucket_width=None).select(
@@ -117,37 +117,74 @@ def test_hash_and_table_streams_equal_batch(spark):
     assert rows_of(sj.jdbc_upsert_stream(spark, d)) == rows_of(want_t)
 
 
-def test_late_rows_stream_uses_previous_batches_watermark(spark, scratch):
-    d = os.path.join(data_root(), "sf0.01")
-    rec = spark.read.parquet(f"{d}/reading_messages.parquet").withColumn("_us", F.unix_micros(F.col("msg_ts")))
+def _in_thirds_of_time(spark, folder, scratch):
+    """The export as three files in order of producer time, and a source reading one a batch."""
+    rec = spark.read.parquet(f"{folder}/reading_messages.parquet").withColumn("_us", F.unix_micros("msg_ts"))
     lo, top = rec.agg(F.min("_us"), F.max("_us")).first()
-    span = top - lo + 1
-    src = f"{scratch}/src"
-    for i in range(3):
-        rec.where((F.col("_us") - lo >= i * span // 3) & (F.col("_us") - lo < (i + 1) * span // 3)) \
-            .drop("_us").coalesce(1).write.parquet(f"{src}/p{i}.parquet")
-    source = sj.TopicSource(export_path=src, glob="part-*.parquet", max_files_per_trigger=1)
-    run_to_table(sj.late_rows_frame(spark, source), f"{scratch}/out", f"{scratch}/ck")
-    got = {(r["kafka_partition"], r["kafka_offset"]) for r in spark.read.parquet(f"{scratch}/out").collect()}
-    # Replay: the watermark of micro-batch i is the greatest event time of
-    # the files before it (delay 0); duplicates of a record are judged alike.
-    want, best = set(), None
+    third = (top - lo) // 3 + 1
     for i in range(3):
-        part = spark.read.parquet(f"{src}/p{i}.parquet")
-        from kestrel.operators.ingest import tag_lines
-        from kestrel.sources.topic import decode_utf8
-
-        parsed = tag_lines(part.where(F.col("topic") == "sensor-readings").select(
-            "kafka_partition", "kafka_offset", decode_utf8(F.col("value")).alias("value"))
-            .where(F.col("value").isNotNull())).where(F.col("status") != "invalid").collect()
-        if best is not None:
-            for r in parsed:
-                ts = r["timestamp"]
-                if best >= ts - ts % 5 + 15 + 60:
-                    want.add((r["kafka_partition"], r["kafka_offset"]))
-        m = max((r["timestamp"] for r in parsed), default=None)
-        best = m if best is None else max(best, m if m is not None else best)
-    assert got == want and len(want) > 0
+        rec.where(F.floor((F.col("_us") - lo) / third) == i).drop("_us").coalesce(1) \
+            .write.parquet(f"{scratch}/src/p{i}.parquet")
+    return sj.TopicSource(export_path=f"{scratch}/src", glob="part-*.parquet", max_files_per_trigger=1)
+
+
+def test_late_rows_stream_equals_a_replay_in_producer_order(spark, scratch):
+    d = os.path.join(data_root(), "sf0.01")
+    want, greatest = [], None
+    order = ("msg_ts", "kafka_partition", "kafka_offset")
+    for r in sorted(jobs.topic_readings(spark, d).collect(), key=lambda r: tuple(r[c] for c in order)):
+        ts = r["timestamp"]
+        if greatest is not None and greatest >= ts - ts % 5 + 15 + 60:
+            want.append((r["kafka_partition"], r["kafka_offset"]))
+        greatest = ts if greatest is None else max(greatest, ts)
+    sj.run_late_rows(spark, _in_thirds_of_time(spark, d, scratch), f"{scratch}/out", f"{scratch}/ck")
+    for got in (sj.late_rows_stream(spark, d), keyed.read_rows(spark, f"{scratch}/out", "id string")):
+        assert sorted(map(tuple, got.select("kafka_partition", "kafka_offset").collect())) == sorted(want)
+    assert want
+
+
+def test_word_totals_over_several_batches_count_every_word_once(spark, scratch):
+    d = os.path.join(data_root(), "sf0.001")
+    sj.run_topic_word_totals(spark, _in_thirds_of_time(spark, d, scratch), f"{scratch}/out", f"{scratch}/ck")
+    for rows in (keyed.read_rows(spark, f"{scratch}/out", sj.LINE_TOTALS), sj.word_count_kafka_job(spark, d)):
+        totals, last = {}, {}
+        for r in sorted(rows.collect(), key=lambda r: (r["kafka_partition"], r["kafka_offset"], r["pos"])):
+            totals.setdefault(r["word"], []).append(r["total"])
+            place = r["kafka_partition"], r["word"]
+            assert r["total"] > last.get(place, 0)
+            last[place] = r["total"]
+        counts = {r["word"]: r["count"] for r in sj.word_count_stream_final(spark, d).collect()}
+        assert {w: sorted(t) for w, t in totals.items()} == {w: list(range(1, n + 1)) for w, n in counts.items()}
+
+
+def test_count_windows_continue_over_batches(spark, scratch):
+    d = os.path.join(data_root(), "sf0.001")
+    sj.run_count_window_avg(spark, _in_thirds_of_time(spark, d, scratch), f"{scratch}/out", f"{scratch}/ck")
+    _, single = _topic_seq(spark, d)
+    got = keyed.read_rows(spark, f"{scratch}/out", "id string").join(single, "id")
+    assert rows_of(got) == rows_of(sj.count_window_avg_stream(spark, d).join(single, "id"))
+
+
+def test_lines_without_numbers_count_across_batches(spark, scratch):
+    # Made-up lines, one file a batch.
+    for i, text in enumerate(["a b a", "b  a"]):
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("append").text(f"{scratch}/in")
+        sj.run_arriving_word_totals(spark.readStream.text(f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ck")
+    got = keyed.read_rows(spark, f"{scratch}/out", "word string").select("batch", "pos", "word", "total")
+    assert rows_of(got) == sorted([(0, 0, "a", 1), (0, 1, "b", 1), (0, 2, "a", 2), (1, 0, "b", 2), (1, 1, "", 1),
+                                   (1, 2, "a", 3)], key=repr)
+
+
+def test_state_snapshots_hold_the_newest_rows_of_every_key(spark, scratch):
+    table = keyed.StateTable(spark, f"{scratch}/state", "word", "word string, state bigint")
+    want = {}
+    for batch in range(keyed.SNAPSHOT_EVERY + 2):
+        changed = {f"w{batch % 3}": batch, f"only{batch}": batch}
+        table.write(batch, spark.createDataFrame(list(changed.items()), "word string, state bigint"),
+                    table.before(batch))
+        want |= changed
+    assert {r["word"]: r["state"] for r in table.before().collect()} == want
+    assert table.before(1).count() == 2
 
 
 def test_partitions_delivered_one_after_the_other_lose_no_record(spark, scratch):
