@@ -11,10 +11,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from kestrel.plans import feed, files, hooks, jobs, readings, sensor, words
+from kestrel.plans import feed, files, hooks, jobs, readings, reports, sensor, words
 from kestrel.streaming import jobs as stream_jobs
 
-_MODULES = [feed, files, sensor, jobs, readings, words, hooks, stream_jobs]
+_MODULES = [feed, files, sensor, jobs, readings, reports, words, hooks, stream_jobs]
 
 
 def catalogue() -> dict:
@@ -64,6 +64,7 @@ _FEED_JOBS = {
     "export_reading_text", "project_id_temperature", "project_id_length", "route_split", "route_select",
     "connect_co_map", "union_all", "window_sliding_count", "window_tumbling_count", "window_session_count",
     "window_allowed_lateness", "window_late_rows", "window_lateness_pairs", "udf_reduce",
+    "sensor_hourly_summary_job", "high_temp_episodes_job", "lateness_profile_job", "delivery_reconciliation_job",
 }
 
 
