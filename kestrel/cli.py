@@ -2,6 +2,12 @@
 
     python -m kestrel.cli list
     python -m kestrel.cli run NAME --input DIR --output DIR [--master local[*]]
+    python -m kestrel.cli stream NAME --output DIR --checkpoint DIR --export DIR
+    python -m kestrel.cli stream NAME --output DIR --checkpoint DIR --brokers HOST:PORT [--topic T]
+        [--group G] [--starting-offsets earliest] [--continuous]
+    python -m kestrel.cli stream socket_word_totals --output DIR --checkpoint DIR --host H --port P
+
+A stream started again with the same output and checkpoint continues where it stopped.
 """
 
 from __future__ import annotations
@@ -12,6 +18,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from kestrel.plans import feed, files, hooks, jobs, readings, reports, sensor, words
+from kestrel.session import configure
 from kestrel.streaming import jobs as stream_jobs
 
 _MODULES = [feed, files, sensor, jobs, readings, reports, words, hooks, stream_jobs]
@@ -27,6 +34,37 @@ def catalogue() -> dict:
     return out
 
 
+# Streams over a message topic: each takes (spark, source, output, checkpoint, available_now).
+STREAMS = {
+    "topic_readings_ingest": stream_jobs.run_topic_readings_ingest,
+    "rolling_reduce": stream_jobs.run_rolling_reduce,
+    "rolling_max_by": stream_jobs.run_rolling_max_by,
+    "count_window_avg": stream_jobs.run_count_window_avg,
+    "window_sliding_count": stream_jobs.run_sliding_counts,
+    "window_session_count": stream_jobs.run_session_counts,
+    "late_rows": stream_jobs.run_late_rows,
+    "word_totals": stream_jobs.run_topic_word_totals,
+    "word_count": stream_jobs.run_word_count_final,
+    "latest_temperature_hash": stream_jobs.run_latest_temperature_hash,
+    "jdbc_upsert": stream_jobs.run_jdbc_upsert,
+    "search_index": stream_jobs.run_search_index,
+    "topic_text": stream_jobs.run_topic_text,
+}
+SOCKET_STREAM = "socket_word_totals"
+
+
+def run_stream(spark: SparkSession, args) -> None:
+    """Start or continue a stream; a finite one ends once the input present is read."""
+    configure(spark)
+    if args.name == SOCKET_STREAM:
+        query = stream_jobs.run_socket_word_totals(spark, args.host, args.port, args.output, args.checkpoint)
+    else:
+        source = stream_jobs.TopicSource(export_path=args.export, bootstrap_servers=args.brokers, topic=args.topic,
+                                         group_id=args.group, starting_offsets=args.starting_offsets)
+        query = STREAMS[args.name](spark, source, args.output, args.checkpoint, available_now=not args.continuous)
+    query.awaitTermination()
+
+
 def main(argv=None) -> int:
     p = argparse.ArgumentParser(prog="kestrel")
     sub = p.add_subparsers(dest="cmd", required=True)
@@ -36,6 +74,15 @@ def main(argv=None) -> int:
     r.add_argument("--input", required=True)
     r.add_argument("--output", required=True)
     r.add_argument("--master", default=None)
+    s = sub.add_parser("stream")
+    s.add_argument("name", choices=[*STREAMS, SOCKET_STREAM])
+    for option in ("--output", "--checkpoint"):
+        s.add_argument(option, required=True)
+    for option in ("--export", "--brokers", "--topic", "--group", "--host", "--master"):
+        s.add_argument(option)
+    s.add_argument("--port", type=int)
+    s.add_argument("--starting-offsets", default="earliest")
+    s.add_argument("--continuous", action="store_true")
     args = p.parse_args(argv)
     cat = catalogue()
     if args.cmd == "list":
@@ -47,6 +94,9 @@ def main(argv=None) -> int:
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
+    if args.cmd == "stream":
+        run_stream(spark, args)
+        return 0
     df = cat[args.name](spark, args.input)
     df.write.mode("errorifexists").parquet(f"{args.output}/{args.name}")
     if args.name in _FEED_JOBS:

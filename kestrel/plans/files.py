@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.session import fresh_path, job
+from kestrel.sinks.attempts import read_batches, write_attempt
 from kestrel.sinks.console import print_stream
-from kestrel.sources.text_files import read_text_lines, stream_text_lines
-from kestrel.streaming.runner import read_output, run_to_table
+from kestrel.sources.text_files import numbered_lines, read_text_lines, stream_text_lines
+from kestrel.streaming.runner import run_batches
 
 
 @job
@@ -18,10 +19,18 @@ def source_text_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_text_stream(spark: SparkSession, folder: str, output: str, checkpoint: str, *, strip_cr: bool = True,
                     available_now: bool = True):
-    """Stream the files arriving in ``folder`` into a line table at ``output``;
+    """Stream the files arriving in ``folder`` into a line table below ``output``;
     restarting with the same checkpoint reads no file twice and skips none."""
-    return run_to_table(stream_text_lines(spark, folder, strip_cr=strip_cr), output, checkpoint,
-                        available_now=available_now)
+    def write(batch: DataFrame, batch_id: int):
+        write_attempt(numbered_lines(batch, folder, strip_cr=strip_cr), f"{output}/batch_id={batch_id}")
+
+    return run_batches(stream_text_lines(spark, folder), write, checkpoint, available_now=available_now)
+
+
+def streamed_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The line table that ``run_text_stream`` wrote."""
+    rows = read_batches(spark, output)
+    return spark.createDataFrame([], "file_name string, line_no int, value string") if rows is None else rows
 
 
 @job
@@ -29,7 +38,7 @@ def source_text_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The line table a finite stream over ``folder`` produces."""
     base = fresh_path(spark, "source_text_stream")
     run_text_stream(spark, folder, f"{base}/output", f"{base}/checkpoint")
-    return read_output(spark, f"{base}/output")
+    return streamed_lines(spark, f"{base}/output")
 
 
 @job
@@ -39,7 +48,7 @@ def file_source_job(spark: SparkSession, folder: str, *, console: bool = False)
     base = fresh_path(spark, "file_source_job")
     run_text_stream(spark, folder, f"{base}/output", f"{base}/checkpoint", strip_cr=False)
     if console:
-        q = print_stream(stream_text_lines(spark, folder, strip_cr=False).selectExpr("value AS text"), "file",
+        q = print_stream(stream_text_lines(spark, folder).selectExpr("value AS text"), "file",
                          f"{base}/console-checkpoint")
         q.awaitTermination()
-    return read_output(spark, f"{base}/output")
+    return streamed_lines(spark, f"{base}/output")

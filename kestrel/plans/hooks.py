@@ -4,7 +4,6 @@ column path check each other."""
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,23 +118,27 @@ def udf_window_apply(spark: SparkSession, data_dir: str, fn=window_members) -> D
 
 
 class FolderSink(RowSink):
-    """Example external system: one file per task and epoch in a folder."""
+    """Example external system: one file per task and epoch in a folder, which may be a path
+    or the URI of any file system that Arrow opens (such as HDFS or an object store)."""
 
     def __init__(self, folder: str):
-        self.folder = folder
-        self.fh = None
+        self.folder = re.sub("^file:/(?!/)", "file:///", folder)
+        self.out = None
 
     def open(self, partition_id, epoch_id):
-        os.makedirs(self.folder, exist_ok=True)
-        self.fh = open(os.path.join(self.folder, f"part-{epoch_id}-{partition_id}.txt"), "w", encoding="utf-8")
+        from pyarrow import fs
+
+        files, root = fs.FileSystem.from_uri(self.folder)
+        files.create_dir(root, recursive=True)
+        self.out = files.open_output_stream(f"{root}/part-{epoch_id}-{partition_id}.txt")
         return True
 
     def process(self, row):
-        self.fh.write(f"{row['seq']}\t{row['id']}\n")
+        self.out.write(f"{row['seq']}\t{row['id']}\n".encode())
 
     def close(self, error):
-        if self.fh is not None:
-            self.fh.close()
+        if self.out is not None:
+            self.out.close()
 
 
 @job
@@ -144,7 +147,7 @@ def sink_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     target received (seq, id)."""
     folder = fresh_path(spark, "sink_custom")
     r = sensor_readings(spark, data_dir).select("seq", "id")
-    deliver(r, FolderSink(folder.replace("file:", "")))
+    deliver(r, FolderSink(folder))
     got = spark.read.option("lineSep", "\n").text(folder)
     parts = F.split(F.col("value"), "\t")
     return got.select(parts.getItem(0).cast("bigint").alias("seq"), parts.getItem(1).alias("id"))

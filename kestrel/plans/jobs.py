@@ -17,7 +17,7 @@ from kestrel.operators.count_windows import count_window
 from kestrel.operators.export import record_text
 from kestrel.operators.rolling import rolling_max, rolling_max_by, rolling_reduce
 from kestrel.plans.feed import sensor_readings
-from kestrel.plans.sensor import READINGS_SQL, WINDOW_ALLOWED_LATENESS_SQL, WINDOW_LATE_ROWS_SQL
+from kestrel.plans.sensor import READINGS_SQL, WINDOW_ALLOWED_LATENESS_SQL, WINDOW_LATE_ROWS_SQL, watermarked
 from kestrel.session import job
 from kestrel.sinks import jdbc, kv_hash, search
 from kestrel.sources import collections, random_walk
@@ -281,9 +281,9 @@ def time_window_job(spark: SparkSession, data_dir: str, size: int = 15, slide: i
                     allowed_lateness: int = 60, delay: int = 0) -> DataFrame:
     """Sliding-window firings with allowed lateness (``window``) and the side
     output of readings too late for all their windows (``late``)."""
-    r = _readings(spark, data_dir)
+    r = watermarked(spark, data_dir, delay)
     fires = lateness.allowed_lateness_firings(r, size=size, slide=slide, lateness=allowed_lateness, delay=delay)
-    late = lateness.late_rows(r, size=size, slide=slide, lateness=allowed_lateness, delay=delay)
+    late = lateness.late_rows(r, size=size, slide=slide, lateness=allowed_lateness)
     nts = F.lit(None).cast("timestamp")
     a = fires.select(F.lit("window").alias("label"), "id", "window_start", "window_end", "count",
                      F.col("fire_seq").alias("seq"), F.lit(None).cast("bigint").alias("timestamp"),

@@ -16,8 +16,8 @@ from kestrel.operators import layout, lateness, routing, windows
 from kestrel.operators import text as T
 from kestrel.operators.export import RECORD_LABEL, record_text
 from kestrel.plans.feed import sensor_readings
-from kestrel.session import input_fingerprint, job, work_path
-from kestrel.sinks.attempts import write_attempt
+from kestrel.session import fresh_path, input_fingerprint, job, work_path
+from kestrel.sinks.attempts import complete_attempt, write_attempt
 from kestrel.sources.tables import read_table, table_path
 
 # Readings of reading_lines in DuckDB SQL: the same parse rules, for checks.
@@ -298,28 +298,27 @@ def window_session_count(spark: SparkSession, data_dir: str, gap: int = 60) -> D
 def window_late_rows(spark: SparkSession, data_dir: str, size: int = 15, slide: int = 5,
                      allowed_lateness: int = 60, delay: int = 0) -> DataFrame:
     """Readings that arrive too late for every sliding window they belong to."""
-    return lateness.late_rows(readings(spark, data_dir), size=size, slide=slide,
-                              lateness=allowed_lateness, delay=delay)
+    return lateness.late_rows(watermarked(spark, data_dir, delay), size=size, slide=slide, lateness=allowed_lateness)
 
 
-def _pairs_path(spark: SparkSession, data_dir: str, size, slide, allowed_lateness, delay) -> str:
+def watermarked(spark: SparkSession, data_dir: str, delay: int = 0) -> DataFrame:
+    """The feed's readings with the watermark before each.  It needs a scan over the whole feed,
+    so it is written once per input and all queries on late readings start from that table."""
     fp = input_fingerprint(spark, table_path(data_dir, "reading_lines"))
-    return work_path(spark, "stage", f"lateness_pairs-{fp}-{size}-{slide}-{allowed_lateness}-{delay}")
+    base = work_path(spark, "stage", f"watermarked-{fp}-{delay}")
+    path = complete_attempt(spark, base) or write_attempt(
+        lateness.with_watermark(readings(spark, data_dir), delay=delay), base)
+    return spark.read.parquet(path)
 
 
 @job
 def window_lateness_pairs(spark: SparkSession, data_dir: str, size: int = 15, slide: int = 5,
                           allowed_lateness: int = 60, delay: int = 0) -> DataFrame:
-    """Every reading-window pair tagged on time, late or expired, written as a
-    staging table from which the lateness outputs derive."""
-    base = _pairs_path(spark, data_dir, size, slide, allowed_lateness, delay)
-    pairs = lateness.lateness_pairs(readings(spark, data_dir), size=size, slide=slide,
-                                    lateness=allowed_lateness, delay=delay)
-    path = write_attempt(
-        pairs.select("seq", "id", "timestamp", "window_start_s", "window_end_s", "watermark", "status"), base)
-    staged = spark.read.parquet(path)
-    return staged.select("seq", "id", windows.to_utc("window_start_s").alias("window_start"),
+    """Every reading-window pair tagged on time, late or expired, written as a staging table."""
+    pairs = lateness.lateness_pairs(watermarked(spark, data_dir, delay), size=size, slide=slide, lateness=allowed_lateness)
+    pairs = pairs.select("seq", "id", windows.to_utc("window_start_s").alias("window_start"),
                          windows.to_utc("window_end_s").alias("window_end"), "watermark", "status")
+    return spark.read.parquet(write_attempt(pairs, fresh_path(spark, "lateness_pairs")))
 
 
 @job
@@ -327,7 +326,7 @@ def window_allowed_lateness(spark: SparkSession, data_dir: str, size: int = 15,
                             allowed_lateness: int = 60, delay: int = 0) -> DataFrame:
     """Sliding-window counts fired when the watermark passes each window and
     again for every late reading within the allowed lateness."""
-    return lateness.allowed_lateness_firings(readings(spark, data_dir), size=size, slide=slide,
+    return lateness.allowed_lateness_firings(watermarked(spark, data_dir, delay), size=size, slide=slide,
                                              lateness=allowed_lateness, delay=delay)
 
 

@@ -27,34 +27,31 @@ def _relative(spark: SparkSession, path_col, folder: str):
 
 def read_text_lines(spark: SparkSession, folder: str, *, strip_cr: bool = True) -> DataFrame:
     """``file_name, line_no, value`` for every line of every file below ``folder``."""
-    raw = (spark.read.option("recursiveFileLookup", "true").text(folder, lineSep="\n")
-           .select("value", F.col("_metadata.file_path").alias("_path"),
-                   F.col("_metadata.file_block_start").alias("_split"),
-                   F.monotonically_increasing_id().alias("_row")))
+    return numbered_lines(_raw_lines(spark.read, folder), folder, strip_cr=strip_cr)
+
+
+def _raw_lines(reader, folder: str) -> DataFrame:
+    return reader.option("recursiveFileLookup", "true").text(folder, lineSep="\n").select(
+        "value", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_split"))
+
+
+def numbered_lines(raw: DataFrame, folder: str, *, strip_cr: bool = True) -> DataFrame:
+    """``file_name, line_no, value`` of raw lines that come with their file and split."""
+    raw = raw.withColumn("_row", F.monotonically_increasing_id())
     numbered = prefix_scan(raw, keys=["_path"], order=[F.col("_split"), F.col("_row")],
                            bucket=F.col("_split"), aggs=[Agg("line_no", "sum", F.lit(1).cast("int"))])
     value = F.regexp_replace("value", "\r\\z", "") if strip_cr else F.col("value")
-    return numbered.select(_relative(spark, F.col("_path"), folder).alias("file_name"),
+    return numbered.select(_relative(raw.sparkSession, F.col("_path"), folder).alias("file_name"),
                            F.col("line_no").cast("int").alias("line_no"), value.alias("value"))
 
 
-def stream_text_lines(spark: SparkSession, folder: str, *, strip_cr: bool = True,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming ``file_name, line_no, value`` over files arriving in ``folder``.
+def stream_text_lines(spark: SparkSession, folder: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw lines of files arriving in ``folder``.
 
-    A streaming plan cannot number rows across tasks, so each file is read
-    whole and split at LF; landing files (one per collector and hour) are
-    small enough for that.  Feeds with very large files should carry their
-    own line sequence instead.
+    A file arrives whole in one micro-batch, though in several splits; ``numbered_lines``
+    numbers the lines of a micro-batch as it does those of a folder.
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.text(folder, wholetext=True).select("value", F.col("_metadata.file_path").alias("_path"))
-    lines = raw.select("_path", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("_pos", "value"),
-                       F.size(F.split(F.col("value"), "\n", -1)).alias("_n"))
-    # The text after the final LF is empty and is not a line.
-    lines = lines.where(~((F.col("_pos") == F.col("_n") - 1) & (F.col("value") == "")))
-    value = F.regexp_replace("value", "\r\\z", "") if strip_cr else F.col("value")
-    return lines.select(_relative(spark, F.col("_path"), folder).alias("file_name"),
-                        (F.col("_pos") + 1).cast("int").alias("line_no"), value.alias("value"))
+    return _raw_lines(reader, folder)

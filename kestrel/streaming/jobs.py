@@ -42,10 +42,11 @@ class TopicSource:
     max_files_per_trigger: int | None = None
     group_id: str | None = None
     starting_offsets: str = "earliest"
+    topic: str | None = None  # read instead of the topic that a job reads by default
 
     def records(self, spark: SparkSession, topic: str, distinct: bool = True) -> DataFrame:
         return tp.topic_stream(spark, export_path=self.export_path, glob=self.glob,
-                               bootstrap_servers=self.bootstrap_servers, topic=topic,
+                               bootstrap_servers=self.bootstrap_servers, topic=self.topic or topic,
                                max_files_per_trigger=self.max_files_per_trigger, distinct=distinct,
                                group_id=self.group_id, starting_offsets=self.starting_offsets)
 
@@ -159,7 +160,8 @@ def run_line_word_totals(lines: DataFrame, output: str, checkpoint: str, availab
     return run_word_totals(T.tokens(lines, keys=("line_id",)), ("line_id", "pos"), output, checkpoint, available_now)
 
 
-TOPIC_TOKEN = ("kafka_partition", "kafka_offset", "pos")
+RECORD = ("kafka_partition", "kafka_offset")
+TOPIC_TOKEN = (*RECORD, "pos")
 
 
 def _topic_tokens(spark, source):
@@ -173,10 +175,19 @@ def _keyed_job(spark, data_dir, name, run, schema):
     return keyed.read_rows(spark, out, schema)
 
 
-def search_documents_frame(spark, source: TopicSource) -> DataFrame:
-    r = tp.readings(source.records(spark, tp.SENSOR_TOPIC))
-    return search.documents(r, id_cols=("kafka_partition", "kafka_offset")).select(
-        "kafka_partition", "kafka_offset", "doc_id", "id", "temp", "ts")
+def run_search_index(spark, source: TopicSource, output: str, checkpoint: str, *, url: str | None = None,
+                     index: str = search.INDEX_NAME, available_now=True):
+    """Index one document per topic reading: in a folder index at ``output`` and, with ``url``,
+    in Elasticsearch.  Documents are keyed by partition and offset, so a repeated batch
+    replaces its own."""
+    def write(batch: DataFrame, batch_id: int):
+        docs = search.documents(batch, id_cols=RECORD)
+        search.write_folder_index(docs, f"{output}/batch_id={batch_id}")
+        if url:
+            search.write_elasticsearch(docs, url=url, index=index)
+
+    return run_batches(tp.readings(source.records(spark, tp.SENSOR_TOPIC)), write, checkpoint,
+                       available_now=available_now)
 
 
 def warnings_frame(spark, source: TopicSource, high_message=routing.HIGH_MESSAGE,
@@ -227,7 +238,12 @@ def late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming search documents, one per topic reading, keyed by partition
     and offset so redelivery leaves one document."""
-    return _append_job(spark, data_dir, "search_index_stream", search_documents_frame).drop("doc_id")
+    out, ck = _paths(spark, "search_index_stream")
+    run_search_index(spark, export_source(data_dir), out, ck)
+    place, doc = F.split("doc_id", "-"), F.from_json("source", "id string, temp string, ts string")
+    return search.read_folder_index(spark, out).select(
+        place[0].cast("int").alias("kafka_partition"), place[1].cast("bigint").alias("kafka_offset"),
+        doc.alias("doc")).select("kafka_partition", "kafka_offset", "doc.*")
 
 
 @job
@@ -275,6 +291,16 @@ def session_counts_frame(spark, source: TopicSource, *, gap=60, delay="3 hours")
                     F.col("session_window.end").alias("session_end"), "count")
 
 
+def run_sliding_counts(spark, source: TopicSource, output: str, checkpoint: str, available_now=True):
+    """Append the count of each sliding window once it closes."""
+    return run_to_table(sliding_counts_frame(spark, source), output, checkpoint, available_now=available_now)
+
+
+def run_session_counts(spark, source: TopicSource, output: str, checkpoint: str, available_now=True):
+    """Append the count of each session once it closes."""
+    return run_to_table(session_counts_frame(spark, source), output, checkpoint, available_now=available_now)
+
+
 def open_windows(spark: SparkSession, checkpoint: str, window_field: str, start: str, end: str) -> DataFrame:
     """Windows still held in a finished query's aggregation state, read with
     Spark's state data source: at the end of a finite input these never saw
@@ -292,9 +318,9 @@ def open_windows(spark: SparkSession, checkpoint: str, window_field: str, start:
     raise ValueError(f"no window state in {checkpoint}")
 
 
-def _closing_job(spark, data_dir, name, build, window_field, start, end):
+def _closing_job(spark, data_dir, name, run, window_field, start, end):
     out, ck = _paths(spark, name)
-    run_to_table(build(spark, export_source(data_dir)), out, ck)
+    run(spark, export_source(data_dir), out, ck)
     emitted = read_output(spark, out)
     return emitted.unionByName(open_windows(spark, ck, window_field, start, end))
 
@@ -304,7 +330,7 @@ def window_sliding_count_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """Streaming sliding-window counts, each window appended once it closes;
     at the end of the finite input the still-open windows are read from the
     query's state and added."""
-    return _closing_job(spark, data_dir, "window_sliding_count_stream", sliding_counts_frame,
+    return _closing_job(spark, data_dir, "window_sliding_count_stream", run_sliding_counts,
                         "window", "window_start", "window_end")
 
 
@@ -313,7 +339,7 @@ def window_session_count_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """Streaming session counts, each session appended once it closes; at the
     end of the finite input the still-open sessions are read from the
     query's state and added."""
-    return _closing_job(spark, data_dir, "window_session_count_stream", session_counts_frame,
+    return _closing_job(spark, data_dir, "window_session_count_stream", run_session_counts,
                         "session_window", "session_start", "session_end")
 
 

@@ -2,7 +2,8 @@ import os
 import subprocess
 import sys
 
-from tests.conftest import REPO, data_root
+from kestrel import cli
+from tests.conftest import REPO, data_root, rows_of
 
 
 def test_cli_lists_and_runs(scratch):
@@ -16,3 +17,15 @@ def test_cli_lists_and_runs(scratch):
     assert run.returncode == 0, run.stderr[-2000:]
     assert os.path.isdir(os.path.join(scratch, "rolling_reduce_job"))
     assert os.path.isdir(os.path.join(scratch, "rolling_reduce_job_quarantine"))
+
+
+def test_a_stream_started_again_continues(spark, scratch, sf001):
+    args = cli.argparse.Namespace(name="topic_text", export=f"{scratch}/topic", brokers=None, topic="text-lines", group=None,
+                                  starting_offsets="earliest", output=f"{scratch}/out", checkpoint=f"{scratch}/ck",
+                                  continuous=False)
+    rows = spark.read.parquet(f"{sf001}/reading_messages.parquet")
+    for parity in (0, 1):
+        rows.where(f"kafka_offset % 2 = {parity}").write.mode("append").parquet(args.export)
+        cli.run_stream(spark, args)
+    want = rows.where("topic = 'text-lines'").select("kafka_partition", "kafka_offset").distinct()
+    assert rows_of(spark.read.parquet(args.output).select("kafka_partition", "kafka_offset")) == rows_of(want)
