@@ -301,13 +301,15 @@ def window_late_rows(spark: SparkSession, data_dir: str, size: int = 15, slide:
     return lateness.late_rows(watermarked(spark, data_dir, delay), size=size, slide=slide, lateness=allowed_lateness)
 
 
-def watermarked(spark: SparkSession, data_dir: str, delay: int = 0) -> DataFrame:
+def watermarked(spark: SparkSession, data_dir: str, delay: int = 0, *, force: bool = False) -> DataFrame:
     """The feed's readings with the watermark before each.  It needs a scan over the whole feed,
-    so it is written once per input and all queries on late readings start from that table."""
+    so it is written once per input (again with ``force``) and all queries on late readings
+    start from that table."""
     fp = input_fingerprint(spark, table_path(data_dir, "reading_lines"))
     base = work_path(spark, "stage", f"watermarked-{fp}-{delay}")
-    path = complete_attempt(spark, base) or write_attempt(
-        lateness.with_watermark(readings(spark, data_dir), delay=delay), base)
+    path = None if force else complete_attempt(spark, base)
+    if path is None:
+        path = write_attempt(lateness.with_watermark(readings(spark, data_dir), delay=delay), base)
     return spark.read.parquet(path)
 
 
