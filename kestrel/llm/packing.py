@@ -27,6 +27,8 @@ LENGTH = 1024
 CLOSING_ID = 0
 # Partially filled windows that a task holds before it packs them tightly.
 OPEN_WINDOWS = 8192
+# White space in a row beyond which the pattern's look-ahead overflows the faster engine's stack.
+LONG_SPACE = 100_000
 # How byte-level BPE vocabularies of this family cut texts into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -36,7 +38,8 @@ class Tokens:
     ``tokenizers`` gives for the whole text.
 
     The vocabulary of the ``tokenizers`` file is applied with ``tiktoken``, which is several
-    times faster; texts with a special token's string in them go through ``tokenizers``.
+    times faster; texts with a special token's string or very long white space in them go
+    through ``tokenizers``.
     """
 
     def __init__(self, path: str):
@@ -56,7 +59,8 @@ class Tokens:
                                              special_tokens={}).encode_ordinary
 
     def encode(self, text: str) -> bytes:
-        if self.special.search(text):
+        if self.special.search(text) or len(text) > LONG_SPACE and any(
+                m.end() - m.start() > LONG_SPACE for m in re.finditer(r"\s+", text)):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         else:
             ids = self.encode_ordinary(text)

@@ -54,6 +54,13 @@ def test_ids_are_those_of_the_tokenizer_file(tokenizer, text):
         assert np.frombuffer(tokens.encode(t), "<u4").tolist() == expected
 
 
+@pytest.mark.parametrize("text", [" " * 1_500_000 + "x", "a" + "\n" * 1_100_000, "a" * 1_500_000])
+def test_very_long_runs_of_one_character(tokenizer, text):
+    tokens = packing.tokens_of(tokenizer)
+    expected = tokens.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(tokens.encode(text), "<u4").tolist() == expected
+
+
 def test_the_level_minimises_the_sum_of_squares():
     rng = np.random.default_rng(1)
     packer = packing.SumOfSquares(12, 0)
