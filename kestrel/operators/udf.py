@@ -2,8 +2,8 @@
 per-task setup/teardown.
 
 Built-in column expressions are always preferred; these hooks run user Python
-through Arrow batches (``mapInPandas`` / ``applyInPandas``) when the logic
-cannot be written as columns.
+through Arrow batches when the logic cannot be written as columns.  Functions take
+whole batches (``map_batches``, ``filter_batches``) or, more slowly, one row at a time.
 """
 
 from __future__ import annotations
@@ -31,45 +31,47 @@ def _arrow_schema(schema: T.StructType):
     return to_arrow_schema(schema)
 
 
-def map_rows(df: DataFrame, fn: Callable[[dict], dict], schema) -> DataFrame:
-    """One output row per input row: ``fn(row_dict) -> row_dict``.  Rows
-    travel as Arrow batches; NaN and null stay distinct."""
+def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema) -> DataFrame:
+    """``fn(batch)`` for every Arrow batch of rows.  The batch it returns may have any
+    number of rows, so one function can map, drop or multiply them with
+    ``pyarrow.compute`` and without a Python object per row."""
     st = _struct(schema)
-    aschema = _arrow_schema(st)
+    target = _arrow_schema(st)
 
     def run(batches):
-        import pyarrow as pa
-
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([fn(r) for r in batch.to_pylist()], schema=aschema)
+            yield fn(batch).select(target.names).cast(target)
 
     return df.mapInArrow(run, st)
 
 
-def filter_rows(df: DataFrame, predicate: Callable[[dict], bool]) -> DataFrame:
-    """Rows for which ``predicate(row_dict)`` is true."""
-    cols = df.columns
+def filter_batches(df: DataFrame, predicate: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
+    """Rows for which ``predicate(batch)``, an array of booleans, is true.  Only the
+    booleans come back from Python."""
 
-    @F.pandas_udf(T.BooleanType())
-    def keep(s: pd.DataFrame) -> pd.Series:
-        return pd.Series([bool(predicate(r)) for r in s.to_dict("records")])
+    @F.arrow_udf(T.BooleanType())
+    def keep(rows: pa.Array) -> pa.Array:
+        return predicate(pa.RecordBatch.from_struct_array(rows))
 
-    return df.where(keep(F.struct(*[F.col(c) for c in cols])))
+    return df.where(keep(F.struct(*df.columns)))
 
 
-def flat_map_rows(df: DataFrame, fn: Callable[[dict], Any], schema) -> DataFrame:
-    """Zero or more output rows per input row: ``fn(row_dict)`` yields dicts."""
-    st = _struct(schema)
-    aschema = _arrow_schema(st)
+def map_rows(df: DataFrame, fn: Callable[[dict], dict], schema) -> DataFrame:
+    """One output row per input row: ``fn(row_dict) -> row_dict``.  NaN and null stay
+    distinct.  ``map_batches`` is the faster way for functions that can take arrays."""
+    return flat_map_rows(df, lambda row: (fn(row),), schema)
 
-    def run(batches):
-        import pyarrow as pa
 
-        for batch in batches:
-            out = [o for r in batch.to_pylist() for o in fn(r)]
-            yield pa.RecordBatch.from_pylist(out, schema=aschema)
+def filter_rows(df: DataFrame, predicate: Callable[[dict], bool]) -> DataFrame:
+    """Rows for which ``predicate(row_dict)`` is true."""
+    return filter_batches(df, lambda batch: pa.array([bool(predicate(r)) for r in batch.to_pylist()], pa.bool_()))
 
-    return df.mapInArrow(run, st)
+
+def flat_map_rows(df: DataFrame, fn: Callable[[dict], Any], schema) -> DataFrame:
+    """Zero or more output rows per input row: ``fn(row_dict)`` yields dicts."""
+    target = _arrow_schema(_struct(schema))
+    return map_batches(df, lambda batch: pa.RecordBatch.from_pylist(
+        [out for row in batch.to_pylist() for out in fn(row)], schema=target), schema)
 
 
 @dataclass

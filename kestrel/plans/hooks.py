@@ -6,6 +6,9 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,30 +40,31 @@ UDF_WINDOW_APPLY_SQL = WINDOW_SLIDING_APPLY_SQL
 # What the example per-task sink receives: seq and id of every reading.
 SINK_CUSTOM_SQL = f"WITH r AS ({READINGS_SQL}) SELECT seq, id FROM r"
 
-# Blank lines for the Python tokenizer: the same white space as the column rule.
-_BLANK = re.compile("[\t\n\x0b\x0c\r \u1680\u2000-\u200a\u205f\u3000]*")
+# Blank lines for the batch tokenizer: the same white space as the column rule.
+_BLANK = "^[\t\n\x0b\x0c\r \u1680\u2000-\u200a\u205f\u3000]*$"
 
 
-def utf16_units(row: dict) -> dict:
-    """Default map: a line's length in UTF-16 code units."""
-    return {"line_id": row["line_id"], "length": len(row["value"].encode("utf-16-le")) // 2}
+def utf16_lengths(lines: pa.RecordBatch) -> pa.RecordBatch:
+    """Default map: every line's length in UTF-16 code units, two for characters beyond U+FFFF."""
+    value = lines["value"]
+    length = pc.add(pc.utf8_length(value), pc.count_substring_regex(value, r"[\x{10000}-\x{10FFFF}]"))
+    return pa.RecordBatch.from_arrays([lines["line_id"], length], ["line_id", "length"])
 
 
-def starts_with_sensor_1(row: dict) -> bool:
+def from_sensor_1(lines: pa.RecordBatch) -> pa.Array:
     """Default predicate: the raw line starts with ``source_1``."""
-    return row["value"].startswith("source_1")
+    return pc.starts_with(lines["value"], "source_1")
 
 
-def space_tokens(row: dict):
-    """Default flat map: the space-separated tokens of a non-blank line."""
-    value = row["value"]
-    if _BLANK.fullmatch(value):
-        return
-    parts = value.split(" ")
-    while parts and parts[-1] == "":
-        parts.pop()
-    for i, w in enumerate(parts):
-        yield {"line_id": row["line_id"], "pos": i, "word": w}
+def space_tokens(lines: pa.RecordBatch) -> pa.RecordBatch:
+    """Default flat map: the space-separated tokens of the non-blank lines, without empty
+    ones at a line's end."""
+    lines = lines.filter(pc.invert(pc.match_substring_regex(lines["value"], _BLANK)))
+    tokens = pc.split_pattern(pc.utf8_rtrim(lines["value"], " "), " ")
+    line, first = pc.list_parent_indices(tokens), tokens.offsets.to_numpy()
+    place = np.arange(len(line)) - (first[:-1] - first[0])[line.to_numpy()]
+    return pa.RecordBatch.from_arrays(
+        [lines["line_id"].take(line), pa.array(place), tokens.flatten()], ["line_id", "pos", "word"])
 
 
 # Default accumulator: count and mean temperature (NaN propagates like a sum).
@@ -73,24 +77,24 @@ MEAN_TEMPERATURE = udf.Accumulator(
 
 
 @job
-def udf_map(spark: SparkSession, data_dir: str, fn=utf16_units) -> DataFrame:
-    """A user function applied to every raw sensor line (default: UTF-16 length)."""
+def udf_map(spark: SparkSession, data_dir: str, fn=utf16_lengths) -> DataFrame:
+    """A user function applied to the batches of raw sensor lines (default: UTF-16 length)."""
     lines = read_table(spark, data_dir, "reading_lines", ["line_id", "value"])
-    return udf.map_rows(lines, fn, "line_id long, length int")
+    return udf.map_batches(lines, fn, "line_id long, length int")
 
 
 @job
-def udf_filter(spark: SparkSession, data_dir: str, predicate=starts_with_sensor_1) -> DataFrame:
+def udf_filter(spark: SparkSession, data_dir: str, predicate=from_sensor_1) -> DataFrame:
     """Raw sensor lines kept by a user predicate (default: prefix ``source_1``)."""
     lines = read_table(spark, data_dir, "reading_lines", ["line_id", "value"])
-    return udf.filter_rows(lines, predicate)
+    return udf.filter_batches(lines, predicate)
 
 
 @job
 def udtf_flat_map(spark: SparkSession, data_dir: str, fn=space_tokens) -> DataFrame:
-    """Zero or more rows per text line from a user function (default: tokens)."""
+    """Zero or more rows per text line from a user function on batches (default: tokens)."""
     lines = read_table(spark, data_dir, "word_lines", ["line_id", "value"])
-    return udf.flat_map_rows(lines, fn, "line_id long, pos int, word string")
+    return udf.map_batches(lines, fn, "line_id long, pos int, word string")
 
 
 @job

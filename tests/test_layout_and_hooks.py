@@ -2,7 +2,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from kestrel.operators import layout
+from kestrel.operators import layout, udf
+from kestrel.functions.text import utf16_length
 from kestrel.plans import hooks, sensor, words
 from tests.conftest import data_root, rows_of
 from tests.fixtures import READINGS, readings
@@ -32,17 +33,27 @@ def test_hooks_agree_with_columns(spark):
     d = os.path.join(data_root(), "odd")
     assert rows_of(hooks.udf_filter(spark, d)) == rows_of(sensor.filter_prefix(spark, d))
     assert rows_of(hooks.udf_window_apply(spark, d)) == rows_of(sensor.window_sliding_apply(spark, d))
-    lens = rows_of(hooks.udf_map(spark, d))
-    assert len(lens) == 45000
+    lengths = sensor.read_table(spark, d, "reading_lines").select("line_id", utf16_length("value"))
+    assert rows_of(hooks.udf_map(spark, d)) == rows_of(lengths)
     assert rows_of(hooks.udtf_flat_map(spark, d)) == rows_of(words.tokenize_words(spark, d))
     acc = hooks.udaf_accumulator(spark, d).select("id", "count", F.isnan("avg_temperature"))
     r = sensor.readings(spark, d).groupBy("id").agg(F.count("*"), F.isnan(F.avg("temperature")))
     assert rows_of(acc) == rows_of(r)
 
 
-def test_task_hooks_run_for_every_task(spark, scratch):
-    from kestrel.operators import udf
+def test_row_functions_keep_nulls_and_numbers_apart(spark):
+    df = spark.createDataFrame([(1, float("nan"), None), (None, 2.5, "a b"), (2**60 + 1, None, "")],
+                               "n long, x double, s string")
+    same = udf.map_rows(df, lambda r: r, df.schema)
+    assert rows_of(same) == rows_of(df)
+    assert udf.filter_rows(df, lambda r: r["n"] == 2**60 + 1).count() == 1
+    assert udf.filter_rows(df, lambda r: r["x"] is None).count() == 1
+    words_ = udf.flat_map_rows(df, lambda r: [{"w": w} for w in (r["s"] or "").split()], "w string")
+    assert rows_of(words_) == [("a",), ("b",)]
+    assert udf.map_batches(df.limit(0), lambda b: b, df.schema).count() == 0
+
 
+def test_task_hooks_run_for_every_task(spark, scratch):
     class Marks(udf.TaskHooks):
         def setup(self, i):
             open(os.path.join(scratch, f"setup-{i}"), "w").close()
