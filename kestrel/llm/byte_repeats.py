@@ -18,7 +18,7 @@ import hashlib
 import numpy as np
 from pyspark.sql import DataFrame
 
-from kestrel.llm.passages import Runs, apply_ranges, keyed, least_runs, repeated_passages, scrambled
+from kestrel.llm.passages import Runs, apply_ranges, keyed, least_runs, repeated_passages, scrambled, spread
 
 LENGTH = 200
 GRAM = 24
@@ -98,44 +98,46 @@ def _same(words: np.ndarray, left: np.ndarray, right: np.ndarray, length: int) -
 def repeated_in(shard: list[Runs], length: int = LENGTH):
     """The ranges of bytes in a shard's runs that a repeated window covers."""
     anchors, counts = np.unique(np.concatenate([r.anchor for r in shard]), return_counts=True)
-    spread = [np.flatnonzero((counts[np.searchsorted(anchors, r.anchor)] > 1) | (r.again > 0)) for r in shard]
-    family, texts, windows, base = IndexFamily(), [], [], 0
-    pairs = []
-    for runs, chosen in zip(shard, spread):
-        content, ends = runs.content(), np.cumsum(runs.size)
-        pieces = [content[ends[i] - runs.size[i]:ends[i]] for i in chosen.tolist()]
-        text, size = b"".join(pieces), runs.size[chosen].astype(np.int64)
-        count = size - length + 1
-        begin = np.cumsum(size) - size
-        own = np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
-        windows.append((base, begin, count))
-        texts.append(text)
-        if len(own):
-            pairs += family.add(fingerprints(text, length)[own], own + base)
-        base += len(text)
-    words, hit = eights(b"".join(texts)), np.zeros(base + 1, bool)
+    # Equal contents are indexed once: a passage that very many documents share stays small.
+    number: dict[bytes, int] = {}
+    doc, mark, start, of = [], [], [], []
+    family, pairs, sizes, base = IndexFamily(), [], [], 0
+    for runs in shard:
+        chosen = np.flatnonzero((counts[np.searchsorted(anchors, runs.anchor)] > 1) | (runs.again > 0))
+        if not len(chosen):
+            continue
+        content, ends, fresh = runs.content(), np.cumsum(runs.size), []
+        for a, z in zip((ends - runs.size)[chosen].tolist(), ends[chosen].tolist()):
+            piece, known = content[a:z], len(number)
+            of.append(number.setdefault(piece, known))
+            if len(number) > known:
+                fresh.append(piece)
+        for column, values in ((doc, runs.doc), (mark, runs.mark), (start, runs.start)):
+            column.append(values[chosen])
+        if fresh:
+            text, size = b"".join(fresh), np.fromiter(map(len, fresh), np.int64, len(fresh))
+            windows = window_places(size, length)
+            pairs += family.add(fingerprints(text, length)[windows], windows + base)
+            sizes.append(size)
+            base += len(text)
+    if not number:
+        return [np.array([], np.int64)] * 4
+    words, hit = eights(b"".join(number)), np.zeros(base, bool)
     for left, right in pairs:
         for a in range(0, len(left), 1 << 20):
             one, other = left[a:a + (1 << 20)], right[a:a + (1 << 20)]
             equal = _same(words, one, other, length)
             hit[one[equal]] = hit[other[equal]] = True
-    out = [[], [], [], []]
-    for runs, chosen, (at, begin, count) in zip(shard, spread, windows):
-        # Maximal rows of hit windows, each within one run.
-        own = np.repeat(np.arange(len(chosen)), count)
-        window = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        found = np.flatnonzero(hit[at + begin[own] + window])
-        if not len(found):
-            continue
-        breaks = np.diff(found) != 1
-        breaks |= own[found[1:]] != own[found[:-1]]
-        first = found[np.concatenate(([True], breaks))]
-        last = found[np.concatenate((breaks, [True]))]
-        run = chosen[own[first]]
-        for column, values in zip(out, (runs.doc[run], runs.mark[run], runs.start[run] + window[first],
-                                        runs.start[run] + window[last] + length)):
-            column.append(values)
-    return [np.concatenate(c) if c else np.array([], np.int64) for c in out]
+    size, of = np.concatenate(sizes), np.array(of)
+    count = size - length + 1
+    hit = hit[window_places(size, length)] | np.repeat(np.bincount(of) > 1, count)
+    return spread(hit, count, (np.concatenate(doc), np.concatenate(mark), np.concatenate(start), of), length)
+
+
+def window_places(size: np.ndarray, length: int) -> np.ndarray:
+    """Where the windows of contents of these sizes start, with the contents end to end."""
+    count = size - length + 1
+    return np.arange(count.sum()) + np.repeat(np.cumsum(size) - size - np.cumsum(count) + count, count)
 
 
 def without_ranges(text: bytes, ranges: list[tuple[int, int]]) -> bytes:

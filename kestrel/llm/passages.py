@@ -150,6 +150,28 @@ def repeated_passages(docs: DataFrame, cut: Callable, resolve: Callable, shard_b
         receive, "doc long, mark long, first long, last long")
 
 
+def spread(hit: np.ndarray, count: np.ndarray, runs: tuple, width: int) -> tuple[np.ndarray, ...]:
+    """The ranges (doc, mark, first, last) that hit windows of ``width`` cover in every run.
+
+    ``hit`` tells for the windows of all different contents, end to end, whether they are
+    repeated and ``count`` how many each content has.  ``runs`` has arrays of the runs'
+    documents, marks, first windows and the numbers of their contents.
+    """
+    doc, mark, start, of = runs
+    begin = np.cumsum(count) - count
+    begins = np.zeros(len(hit) + 1, bool)
+    begins[begin] = begins[-1] = True
+    first = np.flatnonzero(hit & (begins[:-1] | ~np.append(False, hit[:-1])))
+    last = np.flatnonzero(hit & (begins[1:] | ~np.append(hit[1:], False)))
+    owner = np.repeat(np.arange(len(count)), count)[first]
+    low, high = np.searchsorted(owner, of, "left"), np.searchsorted(owner, of, "right")
+    times = high - low
+    run = np.repeat(np.arange(len(of)), times)
+    span = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + low[run]
+    offset = start[run] - begin[of[run]]
+    return doc[run], mark[run], first[span] + offset, last[span] + offset + width
+
+
 def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The union of ranges as maximal runs in order."""
     out: list = []

@@ -17,7 +17,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 
-from kestrel.llm.passages import Runs, apply_ranges, keyed, least_runs, repeated_passages, scrambled
+from kestrel.llm.passages import Runs, apply_ranges, keyed, least_runs, repeated_passages, scrambled, spread
 
 WINDOW = 13
 GRAM = 3
@@ -147,10 +147,9 @@ def repeated_in(shard: list[Runs], window: int = WINDOW):
     owner = np.repeat(np.arange(len(size)), size + 1)
     docs = np.append(earliest[owner[index.suffixes]], 0)
     count = size - window + 1
-    window_begin = np.cumsum(count) - count
     source = np.repeat(np.arange(len(size)), count)
-    starts = np.arange(count.sum()) + np.repeat(begin - window_begin, count)
-    hit = np.zeros(len(starts) + 1, bool)
+    starts = np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
+    hit = np.zeros(len(starts), bool)
     for a in range(0, len(starts), AT_ONCE):
         place, low, high = index.repeated(text, starts[a:a + AT_ONCE], window)
         lows, where = np.unique(low, return_index=True)
@@ -160,20 +159,9 @@ def repeated_in(shard: list[Runs], window: int = WINDOW):
 
     # A later document loses all windows of a shared content, the earliest those found above.
     later = doc > earliest[of]
-    edges = np.diff(hit.astype(np.int8), prepend=0)
-    begins = np.zeros(len(hit), bool)
-    begins[window_begin] = True
-    first = np.flatnonzero(hit & ((edges == 1) | begins))
-    last = np.flatnonzero(hit[:-1] & (~hit[1:] | begins[1:]))
-    runs_of = source[first]
-    low, high = np.searchsorted(runs_of, of, "left"), np.searchsorted(runs_of, of, "right")
-    times = np.where(later, 0, high - low)
-    member = np.repeat(np.arange(len(of)), times)
-    span = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + low[member]
-    offset = start[member] - window_begin[of[member]]
-    return [np.concatenate(parts) for parts in (
-        (doc[later], doc[member]), (mark[later], mark[member]), (start[later], first[span] + offset),
-        (start[later] + size[of[later]], last[span] + offset + window))]
+    found = spread(hit, count, (doc[~later], mark[~later], start[~later], of[~later]), window)
+    whole = doc[later], mark[later], start[later], start[later] + size[of[later]]
+    return [np.concatenate(parts) for parts in zip(whole, found)]
 
 
 def remove_repeated_words(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_id",
