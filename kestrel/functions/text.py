@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # White space that makes a line blank: tab, LF, VT, FF, CR and the Unicode
 # space separators except the no-break spaces U+00A0, U+2007 and U+202F.
-BLANK_CHARS = r"\t\n\x0B\f\r \x{1680}\x{2000}-\x{200A}\x{205F}\x{3000}"
+BLANK_CHARS = r"\t\n\x0B\f\r \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{205F}\x{3000}"
 BLANK_PATTERN = r"\A[" + BLANK_CHARS + r"]*\z"
 
 # Characters removed by a Java-style trim: every code point at or below U+0020.

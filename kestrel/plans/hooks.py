@@ -41,7 +41,7 @@ UDF_WINDOW_APPLY_SQL = WINDOW_SLIDING_APPLY_SQL
 SINK_CUSTOM_SQL = f"WITH r AS ({READINGS_SQL}) SELECT seq, id FROM r"
 
 # Blank lines for the batch tokenizer: the same white space as the column rule.
-_BLANK = "^[\t\n\x0b\x0c\r \u1680\u2000-\u200a\u205f\u3000]*$"
+_BLANK = "^[\t\n\x0b\x0c\r \u1680\u2000-\u2006\u2008-\u200a\u205f\u3000]*$"
 
 
 def utf16_lengths(lines: pa.RecordBatch) -> pa.RecordBatch:

@@ -100,7 +100,7 @@ UNION ALL SELECT 'union', seq, id, "timestamp", temperature, NULL FROM r
 SOURCE_COLLECTION_SQL = rf"""
 WITH r AS ({READINGS_SQL}),
 v AS (SELECT r.* FROM r JOIN reading_lines l ON l.line_id = r.seq
-      WHERE NOT regexp_full_match(l.value, '[\t\n\x0B\f\r \x{{1680}}\x{{2000}}-\x{{200A}}\x{{205F}}\x{{3000}}]*'))
+      WHERE NOT regexp_full_match(l.value, '[\t\n\x0B\f\r \x{{1680}}\x{{2000}}-\x{{2006}}\x{{2008}}-\x{{200A}}\x{{205F}}\x{{3000}}]*'))
 SELECT CAST(row_number() OVER (ORDER BY seq) - 1 AS INTEGER) AS pos, id, "timestamp", temperature FROM v
 """
 

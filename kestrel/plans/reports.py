@@ -109,7 +109,7 @@ def high_episodes(readings: DataFrame, *, threshold: float = 40.0, bucket_width=
 LANDING_FILE_QUALITY_SQL = f"""
 WITH r AS ({READINGS_SQL}),
 l AS (
-  SELECT *, regexp_full_match(value, '[\\t\\n\\x0B\\f\\r \\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{205F}}\\x{{3000}}]*') AS blank,
+  SELECT *, regexp_full_match(value, '[\\t\\n\\x0B\\f\\r \\x{{1680}}\\x{{2000}}-\\x{{2006}}\\x{{2008}}-\\x{{200A}}\\x{{205F}}\\x{{3000}}]*') AS blank,
          string_split(regexp_replace(value, ',+$', ''), ',') AS f,
          line_id IN (SELECT seq FROM r) AS good,
          min(line_id) OVER (PARTITION BY value) AS first_id

@@ -24,7 +24,7 @@ from kestrel.sources.tables import read_table, table_path
 READINGS_SQL = r"""
 WITH s AS (
   SELECT line_id, value,
-         regexp_full_match(value, '[\t\n\x0B\f\r \x{1680}\x{2000}-\x{200A}\x{205F}\x{3000}]*') AS blank,
+         regexp_full_match(value, '[\t\n\x0B\f\r \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{205F}\x{3000}]*') AS blank,
          CASE WHEN value = '' THEN ['']
               WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
               ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS f
@@ -51,7 +51,7 @@ INGEST_BLANK_SENTINEL_SQL = READINGS_SQL
 INGEST_STRICT_SQL = rf"""
 WITH r AS ({READINGS_SQL})
 SELECT r.* FROM r JOIN reading_lines l ON l.line_id = r.seq
-WHERE NOT regexp_full_match(l.value, '[\t\n\x0B\f\r \x{{1680}}\x{{2000}}-\x{{200A}}\x{{205F}}\x{{3000}}]*')
+WHERE NOT regexp_full_match(l.value, '[\t\n\x0B\f\r \x{{1680}}\x{{2000}}-\x{{2006}}\x{{2008}}-\x{{200A}}\x{{205F}}\x{{3000}}]*')
 """
 
 PROJECT_ID_TEMPERATURE_SQL = f"WITH r AS ({READINGS_SQL}) SELECT seq, id, temperature FROM r"

@@ -10,7 +10,7 @@ from kestrel.session import job
 from kestrel.sources.tables import read_table, spread
 
 # A blank line: empty or only tab, LF, VT, FF, CR and non-no-break Unicode spaces.
-BLANK_SQL = r"regexp_full_match({v}, '[\t\n\x0B\f\r \x{{1680}}\x{{2000}}-\x{{200A}}\x{{205F}}\x{{3000}}]*')"
+BLANK_SQL = r"regexp_full_match({v}, '[\t\n\x0B\f\r \x{{1680}}\x{{2000}}-\x{{2006}}\x{{2008}}-\x{{200A}}\x{{205F}}\x{{3000}}]*')"
 
 # Tokens of word_lines: (line_id, 0-based pos, word).
 WORD_TOKENS_SQL = """
