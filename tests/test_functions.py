@@ -55,7 +55,7 @@ def test_split_fields_drops_trailing_empties(spark):
 
 
 def test_blank_and_utf16_length(spark):
-    rows = ["", " \t\r", "\u3000", " ", "a", "😀", "👍🏽", "é"]
+    rows = ["", " \t\r", "\u3000", " ", "a", "😀", "👍🏽", "é", "\u2007", "\u2008"]
     df = spark.createDataFrame([(v,) for v in rows], "v string")
     out = df.select("v", is_blank("v").alias("b"), utf16_length("v").alias("n")).collect()
     assert [r["b"] for r in out] == [True, True, True, False, False, False, False, False, False, True]
