@@ -27,8 +27,9 @@ LENGTH = 1024
 CLOSING_ID = 0
 # Partially filled windows that a task holds before it packs them tightly.
 OPEN_WINDOWS = 8192
-# White space in a row beyond which the pattern's look-ahead overflows the faster engine's stack.
-LONG_SPACE = 100_000
+# The pattern's look-ahead overflows the faster engine's stack on very long white space, which is
+# told by a block of this many characters without anything else.
+LONG_SPACE = 50_000
 # How byte-level BPE vocabularies of this family cut texts into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -59,8 +60,8 @@ class Tokens:
                                              special_tokens={}).encode_ordinary
 
     def encode(self, text: str) -> bytes:
-        if self.special.search(text) or len(text) > LONG_SPACE and any(
-                m.end() - m.start() > LONG_SPACE for m in re.finditer(r"\s+", text)):
+        blocks = (text[i:i + LONG_SPACE] for i in range(0, len(text), LONG_SPACE))
+        if self.special.search(text) or any(map(str.isspace, blocks)):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         else:
             ids = self.encode_ordinary(text)
