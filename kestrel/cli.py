@@ -5,6 +5,7 @@
     python -m kestrel.cli stream NAME --output DIR --checkpoint DIR --export DIR
     python -m kestrel.cli stream NAME --output DIR --checkpoint DIR --brokers HOST:PORT [--topic T]
         [--group G] [--starting-offsets earliest] [--continuous]
+    python -m kestrel.cli stream window_sliding_count ... --delay SECONDS
     python -m kestrel.cli stream socket_word_totals --output DIR --checkpoint DIR --host H --port P
 
 A stream started again with the same output and checkpoint continues where it stopped.
@@ -51,6 +52,8 @@ STREAMS = {
     "topic_text": stream_jobs.run_topic_text,
 }
 SOCKET_STREAM = "socket_word_totals"
+# Streams whose windows wait for readings that are up to --delay seconds late.
+WINDOW_STREAMS = ("window_sliding_count", "window_session_count")
 
 
 def run_stream(spark: SparkSession, args) -> None:
@@ -61,7 +64,9 @@ def run_stream(spark: SparkSession, args) -> None:
     else:
         source = stream_jobs.TopicSource(export_path=args.export, bootstrap_servers=args.brokers, topic=args.topic,
                                          group_id=args.group, starting_offsets=args.starting_offsets)
-        query = STREAMS[args.name](spark, source, args.output, args.checkpoint, available_now=not args.continuous)
+        options = {"delay": args.delay} if args.name in WINDOW_STREAMS and args.delay is not None else {}
+        query = STREAMS[args.name](spark, source, args.output, args.checkpoint, available_now=not args.continuous,
+                                   **options)
     query.awaitTermination()
 
 
@@ -81,9 +86,12 @@ def main(argv=None) -> int:
     for option in ("--export", "--brokers", "--topic", "--group", "--host", "--master"):
         s.add_argument(option)
     s.add_argument("--port", type=int)
+    s.add_argument("--delay", type=int)
     s.add_argument("--starting-offsets", default="earliest")
     s.add_argument("--continuous", action="store_true")
     args = p.parse_args(argv)
+    if args.cmd == "stream" and args.delay is not None and args.name not in WINDOW_STREAMS:
+        p.error(f"--delay applies to {' and '.join(WINDOW_STREAMS)}")
     cat = catalogue()
     if args.cmd == "list":
         for name in sorted(cat):

@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from kestrel.operators import routing
 from kestrel.operators import text as T
 from kestrel.operators.export import record_text
-from kestrel.operators.windows import placeable
 from kestrel.session import fresh_path, job
 from kestrel.sinks import jdbc, kv_hash, search
 from kestrel.sources.tables import read_table
-from kestrel.streaming import keyed
+from kestrel.streaming import closing, keyed
 from kestrel.streaming import topic as tp
 from kestrel.sinks.attempts import read_batches, write_attempt
 from kestrel.streaming.runner import read_output, run_batches, run_to_table
@@ -268,79 +267,40 @@ def word_count_kafka_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- windows appended as they close ----------------------------------------------------------
 
-def _event_time_readings(spark, source: TopicSource, delay: str) -> DataFrame:
-    r = tp.readings(source.records(spark, tp.SENSOR_TOPIC)).where(F.col("timestamp") != 0).where(placeable("timestamp"))
-    return r.withColumn("event_time", F.timestamp_seconds("timestamp")).withWatermark("event_time", delay)
+def run_sliding_counts(spark, source: TopicSource, output: str, checkpoint: str, available_now=True, *,
+                       size=15, slide=5, delay=closing.DELAY):
+    """Append the count of each sliding window once it closes, ``delay`` seconds of event time
+    after its end; readings that come later are kept in ``output/late``."""
+    return closing.run_windows(tp.readings(source.records(spark, tp.SENSOR_TOPIC)), closing.SlidingWindows(size, slide),
+                               output, checkpoint, delay=delay, available_now=available_now)
 
 
-def sliding_counts_frame(spark, source: TopicSource, *, size=15, slide=5, delay="3 hours") -> DataFrame:
-    r = _event_time_readings(spark, source, delay)
-    w = r.groupBy("id", F.window("event_time", f"{size} seconds", f"{slide} seconds")).agg(
-        F.count(F.lit(1)).alias("count"))
-    return w.select("id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                    "count")
+def run_session_counts(spark, source: TopicSource, output: str, checkpoint: str, available_now=True, *,
+                       gap=60, delay=closing.DELAY):
+    """Append the count of each session once it closes, ``delay`` seconds of event time after
+    its end; readings that come later are kept in ``output/late``."""
+    return closing.run_windows(tp.readings(source.records(spark, tp.SENSOR_TOPIC)), closing.Sessions(gap),
+                               output, checkpoint, delay=delay, available_now=available_now)
 
 
-def session_counts_frame(spark, source: TopicSource, *, gap=60, delay="3 hours") -> DataFrame:
-    r = _event_time_readings(spark, source, delay)
-    # A session window of a reading is [t, t + gap); readings exactly one gap
-    # apart touch and merge, as sessions here require.
-    w = r.groupBy("id", F.session_window("event_time", f"{gap} seconds")).agg(
-        F.count(F.lit(1)).alias("count"))
-    return w.select("id", F.col("session_window.start").alias("session_start"),
-                    F.col("session_window.end").alias("session_end"), "count")
-
-
-def run_sliding_counts(spark, source: TopicSource, output: str, checkpoint: str, available_now=True):
-    """Append the count of each sliding window once it closes."""
-    return run_to_table(sliding_counts_frame(spark, source), output, checkpoint, available_now=available_now)
-
-
-def run_session_counts(spark, source: TopicSource, output: str, checkpoint: str, available_now=True):
-    """Append the count of each session once it closes."""
-    return run_to_table(session_counts_frame(spark, source), output, checkpoint, available_now=available_now)
-
-
-def open_windows(spark: SparkSession, checkpoint: str, window_field: str, start: str, end: str) -> DataFrame:
-    """Windows still held in a finished query's aggregation state, read with
-    Spark's state data source: at the end of a finite input these never saw
-    the watermark pass and were not emitted in append mode."""
-    operators = spark.read.format("state-metadata").load(checkpoint).select("operatorId", "operatorName").distinct()
-    for op, name in sorted(map(tuple, operators.collect())):
-        if name not in ("stateStoreSave", "sessionWindowStateStoreSaveExec"):
-            continue
-        st = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
-        # Fixed windows keep the window in the state key; session windows,
-        # whose bounds move as they merge, keep it in the value.
-        where = "key" if window_field in st.schema["key"].dataType.names else "value"
-        return st.select(F.col(f"{where}.id").alias("id"), F.col(f"{where}.{window_field}.start").alias(start),
-                         F.col(f"{where}.{window_field}.end").alias(end), F.col("value.count").alias("count"))
-    raise ValueError(f"no window state in {checkpoint}")
-
-
-def _closing_job(spark, data_dir, name, run, window_field, start, end):
+def _closing_job(spark, data_dir, name, run, kind):
     out, ck = _paths(spark, name)
     run(spark, export_source(data_dir), out, ck)
-    emitted = read_output(spark, out)
-    return emitted.unionByName(open_windows(spark, ck, window_field, start, end))
+    return closing.closed_windows(spark, out, kind).unionByName(closing.open_windows(spark, out, kind))
 
 
 @job
 def window_sliding_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming sliding-window counts, each window appended once it closes;
-    at the end of the finite input the still-open windows are read from the
-    query's state and added."""
-    return _closing_job(spark, data_dir, "window_sliding_count_stream", run_sliding_counts,
-                        "window", "window_start", "window_end")
+    at the end of the finite input the still-open windows are added."""
+    return _closing_job(spark, data_dir, "window_sliding_count_stream", run_sliding_counts, closing.SlidingWindows())
 
 
 @job
 def window_session_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming session counts, each session appended once it closes; at the
-    end of the finite input the still-open sessions are read from the
-    query's state and added."""
-    return _closing_job(spark, data_dir, "window_session_count_stream", run_session_counts,
-                        "session_window", "session_start", "session_end")
+    end of the finite input the still-open sessions are added."""
+    return _closing_job(spark, data_dir, "window_session_count_stream", run_session_counts, closing.Sessions())
 
 
 # --- keyed, replay-safe delivery per micro-batch ---------------------------------------------------

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from kestrel.operators.rolling import rolling_reduce
 from kestrel.plans import jobs
 from kestrel.streaming import jobs as sj
-from kestrel.streaming import keyed
+from kestrel.streaming import closing, keyed
 from tests.conftest import data_root, rows_of
 
 
@@ -199,3 +199,44 @@ def test_partitions_delivered_one_after_the_other_lose_no_record(spark, scratch)
     stream = spark.read.parquet(out).select("kafka_partition", "kafka_offset")
     batch = rec.where("topic = 'sensor-readings'").select("kafka_partition", "kafka_offset").distinct()
     assert rows_of(stream) == rows_of(batch)
+
+
+def _window_batches(spark, scratch, run, **options):
+    """Made-up readings of one sensor, one file a batch: the second lies far in the future."""
+    for i, times in enumerate([[100_000, 100_050], [900_000], [100_060, 100_200, 900_010], [990_000]]):
+        rows = [("sensor-readings", 0, 10 * i + j, f"s1,{t},20.5") for j, t in enumerate(times)]
+        spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, value string").selectExpr(
+            "topic", "kafka_partition", "kafka_offset", "timestamp_seconds(0) msg_ts", "cast(null as binary) msg_key",
+            "cast(value as binary) value").coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+        run(spark, sj.TopicSource(export_path=f"{scratch}/src"), f"{scratch}/out", f"{scratch}/ck", **options)
+
+
+def _spans(df):
+    _, start, end, _ = df.columns
+    return sorted(map(tuple, df.select(F.unix_seconds(start), F.unix_seconds(end), "count").collect()))
+
+
+def test_sessions_keep_late_readings_and_take_a_delay(spark, scratch):
+    kind, first, last = closing.Sessions(), (900_000, 900_070, 2), (990_000, 990_060, 1)
+    _window_batches(spark, f"{scratch}/a", sj.run_session_counts)
+    assert _spans(closing.closed_windows(spark, f"{scratch}/a/out", kind)) == [(100_000, 100_110, 2), first]
+    assert _spans(closing.open_windows(spark, f"{scratch}/a/out", kind)) == [last]
+    late = closing.late_readings(spark, f"{scratch}/a/out")
+    assert sorted(r.timestamp for r in late.collect()) == [100_060, 100_200]
+    _window_batches(spark, f"{scratch}/b", sj.run_session_counts, delay=890_000 - 60)
+    assert _spans(closing.closed_windows(spark, f"{scratch}/b/out", kind)) == []
+    assert _spans(closing.open_windows(spark, f"{scratch}/b/out", kind, delay=890_000 - 60)) == [
+        (100_000, 100_120, 3), (100_200, 100_260, 1), first, last]
+    assert closing.late_readings(spark, f"{scratch}/b/out").count() == 0
+
+
+def test_sliding_windows_count_or_keep_every_reading(spark, scratch):
+    kind = closing.SlidingWindows()
+    _window_batches(spark, scratch, sj.run_sliding_counts)
+    closed = closing.closed_windows(spark, f"{scratch}/out", kind)
+    counted = _spans(closed.unionByName(closing.open_windows(spark, f"{scratch}/out", kind)))
+    late = closing.late_readings(spark, f"{scratch}/out")
+    assert sorted({r.timestamp for r in late.collect()}) == [100_060, 100_200]
+    assert late.count() == 6 and sum(n for *_, n in counted) == 3 * 5
+    assert len({start for start, *_ in counted}) == len(counted)
+    assert (900_000, 900_015, 2) in counted
