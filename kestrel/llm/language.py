@@ -21,6 +21,8 @@ UNDETERMINED = "und"
 TRAINING_ROWS = 4000
 # Trigrams are counted in this many cells (a power of two).
 CELLS = 1 << 16
+# Log-likelihood that the shares of a mixture may lack.
+CLOSE = 0.01
 
 _NOT_LETTERS = bytes(b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -74,18 +76,34 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = TRAINING_ROWS, l
     return model
 
 
-def _fit_mixture(odds: np.ndarray, weight: np.ndarray | None, n: int, rounds: int) -> tuple[np.ndarray, float]:
-    """Expectation-maximisation: shares of the columns of ``odds`` and the log-likelihood."""
-    share = np.full(odds.shape[1], 1 / odds.shape[1])
-    for _ in range(rounds if len(share) > 1 else 0):
+def _fit_mixture(odds: np.ndarray, weight: np.ndarray | None, n: int) -> tuple[np.ndarray, float]:
+    """Expectation-maximisation: shares of the columns of ``odds`` and the log-likelihood.
+
+    Runs until no other shares could have a log-likelihood greater by ``CLOSE``.  Two steps tell
+    where the shares are heading; a leap that way is taken if it is at least as likely.
+    """
+    def likelihood(share):
+        logs = np.log(odds @ share)
+        return float(logs.sum() if weight is None else logs @ weight)
+
+    def gains(share):
         scale = 1 / (odds @ share)
-        updated = share * ((scale if weight is None else scale * weight) @ odds) / n
-        done = np.abs(updated - share).max() < 1e-3
-        share = updated
-        if done:
+        return (scale if weight is None else scale * weight) @ odds / n
+
+    share = np.full(odds.shape[1], 1 / odds.shape[1])
+    while len(share) > 1:
+        gain = gains(share)
+        if not n * (gain.max() - 1) > CLOSE:
             break
-    logs = np.log(odds @ share)
-    return share, float(logs.sum() if weight is None else logs @ weight)
+        once = share * gain
+        twice = once * gains(once)
+        step, turn = once - share, twice - 2 * once + share
+        far = max(1.0, np.sqrt(step @ step / max(turn @ turn, 1e-300)))
+        # No share falls to zero, from where it could not rise again.
+        leap = np.maximum(share + 2 * far * step + far * far * turn, twice / 10)
+        leap /= leap.sum()
+        share = leap if likelihood(leap) >= likelihood(twice) else twice
+    return share, likelihood(share)
 
 
 class MixtureModel:
@@ -96,7 +114,7 @@ class MixtureModel:
         table = np.stack([(c + 0.5) / (c.sum() + 0.5 * CELLS) for c in (counts[x] for x in self.languages)], axis=1)
         self.odds = np.ascontiguousarray(table / table.max(axis=1, keepdims=True))
 
-    def shares(self, text: str, rounds: int = 12) -> dict[str, float]:
+    def shares(self, text: str) -> dict[str, float]:
         """The languages of a text's set and their shares, the largest first."""
         cells, weight = trigrams(text), None
         n = len(cells)
@@ -105,12 +123,12 @@ class MixtureModel:
             cells = np.flatnonzero(weight)
             weight = weight[cells].astype(float)
         odds = self.odds[cells]
-        share, _ = _fit_mixture(odds, weight, n, rounds)
+        share, _ = _fit_mixture(odds, weight, n)
         order = np.argsort(-share, kind="stable")
-        chosen, (best, likelihood) = order[:1], _fit_mixture(odds[:, order[:1]], weight, n, rounds)
+        chosen, (best, likelihood) = order[:1], _fit_mixture(odds[:, order[:1]], weight, n)
         penalty = np.log(n + 1)
         for size in range(2, len(order) + 1):
-            wider, gained = _fit_mixture(odds[:, order[:size]], weight, n, rounds)
+            wider, gained = _fit_mixture(odds[:, order[:size]], weight, n)
             if gained - likelihood <= penalty:
                 break
             chosen, best, likelihood = order[:size], wider, gained

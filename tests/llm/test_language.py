@@ -1,3 +1,5 @@
+import numpy as np
+
 from kestrel.llm import language
 from tests.llm.corpus import ODD_TEXTS, documents
 
@@ -44,3 +46,22 @@ def test_only_texts_without_letters_are_dropped(spark):
     unlabelled = docs.selectExpr("* except (lang)", "cast(null as string) as lang")
     assert language.drop_undetermined(unlabelled).count() == len(ODD_TEXTS)
     assert language.drop_undetermined(docs.limit(0)).count() == 0
+
+
+def test_shares_of_close_languages_converge():
+    # Made-up languages that use the same words about equally often.
+    random = np.random.default_rng(5)
+    vocabulary = ["".join(random.choice(list("aeioklmnrst"), 5)) for _ in range(300)]
+    cells = [language.trigrams(w) for w in vocabulary]
+    often = random.dirichlet(np.full(300, 2.0)) * np.exp(random.normal(0, 0.4, (8, 300)))
+    counts = {f"l{i}": sum(np.bincount(c, minlength=language.CELLS) * int(1e5 * n) for c, n in zip(cells, row))
+              for i, row in enumerate(often)}
+    model = language.MixtureModel(counts)
+    for _ in range(30):
+        mixed = random.dirichlet(np.ones(8)) @ (often / often.sum(axis=1, keepdims=True))
+        text = " ".join(random.choice(vocabulary, 1500, p=mixed))
+        found = model.shares(text)
+        odds = model.odds[language.trigrams(text)][:, [model.languages.index(x) for x in found]]
+        # At the greatest likelihood no language gains from a larger share.
+        gain = (odds / (odds @ np.array(list(found.values())))[:, None]).mean(axis=0)
+        assert len(odds) * (gain.max() - 1) < 0.02
