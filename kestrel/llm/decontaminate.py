@@ -10,12 +10,16 @@ a direct comparison of all their words confirms an occurrence.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.support import schema_of, slices, text_bytes, unused, with_text
+from kestrel.llm.support import schema_of, slices, staged, text_bytes, unused, with_text
+from kestrel.session import fresh_path
 
 WINDOW = 10
 # Benchmark text that one search pass holds in memory; more text takes more passes.
@@ -98,20 +102,23 @@ def covered(ranges: list[tuple[int, int]]) -> int:
     return total
 
 
-def benchmark_passes(benchmark: DataFrame, pass_bytes: int = PASS_BYTES) -> list[list[tuple[str, bytes]]]:
+def benchmark_passes(benchmark: DataFrame, pass_bytes: int = PASS_BYTES) -> Iterator[list[tuple[str, bytes]]]:
     """The benchmark's items in groups of at most ``pass_bytes`` of text (or one
-    longer item).  Items without an id or text have no windows."""
-    passes, held = [[]], 0
+    longer item), read one after the other.  Items without an id or text have no windows."""
+    part, held = [], 0
     rows = benchmark.where("item_id is not null and text is not null").select(
         F.col("item_id").cast("string"), "text")
     for item, text in rows.toLocalIterator():
         data = text.encode()
-        if passes[-1] and held + len(data) > pass_bytes:
-            passes.append([])
-            held = 0
-        passes[-1].append((item, data))
+        if part and held + len(data) > pass_bytes:
+            yield part
+            part, held = [], 0
+        part.append((item, data))
         held += len(data)
-    return passes
+    yield part
+
+
+HITS = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string()))])
 
 
 def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
@@ -122,31 +129,66 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, text_column: str
 
     ``keep`` names the columns to return (default: all).  A null text has no words.
     A column of the name ``hits`` is replaced.  Documents are scanned where they lie,
-    without a shuffle; a benchmark larger than ``pass_bytes`` is searched in several
-    passes over each batch.
+    without a shuffle.  A benchmark larger than ``pass_bytes`` is searched for in several passes
+    over a staged copy of the documents, at once, with one pass of it in memory at a time.
     """
     keep = [c for c in (keep if keep is not None else docs.columns) if c != "hits"]
     rows, at = with_text(docs, keep, text_column)
-    context = docs.sparkSession.sparkContext
-    passes = [context.broadcast(p) for p in benchmark_passes(benchmark, pass_bytes)]
-    hits = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string()))])
+    passes = benchmark_passes(benchmark, pass_bytes)
+    first, second = next(passes), next(passes, None)
+    schema = schema_of(rows, keep, "hits struct<n_words: bigint, n_hit: bigint, items: array<string>>")
+    if second is not None:
+        return _hits_of_passes(rows, keep, at, chain([first, second], passes), window, schema)
+    items = docs.sparkSession.sparkContext.broadcast(first)
 
     def scan(batches):
-        only = BenchmarkSearch(passes[0].value, window) if len(passes) == 1 else None
-        for batch in slices(batches, 2_000 if only else 10_000):
-            texts = text_bytes(batch.column(at))
-            results = [[0, [], set()] for _ in texts]
-            for part in passes:
-                search = only or BenchmarkSearch(part.value, window)
-                for result, text in zip(results, texts):
-                    result[0], ranges, found = search.scan(text)
-                    result[1] += ranges
-                    result[2] |= found
+        search = BenchmarkSearch(items.value, window)
+        for batch in slices(batches, 2_000):
+            results = map(search.scan, text_bytes(batch.column(at)))
             column = [{"n_words": n, "n_hit": covered(r), "items": sorted(found)} for n, r, found in results]
-            yield pa.record_batch([*batch.columns[:len(keep)], pa.array(column, hits)], [*keep, "hits"])
-
-    found = "hits struct<n_words: bigint, n_hit: bigint, items: array<string>>"
-    return rows.mapInArrow(scan, schema_of(rows, keep, found))
+            yield pa.record_batch([*batch.columns[:len(keep)], pa.array(column, HITS)], [*keep, "hits"])
+
+    return rows.mapInArrow(scan, schema)
+
+
+def _hits_of_passes(rows: DataFrame, keep: list[str], at: int, passes, window: int, schema) -> DataFrame:
+    """``with_benchmark_hits`` for several passes, whose hits are written by number of document."""
+    spark, number, found = rows.sparkSession, unused(rows, "number"), unused(rows, "found")
+    docs = staged(rows.withColumn(number, F.monotonically_increasing_id()), "benchmark-documents")
+    base, paths = fresh_path(spark, "benchmark-hits"), []
+    places = pa.list_(pa.list_(pa.int64()))
+
+    def search_for(items):
+        def scan(batches):
+            search = BenchmarkSearch(items.value, window)
+            for batch in slices(batches, 2_000):
+                hits = [(n, ranges, sorted(ids)) for n, (_, ranges, ids) in zip(
+                    batch.column(0).to_pylist(), map(search.scan, text_bytes(batch.column(1)))) if ranges]
+                numbers, ranges, ids = zip(*hits) if hits else ([], [], [])
+                yield pa.record_batch([pa.array(numbers, pa.int64()), pa.array(ranges, places),
+                                       pa.array(ids, pa.list_(pa.string()))], ["number", "ranges", "items"])
+        return scan
+
+    hit = "number bigint, ranges array<array<bigint>>, items array<string>"
+    for part in passes:
+        items = spark.sparkContext.broadcast(part)
+        paths.append(f"{base}/pass={len(paths)}")
+        docs.select(number, docs.columns[at]).mapInArrow(search_for(items), hit).write.parquet(paths[-1])
+        items.destroy()
+    hits = spark.read.schema(hit).parquet(*paths).groupBy(F.col("number").alias(number)).agg(
+        F.struct(F.flatten(F.collect_list("ranges")).alias("ranges"),
+                 F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")).alias(found))
+
+    def finish(batches):
+        for batch in slices(batches, 2_000):
+            column = []
+            for text, hit in zip(text_bytes(batch.column(at)), batch.column(batch.num_columns - 1).to_pylist()):
+                hit = hit or {"ranges": [], "items": []}
+                column.append({"n_words": len(words_of(text)), "n_hit": covered(hit["ranges"]),
+                               "items": sorted(hit["items"])})
+            yield pa.record_batch([*batch.columns[:len(keep)], pa.array(column, HITS)], [*keep, "hits"])
+
+    return docs.join(hits, number, "left").select(*rows.columns, found).mapInArrow(finish, schema)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

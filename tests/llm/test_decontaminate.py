@@ -47,3 +47,23 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.drop_contaminated(docs, none).count() == 1
     assert decontaminate.drop_contaminated(docs.limit(0), none).count() == 0
+
+
+def test_a_large_benchmark_is_held_one_pass_at_a_time(spark, monkeypatch):
+    held, most, context = set(), [], type(spark.sparkContext)
+    broadcast = context.broadcast
+
+    def counted(self, value):
+        made = broadcast(self, value)
+        destroy = made.destroy
+        made.destroy = lambda *a: (held.discard(id(made)), destroy(*a))
+        held.add(id(made))
+        most.append(len(held))
+        return made
+
+    monkeypatch.setattr(context, "broadcast", counted)
+    benchmark = spark.createDataFrame([(i, " ".join(words(i, 12))) for i in range(4)], "item_id long, text string")
+    docs = documents(spark, [" ".join(words(2, 12)), "a b"])
+    rows = decontaminate.with_benchmark_hits(docs, benchmark, pass_bytes=20).orderBy("doc_id").collect()
+    assert "2" in rows[0].hits["items"] and rows[1].hits.n_hit == 0
+    assert most == [1] * 4
