@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm import (
-    byte_repeats, chat, decontaminate, exact, language, packing, sharding, simhash, warc, word_repeats)
+    byte_repeats, chat, decontaminate, exact, hard_negatives, language, lexical_search, packing, personal_data, sharding,
+    simhash, warc, word_repeats)
 from kestrel.session import fresh_path, job
 from kestrel.sources.tables import read_table
 
@@ -116,3 +117,37 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without long word sequences of earlier ones."""
     return word_repeats.repeated_word_digests(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+@job
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return lexical_search.rank_documents(docs, read_table(spark, data_dir, "benchmark", ["item_id", "text"]))
+
+
+def _written(spans) -> F.Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+@job
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data, and how much of each kind patterns find."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    found = personal_data.with_personal_data(docs, personal_data.fit_personal_data(docs), keep=["doc_id"])
+    patterns = F.filter("personal", lambda s: s["pattern"])
+    kinds = F.transform(patterns, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_written(patterns), 256).alias("base_sha256"),
+                        _written(F.col("personal")).alias("spans"))
+
+
+@job
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector.  Every seventh vector gets the next label, as
+    wrong labels are what such mining has to live with."""
+    rows = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"])
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(rows.withColumn("label", label), lambda number: number % 100 == 0)
