@@ -22,8 +22,9 @@ from kestrel.llm.support import schema_of, slices, staged, text_bytes, unused, w
 from kestrel.session import fresh_path
 
 WINDOW = 10
-# Benchmark text that one search pass holds in memory; more text takes more passes.
-PASS_BYTES = 16 << 20
+# Benchmark text that one search pass holds in memory, where its index takes about 60 times as
+# much; more text takes more passes.
+PASS_BYTES = 2 << 20
 
 _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))

@@ -55,14 +55,23 @@ def bucket_bits(signatures: DataFrame, table_bytes: int = TABLE_BYTES) -> int:
     return bits
 
 
-def distinct_documents(docs: DataFrame, bits: int, id_column: str = "doc_id", text_column: str = "text",
+def task_count(signatures: DataFrame, table_bytes: int = TABLE_BYTES) -> int | None:
+    """How many tasks share the distinct texts so that each gets about ``table_bytes``; None where
+    the session's number of shuffle partitions is enough."""
+    size, = signatures.groupBy("digest").agg(F.max("size").alias("size")).agg(F.sum("size")).first()
+    wanted = -(-(size or 0) // table_bytes)
+    return wanted if wanted > int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def distinct_documents(docs: DataFrame, bits: int, tasks: int | None = None, id_column: str = "doc_id", text_column: str = "text",
                        columns: list[str] | None = None) -> DataFrame:
     """The row that stays of every group of equal texts, with its ``digest`` and
     ``group_size``.
 
     Of equal texts the one with the most code points stays, then the smallest id,
     then (nulls last) the first met.  A null text counts as empty.  ``columns`` limits the
-    columns returned; others, text aside, then never leave the scan.
+    columns returned; others, text aside, then never leave the scan.  ``tasks`` is the number
+    of tasks that share the buckets (default: the session's).
     """
     columns = columns or docs.columns
     needed = [c for c in docs.columns if c in {*columns, id_column, text_column}]
@@ -70,19 +79,28 @@ def distinct_documents(docs: DataFrame, bits: int, id_column: str = "doc_id", te
     bucket, size, digest = (unused(rows, n) for n in ("bucket", "group_size", "digest"))
     at_id, at_text = needed.index(id_column), needed.index(text_column)
 
-    def merge(table: dict, batch: pa.RecordBatch, members) -> None:
+    def merge(table: dict, batch: pa.RecordBatch, members) -> list:
+        """Take in a batch; returns the table's entries whose row is now one of its rows."""
         contents = [t.translate(None, WHITESPACE) for t in text_bytes(batch.column(at_text))]
         chars = pc.fill_null(pc.utf8_length(batch.column(at_text)), 0).to_pylist()
-        ids = batch.column(at_id).to_pylist()
+        ids, own = batch.column(at_id).to_pylist(), {}
         for i, content in enumerate(contents):
             rank = (-chars[i], ids[i] is None, ids[i] or 0)
             entry = table.get(content)
             if entry is None:
-                table[content] = [rank, members[i], batch, i]
+                own[content] = table[content] = [rank, members[i], batch, i]
             else:
                 entry[1] += members[i]
                 if rank < entry[0]:
                     entry[0], entry[2], entry[3] = rank, batch, i
+                    own[content] = entry
+        return list(own.values())
+
+    def keep(rows: pa.RecordBatch, own: list) -> None:
+        """Copy the rows that the entries ``own`` need, so that the rest of their batch is freed."""
+        rows = rows.take(pa.array([entry[3] for entry in own], pa.int64()))
+        for i, entry in enumerate(own):
+            entry[2], entry[3] = rows, i
 
     def winners(table: dict) -> pa.Table:
         """The staying rows of a table, in the batches they came in."""
@@ -121,19 +139,20 @@ def distinct_documents(docs: DataFrame, bits: int, id_column: str = "doc_id", te
                         yield from flush()
                         table, current = {}, buckets[start]
                     part = batch.slice(start, i - start)
-                    merge(table, part, part.column(len(needed)).to_pylist())
+                    keep(part, merge(table, part, part.column(len(needed)).to_pylist()))
                     start = i
         yield from flush()
 
     merged = rows.mapInArrow(combine, schema_of(rows, needed, f"{size} long, {bucket} long"))
-    return merged.repartition(F.col(bucket)).sortWithinPartitions(bucket).mapInArrow(
+    placed = merged.repartition(tasks, bucket) if tasks else merged.repartition(F.col(bucket))
+    return placed.sortWithinPartitions(bucket).mapInArrow(
         resolve, schema_of(rows, columns, f"{size} long, {digest} binary"))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of every group of equal texts; an empty table stays empty."""
     signatures = staged(text_signatures(docs), "text-signatures")
-    return distinct_documents(docs, bucket_bits(signatures)).select(*docs.columns)
+    return distinct_documents(docs, bucket_bits(signatures), task_count(signatures)).select(*docs.columns)
 
 
 def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -144,7 +163,7 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
     ``drop_exact_duplicates`` leaves one of them.
     """
     signatures = staged(text_signatures(docs), "text-signatures")
-    groups = distinct_documents(docs, bucket_bits(signatures), columns=["doc_id"]).select(
+    groups = distinct_documents(docs, bucket_bits(signatures), task_count(signatures), columns=["doc_id"]).select(
         F.col("doc_id").alias("keep_id"), "group_size", "digest")
     return signatures.join(groups, "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")

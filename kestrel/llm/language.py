@@ -112,17 +112,30 @@ class MixtureModel:
     def __init__(self, counts: dict[str, np.ndarray]):
         self.languages = sorted(counts)
         table = np.stack([(c + 0.5) / (c.sum() + 0.5 * CELLS) for c in (counts[x] for x in self.languages)], axis=1)
-        self.odds = np.ascontiguousarray(table / table.max(axis=1, keepdims=True))
+        peak = table.max(axis=1, keepdims=True)
+        self.odds = np.ascontiguousarray(table / peak)
+        # Against trigrams that all are equally frequent, as in random letters.
+        self.over_chance = np.log(peak[:, 0] * CELLS)
+
+    def explains(self, text: str) -> bool:
+        """Whether the languages of the model explain a text better than chance does."""
+        cells = trigrams(text)
+        _, likelihood = _fit_mixture(*self._observed(cells), len(cells))
+        return likelihood + self.over_chance[cells].sum() > np.log(len(cells) + 1)
+
+    def _observed(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+        """The odds of a text's trigrams and, for long texts, how often each occurs."""
+        if len(cells) <= CELLS:
+            return self.odds[cells], None
+        weight = np.bincount(cells, minlength=CELLS)
+        cells = np.flatnonzero(weight)
+        return self.odds[cells], weight[cells].astype(float)
 
     def shares(self, text: str) -> dict[str, float]:
         """The languages of a text's set and their shares, the largest first."""
-        cells, weight = trigrams(text), None
+        cells = trigrams(text)
         n = len(cells)
-        if n > CELLS:
-            weight = np.bincount(cells, minlength=CELLS)
-            cells = np.flatnonzero(weight)
-            weight = weight[cells].astype(float)
-        odds = self.odds[cells]
+        odds, weight = self._observed(cells)
         share, _ = _fit_mixture(odds, weight, n)
         order = np.argsort(-share, kind="stable")
         chosen, (best, likelihood) = order[:1], _fit_mixture(odds[:, order[:1]], weight, n)
@@ -159,15 +172,22 @@ def with_language(docs: DataFrame, counts: dict[str, np.ndarray], text_column: s
     return rows.mapInArrow(judge, schema_of(rows, keep, "lang_pred string, score double"))
 
 
-def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents in which no language can be told: null texts and
-    texts without a letter.  The model learns from the labels of ``docs`` itself; when
-    there are none, all documents stay."""
+def drop_undetermined(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """``docs`` without the documents in which no language can be told: null texts, texts
+    without a letter, and texts that no mixture of the known languages explains better than
+    equally frequent trigrams do, such as random letters.
+
+    The model learns from the labels of ``docs`` itself; when there are none, all documents
+    stay.  Repeated rows are judged alike, and an empty table stays empty.
+    """
     counts = fit_languages(docs)
     if not counts:
         return docs
-    kept = unused(docs, "predicted")
-    named = docs.withColumnsRenamed({"lang_pred": kept, "score": kept + "_score"})
-    back = {kept: "lang_pred", kept + "_score": "score"}
-    judged = with_language(named, counts).where(F.col("lang_pred") != UNDETERMINED)
-    return judged.drop("lang_pred", "score").withColumnsRenamed(back).select(*docs.columns)
+    model = docs.sparkSession.sparkContext.broadcast(counts)
+
+    @F.arrow_udf("boolean")
+    def told(texts: pa.Array) -> pa.Array:
+        mixture = MixtureModel(model.value)
+        return pa.array([has_letter(t) and mixture.explains(t) for t in texts.to_pylist()], pa.bool_())
+
+    return docs.where(told(text_column))

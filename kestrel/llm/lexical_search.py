@@ -27,6 +27,8 @@ from kestrel.llm.support import slices, staged, text_bytes
 
 # Text of items whose terms one pass over the documents looks for; more text takes more passes.
 PASS_BYTES = 8 << 20
+# Memory of the table of terms and documents that a block's bitmaps are made from, about.
+BLOCK_BYTES = 64 << 20
 # Share of a document's length in the weight of an occurrence, in percent.
 LENGTH_SHARE = 90
 
@@ -192,7 +194,7 @@ def _rank_pass(docs, part, k, id_column, text_column, schema) -> DataFrame:
     def search(batches):
         weights, items = told.value
         best, wanted = [Best(k) for _ in items], np.zeros(len(weights), bool)
-        for batch in batches:
+        for batch in slices(batches, max(1, BLOCK_BYTES // max(1, len(weights)))):
             batch = batch.filter(pc.and_(batch.column(0).is_valid(), pc.greater(batch.column(1), 0)))
             if batch.num_rows:
                 block = Block(batch, weights, documents, all_terms)

@@ -81,6 +81,7 @@ def _with_record(pieces: DataFrame) -> DataFrame:
     payload = F.substr("value", F.col("body_at") + F.lit(1), F.col("length").cast("int"))
     return rows.select(
         *(c for c in pieces.columns if c != "value"), F.octet_length("value").cast("long").alias("size"),
+        F.sha1("value").alias("content"),
         (F.col("body_at") + F.col("length") + F.lit(len(BREAK))).alias("record_size"), "length",
         field("WARC-Type", "([a-z]+)").alias("type"),
         field("WARC-Record-ID", "<urn:page:([0-9-]+)>").try_cast("long").alias("page_id"),
@@ -122,7 +123,11 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     refers_to.  Bytes and digest of a revisit are those of the payload it stands for.
 
     Only offsets and header fields of an archive meet in one task.  Payloads are digested
-    where they are read; those that hold magic lines are put together first.
+    where they are read.  Those that hold magic lines are put together first, from pieces found
+    again by their content, as a second scan may split the archives elsewhere.
+
+    A record without a page id has a null one, and records that repeat an id are rows of their
+    own.  An empty payload has zero bytes.  A folder of empty archives gives no rows.
     """
     rows = _with_record(_pieces(spark, folder))
     order = Window.partitionBy("file").orderBy("split", "place")
@@ -134,12 +139,14 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     records = rows.where("start = owner")
     cut = records.where("digest is null and type = 'response'").select("file", "owner", "length")
     parts = staged(rows.join(cut.withColumnRenamed("length", "payload_size"), ["file", "owner"]).select(
-        "file", "split", "place", "start", "owner", "payload_size"), "cut-records")
-    joined = _pieces(spark, folder).join(parts, ["file", "split", "place"]).groupBy("file", "owner", "payload_size").agg(
+        "file", "start", "owner", "content", "payload_size"), "cut-records")
+    contents = _pieces(spark, folder).select(F.sha1("value").alias("content"), "value")
+    contents = contents.join(parts.select("content").distinct(), "content", "left_semi").dropDuplicates(["content"])
+    joined = contents.join(parts, "content").groupBy("file", "owner", "payload_size").agg(
         F.array_sort(F.collect_list(F.struct("start", "value"))).alias("parts"))
     content = F.aggregate("parts", F.lit(b""), lambda all_, p: F.concat(
         all_, F.when(F.octet_length(all_) > 0, F.lit(MAGIC.encode())).otherwise(F.lit(b"")), p["value"]))
-    body = F.expr(f"instr(cast(content as string), '\\r\\n\\r\\n') + {len(BREAK)}")
+    body = F.octet_length(F.substring_index(F.col("content").cast("string"), BREAK, 1)) + F.lit(len(BREAK) + 1)
     rebuilt = joined.withColumn("content", content).select(
         "file", "owner", F.sha1(F.substr("content", body, F.col("payload_size").cast("int"))).alias("rebuilt"))
     records = records.join(rebuilt, ["file", "owner"], "left").withColumn("digest", F.coalesce("digest", "rebuilt"))

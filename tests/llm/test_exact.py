@@ -29,6 +29,14 @@ def test_buckets_are_divided_until_they_fit(spark):
     assert exact.bucket_bits(exact.text_signatures(documents(spark, ["x" * 9000] * 3)), 100) == 0
 
 
+def test_tasks_grow_with_the_distinct_text(spark):
+    signatures = exact.text_signatures(documents(spark, ["x" * 500] * 90 + ["y" * 500, "z" * 500]))
+    assert exact.task_count(signatures) is None
+    assert exact.task_count(signatures, table_bytes=50) == 30
+    docs = documents(spark, [f"{i % 9} text" for i in range(50)])
+    assert exact.distinct_documents(docs, 4, tasks=30).count() == 9
+
+
 def test_one_row_of_each_group_stays_with_all_columns(spark):
     docs = documents(spark, ["same", "same", "other", None], "group_size bucket digest")
     docs = docs.union(docs.where("doc_id = 0")).union(docs.selectExpr(

@@ -29,6 +29,28 @@ def test_records_are_read_back(spark, scratch):
     assert len(rows) == len(htmls)
 
 
+def test_split_size_may_change_between_scans(spark, scratch, monkeypatch):
+    # Made-up pages that hold first lines of records, under addresses outside ASCII.
+    pages = [(i, f"http://é/{i}", f"é{i} WARC/1.0\r\n" * 9 + LONG) for i in range(60)]
+    warc.write_archives(spark.createDataFrame(pages, SCHEMA).coalesce(2), scratch + "/archives")
+    sizes, pieces = iter(["10000b", "37000b"]), warc._pieces
+
+    def other_splits(*args):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", next(sizes))
+        found = pieces(*args)
+        found.rdd.getNumPartitions()  # plans the scan under this size
+        return found
+
+    monkeypatch.setattr(warc, "_pieces", other_splits)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        rows = warc.read_archives(spark, scratch + "/archives").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {r.page_id: r.payload_digest for r in rows} == {
+        i: hashlib.sha1(html.encode()).hexdigest() for i, _, html in pages}
+
+
 def test_repeated_and_missing_ids(spark, scratch):
     pages = spark.createDataFrame([(1, "u", LONG), (1, "u", LONG), (None, None, LONG), (None, "v", "x")], SCHEMA)
     warc.write_archives(pages, scratch + "/archives")
