@@ -1,6 +1,6 @@
 """Write-once output folders: each write goes to a new ``attempt=<id>``
 folder and readers pick a complete attempt, so no write ever deletes or
-replaces files -- a retried batch adds an attempt instead of overwriting one.
+replaces files in use -- a retried batch adds an attempt instead of overwriting one.
 
 Layout: ``<base>/attempt=<id>/`` with Spark's ``_SUCCESS`` marker once the
 write committed.  Attempts of the same deterministic batch hold the same rows.
@@ -29,6 +29,12 @@ def write_attempt(df: DataFrame, base: str, *, fmt: str = "parquet", partition_b
     return path
 
 
+def remove_made(spark: SparkSession, attempt: str) -> None:
+    """Remove an attempt folder that ``write_attempt`` returned in this run."""
+    p, fs = _fs(spark, attempt)
+    fs.delete(p, True)
+
+
 def complete_attempt(spark: SparkSession, base: str) -> str | None:
     """The newest committed attempt below ``base``, or None."""
     p, fs = _fs(spark, base)

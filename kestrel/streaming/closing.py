@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.scan import Agg, bucket_column, prefix_scan
 from kestrel.operators.windows import assign_windows, placeable, session_counts, to_utc
-from kestrel.session import path_exists
 from kestrel.sinks.attempts import read_batches, write_attempt
-from kestrel.streaming.keyed import RECORD, StateTable
+from kestrel.streaming.keyed import RECORD, StateTable, set_aside
 from kestrel.streaming.runner import run_batches
 
 # Seconds that a reading may lie behind the greatest event time and still be counted.
 DELAY = 3 * 3600
+# Windows and sessions reach at most so many seconds from a reading; beyond, times are set aside.
+REACH = 3600
 
 READING = (*RECORD, "id", "timestamp", "temperature")
 # ``latest`` is the greatest event time in a window; the greatest of all gives the watermark.
@@ -97,18 +98,21 @@ def _named(windows: DataFrame, kind) -> DataFrame:
 
 def run_windows(readings: DataFrame, kind, output: str, checkpoint: str, *, delay: int = DELAY,
                 available_now: bool = True):
-    """Count ``readings`` in windows of a ``kind`` and write each once it has closed."""
+    """Count ``readings`` in windows of a ``kind`` and write each once it has closed.
+
+    Readings in windows that timestamps cannot bound are written to ``output/set_aside``."""
     if delay < 0:
         raise ValueError("the delay must not be negative")
 
+    made: dict = {}
+
     def write(batch: DataFrame, batch_id: int):
-        spark = batch.sparkSession
-        if batch_id and not path_exists(spark, f"{output}/state"):
-            raise ValueError(f"{output} does not hold the open windows of the checkpoint {checkpoint}")
-        table = StateTable(spark, f"{output}/state", kind.key, kind.state)
-        batch.persist()
+        table = StateTable(batch.sparkSession, f"{output}/state", kind.key, kind.state, made)
+        carried = table.before(batch_id)
+        held_batch = batch.persist()
         try:
-            carried = table.before(batch_id)
+            set_aside(batch, output, batch_id, REACH)
+            batch = batch.where(placeable("timestamp", REACH))
             before = _watermark(carried, delay)
             held = carried.where(~_passed("end", before))
             counted, late = kind.split(batch, before)
@@ -118,10 +122,9 @@ def run_windows(readings: DataFrame, kind, output: str, checkpoint: str, *, dela
             closed = now.where(_passed("end", _watermark(now, delay)))
             write_attempt(_named(closed, kind), f"{output}/rows/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            held_batch.unpersist()
 
-    timed = readings.where(F.col("timestamp") != 0).where(placeable("timestamp"))
-    return run_batches(timed.select(*READING), write, checkpoint, available_now=available_now)
+    return run_batches(readings.select(*READING), write, checkpoint, available_now=available_now)
 
 
 def closed_windows(spark: SparkSession, output: str, kind) -> DataFrame:

@@ -123,7 +123,8 @@ def run_late_rows(spark, source: TopicSource, output: str, checkpoint: str, *, s
                   available_now=True):
     """Topic readings that arrive too late for all their windows."""
     return keyed.run_keyed(tp.readings(source.records(spark, tp.SENSOR_TOPIC)), keyed.late_rows(size, slide, lateness),
-                           output, checkpoint, key="scope", state=keyed.LATE_ROWS_STATE, available_now=available_now)
+                           output, checkpoint, key="scope", state=keyed.LATE_ROWS_STATE, reach=3600,
+                           available_now=available_now)
 
 
 def run_word_totals(tokens: DataFrame, order, output: str, checkpoint: str, available_now=True):
@@ -145,7 +146,7 @@ def run_socket_word_totals(spark, host: str, port: int, output: str, checkpoint:
 def run_arriving_word_totals(lines: DataFrame, output: str, checkpoint: str, available_now=True):
     """Running total of each word over ``value`` lines without numbers of their own: they count
     in the order of their batches and, within one, of its partitions."""
-    def numbered(batch, batch_id):
+    def numbered(batch, batch_id, carried):
         ids = batch.select("value", F.lit(batch_id).cast("bigint").alias("batch"),
                            F.monotonically_increasing_id().alias("line"))
         return T.tokens(ids, keys=("batch", "line"))
@@ -267,11 +268,16 @@ def word_count_kafka_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- windows appended as they close ----------------------------------------------------------
 
+def _timed_readings(spark, source: TopicSource) -> DataFrame:
+    """Topic readings without those of blank values, which have no time of their own."""
+    return tp.readings(source.records(spark, tp.SENSOR_TOPIC)).where(F.col("timestamp") != 0)
+
+
 def run_sliding_counts(spark, source: TopicSource, output: str, checkpoint: str, available_now=True, *,
                        size=15, slide=5, delay=closing.DELAY):
     """Append the count of each sliding window once it closes, ``delay`` seconds of event time
     after its end; readings that come later are kept in ``output/late``."""
-    return closing.run_windows(tp.readings(source.records(spark, tp.SENSOR_TOPIC)), closing.SlidingWindows(size, slide),
+    return closing.run_windows(_timed_readings(spark, source), closing.SlidingWindows(size, slide),
                                output, checkpoint, delay=delay, available_now=available_now)
 
 
@@ -279,7 +285,7 @@ def run_session_counts(spark, source: TopicSource, output: str, checkpoint: str,
                        gap=60, delay=closing.DELAY):
     """Append the count of each session once it closes, ``delay`` seconds of event time after
     its end; readings that come later are kept in ``output/late``."""
-    return closing.run_windows(tp.readings(source.records(spark, tp.SENSOR_TOPIC)), closing.Sessions(gap),
+    return closing.run_windows(_timed_readings(spark, source), closing.Sessions(gap),
                                output, checkpoint, delay=delay, available_now=available_now)
 
 
@@ -326,8 +332,10 @@ def _newer_latest(batch: DataFrame, carried: DataFrame) -> DataFrame:
 def _run_latest(readings, output, checkpoint, available_now, *, accept=None, send=None):
     """Keep each id's latest reading below ``output``.  ``accept(batch, batch_id)`` picks the
     readings that count; ``send(newer)`` delivers a batch's newer values, repeated ones too."""
+    made: dict = {}
+
     def write(batch: DataFrame, batch_id: int):
-        table = keyed.StateTable(batch.sparkSession, output, "id", LATEST_STATE)
+        table = keyed.StateTable(batch.sparkSession, output, "id", LATEST_STATE, made)
         batch.persist()
         try:
             carried = table.before(batch_id)
@@ -408,8 +416,10 @@ WORD_COUNTS = "word string, count bigint"
 
 def run_word_count_final(spark, source: TopicSource, output: str, checkpoint: str, available_now=True):
     """Maintain total word counts over the text topic; each batch writes the words it changed."""
+    made: dict = {}
+
     def write(batch: DataFrame, batch_id: int):
-        table = keyed.StateTable(batch.sparkSession, output, "word", WORD_COUNTS)
+        table = keyed.StateTable(batch.sparkSession, output, "word", WORD_COUNTS, made)
         carried = table.before(batch_id)
         own = T.word_counts(batch)
         earlier = carried.select("word", F.col("count").alias("_earlier"))

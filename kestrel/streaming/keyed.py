@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.numbers import zero_rank
 from kestrel.operators.count_windows import frames
-from kestrel.operators.lateness import global_bucket
+from kestrel.operators.lateness import global_bucket, too_late
 from kestrel.operators.scan import Agg, bucket_column, prefix_scan
-from kestrel.operators.windows import placeable
-from kestrel.sinks.attempts import complete_attempt, numbered_children, read_batches, write_attempt
+from kestrel.operators.windows import placeable, unplaceable_readings
+from kestrel.sinks.attempts import complete_attempt, numbered_children, read_batches, remove_made, write_attempt
 from kestrel.streaming.runner import run_batches
 
 # Every so many batches the state of all keys is written, else that of the changed ones.
@@ -30,60 +30,94 @@ RECORD = ("kafka_partition", "kafka_offset")
 
 
 class StateTable:
-    """What each key carries from batch to batch; a key may have several rows."""
+    """What a stream carries from batch to batch.
 
-    def __init__(self, spark: SparkSession, base: str, key: str, schema: str):
-        self.spark, self.base, self.key = spark, base, key
+    With a ``key``, a batch writes the new rows of the keys it changed, and they replace the
+    key's earlier ones.  Without one (None), it writes rows that are added to the others.
+    Every ``SNAPSHOT_EVERY`` batches all rows are written, so a batch reads the newest snapshot
+    and what followed it, however long the stream has run.  ``made`` collects the folders that
+    this run wrote; those that no batch can need again are removed.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, key: str | None, schema: str, made: dict | None = None):
+        self.spark, self.base, self.key, self.made = spark, base, key, {} if made is None else made
         self.schema = f"{schema}, _batch long"
 
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.base}/{'changed' if batch_id % SNAPSHOT_EVERY else 'all'}={batch_id}"
+
     def before(self, batch_id: int | None = None) -> DataFrame:
-        """The newest rows of every key among batches before ``batch_id`` (None: all)."""
-        def written(prefix):
-            found = {n: complete_attempt(self.spark, path)
-                     for n, path in numbered_children(self.spark, self.base, prefix).items()
-                     if batch_id is None or n < batch_id}
-            return {n: path for n, path in found.items() if path}
-
-        whole = written("all=")
-        start = max(whole, default=-1)
-        paths = [whole[start]] if whole else []
-        paths += [path for n, path in sorted(written("changed=").items()) if n > start]
-        if not paths:
+        """The rows as they were before ``batch_id`` (None: the newest).
+
+        Raises where a batch's state is missing: without it a stream would go on as if it had
+        seen nothing.
+        """
+        if batch_id is None:
+            batch_id = 1 + max((n for kind in ("all=", "changed=")
+                                for n, path in numbered_children(self.spark, self.base, kind).items()
+                                if complete_attempt(self.spark, path)), default=-1)
+        if batch_id == 0:
             return self.spark.createDataFrame([], self.schema).drop("_batch")
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        if len(paths) > 1:
+        first = (batch_id - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+        found = [complete_attempt(self.spark, self._folder(n)) for n in range(first, batch_id)]
+        if None in found:
+            raise ValueError(f"{self.base} lacks the state of batch {first + found.index(None)}: "
+                             "a checkpoint continues only with the output folder it was started with")
+        rows = self.spark.read.schema(self.schema).parquet(*found)
+        if len(found) > 1 and self.key:
             newest = F.max("_batch").over(Window.partitionBy(self.key))
             rows = rows.withColumn("_newest", newest).where("_batch = _newest").drop("_newest")
         return rows.drop("_batch")
 
     def write(self, batch_id: int, changed: DataFrame, previous: DataFrame) -> None:
-        """Keep ``changed``, the new rows of the keys that the batch touched."""
-        kind = "changed"
+        """Keep what a batch changed or added; ``previous`` are the rows before it that are still
+        needed."""
         if batch_id % SNAPSHOT_EVERY == 0:
-            kind = "all"
-            changed = changed.unionByName(previous.join(changed.select(self.key), self.key, "left_anti"))
-        write_attempt(changed.withColumn("_batch", F.lit(batch_id).cast("bigint")), f"{self.base}/{kind}={batch_id}")
+            kept = previous.join(changed.select(self.key), self.key, "left_anti") if self.key else previous
+            changed = changed.unionByName(kept)
+            # The batch before this one can no longer be repeated; readers may still use its state.
+            for old in [n for n in self.made if n < batch_id - SNAPSHOT_EVERY]:
+                remove_made(self.spark, self.made.pop(old))
+        folder = self._folder(batch_id)
+        self.made[batch_id] = write_attempt(changed.withColumn("_batch", F.lit(batch_id).cast("bigint")), folder)
 
 
-def run_keyed(stream: DataFrame, step, output: str, checkpoint: str, *, key: str, state: str,
-              prepare=None, available_now: bool = True):
+def set_aside(readings: DataFrame, output: str, batch_id: int, reach: int) -> None:
+    """Write the readings of a batch that no timestamp can place, with the reason."""
+    write_attempt(unplaceable_readings(readings, reach=reach), f"{output}/set_aside/batch_id={batch_id}")
+
+
+def run_keyed(stream: DataFrame, step, output: str, checkpoint: str, *, key: str | None, state: str,
+              prepare=None, reach: int | None = None, available_now: bool = True):
     """Run ``step(batch, carried) -> (rows, changed)`` on every micro-batch.
 
-    ``rows`` are appended below ``output`` (see ``read_rows``); ``changed`` replaces the state,
-    of schema ``state``, of the keys in it.  ``prepare(batch, batch_id)`` may derive the
-    batch's rows first.
+    ``rows`` are appended below ``output`` (see ``read_rows``); ``changed`` is written to the
+    state, of schema ``state`` (see ``StateTable``).  It may be a function of the rows as they
+    were written.  A third result names the carried rows that are still needed (default: all).
+    ``prepare(batch, batch_id, carried)`` may derive the batch's rows first.  With ``reach``,
+    readings whose windows of so many seconds have no timestamps go to ``output/set_aside``.
     """
+    made: dict = {}
+
     def write(batch: DataFrame, batch_id: int):
-        table = StateTable(batch.sparkSession, f"{output}/state", key, state)
-        batch = prepare(batch, batch_id) if prepare else batch
-        batch.persist()
+        spark = batch.sparkSession
+        table = StateTable(spark, f"{output}/state", key, state, made)
+        carried = table.before(batch_id)
+        held = [batch.persist()]
         try:
-            carried = table.before(batch_id)
-            rows, changed = step(batch, carried)
-            write_attempt(rows, f"{output}/rows/batch_id={batch_id}")
-            table.write(batch_id, changed, carried)
+            if reach is not None:
+                set_aside(batch, output, batch_id, reach)
+            if prepare:
+                batch = prepare(batch, batch_id, carried).persist()
+                held.append(batch)
+            rows, changed, *needed = step(batch, carried)
+            written = write_attempt(rows, f"{output}/rows/batch_id={batch_id}")
+            if callable(changed):
+                changed = changed(spark.read.schema(rows.schema).parquet(written))
+            table.write(batch_id, changed, needed[0] if needed else carried)
         finally:
-            batch.unpersist()
+            for df in held:
+                df.unpersist()
 
     return run_batches(stream, write, checkpoint, available_now=available_now)
 
@@ -175,23 +209,34 @@ def count_window_avg(size: int = 10, slide: int = 2):
 COUNT_WINDOW_STATE = "id string, n bigint, temperature double"
 
 
+ARRIVAL = ("msg_ts", *RECORD)
+
+
+def in_arrival_order(batch: DataFrame, greatest: int | None) -> DataFrame:
+    """Readings with ``arrival``, their place in the topic's order, and ``watermark``: the greatest
+    event time of earlier batches (``greatest``) and of what was produced before them in this one.
+
+    Times that no window can hold do not move the watermark.
+    """
+    timed = batch.withColumn("_produced", F.unix_micros("msg_ts"))
+    scanned = prefix_scan(timed, keys=[], order=[F.col("_produced"), *[F.col(c) for c in RECORD]],
+                          inclusive=False, bucket=global_bucket(timed, "_produced", None),
+                          aggs=[Agg("watermark", "max", F.when(placeable("timestamp"), F.col("timestamp")))])
+    return scanned.drop("_produced").withColumns({
+        "arrival": F.struct(*ARRIVAL), "watermark": F.greatest("watermark", F.lit(greatest).cast("bigint"))})
+
+
 def late_rows(size: int = 15, slide: int = 5, lateness: int = 60):
     """A step that keeps the readings too late for all their windows.
 
     The watermark before a reading is the greatest event time of all readings of earlier
-    batches and of those produced before it in its own batch.  Readings whose time no window
-    can hold are left out.
+    batches and of those produced before it in its own batch.
     """
     def step(batch, carried):
         greatest = carried.agg(F.max("state")).first()[0]  # one number for the whole stream
-        timed = batch.where(placeable("timestamp")).withColumn("_produced", F.unix_micros("msg_ts"))
-        scanned = prefix_scan(timed, keys=[], order=[F.col("_produced"), *[F.col(c) for c in RECORD]],
-                              inclusive=False, bucket=global_bucket(timed, "_produced", None),
-                              aggs=[Agg("_earlier", "max", F.col("timestamp"))])
-        t = F.col("timestamp")
-        last_end = t - F.pmod(t, F.lit(slide).cast("bigint")) + size
-        late = scanned.where(F.greatest("_earlier", F.lit(greatest).cast("bigint")) >= last_end + lateness)
-        changed = timed.agg(F.greatest(F.max("timestamp"), F.lit(greatest).cast("bigint")).alias("state"))
+        late = in_arrival_order(batch, greatest).where(too_late(size, slide, lateness))
+        changed = batch.where(placeable("timestamp")).agg(
+            F.greatest(F.max("timestamp"), F.lit(greatest).cast("bigint")).alias("state"))
         return (late.select(*RECORD, "id", "timestamp", "temperature"),
                 changed.select(F.lit("all").alias("scope"), "state"))
 

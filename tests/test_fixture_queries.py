@@ -87,9 +87,12 @@ def test_times_without_a_timestamp_stop_no_window(spark):
     bad = spark.createDataFrame([(0, "boiler", 99999999999999, 1.0), (20, "attic", (1 << 63) - 1, 1.0),
                                  (21, "attic", -(1 << 63), 1.0)], SCHEMA)
     fed = r.union(bad)
-    for query in (windows.window_counts, windows.window_members, windows.session_counts, lateness.late_rows,
+    for query in (windows.window_counts, windows.window_members, windows.session_counts,
                   lateness.allowed_lateness_firings):
         assert sorted(map(repr, query(fed).collect())) == sorted(map(repr, query(r).collect()))
+    # The reading from long before the calendar is too late for any window.
+    late = {x["seq"] for x in lateness.late_rows(r).collect()}
+    assert {x["seq"] for x in lateness.late_rows(fed).collect()} == late | {21}
     assert {x["seq"] for x in windows.unplaceable_readings(fed).collect()} == {0, 20, 21}
 
 

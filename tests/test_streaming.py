@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators.rolling import rolling_reduce
@@ -187,6 +188,42 @@ def test_state_snapshots_hold_the_newest_rows_of_every_key(spark, scratch):
     assert table.before(1).count() == 2
 
 
+def test_a_batch_reads_only_the_newest_snapshot_and_what_followed(spark, scratch, monkeypatch):
+    looked = []
+    monkeypatch.setattr(keyed, "complete_attempt", lambda _, folder: looked.append(folder) or f"{scratch}/any")
+    table = keyed.StateTable(spark, f"{scratch}/state", "word", "word string, state bigint")
+    spark.createDataFrame([], table.schema).write.parquet(f"{scratch}/any")
+    table.before(1_000)
+    assert len(looked) == keyed.SNAPSHOT_EVERY and looked[0].endswith("/all=980")
+
+
+def test_state_that_no_batch_needs_again_is_removed(spark, scratch):
+    table = keyed.StateTable(spark, f"{scratch}/state", None, "word string, state bigint")
+    for batch in range(2 * keyed.SNAPSHOT_EVERY + 1):
+        added = spark.createDataFrame([("w", batch)], "word string, state bigint")
+        table.write(batch, added, table.before(batch).where(F.col("state") > batch - 5))
+    left = sorted(int(name.split("=")[1]) for name in os.listdir(f"{scratch}/state")
+                  if os.listdir(f"{scratch}/state/{name}"))
+    assert left == list(range(keyed.SNAPSHOT_EVERY, 2 * keyed.SNAPSHOT_EVERY + 1))
+    assert sorted(r["state"] for r in table.before().collect()) == [36, 37, 38, 39, 40]
+
+
+def test_streams_refuse_a_checkpoint_without_its_output(spark, scratch):
+    runs = [sj.run_rolling_reduce, sj.run_word_count_final, sj.run_latest_temperature_hash, sj.run_sliding_counts]
+    for n, run in enumerate(runs):
+        # Made-up records of both topics, one file a batch.
+        for topic in ("sensor-readings", "text-lines"):
+            spark.sql(f"select '{topic}' topic, 0 kafka_partition, {n}L kafka_offset, timestamp_seconds(0) msg_ts, "
+                      "cast(null as binary) msg_key, cast('s1,100,20.5' as binary) value").write.mode(
+                "append").parquet(f"{scratch}/src{n}")
+        source = sj.TopicSource(export_path=f"{scratch}/src{n}")
+        run(spark, source, f"{scratch}/out{n}", f"{scratch}/ck{n}")
+        spark.read.parquet(f"{scratch}/src{n}").withColumn("kafka_offset", F.lit(99).cast("long")).limit(1).write.mode(
+            "append").parquet(f"{scratch}/src{n}")
+        with pytest.raises(Exception, match="lacks the state of batch 0"):
+            run(spark, source, f"{scratch}/elsewhere{n}", f"{scratch}/ck{n}")
+
+
 def test_partitions_delivered_one_after_the_other_lose_no_record(spark, scratch):
     d = os.path.join(data_root(), "sf0.001")
     rec = spark.read.parquet(f"{d}/reading_messages.parquet")
