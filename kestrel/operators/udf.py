@@ -85,37 +85,69 @@ class Accumulator:
     result: Callable[[Any], dict]
 
 
-def aggregate_rows(df: DataFrame, keys, acc: Accumulator, schema) -> DataFrame:
-    """Aggregate each group of ``keys`` with ``acc``.
+# Keys whose accumulators a task holds before it passes them on.
+TASK_KEYS = 100_000
 
-    Each task folds its rows into one partial accumulator per key (map-side
-    combine); only the pickled partials are shuffled and merged per key, so
-    a hot key costs one partial per task, not all its rows in one place.
-    """
+
+def partial_accumulators(df: DataFrame, keys, acc: Accumulator, task_keys: int = TASK_KEYS) -> DataFrame:
+    """``keys, rows, partial``: the rows of every task folded into one pickled accumulator per key,
+    or into a few where a task meets more than ``task_keys`` keys."""
     keys = list(keys)
-    partial_schema = T.StructType([*[df.schema[k] for k in keys],
-                                   T.StructField("_acc", T.BinaryType())])
+    schema = T.StructType([*[df.schema[k] for k in keys], *_struct("rows long, partial binary").fields])
+    target = _arrow_schema(schema)
+
+    def fold(batches):
+        held: dict = {}
+
+        def passed_on():
+            rows = [{**dict(zip(keys, k)), "rows": n, "partial": pickle.dumps(v)} for k, (n, v) in held.items()]
+            held.clear()
+            return pa.RecordBatch.from_pylist(rows, schema=target)
 
-    def partials(batches):
-        state: dict = {}
         for batch in batches:
             for r in batch.to_pylist():
                 k = tuple(r[c] for c in keys)
-                state[k] = acc.add(state[k] if k in state else acc.create(), r)
-        rows = [{**dict(zip(keys, k)), "_acc": pickle.dumps(v)} for k, v in state.items()]
-        yield pa.RecordBatch.from_pylist(rows, schema=partial_arrow)
+                n, value = held[k] if k in held else (0, acc.create())
+                held[k] = n + 1, acc.add(value, r)
+            if len(held) > task_keys:
+                yield passed_on()
+        yield passed_on()
+
+    return df.mapInArrow(fold, schema)
 
-    partial_arrow, result_arrow = _arrow_schema(partial_schema), _arrow_schema(_struct(schema))
+
+def merge_accumulators(partials: DataFrame, keys, acc: Accumulator) -> DataFrame:
+    """The rows of ``partial_accumulators`` merged to one per key."""
+    target = _arrow_schema(partials.schema)
 
     # Arrow on both ways: pandas would turn NaN results into nulls.
     def merge(key, table):
         total = acc.create()
-        for b in table["_acc"].to_pylist():
-            total = acc.merge(total, pickle.loads(b))
-        res = {**dict(zip(keys, (k.as_py() for k in key))), **acc.result(total)}
-        return pa.Table.from_pylist([res], schema=result_arrow)
+        for part in table["partial"].to_pylist():
+            total = acc.merge(total, pickle.loads(part))
+        return pa.Table.from_pylist([{**dict(zip(keys, (k.as_py() for k in key))), "rows": sum(table["rows"].to_pylist()),
+                                      "partial": pickle.dumps(total)}], schema=target)
+
+    return partials.groupBy(*keys).applyInArrow(merge, partials.schema)
 
-    return df.mapInArrow(partials, partial_schema).groupBy(*keys).applyInArrow(merge, _struct(schema))
+
+def accumulated_results(merged: DataFrame, keys, acc: Accumulator, schema) -> DataFrame:
+    """The results of merged accumulators: ``keys``, ``rows`` if ``schema`` has it, and what
+    ``acc.result`` returns."""
+    def finish(row):
+        return ({**{k: row[k] for k in keys}, "rows": row["rows"], **acc.result(pickle.loads(row["partial"]))},)
+
+    return flat_map_rows(merged, finish, schema)
+
+
+def aggregate_rows(df: DataFrame, keys, acc: Accumulator, schema) -> DataFrame:
+    """Aggregate each group of ``keys`` with ``acc``.
+
+    Only the tasks' pickled partial accumulators are shuffled and merged per key, so
+    a hot key costs one partial per task, not all its rows in one place.
+    """
+    keys = list(keys)
+    return accumulated_results(merge_accumulators(partial_accumulators(df, keys, acc), keys, acc), keys, acc, schema)
 
 
 def _java_max(a: float, b: float) -> float:

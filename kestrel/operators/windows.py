@@ -82,12 +82,16 @@ def apply_to_windows(readings: DataFrame, fn, schema, *, size: int = 15, slide:
     whole windows.  A window holds one key's readings over one window length,
     so its size is bounded by that key's rate.
     """
+    placed = assign_windows(readings, size=size, slide=slide, time_col=time_col)
+    return apply_to_placed(placed, fn, schema, readings.columns, key=key)
+
+
+def apply_to_placed(placed: DataFrame, fn, schema, columns, *, key: str = "id") -> DataFrame:
+    """``apply_to_windows`` for the rows of ``assign_windows``; ``fn`` gets their ``columns``."""
     from kestrel.operators.udf import _arrow_schema, _struct
 
-    cols = [c for c in readings.columns]
-    w = assign_windows(readings, size=size, slide=slide, time_col=time_col)
-    grouped = w.groupBy(key, "window_start_s", "window_end_s").agg(
-        F.collect_list(F.struct(*[F.col(c) for c in cols])).alias("_rows"))
+    grouped = placed.groupBy(key, "window_start_s", "window_end_s").agg(
+        F.collect_list(F.struct(*columns)).alias("_rows"))
     st = _struct(schema)
     aschema = _arrow_schema(st)
 

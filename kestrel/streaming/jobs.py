@@ -54,7 +54,7 @@ def export_source(data_dir: str) -> TopicSource:
     return TopicSource(export_path=f"{data_dir}/{EXPORT_TABLE}")
 
 
-def _paths(spark, name):
+def fresh_folders(spark, name):
     base = fresh_path(spark, name)
     return f"{base}/output", f"{base}/checkpoint"
 
@@ -85,7 +85,7 @@ def run_topic_readings_ingest(spark, source: TopicSource, output: str, checkpoin
 @job
 def topic_readings_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings table the streaming ingest of the sensor topic writes."""
-    out, ck = _paths(spark, "topic_readings_ingest")
+    out, ck = fresh_folders(spark, "topic_readings_ingest")
     run_topic_readings_ingest(spark, export_source(data_dir), out, ck)
     got = read_batches(spark, f"{out}/readings")
     if got is None:
@@ -95,7 +95,7 @@ def topic_readings_ingest_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _append_job(spark, data_dir, name, build):
-    out, ck = _paths(spark, name)
+    out, ck = fresh_folders(spark, name)
     run_to_table(build(spark, export_source(data_dir)), out, ck)
     return read_output(spark, out)
 
@@ -170,7 +170,7 @@ def _topic_tokens(spark, source):
 
 
 def _keyed_job(spark, data_dir, name, run, schema):
-    out, ck = _paths(spark, name)
+    out, ck = fresh_folders(spark, name)
     run(spark, export_source(data_dir), out, ck)
     return keyed.read_rows(spark, out, schema)
 
@@ -238,7 +238,7 @@ def late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming search documents, one per topic reading, keyed by partition
     and offset so redelivery leaves one document."""
-    out, ck = _paths(spark, "search_index_stream")
+    out, ck = fresh_folders(spark, "search_index_stream")
     run_search_index(spark, export_source(data_dir), out, ck)
     place, doc = F.split("doc_id", "-"), F.from_json("source", "id string, temp string, ts string")
     return search.read_folder_index(spark, out).select(
@@ -268,7 +268,7 @@ def word_count_kafka_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- windows appended as they close ----------------------------------------------------------
 
-def _timed_readings(spark, source: TopicSource) -> DataFrame:
+def timed_readings(spark, source: TopicSource) -> DataFrame:
     """Topic readings without those of blank values, which have no time of their own."""
     return tp.readings(source.records(spark, tp.SENSOR_TOPIC)).where(F.col("timestamp") != 0)
 
@@ -277,7 +277,7 @@ def run_sliding_counts(spark, source: TopicSource, output: str, checkpoint: str,
                        size=15, slide=5, delay=closing.DELAY):
     """Append the count of each sliding window once it closes, ``delay`` seconds of event time
     after its end; readings that come later are kept in ``output/late``."""
-    return closing.run_windows(_timed_readings(spark, source), closing.SlidingWindows(size, slide),
+    return closing.run_windows(timed_readings(spark, source), closing.SlidingWindows(size, slide),
                                output, checkpoint, delay=delay, available_now=available_now)
 
 
@@ -285,12 +285,12 @@ def run_session_counts(spark, source: TopicSource, output: str, checkpoint: str,
                        gap=60, delay=closing.DELAY):
     """Append the count of each session once it closes, ``delay`` seconds of event time after
     its end; readings that come later are kept in ``output/late``."""
-    return closing.run_windows(_timed_readings(spark, source), closing.Sessions(gap),
+    return closing.run_windows(timed_readings(spark, source), closing.Sessions(gap),
                                output, checkpoint, delay=delay, available_now=available_now)
 
 
 def _closing_job(spark, data_dir, name, run, kind):
-    out, ck = _paths(spark, name)
+    out, ck = fresh_folders(spark, name)
     run(spark, export_source(data_dir), out, ck)
     return closing.closed_windows(spark, out, kind).unionByName(closing.open_windows(spark, out, kind))
 
@@ -375,7 +375,7 @@ def _hash_fields(latest: DataFrame) -> DataFrame:
 @job
 def latest_temperature_hash_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key-value hash after streaming the sensor topic into it."""
-    out, ck = _paths(spark, "latest_temperature_hash")
+    out, ck = fresh_folders(spark, "latest_temperature_hash")
     run_latest_temperature_hash(spark, export_source(data_dir), out, ck)
     stored = read_table(spark, data_dir, "sensor_hash", ["field", "value"])
     return kv_hash.merge_hash(stored, _hash_fields(latest_values(spark, out)))
@@ -405,7 +405,7 @@ def run_jdbc_upsert(spark, source: TopicSource, output: str, checkpoint: str, *,
 def jdbc_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL table after streaming each sensor's latest storable
     temperature from the topic into it."""
-    out, ck = _paths(spark, "jdbc_upsert")
+    out, ck = fresh_folders(spark, "jdbc_upsert")
     run_jdbc_upsert(spark, export_source(data_dir), out, ck)
     latest = latest_values(spark, f"{out}/latest").toDF("f1", "f2")
     return jdbc.upserted_table(read_table(spark, data_dir, "sensor_temps", ["f1", "f2"]), latest)
@@ -433,7 +433,7 @@ def run_word_count_final(spark, source: TopicSource, output: str, checkpoint: st
 @job
 def word_count_stream_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total count of each word over the text topic, maintained by a stream."""
-    out, ck = _paths(spark, "word_count_final")
+    out, ck = fresh_folders(spark, "word_count_final")
     run_word_count_final(spark, export_source(data_dir), out, ck)
     return keyed.StateTable(spark, out, "word", WORD_COUNTS).before()
 
@@ -463,7 +463,7 @@ LINE_TOTALS = "line_id long, pos int, word string, total long"
 @job
 def word_count_file_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming running total of each word over the text landing lines."""
-    out, ck = _paths(spark, "word_count_file_stream")
+    out, ck = fresh_folders(spark, "word_count_file_stream")
     run_line_word_totals(table_line_stream(spark, data_dir), out, ck)
     return keyed.read_rows(spark, out, LINE_TOTALS)
 
@@ -530,6 +530,6 @@ def run_topic_text(spark, source: TopicSource, output: str, checkpoint: str, *,
 @job
 def kafka_source_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming consumption of the sensor topic: each record's text once."""
-    out, ck = _paths(spark, "kafka_source_stream")
+    out, ck = fresh_folders(spark, "kafka_source_stream")
     run_topic_text(spark, export_source(data_dir), out, ck)
     return read_output(spark, out).select("kafka_partition", "kafka_offset", "value")
