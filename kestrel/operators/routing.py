@@ -52,6 +52,14 @@ def connect_co_map(high: DataFrame, low: DataFrame, *, high_message: str = HIGH_
     return a.unionByName(b)
 
 
+def notices(readings: DataFrame, *, high_message: str = HIGH_MESSAGE, low_message: str = LOW_MESSAGE,
+            threshold: float = 40.0, keep=("seq",)) -> DataFrame:
+    """What ``connect_co_map`` makes of the two sides of a split, from one read of the readings."""
+    high = is_high(F.col("temperature"), threshold)
+    return readings.select(*keep, "id", F.when(high, F.col("temperature")).alias("temperature"),
+                           F.when(high, F.lit(high_message)).otherwise(F.lit(low_message)).alias("message"))
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """The concatenation of same-shaped inputs, duplicates kept."""
     return reduce(lambda x, y: x.unionByName(y), frames)

@@ -365,12 +365,19 @@ def topic_readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_readings(spark, data_dir)
 
 
+WALK_TICKS, WALK_START_MS = 100, 1_772_409_600_000
+
+
+def walking_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ``id`` for each field of the key-value hash."""
+    return read_table(spark, data_dir, "sensor_hash", ["field"]).select(F.col("field").alias("id"))
+
+
 @job
-def random_walk_source_job(spark: SparkSession, data_dir: str, ticks: int = 100, seed: int = 7,
-                           start_ms: int = 1_772_409_600_000) -> DataFrame:
+def random_walk_source_job(spark: SparkSession, data_dir: str, ticks: int = WALK_TICKS, seed: int = 7,
+                           start_ms: int = WALK_START_MS) -> DataFrame:
     """Seeded Gaussian random walks for the sensors of the key-value hash."""
-    sensors = read_table(spark, data_dir, "sensor_hash", ["field"]).select(F.col("field").alias("id"))
-    return random_walk.random_walks(sensors, ticks=ticks, seed=seed, start_ms=start_ms)
+    return random_walk.random_walks(walking_sensors(spark, data_dir), ticks=ticks, seed=seed, start_ms=start_ms)
 
 
 @job

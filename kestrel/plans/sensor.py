@@ -247,26 +247,19 @@ def route_select(spark: SparkSession, data_dir: str, labels=("high",)) -> DataFr
     return routing.route_select(routed, labels).drop("routes")
 
 
-def _split(spark, data_dir):
-    routed = routing.route_split(readings(spark, data_dir))
-    high = routing.route_select(routed, [routing.HIGH]).drop("routes")
-    low = routing.route_select(routed, [routing.LOW]).drop("routes")
-    return high, low, routed.drop("routes")
-
-
 @job
 def connect_co_map(spark: SparkSession, data_dir: str, high_message: str = routing.HIGH_MESSAGE,
                    low_message: str = routing.LOW_MESSAGE) -> DataFrame:
     """High readings as warnings with temperature, low ones as normal notices."""
-    high, low, _ = _split(spark, data_dir)
-    return routing.connect_co_map(high, low, high_message=high_message, low_message=low_message)
+    return routing.notices(readings(spark, data_dir), high_message=high_message, low_message=low_message)
 
 
 @job
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """High, low and all readings concatenated: every reading twice."""
-    high, low, every = _split(spark, data_dir)
-    return routing.union_all(high, low, every)
+    # Each reading comes from its own side of the split and from the unsplit stream, in one read.
+    sources = F.explode(F.array(F.lit("side"), F.lit("all"))).alias("_source")
+    return readings(spark, data_dir).select("*", sources).drop("_source")
 
 
 @job

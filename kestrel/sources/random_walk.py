@@ -1,23 +1,26 @@
-"""Seeded Gaussian random walks for a set of sensors, generated in parallel.
-
-Every sensor starts at ``Normal(60, 17^2)`` and moves by ``Normal(0, 1)`` each
-tick; tick ``i`` is stamped ``start_ms + (i - 1) * 1000``.  Normal draws come
-from Box-Muller over two uniforms, each a 64-bit hash of (seed, sensor, tick,
-draw), so the same parameters give the same rows however the work is split.
-Walk positions are running sums per sensor, computed as a bucketed prefix
-scan over ticks.
+"""Seeded Gaussian random walks for a set of sensors, as a table or an endless stream.
+
+Every sensor starts at ``Normal(60, 17^2)`` and moves by ``Normal(0, 1)`` each tick; tick ``i``
+is stamped ``start_ms + (i - 1) * 1000``.  Normal draws come from Box-Muller over two uniforms,
+each a 64-bit hash of (seed, sensor, place, draw).
+
+Any tick can be computed by itself, so neither the number of tasks nor that of micro-batches
+changes a value, and nothing is carried from one to the next.  Where a walk stands after every
+``BLOCK`` ticks follows from halving a long time span again and again: the middle of a span is
+normal around the mean of its ends.  Inside a block the steps are independent draws, shifted so
+that they lead from one end to the other.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.scan import Agg, bucket_column, prefix_scan
-
 _TWO53 = float(1 << 53)
+# Ticks in a block, and how often the whole span (2^LEVELS blocks, over 30,000 years) is halved.
+BLOCK, LEVELS = 32, 35
 
 
 def _uniform(*parts: Column) -> Column:
@@ -25,24 +28,67 @@ def _uniform(*parts: Column) -> Column:
     return (F.pmod(h, F.lit(1 << 53)).cast("double") + F.lit(0.5)) / F.lit(_TWO53)
 
 
-def standard_normal(seed: int, key: Column, tick: Column, draw: int) -> Column:
-    """A deterministic N(0, 1) draw for (seed, key, tick, draw)."""
-    u1 = _uniform(F.lit(seed), key, tick, F.lit(2 * draw))
-    u2 = _uniform(F.lit(seed), key, tick, F.lit(2 * draw + 1))
+def standard_normal(seed: int, key: Column, place: Column, draw) -> Column:
+    """A deterministic N(0, 1) draw for (seed, key, place, draw)."""
+    u1 = _uniform(F.lit(seed), key, place, F.lit(2 * draw))
+    u2 = _uniform(F.lit(seed), key, place, F.lit(2 * draw + 1))
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
 
 
+def _at_block(seed: int, key: Column, block: Column) -> Column:
+    """Where a walk of unit steps stands at the start of a block."""
+    def halved(total, level):
+        span = F.pow(F.lit(2.0), level)
+        number = F.floor(block / span)
+        middle = 1 - F.abs(2 * (block / span - number) - 1)
+        return total + F.sqrt(span) / 2 * middle * standard_normal(seed, key, number, level + 2)
+
+    whole = block / 2.0 ** (LEVELS / 2) * standard_normal(seed, key, F.lit(0).cast("bigint"), 2)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(LEVELS)), whole, halved) * math.sqrt(BLOCK)
+
+
+def _positions(seed: int, key: Column, block: Column) -> Column:
+    """Where the walk stands after each tick of a block, as an array."""
+    steps = F.transform(F.sequence(F.lit(1), F.lit(BLOCK)),
+                        lambda k: standard_normal(seed, key, block * BLOCK + k, 1))
+    sums = F.aggregate(steps, F.array(F.lit(0.0)), lambda held, step: F.concat(
+        held, F.array(F.element_at(held, -1) + step)))
+    known = F.struct(_at_block(seed, key, block).alias("start"), _at_block(seed, key, block + 1).alias("end"),
+                     sums.alias("sums"))
+    # An array of one struct, so that each part is computed once for all ticks of the block.
+    return F.flatten(F.transform(F.array(known), lambda b: F.transform(
+        F.sequence(F.lit(1), F.lit(BLOCK)), lambda k: b["start"] + F.element_at(b["sums"], k + 1)
+        + k / BLOCK * (b["end"] - b["start"] - F.element_at(b["sums"], -1)))))
+
+
+def _readings(walks: DataFrame, seed: int, start_ms: int, mean: float, sd: float, step_sd: float) -> DataFrame:
+    start = F.lit(mean) + F.lit(sd) * standard_normal(seed, F.col("id"), F.lit(0).cast("bigint"), 0)
+    return walks.select("id", "tick", (F.lit(int(start_ms)) + (F.col("tick") - 1) * 1000).alias("timestamp"),
+                        (start + step_sd * F.col("position")).alias("temperature"))
+
+
 def random_walks(sensors: DataFrame, *, ticks: int, seed: int = 0, start_ms: int = 0, id_col: str = "id",
-                 mean: float = 60.0, sd: float = 17.0, step_sd: float = 1.0, tick_bucket="auto") -> DataFrame:
+                 mean: float = 60.0, sd: float = 17.0, step_sd: float = 1.0) -> DataFrame:
     """``id, tick, timestamp, temperature`` for every sensor and tick 1..ticks."""
-    base = sensors.select(F.col(id_col).alias("id")).withColumn(
-        "tick", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(int(ticks)).cast("bigint"))))
-    start = F.lit(mean) + F.lit(sd) * standard_normal(seed, F.col("id"), F.lit(0).cast("bigint"), 0)
-    step = F.lit(step_sd) * standard_normal(seed, F.col("id"), F.col("tick"), 1)
-    steps = base.withColumn("_step", step + F.when(F.col("tick") == 1, start).otherwise(F.lit(0.0)))
-    bucket = bucket_column(steps, "tick", tick_bucket) if tick_bucket != "auto" else (
-        None if ticks <= 100_000 else F.floor(F.col("tick") / F.lit(100_000)).cast("bigint"))
-    walked = prefix_scan(steps, keys=["id"], order=[F.col("tick")], bucket=bucket,
-                         aggs=[Agg("temperature", "sum", F.col("_step"))])
-    return walked.select("id", "tick", (F.lit(int(start_ms)) + (F.col("tick") - 1) * 1000).alias("timestamp"),
-                         "temperature")
+    last = F.lit((int(ticks) - 1) // BLOCK).cast("bigint")
+    blocks = sensors.select(F.col(id_col).alias("id"), F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("block"))
+    walks = blocks.select("id", "block", F.posexplode(_positions(seed, F.col("id"), F.col("block"))).alias("k", "position"))
+    walks = walks.withColumn("tick", F.col("block") * BLOCK + F.col("k") + 1).where(F.col("tick") <= ticks)
+    return _readings(walks, seed, start_ms, mean, sd, step_sd)
+
+
+def walk_stream(spark: SparkSession, sensors: DataFrame, *, ticks_per_batch: int = 1, seed: int = 0, start_ms: int = 0,
+                id_col: str = "id", mean: float = 60.0, sd: float = 17.0, step_sd: float = 1.0) -> DataFrame:
+    """``random_walks`` without end, as a stream: every micro-batch brings the next
+    ``ticks_per_batch`` ticks of all sensors.  The checkpoint of a query keeps the tick reached."""
+    source = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", ticks_per_batch).option(
+        "numPartitions", 1).load()
+    # Sensors are dealt into groups, and every tick meets each group once.
+    groups = spark.sparkContext.defaultParallelism
+    ticks = source.select((F.col("value") + 1).alias("tick"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
+    dealt = sensors.select(F.col(id_col).alias("id"), F.pmod(F.hash(id_col), F.lit(groups)).alias("group"))
+    place = F.col("tick") - 1
+    positions = _positions(seed, F.col("id"), F.floor(place / BLOCK))
+    walks = ticks.join(dealt, "group").select("id", "tick", F.element_at(
+        positions, (place % BLOCK + 1).cast("int")).alias("position"))
+    return _readings(walks, seed, start_ms, mean, sd, step_sd)

@@ -31,13 +31,14 @@ _WINDOW = "id string, start bigint, end bigint, latest bigint, count bigint"
 
 class SlidingWindows:
     """Windows of ``size`` seconds, one every ``slide`` seconds.  A late reading has one row for
-    each closed window that misses it; it still counts in its open ones."""
+    each closed window that misses it; it still counts in its open ones.  Rows without an id only
+    move the watermark, which is ``ahead`` seconds before the greatest time."""
 
     key, state = "place", f"place struct<id:string,start:bigint>, {_WINDOW}"
     names = "window_start", "window_end"
 
-    def __init__(self, size: int = 15, slide: int = 5):
-        self.size, self.slide = size, slide
+    def __init__(self, size: int = 15, slide: int = 5, ahead: int = 0):
+        self.size, self.slide, self.ahead = size, slide, ahead
 
     def split(self, readings: DataFrame, watermark: int | None):
         placed = assign_windows(readings, size=self.size, slide=self.slide)
@@ -47,7 +48,7 @@ class SlidingWindows:
 
     def merge(self, placed: DataFrame, held: DataFrame) -> DataFrame:
         own = placed.groupBy("id", F.col("window_start_s").alias("start"), F.col("window_end_s").alias("end")).agg(
-            F.max("timestamp").alias("latest"), F.count(F.lit(1)).alias("count"))
+            (F.max("timestamp") + self.ahead).alias("latest"), F.count("id").alias("count"))
         own = own.withColumn("place", F.struct("id", "start"))
         touched = held.join(own.select("place"), "place", "left_semi")
         return own.unionByName(touched).groupBy("place", "id", "start", "end").agg(
@@ -93,7 +94,7 @@ def _watermark(windows: DataFrame, delay: int) -> int | None:
 
 def _named(windows: DataFrame, kind) -> DataFrame:
     start, end = kind.names
-    return windows.select("id", to_utc("start").alias(start), to_utc("end").alias(end), "count")
+    return windows.where("id is not null").select("id", to_utc("start").alias(start), to_utc("end").alias(end), "count")
 
 
 def run_windows(readings: DataFrame, kind, output: str, checkpoint: str, *, delay: int = DELAY,

@@ -192,11 +192,8 @@ def run_search_index(spark, source: TopicSource, output: str, checkpoint: str, *
 
 def warnings_frame(spark, source: TopicSource, high_message=routing.HIGH_MESSAGE,
                    low_message=routing.LOW_MESSAGE) -> DataFrame:
-    r = tp.readings(source.records(spark, tp.SENSOR_TOPIC))
-    high = r.where(routing.is_high(F.col("temperature")))
-    low = r.where(~routing.is_high(F.col("temperature")))
-    return routing.connect_co_map(high, low, high_message=high_message, low_message=low_message,
-                                  keep=("kafka_partition", "kafka_offset"))
+    return routing.notices(tp.readings(source.records(spark, tp.SENSOR_TOPIC)), high_message=high_message,
+                           low_message=low_message, keep=RECORD)
 
 
 def relay_frame(spark, source: TopicSource) -> DataFrame:

@@ -21,19 +21,19 @@ TEXT_TOPIC = "text-lines"
 def topic_stream(spark: SparkSession, *, export_path: str | None = None, glob: str | None = None,
                  bootstrap_servers: str | None = None, topic: str = SENSOR_TOPIC,
                  max_files_per_trigger: int | None = None, distinct: bool = True, group_id: str | None = None,
-                 starting_offsets: str = "earliest") -> DataFrame:
+                 starting_offsets: str = "earliest", streaming: bool = True) -> DataFrame:
     """Decoded records of ``topic``: partition, offset, msg_ts, key, value.
 
     With ``distinct`` later copies of an export's records are dropped; the keys seen stay
-    in the query's state.
+    in the query's state.  Without ``streaming`` the records present are read as a table.
     """
     if bootstrap_servers:
         # Kafka never hands a checkpointed query the same offset twice, so no
         # de-duplication (and no watermark) is needed.
         rec = read_kafka(spark, bootstrap_servers=bootstrap_servers, topic=topic, group_id=group_id,
-                         starting_offsets=starting_offsets)
+                         starting_offsets=starting_offsets, streaming=streaming)
     else:
-        rec = read_export(spark, export_path, streaming=True, glob=glob,
+        rec = read_export(spark, export_path, streaming=streaming, glob=glob,
                           max_files_per_trigger=max_files_per_trigger)
         rec = rec.where(F.col("topic") == topic)
         if distinct:

@@ -1,15 +1,18 @@
 """Windows over the topic: late firings, slow partitions, window functions and arrival times."""
 
+import math
 import os
+import time
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from kestrel.operators import lateness
 from kestrel.plans import jobs
-from kestrel.streaming import firings, keyed
+from kestrel.streaming import arrival, closing, firings, keyed, partitions
 from kestrel.streaming import jobs as sj
 from tests.conftest import data_root, rows_of
-from tests.test_streaming import _in_thirds_of_time
+from tests.test_streamed_functions import in_three_runs
 
 
 def numbered(spark, folder):
@@ -27,8 +30,106 @@ def test_late_firings_equal_the_batch_query(spark, scratch):
     want = rows_of(lateness.allowed_lateness_firings(r).join(place, "fire_seq", "left").select(
         "id", "window_start", "window_end", "fire_partition", "fire_offset", "count"))
     assert rows_of(firings.window_allowed_lateness_stream(spark, d)) == want
-    source = _in_thirds_of_time(spark, d, scratch)
-    firings.run_allowed_lateness(spark, source, f"{scratch}/out", f"{scratch}/ck")
-    assert rows_of(firings.firings(spark, f"{scratch}/out")) == want
-    state = keyed.StateTable(spark, f"{scratch}/out/state", "place", firings.STATE).before()
+    out = in_three_runs(spark, d, scratch, firings.run_allowed_lateness)
+    assert rows_of(firings.firings(spark, out)) == want
+    state = keyed.StateTable(spark, f"{out}/state", "place", firings.STATE).before()
     assert len(want) > r.count() and state.count() < len(want)
+
+
+def test_windows_of_arrival_time_close_by_the_clock(spark, scratch):
+    # Made-up readings and ticks of a clock that the test sets.
+    def at(name, rows, schema):
+        spark.createDataFrame(rows, schema).selectExpr("* except (s)", f"timestamp_seconds(s) {name}").coalesce(1) \
+            .write.mode("append").parquet(f"{scratch}/{name}")
+
+    def run():
+        ticks = spark.readStream.schema("tick timestamp").parquet(f"{scratch}/tick")
+        arrival.run_arrival_counts(spark, sj.TopicSource(export_path=f"{scratch}/msg_ts"), f"{scratch}/out",
+                                   f"{scratch}/ck", clock=arrival.PRODUCED, ticks=ticks)
+        closed = closing.closed_windows(spark, f"{scratch}/out", closing.SlidingWindows()).collect()
+        return sorted((r.id, int(r.window_start.timestamp()), r["count"]) for r in closed)
+
+    record = "topic string, kafka_partition int, kafka_offset long, s long, msg_key binary, value binary"
+    at("tick", [(90,)], "s long")
+    at("msg_ts", [("sensor-readings", 0, i, s, None, v) for i, (s, v) in enumerate(
+        [(100, b"a,5,1.0"), (101, b""), (104, b"a,999999999,2.0")])], record)
+    assert run() == []
+    at("tick", [(109,)], "s long")
+    assert run() == [("a", 90, 2), ("null", 90, 1)]
+    at("tick", [(200,)], "s long")
+    assert run() == [(i, s, n) for i, n in (("a", 2), ("null", 1)) for s in (90, 95, 100)]
+
+
+def test_heartbeats_close_windows_of_a_live_run(spark, scratch):
+    spark.createDataFrame([("sensor-readings", 0, 0, None, b"a,5,1.0")], "topic string, kafka_partition int, "
+                          "kafka_offset long, msg_key binary, value binary").withColumn("msg_ts", F.lit(None).cast(
+                              "timestamp")).write.parquet(f"{scratch}/src")
+    query = arrival.run_arrival_counts(spark, sj.TopicSource(export_path=f"{scratch}/src"), f"{scratch}/out",
+                                       f"{scratch}/ck", available_now=False, size=2, slide=2)
+    try:
+        for _ in range(120):
+            time.sleep(0.5)
+            found = closing.closed_windows(spark, f"{scratch}/out", closing.SlidingWindows()).collect()
+            if found:
+                break
+    finally:
+        query.stop()
+    assert [(r.id, r["count"]) for r in found] == [("a", 1)]
+
+
+def test_arrival_counts_cover_every_reading(spark):
+    d = os.path.join(data_root(), "odd")
+    want = Counter()
+    for r in jobs.topic_readings(spark, d).collect():
+        second = math.floor(r.msg_ts.timestamp())
+        want.update((r.id, start) for start in range(second // 5 * 5, second - 15, -5))
+    got = {(r.id, int(r.window_start.timestamp())): r["count"]
+           for r in arrival.window_arrival_count_stream(spark, d).collect()}
+    assert got == want
+
+
+def counts_by_slowest_partition(rows, idle=3600):
+    """Readings one after the other, as (partition, seconds produced, id, timestamp)."""
+    known, first = sorted({p for p, *_ in rows}), rows[0][1]
+    marks, last, watermark, counts, late = {}, {}, None, Counter(), 0
+    for p, produced, key, t in rows:
+        active = [q for q in known if produced - last.get(q, first) <= idle]
+        if active and all(q in marks for q in active):
+            least = min(marks[q] for q in active)
+            watermark = least if watermark is None else max(watermark, least)
+        mine = [s for s in range(t // 5 * 5, t - 15, -5) if watermark is None or s + 15 > watermark]
+        counts.update((key, s) for s in mine)
+        late += not mine
+        marks[p], last[p] = max(marks.get(p, t), t), produced
+    return counts, late
+
+
+def test_a_lagging_partition_loses_no_counts(spark, scratch):
+    # Made-up topic: partition 1 lags by a day, and partition 2 falls silent after a while.
+    rows = []
+    for i in range(3000):
+        p = i % 3 if i < 600 else i % 2
+        if not 1500 < i < 2200 or p == 0:
+            rows.append((p, 10_000 + 7 * i, f"s{i % 5}", 1_000_000 + 7 * i - 86_400 * (p == 1) - (i * 37 % 400)))
+    want, late = counts_by_slowest_partition(rows)
+    df = spark.createDataFrame([("sensor-readings", p, i, None, f"{key},{t},1.0".encode(), produced)
+                                for i, (p, produced, key, t) in enumerate(rows)],
+                               "topic string, kafka_partition int, kafka_offset long, msg_key binary, value binary, s long")
+    df = df.withColumn("msg_ts", F.timestamp_seconds("s")).drop("s")
+    for n, (start, end) in enumerate([(0, 5000), (0, 900), (900, 2000), (2000, 5000)]):
+        folder = f"{scratch}/{'whole' if n == 0 else 'parts'}"
+        df.where(F.col("kafka_offset").between(start, end - 1)).write.mode("append").parquet(f"{folder}/src")
+        partitions.run_partition_counts(spark, sj.TopicSource(export_path=f"{folder}/src"), f"{folder}/out",
+                                        f"{folder}/ck", partitions=[0, 1, 2])
+    for folder in ("whole", "parts"):
+        got = partitions.counted_windows(spark, f"{scratch}/{folder}/out").collect()
+        assert {(r.id, int(r.window_start.timestamp())): r["count"] for r in got} == want and len(got) == len(want)
+        assert closing.late_readings(spark, f"{scratch}/{folder}/out").count() == late > 0
+
+
+def test_slowest_partition_of_the_topic(spark):
+    d = os.path.join(data_root(), "sf0.001")
+    rows = numbered(spark, d).orderBy("seq").collect()
+    want, _ = counts_by_slowest_partition([(r.kafka_partition, r.msg_ts.timestamp(), r.id, r.timestamp) for r in rows])
+    got = partitions.window_partition_watermark_stream(spark, d).collect()
+    assert {(r.id, int(r.window_start.timestamp())): r["count"] for r in got} == want
