@@ -228,7 +228,7 @@ def repartition_demo_job(spark: SparkSession, data_dir: str, n: int = 4, seed: i
     """The readings as read, spread at random, grouped by id and gathered into
     one partition, each copy with the partition that held every row."""
     r = _readings(spark, data_dir)
-    data = r.withColumn("partition", F.pmod(F.spark_partition_id(), F.lit(n)))
+    data = r.coalesce(n).withColumn("partition", F.spark_partition_id())  # joins whole partitions
     outs = [("data", data), ("shuffle", layout.random_spread(r, n, seed)),
             ("keyBy", layout.by_key(r, n)), ("global", layout.single(r))]
     return routing.union_all(*[d.select(F.lit(lbl).alias("label"), *_READING_COLS, "partition")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.numbers import parse_long
 from kestrel.functions.text import split_fields
 from kestrel.operators import text as T
+from kestrel.operators.count_windows import count_window
 from kestrel.operators.ingest import BLANK, INVALID, VALID, tag_lines
 from kestrel.operators.lateness import global_bucket
 from kestrel.operators.routing import is_high
@@ -104,6 +105,38 @@ def high_episodes(readings: DataFrame, *, threshold: float = 40.0, bucket_width=
         "end_timestamp", "count", "peak")
 
 
+# A reading with its sensor's expected temperature, the median of the ten readings before it.
+TEMPERATURE_SPIKES_SQL = f"""
+WITH r AS ({INGEST_STRICT_SQL}),
+w AS (SELECT *, list_sort(list(temperature) OVER (PARTITION BY id ORDER BY "timestamp", seq
+                                                  ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)) AS recent FROM r),
+e AS (SELECT seq, id, "timestamp", temperature, recent[(len(recent) + 1) // 2] AS expected FROM w WHERE len(recent) > 0)
+SELECT * FROM e WHERE isnan(temperature - expected) OR abs(temperature - expected) > 10
+"""
+
+
+@job
+def temperature_spikes_job(spark: SparkSession, data_dir: str, last: int = 10, degrees: float = 10.0) -> DataFrame:
+    """Readings that jump away from what their sensor has just reported."""
+    return temperature_spikes(sensor_readings(spark, data_dir, blank_sentinel=False), last=last, degrees=degrees)
+
+
+def temperature_spikes(readings: DataFrame, *, last: int = 10, degrees: float = 10.0, **blocks) -> DataFrame:
+    """``seq, id, timestamp, temperature, expected`` of the readings more than ``degrees`` from the
+    median of their sensor's ``last`` readings before them in event-time order.
+
+    Of an even number the lower middle one is the median, and NaN ranks last.  Infinite readings
+    and NaN always are spikes, a sensor's first reading never is.  ``blocks`` go to ``count_window``.
+    """
+    framed = count_window(readings, aggs={"_recent": F.collect_list("temperature")}, order=("timestamp", "seq"),
+                          size=last + 1, slide=1, **blocks)
+    before = F.sort_array(F.slice("_recent", 1, F.size("_recent") - 1))
+    expected = F.try_element_at(before, F.floor(F.size("_recent") / 2).cast("int"))
+    near = F.abs(F.col("temperature") - F.col("expected")) <= degrees
+    return framed.where(F.size("_recent") > 1).withColumn("expected", expected).where(~near).select(
+        "seq", "id", "timestamp", "temperature", "expected")
+
+
 # --- quality of the deliveries ------------------------------------------------------------------
 
 LANDING_FILE_QUALITY_SQL = f"""

@@ -69,11 +69,13 @@ def numbered_children(spark: SparkSession, base: str, prefix: str) -> dict[int,
     return out
 
 
-def read_batches(spark: SparkSession, base: str, prefix: str = "batch_id=", schema=None) -> DataFrame | None:
-    """Union of one committed attempt per ``<base>/<prefix><n>`` folder."""
+def read_batches(spark: SparkSession, base: str, prefix: str = "batch_id=", schema=None,
+                 divided: bool = False) -> DataFrame | None:
+    """Union of one committed attempt per ``<base>/<prefix><n>`` folder.  Those ``divided`` into
+    folders by a column have the names of their own folders as columns too."""
     paths = [complete_attempt(spark, p) for _, p in sorted(numbered_children(spark, base, prefix).items())]
     paths = [p for p in paths if p]
     if not paths:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(*paths)
+    return (reader.option("basePath", base) if divided else reader).parquet(*paths)

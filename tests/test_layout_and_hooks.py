@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import layout, udf
 from kestrel.functions.text import utf16_length
-from kestrel.plans import hooks, sensor, words
+from kestrel.plans import hooks, jobs, sensor, words
 from tests.conftest import data_root, rows_of
 from tests.fixtures import READINGS, readings
 
@@ -23,6 +23,26 @@ def test_layout_invariants(spark):
     assert rep.count() == 3 * len(READINGS) and rep.where(F.col("partition") != F.spark_partition_id()).count() == 0
 
 
+def test_repartitioned_copies_hold_every_reading_once(spark):
+    d = os.path.join(data_root(), "odd")
+    rows = jobs.repartition_demo_job(spark, d, n=3).persist()
+    want = rows_of(sensor.readings(spark, d))
+    for label in ("data", "shuffle", "keyBy", "global"):
+        copy = rows.where(F.col("label") == label)
+        assert rows_of(copy.select("seq", "id", "timestamp", "temperature")) == want
+        assert {r[0] for r in copy.select("partition").distinct().collect()} <= ({0} if label == "global" else {0, 1, 2})
+    keys = rows.where("label = 'keyBy'").groupBy("id").agg(F.countDistinct("partition").alias("n"))
+    assert keys.where("n > 1").count() == 0
+
+
+def test_partials_of_many_keys_are_passed_on(spark):
+    rows = spark.range(5000).selectExpr("cast(id % 700 as string) id", "cast(id as double) temperature").coalesce(1)
+    partials = udf.partial_accumulators(rows, ["id"], hooks.MEAN_TEMPERATURE, task_keys=100).persist()
+    merged = udf.merge_accumulators(partials, ["id"], hooks.MEAN_TEMPERATURE)
+    got = udf.accumulated_results(merged, ["id"], hooks.MEAN_TEMPERATURE, "id string, rows long, avg_temperature double")
+    assert partials.count() >= 700 and rows_of(got) == rows_of(rows.groupBy("id").agg(F.count("*"), F.avg("temperature")))
+
+
 def test_custom_python_partitioner_wraps(spark):
     r = readings(spark)
     out = layout.custom(r, 4, lambda s: -1 if s.endswith("r") else 4).collect()

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from kestrel.plans import feed, jobs, reports
+from kestrel.plans import archive, feed, jobs, reports
 from kestrel.sinks import jdbc, kv_hash
 from tests.conftest import data_root, duck_rows, rows_of
 
@@ -14,6 +14,9 @@ CASES = [
     (reports.high_temp_episodes_job, reports.HIGH_TEMP_EPISODES_SQL),
     (reports.landing_file_quality_job, reports.LANDING_FILE_QUALITY_SQL),
     (reports.lateness_profile_job, reports.LATENESS_PROFILE_SQL),
+    (reports.temperature_spikes_job, reports.TEMPERATURE_SPIKES_SQL),
+    (archive.readings_archive_job, archive.READINGS_ARCHIVE_SQL),
+    (archive.topic_snapshot_job, archive.TOPIC_SNAPSHOT_SQL),
 ]
 
 
@@ -21,7 +24,7 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql(spark, folder, query, sql):
     d = os.path.join(data_root(), folder)
-    assert rows_of(query(spark, d)) == duck_rows(sql, d, ["reading_lines"])
+    assert rows_of(query(spark, d)) == duck_rows(sql, d, ["reading_lines", "reading_messages"])
 
 
 def test_episodes_do_not_depend_on_how_the_scan_is_split(spark, sf001):
@@ -29,6 +32,38 @@ def test_episodes_do_not_depend_on_how_the_scan_is_split(spark, sf001):
     assert rows_of(reports.high_episodes(r, bucket_width=50)) == rows_of(reports.high_episodes(r, bucket_width=None))
 
 
+def test_spikes_do_not_depend_on_how_sensors_are_split(spark, sf001):
+    r = feed.sensor_readings(spark, sf001, blank_sentinel=False)
+    spikes = rows_of(reports.temperature_spikes(r, block_rows=20, bucket_width=3600))
+    assert spikes == rows_of(reports.temperature_spikes(r)) and spikes
+
+
+def test_archive_takes_loads_in_any_order_and_again(spark, scratch):
+    # Made-up readings; the second load has an earlier line of one, and another form of zero.
+    nan, schema = float("nan"), "seq long, id string, timestamp long, temperature double"
+    loads = [[(5, "a", -1, 1.0), (6, "a", 86400, nan), (7, "b", 0, 0.0)],
+             [(2, "a", -1, 1.0), (8, "a", 86400, nan), (3, "b", 0, -0.0), (9, "B", 0, 0.0)], [(5, "a", -1, 1.0)]]
+    for name, order in {"x": loads, "y": loads[::-1], "z": [sum(loads, [])]}.items():
+        for rows in order:
+            archive.load_archive(spark.createDataFrame(rows, schema), f"{scratch}/{name}")
+        got = archive.read_archive(spark, f"{scratch}/{name}")
+        assert rows_of(got.select("seq", "day", "id", "timestamp")) == [
+            (2, -1, "a", -1), (3, 0, "b", 0), (6, 1, "a", 86400), (9, 0, "B", 0)]
+    written = spark.read.parquet(f"{scratch}/x/load=1").count(), spark.read.parquet(f"{scratch}/x").count()
+    archive.load_archive(spark.createDataFrame(loads[0], schema), f"{scratch}/x")
+    assert written == (3, 6) and spark.read.parquet(f"{scratch}/x").count() == 6
+
+
+def test_snapshot_and_later_records_reduce_to_the_whole_topic(spark, odd):
+    rows = spark.read.parquet(f"{odd}/reading_messages.parquet").where("topic = 'sensor-readings'").drop("topic")
+    middle = rows.approxQuantile("kafka_offset", [0.5], 0.01)[0]
+    early = archive.newest_records(rows.where(F.col("kafka_offset") < middle))
+    both = early.unionByName(rows.where(F.col("kafka_offset") >= middle))
+    assert rows_of(archive.newest_records(both)) == rows_of(archive.newest_records(rows))
+    keyless = archive.keyless_records(spark, odd).count()
+    assert keyless == rows.where("msg_key is null").select("kafka_partition", "kafka_offset").distinct().count()
+
+
 def test_topic_totals_agree_with_the_rows_and_the_parsed_readings(spark, odd):
     totals = {r["kafka_partition"]: r for r in reports.topic_control_totals_job(spark, odd).collect()}
     rows = spark.read.parquet(f"{odd}/reading_messages.parquet").where("topic = 'sensor-readings'")

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from kestrel.plans import feed, hooks, jobs, readings, sensor, words
+from kestrel.streaming import jobs as stream_jobs
 from tests.conftest import data_root, duck_rows, rows_of
 
 TABLES = ["reading_lines", "reading_messages", "word_lines", "sensor_temps", "sensor_hash", "events", "documents"]
@@ -18,6 +19,10 @@ CASES = [
     (sensor.filter_prefix, sensor.FILTER_PREFIX_SQL),
     (sensor.window_sliding_count, sensor.WINDOW_SLIDING_COUNT_SQL),
     (sensor.window_sliding_apply, sensor.WINDOW_SLIDING_APPLY_SQL),
+    (sensor.window_tumbling_count, sensor.WINDOW_TUMBLING_COUNT_SQL),
+    (sensor.union_all, sensor.UNION_ALL_SQL),
+    (words.word_running_totals, words.WORD_RUNNING_TOTALS_SQL),
+    (stream_jobs.word_count_file_stream_job, words.WORD_RUNNING_TOTALS_SQL),
     (sensor.window_session_count, sensor.WINDOW_SESSION_COUNT_SQL),
     (sensor.window_late_rows, sensor.WINDOW_LATE_ROWS_SQL),
     (sensor.window_lateness_pairs, sensor.WINDOW_LATENESS_PAIRS_SQL),
