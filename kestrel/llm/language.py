@@ -120,8 +120,13 @@ class MixtureModel:
     def explains(self, text: str) -> bool:
         """Whether the languages of the model explain a text better than chance does."""
         cells = trigrams(text)
-        _, likelihood = _fit_mixture(*self._observed(cells), len(cells))
-        return likelihood + self.over_chance[cells].sum() > np.log(len(cells) + 1)
+        odds, weight = self._observed(cells)
+        needed = np.log(len(cells) + 1) - self.over_chance[cells].sum()
+        even = np.log(odds.mean(axis=1))
+        # No mixture is less likely than the best one, so one that explains the text is enough.
+        if (even.sum() if weight is None else even @ weight) > needed:
+            return True
+        return _fit_mixture(odds, weight, len(cells))[1] > needed
 
     def _observed(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
         """The odds of a text's trigrams and, for long texts, how often each occurs."""
