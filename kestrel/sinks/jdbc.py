@@ -56,10 +56,9 @@ def write_jdbc_upsert(spark: SparkSession, latest: DataFrame, *, url: str, table
 
     props = dict(properties or {})
     # A staging table of this call only, dropped again after the merge.
+    own_staging = staging is None
     staging = staging or f"{table}_stage_{uuid.uuid4().hex[:12]}"
     width = max(255, latest.agg(F.max(F.length("f1"))).first()[0] or 0)
-    (latest.write.mode("errorifexists").option("createTableColumnTypes", f"f1 VARCHAR({width})")
-        .jdbc(url, staging, properties=props))
     jvm = spark.sparkContext._jvm
     jprops = jvm.java.util.Properties()
     for k, v in props.items():
@@ -68,6 +67,8 @@ def write_jdbc_upsert(spark: SparkSession, latest: DataFrame, *, url: str, table
     st = conn.createStatement()
     f1, f2 = f"{quote}f1{quote}", f"{quote}f2{quote}"
     try:
+        latest.write.mode("errorifexists").option("createTableColumnTypes", f"f1 VARCHAR({width})").jdbc(
+            url, staging, properties=props)
         conn.setAutoCommit(False)
         st.executeUpdate(
             f"UPDATE {table} SET {f2} = (SELECT s.{f2} FROM {staging} s WHERE s.{f1} = {table}.{f1}) "
@@ -76,8 +77,19 @@ def write_jdbc_upsert(spark: SparkSession, latest: DataFrame, *, url: str, table
             f"INSERT INTO {table} ({f1}, {f2}) SELECT s.{f1}, s.{f2} FROM {staging} s "
             f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.{f1} = s.{f1})")
         conn.commit()
-    finally:
-        conn.rollback()
-        st.executeUpdate(f"DROP TABLE {staging}")
-        conn.commit()
+    except Exception:
+        if not conn.getAutoCommit():
+            conn.rollback()
+            conn.setAutoCommit(True)
+        if own_staging and _has_table(conn, staging):
+            st.executeUpdate(f"DROP TABLE {staging}")
         conn.close()
+        raise
+    st.executeUpdate(f"DROP TABLE {staging}")
+    conn.commit()
+    conn.close()
+
+
+def _has_table(conn, name: str) -> bool:
+    """Whether the database has a table of this name, in whatever case it keeps names."""
+    return any(conn.getMetaData().getTables(None, None, n, None).next() for n in (name, name.upper(), name.lower()))

@@ -32,10 +32,11 @@ def write_folder_index(docs: DataFrame, path: str) -> str:
 
 
 def read_folder_index(spark, path: str) -> DataFrame:
-    """The documents of a folder index, one per ``doc_id`` however many
-    writes (retries, replays) delivered it."""
+    """The documents of a folder index: of every ``doc_id`` the version written last, however
+    many writes (retries, replays, later loads) delivered it."""
     df = spark.read.option("recursiveFileLookup", "true").schema("doc_id string, source string").json(path)
-    return df.dropDuplicates(["doc_id"])
+    written = F.struct("_metadata.file_modification_time", "_metadata.file_path")
+    return df.groupBy("doc_id").agg(F.max_by("source", written).alias("source"))
 
 
 def raise_rejected(reply: bytes) -> None:

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from kestrel.sinks import jdbc, kv_hash, search
@@ -27,6 +28,27 @@ def test_jdbc_merge_on_embedded_derby(spark, scratch):
     assert [x["seq"] for x in bad.collect()] == [99]
 
 
+def test_a_failed_load_leaves_no_staging_table(spark):
+    url = "jdbc:derby:memory:kestrel_failed;create=true"
+    spark.createDataFrame([("a", 1.0)], "f1 string, f2 double").write.jdbc(url, "table_1")
+    broken = spark.createDataFrame([("a", 2.0), ("b", 3.0)], "f1 string, f2 double").withColumn(
+        "f2", F.expr("if(f1 = 'b', raise_error('made-up fault'), f2)").cast("double"))
+    with pytest.raises(Exception, match="made-up fault"):
+        jdbc.write_jdbc_upsert(spark, broken, url=url)
+    tables = spark.read.format("jdbc").options(url=url, query="SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'")
+    assert [r[0] for r in tables.load().collect()] == ["TABLE_1"]
+    assert rows_of(spark.read.jdbc(url, "table_1")) == [("a", 1.0)]
+
+
+def test_folder_index_returns_the_version_written_last(spark, scratch):
+    for version in range(4):
+        docs = spark.createDataFrame([(str(i), "a", str(version), "0") for i in range(20)], "doc_id string, id string, "
+                                     "temp string, ts string")
+        search.write_folder_index(docs, f"{scratch}/index")
+    got = search.read_folder_index(spark, f"{scratch}/index").select(F.get_json_object("source", "$.temp")).collect()
+    assert [r[0] for r in got] == ["3"] * 20
+
+
 def test_hash_and_index_replay(spark, scratch):
     r = readings(spark)
     stored = spark.createDataFrame([("boiler", "1.0"), ("old", "NaN")], "field string, value string")
