@@ -2,13 +2,10 @@
 
 Every byte covered by a string of ``LENGTH`` bytes that also starts anywhere else, in the same
 or another document, is removed.  The texts that could hold equal strings meet in one
-shard (see ``passages``).  There a logarithmic family of suffix indexes finds them: the
-suffixes of each arriving batch are sorted, merge-scanned against the sorted levels that are
+shard (see ``passages``).  There a logarithmic family of suffix arrays finds them: the
+suffixes of each batch are sorted, merge-scanned against the sorted levels that are
 there, and form a new level; levels of about equal size are merged, so that a shard of n
-batches has about log n levels.
-
-Suffixes are compared by their first ``LENGTH`` bytes only.  They are sorted by a
-fingerprint of these bytes and compared in full where fingerprints are equal.
+batches has about log n levels.  Suffixes are compared by their first ``LENGTH`` bytes only.
 """
 
 from __future__ import annotations
@@ -22,6 +19,8 @@ from kestrel.llm.passages import Runs, apply_ranges, keyed, least_runs, repeated
 
 LENGTH = 200
 GRAM = 24
+# Text whose suffixes enter a shard's index at a time.
+BATCH_BYTES = 1 << 20
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -58,80 +57,120 @@ def cut_bytes(text: bytes, length: int = LENGTH):
 
 
 class IndexFamily:
-    """Sorted levels of suffixes (a fingerprint and a number each), no two of similar size."""
+    """Suffix arrays of the batches of a text, merged so that no two are of similar size.
+
+    A level holds different strings of ``length`` bytes (a multiple of 8) in alphabetical
+    order: where each starts and, for a quick search, its first eight bytes.  ``repeated``
+    tells for every position of the text whether its string has been met before or since.
+    """
 
-    def __init__(self):
+    def __init__(self, text: bytes, length: int):
+        self.text = np.ndarray((len(text),), ">u8", text + b"\0" * 8, strides=(1,))
+        self.length = length
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
+        self.repeated = np.zeros(len(text), bool)
+
+    def add(self, starts: np.ndarray):
+        """Index the strings at ``starts`` and mark those that are repeated."""
+        starts, first = self._sorted(starts)
+        times = np.diff(np.append(first, len(starts)))
+        self.repeated[starts[np.repeat(times > 1, times)]] = True
+        starts = starts[first]
+        keys, larger = self._eight(starts), []
+        while self.levels and len(starts):
+            level, level_keys = self.levels.pop()
+            place, equal = self._places(level, level_keys, starts, keys)
+            self.repeated[starts[equal]] = self.repeated[level[place[equal]]] = True
+            starts, keys, place = starts[~equal], keys[~equal], place[~equal]
+            if len(level) < 2 * len(starts):
+                starts, keys = np.insert(level, place, starts), np.insert(level_keys, place, keys)
+            else:
+                larger.append((level, level_keys))
+        self.levels += larger[::-1]
+        if len(starts):
+            self.levels.append((starts, keys))
 
-    def add(self, keys: np.ndarray, numbers: np.ndarray):
-        """Index a batch.  Yields pairs of arrays: numbers with equal fingerprints."""
+    def _eight(self, starts: np.ndarray, depth: int = 0) -> np.ndarray:
+        """Eight bytes of each string as a number that sorts like them."""
+        return self.text[starts + depth].astype(np.uint64)
+
+    def _sorted(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The strings in alphabetical order and the first place of each different one.
+
+        Sorts by eight bytes at a time, in each step only those that are still tied.
+        """
+        keys = self._eight(starts)
         order = np.argsort(keys)
-        keys, numbers = keys[order], numbers[order]
-        first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-        leader = np.repeat(numbers[first], np.diff(np.append(first, len(keys))))
-        again = leader != numbers
-        yield leader[again], numbers[again]
-        keys, numbers = keys[first], numbers[first]
-        fresh = np.ones(len(keys), bool)
-        for level, held in self.levels:
-            at = np.minimum(np.searchsorted(level, keys), len(level) - 1)
-            equal = level[at] == keys
-            yield held[at[equal]], numbers[equal]
-            fresh &= ~equal
-        keys, numbers = keys[fresh], numbers[fresh]
-        while self.levels and len(self.levels[-1][0]) < 2 * len(keys):
-            level, held = self.levels.pop()
-            keys, numbers = np.concatenate((level, keys)), np.concatenate((held, numbers))
-            order = np.argsort(keys, kind="stable")
-            keys, numbers = keys[order], numbers[order]
-        if len(keys):
-            self.levels.append((keys, numbers))
-
-
-def _same(words: np.ndarray, left: np.ndarray, right: np.ndarray, length: int) -> np.ndarray:
-    equal = np.ones(len(left), bool)
-    for at in range(0, length, 8):
-        equal &= words[left + at] == words[right + at]
-    return equal
-
-
-def repeated_in(shard: list[Runs], length: int = LENGTH):
+        starts, keys = starts[order], keys[order]
+        tied, group = np.arange(len(starts)), np.zeros(len(starts), np.int64)
+        for depth in range(8, self.length + 8, 8):
+            held = group[tied]
+            first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (held[1:] != held[:-1]))[:len(tied)])
+            times = np.diff(np.append(first, len(tied)))
+            group[tied] = np.repeat(tied[first], times)
+            tied = tied[np.repeat(times > 1, times)]
+            if depth == self.length or not len(tied):
+                break
+            keys = self._eight(starts[tied], depth)
+            order = np.lexsort((keys, group[tied]))
+            starts[tied], keys = starts[tied[order]], keys[order]
+        return starts, np.flatnonzero(group == np.arange(len(starts)))
+
+    def _places(self, level: np.ndarray, level_keys: np.ndarray, starts: np.ndarray, keys: np.ndarray):
+        """Where each string belongs in a level, and whether it is there already."""
+        low, high = np.searchsorted(level_keys, keys, "left"), np.searchsorted(level_keys, keys, "right")
+        equal = np.zeros(len(starts), bool)
+        searched = np.flatnonzero(low < high)
+        while len(searched):
+            middle = (low[searched] + high[searched]) >> 1
+            order = self._compared(level[middle], starts[searched])
+            low[searched] = np.where(order < 0, middle + 1, np.where(order == 0, middle, low[searched]))
+            high[searched] = np.where(order < 0, high[searched], middle)
+            equal[searched] = order == 0
+            searched = searched[low[searched] < high[searched]]
+        return low, equal
+
+    def _compared(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """-1, 0 or 1 as the left string comes before the right one, equals or follows it;
+        both begin with the same eight bytes."""
+        out, open_ = np.zeros(len(left), np.int8), np.arange(len(left))
+        for depth in range(8, self.length, 8):
+            one, other = self._eight(left, depth), self._eight(right, depth)
+            out[open_] = (one > other).astype(np.int8) - (one < other)
+            same = one == other
+            open_, left, right = open_[same], left[same], right[same]
+            if not len(open_):
+                break
+        return out
+
+
+def repeated_in(shard: list[Runs], length: int = LENGTH, batch_bytes: int = BATCH_BYTES):
     """The ranges of bytes in a shard's runs that a repeated window covers."""
     anchors, counts = np.unique(np.concatenate([r.anchor for r in shard]), return_counts=True)
-    # Equal contents are indexed once: a passage that very many documents share stays small.
+    # Equal contents lie in the index once, with their number: a passage that very many
+    # documents share stays small.
     number: dict[bytes, int] = {}
     doc, mark, start, of = [], [], [], []
-    family, pairs, sizes, base = IndexFamily(), [], [], 0
     for runs in shard:
         chosen = np.flatnonzero((counts[np.searchsorted(anchors, runs.anchor)] > 1) | (runs.again > 0))
         if not len(chosen):
             continue
-        content, ends, fresh = runs.content(), np.cumsum(runs.size), []
-        for a, z in zip((ends - runs.size)[chosen].tolist(), ends[chosen].tolist()):
-            piece, known = content[a:z], len(number)
-            of.append(number.setdefault(piece, known))
-            if len(number) > known:
-                fresh.append(piece)
+        content, ends = runs.content(), np.cumsum(runs.size)
+        of += [number.setdefault(content[a:z], len(number)) for a, z in zip(
+            (ends - runs.size)[chosen].tolist(), ends[chosen].tolist())]
         for column, values in ((doc, runs.doc), (mark, runs.mark), (start, runs.start)):
             column.append(values[chosen])
-        if fresh:
-            text, size = b"".join(fresh), np.fromiter(map(len, fresh), np.int64, len(fresh))
-            windows = window_places(size, length)
-            pairs += family.add(fingerprints(text, length)[windows], windows + base)
-            sizes.append(size)
-            base += len(text)
     if not number:
         return [np.array([], np.int64)] * 4
-    words, hit = eights(b"".join(number)), np.zeros(base, bool)
-    for left, right in pairs:
-        for a in range(0, len(left), 1 << 20):
-            one, other = left[a:a + (1 << 20)], right[a:a + (1 << 20)]
-            equal = _same(words, one, other, length)
-            hit[one[equal]] = hit[other[equal]] = True
-    size, of = np.concatenate(sizes), np.array(of)
-    count = size - length + 1
-    hit = hit[window_places(size, length)] | np.repeat(np.bincount(of) > 1, count)
-    return spread(hit, count, (np.concatenate(doc), np.concatenate(mark), np.concatenate(start), of), length)
+    size, of = np.fromiter(map(len, number), np.int64, len(number)), np.array(of)
+    family = IndexFamily(b"".join(number), length)
+    del number
+    family.repeated |= np.repeat(np.bincount(of) > 1, size)
+    windows, count = window_places(size, length), size - length + 1
+    for batch in np.split(windows, np.searchsorted(windows, np.arange(batch_bytes, size.sum(), batch_bytes))):
+        family.add(batch)
+    held = np.concatenate(doc), np.concatenate(mark), np.concatenate(start), of
+    return spread(family.repeated[windows], count, held, length)
 
 
 def window_places(size: np.ndarray, length: int) -> np.ndarray:

@@ -4,9 +4,9 @@ Every word covered by a window of ``WINDOW`` words that also starts in a documen
 smaller id is removed.  Windows that could be equal meet in one shard (see ``passages``).  A
 compressed FM-index of the shard's texts answers where a window occurs: its
 Burrows-Wheeler transform lies in a wavelet matrix of packed bits, and backward search narrows the
-interval of matching suffixes word by word, for all windows of the shard at once.  The
-windows that keep more than one suffix over the whole length are repeated; the
-smallest document id in their interval decides.
+interval of matching suffixes word by word, for very many ends of matches at once.  This gives the
+matching statistics of the documents up to ``WINDOW`` words; where they reach it, the
+smallest document id in the interval tells who loses the words.
 """
 
 from __future__ import annotations
@@ -101,20 +101,26 @@ class FmIndex:
         self.matrix = WaveletMatrix(text[order - 1])
         self.first = np.concatenate(([0], np.cumsum(np.bincount(text))))
 
-    def repeated(self, text: np.ndarray, starts: np.ndarray, length: int):
-        """The windows ``text[start:start + length]`` that occur more than once: their
-        places in ``starts`` and the intervals of their suffixes."""
-        place = np.arange(len(starts))
-        symbol = text[starts + length - 1]
-        low, high = self.first[symbol], self.first[symbol + 1]
-        for back in range(length - 2, -1, -1):
-            more = high - low > 1
+    def matches(self, text: np.ndarray, ends: np.ndarray, most: int, copied: np.ndarray):
+        """Matching statistics: how many symbols up to each of ``ends`` occur elsewhere too, ``most``
+        at most, and the intervals of the suffixes that begin with the matches of full length.
+
+        ``copied`` marks ends in texts that the index holds once for several documents, where
+        a single suffix is a match already.
+        """
+        lengths, place = np.zeros(len(ends), np.int64), np.arange(len(ends))
+        low, high = np.zeros(len(ends), np.int64), np.full(len(ends), len(text))
+        for back in range(most):
+            symbol = text[ends[place] - back]
+            if back:
+                both = self.matrix.count(np.concatenate((symbol, symbol)), np.concatenate((low, high)))
+                low, high = self.first[symbol] + both[:len(low)], self.first[symbol] + both[len(low):]
+            else:
+                low, high = self.first[symbol], self.first[symbol + 1]
+            more = high - low + copied[place] > 1
             place, low, high = place[more], low[more], high[more]
-            symbol = text[starts[place] + back]
-            both = self.matrix.count(np.concatenate((symbol, symbol)), np.concatenate((low, high)))
-            low, high = self.first[symbol] + both[:len(low)], self.first[symbol] + both[len(low):]
-        more = high - low > 1
-        return place[more], low[more], high[more]
+            lengths[place] += 1
+        return lengths, low, high
 
 
 def repeated_in(shard: list[Runs], window: int = WINDOW):
@@ -149,19 +155,21 @@ def repeated_in(shard: list[Runs], window: int = WINDOW):
     count = size - window + 1
     source = np.repeat(np.arange(len(size)), count)
     starts = np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
-    hit = np.zeros(len(starts), bool)
+    # The earliest document that has each window, as far as the search finds one elsewhere.
+    least, copied = np.full(len(starts), np.iinfo(np.int64).max), np.bincount(of) > 1
     for a in range(0, len(starts), AT_ONCE):
-        place, low, high = index.repeated(text, starts[a:a + AT_ONCE], window)
-        lows, where = np.unique(low, return_index=True)
+        ends = starts[a:a + AT_ONCE] + window - 1
+        lengths, low, high = index.matches(text, ends, window, copied[source[a:a + AT_ONCE]])
+        lows, where, which = np.unique(low, return_index=True, return_inverse=True)
         if len(lows):
-            least = np.minimum.reduceat(docs, np.stack((lows, high[where]), axis=1).ravel())[::2]
-            hit[a + place] = least[np.searchsorted(lows, low)] < earliest[source[a + place]]
-
-    # A later document loses all windows of a shared content, the earliest those found above.
-    later = doc > earliest[of]
-    found = spread(hit, count, (doc[~later], mark[~later], start[~later], of[~later]), window)
-    whole = doc[later], mark[later], start[later], start[later] + size[of[later]]
-    return [np.concatenate(parts) for parts in zip(whole, found)]
+            least[a + np.flatnonzero(lengths == window)] = np.minimum.reduceat(
+                docs, np.stack((lows, high[where]), axis=1).ravel())[::2][which]
+
+    # Of the documents that share a content, the earliest keeps what only they have.
+    own, later = earliest[source], doc > earliest[of]
+    return [np.concatenate(parts) for parts in zip(*(
+        spread(hit, count, (doc[chosen], mark[chosen], start[chosen], of[chosen]), window)
+        for hit, chosen in ((least < own, ~later), (least <= own, later))))]
 
 
 def remove_repeated_words(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_id",
