@@ -277,3 +277,21 @@ def test_sliding_windows_count_or_keep_every_reading(spark, scratch):
     assert late.count() == 6 and sum(n for *_, n in counted) == 3 * 5
     assert len({start for start, *_ in counted}) == len(counted)
     assert (900_000, 900_015, 2) in counted
+
+
+def test_count_windows_of_a_large_batch(spark):
+    # Made-up readings.  Without broadcasts the step joins as it does on a large batch.
+    rows = [(0, i, f"s{i % 3}", float(i)) for i in range(30)]
+    batch = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, id string, temperature double")
+    carried = spark.createDataFrame([], keyed.COUNT_WINDOW_STATE)
+    joins = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for name in joins:
+        spark.conf.set(name, "-1")
+    try:
+        fired, state = keyed.count_window_avg()(batch, carried)
+        assert fired.count() == 15
+        assert rows_of(state.where("id = 's0'").select("n", "temperature")) == sorted(
+            [(n, 3.0 * (n - 1)) for n in range(2, 11)], key=repr)
+    finally:
+        for name in joins:
+            spark.conf.unset(name)
