@@ -49,7 +49,8 @@ def load_archive(readings: DataFrame, path: str) -> None:
     if held is not None:
         known = held.select(*READING, F.col("seq").alias("known_seq"))
         new = new.join(known, READING, "left").where("known_seq is null or seq < known_seq").drop("known_seq")
-    write_attempt(new.repartition("day"), f"{path}/load={max(loads, default=-1) + 1}", partition_by=["day"])
+    # A day's readings share few files, but a day with many is written by several tasks.
+    write_attempt(new.hint("rebalance", "day"), f"{path}/load={max(loads, default=-1) + 1}", partition_by=["day"])
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame | None:

@@ -54,6 +54,21 @@ def test_archive_takes_loads_in_any_order_and_again(spark, scratch):
     assert written == (3, 6) and spark.read.parquet(f"{scratch}/x").count() == 6
 
 
+def test_a_day_with_many_readings_is_written_by_several_tasks(spark, scratch):
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    for name in sizes:
+        spark.conf.set(name, "10kb")
+    try:
+        readings = spark.range(20000).selectExpr("id as seq", "concat('s', id) as id", "id as timestamp",
+                                                 "double(id) as temperature")
+        archive.load_archive(readings, scratch)
+    finally:
+        for name in sizes:
+            spark.conf.unset(name)
+    written = spark.read.parquet(scratch)
+    assert written.count() == 20000 and len(written.inputFiles()) > 1
+
+
 def test_snapshot_and_later_records_reduce_to_the_whole_topic(spark, odd):
     rows = spark.read.parquet(f"{odd}/reading_messages.parquet").where("topic = 'sensor-readings'").drop("topic")
     middle = rows.approxQuantile("kafka_offset", [0.5], 0.01)[0]
