@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,18 +79,30 @@ def random_walks(sensors: DataFrame, *, ticks: int, seed: int = 0, start_ms: int
     return _readings(walks, seed, start_ms, mean, sd, step_sd)
 
 
+def _ticks_by_block(batches):
+    """The ticks of a micro-batch as blocks with the places taken in each, so that a block's
+    positions are computed once for all its ticks."""
+    for batch in batches:
+        tick = batch["value"].to_numpy()
+        for block in np.unique(tick // BLOCK):
+            places = tick[tick // BLOCK == block] % BLOCK
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block], pa.int64()), pa.array([places.tolist()], pa.list_(pa.int32()))], ["block", "places"])
+
+
 def walk_stream(spark: SparkSession, sensors: DataFrame, *, ticks_per_batch: int = 1, seed: int = 0, start_ms: int = 0,
                 id_col: str = "id", mean: float = 60.0, sd: float = 17.0, step_sd: float = 1.0) -> DataFrame:
     """``random_walks`` without end, as a stream: every micro-batch brings the next
     ``ticks_per_batch`` ticks of all sensors.  The checkpoint of a query keeps the tick reached."""
     source = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", ticks_per_batch).option(
         "numPartitions", 1).load()
-    # Sensors are dealt into groups, and every tick meets each group once.
-    groups = spark.sparkContext.defaultParallelism
-    ticks = source.select((F.col("value") + 1).alias("tick"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
+    blocks = source.select("value").mapInArrow(_ticks_by_block, "block long, places array<int>")
+    # Sensors are dealt into groups, which every block meets; these pairs spread the work over tasks.
+    tasks = spark.sparkContext.defaultParallelism
+    groups = 4 * tasks
+    pairs = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).repartition(tasks)
     dealt = sensors.select(F.col(id_col).alias("id"), F.pmod(F.hash(id_col), F.lit(groups)).alias("group"))
-    place = F.col("tick") - 1
-    positions = _positions(seed, F.col("id"), F.floor(place / BLOCK))
-    walks = ticks.join(dealt, "group").select("id", "tick", F.element_at(
-        positions, (place % BLOCK + 1).cast("int")).alias("position"))
+    walks = pairs.join(dealt, "group").select(
+        "id", "block", "places", F.posexplode(_positions(seed, F.col("id"), F.col("block"))).alias("k", "position"))
+    walks = walks.where(F.array_contains("places", F.col("k"))).withColumn("tick", F.col("block") * BLOCK + F.col("k") + 1)
     return _readings(walks, seed, start_ms, mean, sd, step_sd)

@@ -33,3 +33,11 @@ def test_stream_equals_the_job_however_it_is_stopped(spark, scratch):
         walks.run_random_walk(spark, jobs.walking_sensors(spark, d), f"{scratch}/out", f"{scratch}/ck", ticks_per_batch=25)
     out = spark.read.parquet(f"{scratch}/out")
     assert positions(out) == want and out.count() == len(want)
+
+
+def test_the_sensors_of_a_stream_are_spread_over_tasks(spark, scratch):
+    sensors = spark.range(200).selectExpr("concat('s', id) as id")
+    walks.run_random_walk(spark, sensors, f"{scratch}/out", f"{scratch}/ck", ticks_per_batch=40)
+    got = spark.read.parquet(f"{scratch}/out")
+    assert got.count() == 200 * 40
+    assert got.select("_metadata.file_path").distinct().count() > 1
