@@ -6,6 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from kestrel.operators.windows import apply_to_windows
 from kestrel.plans import jobs
 from kestrel.streaming import closing, functions, keyed
 from kestrel.streaming import jobs as sj
@@ -84,3 +85,14 @@ def test_each_window_is_handed_over_once_and_its_readings_released(spark, scratc
     assert held.where(~functions.over(watermark, 15, 5)).count() < jobs.topic_readings(spark, d).count() / 3
     assert rows_of(functions.window_sliding_apply_stream(spark, d).drop("members")) == rows_of(
         sj.window_sliding_count_stream(spark, d))
+
+
+def test_window_functions_get_every_field_as_it_is(spark):
+    # Made-up readings: a null and a NaN stay distinct, and one sensor has no name.
+    rows = [(1, "a", 10, float("nan"), "x"), (2, "a", 11, None, None), (3, None, 11, 0.5, "y")]
+    readings = spark.createDataFrame(rows, "seq long, id string, timestamp long, temperature double, note string")
+    got = apply_to_windows(readings, lambda key, start, end, held: [
+        {"text": repr((key, start, end, sorted(map(repr, held))))}], "text string", size=5, slide=5)
+    names = ["seq", "id", "timestamp", "temperature", "note"]
+    want = [repr((key, 10, 15, sorted(repr(dict(zip(names, r))) for r in rows if r[1] == key))) for key in ("a", None)]
+    assert sorted(r["text"] for r in got.collect()) == sorted(want)
