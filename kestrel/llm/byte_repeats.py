@@ -15,7 +15,8 @@ import hashlib
 import numpy as np
 from pyspark.sql import DataFrame
 
-from kestrel.llm.passages import Runs, apply_ranges, keyed, least_runs, repeated_passages, scrambled, spread
+from kestrel.llm.passages import (
+    Runs, apply_ranges, keyed, least_runs, recurring, repeated_passages, scrambled, spread)
 
 LENGTH = 200
 GRAM = 24
@@ -52,8 +53,9 @@ def cut_bytes(text: bytes, length: int = LENGTH):
     """The runs of a text's windows (see ``repeated_passages``), or None if it has none."""
     if len(text) < length:
         return None
-    first, end, anchors, again = least_runs(scrambled(fingerprints(text, GRAM)), length - GRAM + 1)
-    return first, anchors, again, [text[a:z + length - 1] for a, z in zip(first.tolist(), end.tolist())]
+    grams = scrambled(fingerprints(text, GRAM))
+    first, end, anchors = least_runs(grams, length - GRAM + 1)
+    return first, anchors, recurring(anchors, grams), [text[a:z + length - 1] for a, z in zip(first.tolist(), end.tolist())]
 
 
 class IndexFamily:

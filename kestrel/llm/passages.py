@@ -35,9 +35,9 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return (values ^ values >> np.uint64(29)) * _MIX
 
 
-def least_runs(grams: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def least_runs(grams: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows of ``width`` grams with the same least gram: their first windows,
-    the ends, the least grams and whether these occur more than once."""
+    the ends and the least grams."""
     least, done = grams, 1
     while 2 * done <= width:
         least = np.minimum(least[:-done], least[done:])
@@ -45,18 +45,22 @@ def least_runs(grams: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, n
     if done < width:
         least = np.minimum(least[:done - width], least[width - done:])
     edges = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1], [True])))
-    anchors = least[edges[:-1]]
+    return edges[:-1], edges[1:], least[edges[:-1]]
+
+
+def recurring(anchors: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Whether each of ``anchors`` occurs more than once among ``grams``."""
     known = np.sort(anchors)
     at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
     times = np.bincount(at[known[at] == grams], minlength=len(known))
-    return edges[:-1], edges[1:], anchors, times[np.searchsorted(known, anchors)] > 1
+    return times[np.searchsorted(known, anchors)] > 1
 
 
 @dataclass
 class Runs:
     """Runs of windows: the document (id and mark) of each, its first window, the number
-    of bytes of its content, a part of the hash that names its shard, whether its least gram
-    occurs more than once in the document, and the contents end to end."""
+    of bytes of its content, a part of the hash that names its shard, whether ``cut`` found its
+    least gram more than once in the document, and the contents end to end."""
 
     doc: np.ndarray
     mark: np.ndarray
@@ -83,8 +87,9 @@ def keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def repeated_passages(docs: DataFrame, cut: Callable, resolve: Callable, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Ranges (doc, mark, first, last) that ``resolve`` finds in the runs of ``docs``.
 
-    ``cut(text)`` gives the starts, least grams, their repetition and the contents of a text's runs.  ``resolve(runs)`` gets
-    everything of one shard, a list of ``Runs``, and returns arrays of the ranges.
+    ``cut(text)`` gives the starts, least grams, their repetition (zeros where ``resolve`` does not
+    need it) and the contents of a text's runs.  ``resolve(runs)`` gets everything of one
+    shard, a list of ``Runs``, and returns arrays of the ranges.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     at_least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -12,9 +12,10 @@ smallest document id in the interval tells who loses the words.
 from __future__ import annotations
 
 import hashlib
+import itertools
+from collections import defaultdict
 
 import numpy as np
-import xxhash
 from pyspark.sql import DataFrame
 
 from kestrel.llm.passages import Runs, apply_ranges, keyed, least_runs, repeated_passages, scrambled, spread
@@ -25,32 +26,32 @@ GRAM = 3
 AT_ONCE = 1 << 19
 
 
-class WordHashes(dict):
-    """XXH64 of words; forgets them all when it has grown large."""
+# Other white space as spaces, and a factor for the bytes of a word by their place in it.
+_SPACES = bytes(32 if chr(b) in "\t\n\v\f\r" else b for b in range(256))
+_FACTORS = scrambled(np.arange(1, 4097, dtype=np.uint64)) | np.uint64(1)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
 
-
-_hashes = WordHashes()
+def plain_words(text: bytes) -> bytes:
+    """The words of a text joined by single spaces."""
+    joined = text.translate(_SPACES).strip(b" ")
+    return b" ".join(joined.split()) if b"  " in joined else joined
 
 
 def cut_words(text: bytes, window: int = WINDOW):
     """The runs of a text's word windows (see ``repeated_passages``), or None if it has none."""
-    words = text.split()
-    if len(words) < window:
+    joined = plain_words(text) + b" "
+    letters = np.frombuffer(joined, np.uint8)
+    at = np.concatenate(([0], np.flatnonzero(letters == 32) + 1))
+    count = len(at) - 1
+    if count < window:
         return None
-    hashes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
-    grams = hashes[:len(words) - GRAM + 1].copy()
+    place = np.arange(len(letters)) - np.repeat(at[:-1], np.diff(at))
+    hashes = scrambled(np.add.reduceat(letters * _FACTORS[place % len(_FACTORS)], at[:-1]))
+    grams = hashes[:count - GRAM + 1]
     for i in range(1, GRAM):
-        grams = scrambled(grams) + hashes[i:len(words) - GRAM + 1 + i]
-    first, end, anchors, again = least_runs(scrambled(grams), window - GRAM + 1)
-    joined = b" ".join(words)
-    at = np.concatenate(([0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)))
-    return first, anchors, again, [
+        grams = scrambled(grams) + hashes[i:count - GRAM + 1 + i]
+    first, end, anchors = least_runs(scrambled(grams), window - GRAM + 1)
+    return first, anchors, np.zeros(len(first), np.uint8), [
         joined[a:z] for a, z in zip(at[first].tolist(), (at[end + window - 1] - 1).tolist())]
 
 
@@ -89,7 +90,10 @@ class FmIndex:
 
     def __init__(self, text: np.ndarray, depth: int):
         rank, size = text.astype(np.int64), 1
+        # For sequences of 1, 2, 4 ... symbols: their number at each place, and where its suffixes begin.
+        self.known = []
         while size <= depth:
+            self.known.append((size, rank, np.concatenate(([0], np.cumsum(np.bincount(rank))))))
             key = rank * (int(rank.max(initial=0)) + 1)
             key[:-size] += rank[size:]
             order = np.argsort(key)
@@ -99,28 +103,38 @@ class FmIndex:
             size *= 2
         self.suffixes = order
         self.matrix = WaveletMatrix(text[order - 1])
-        self.first = np.concatenate(([0], np.cumsum(np.bincount(text))))
+        self.first = self.known[0][2]
 
     def matches(self, text: np.ndarray, ends: np.ndarray, most: int, copied: np.ndarray):
         """Matching statistics: how many symbols up to each of ``ends`` occur elsewhere too, ``most``
         at most, and the intervals of the suffixes that begin with the matches of full length.
 
         ``copied`` marks ends in texts that the index holds once for several documents, where
-        a single suffix is a match already.
+        a single suffix is a match already.  The search goes on from the longest sequence
+        whose interval is known from sorting the suffixes.
         """
-        lengths, place = np.zeros(len(ends), np.int64), np.arange(len(ends))
-        low, high = np.zeros(len(ends), np.int64), np.full(len(ends), len(text))
-        for back in range(most):
-            symbol = text[ends[place] - back]
-            if back:
-                both = self.matrix.count(np.concatenate((symbol, symbol)), np.concatenate((low, high)))
-                low, high = self.first[symbol] + both[:len(low)], self.first[symbol] + both[len(low):]
-            else:
-                low, high = self.first[symbol], self.first[symbol + 1]
-            more = high - low + copied[place] > 1
-            place, low, high = place[more], low[more], high[more]
+        lengths, limit = np.zeros(len(ends), np.int64), np.zeros(len(ends), np.int64)
+        low, high = np.zeros(len(ends), np.int64), np.zeros(len(ends), np.int64)
+        place, longest = np.arange(len(ends)), most
+        for size, rank, first in reversed(self.known):
+            number = rank[ends[place] - size + 1]
+            below, above = first[number], first[number + 1]
+            more = above - below + copied[place] > 1
+            found = place[more]
+            low[found], high[found], lengths[found], limit[found] = below[more], above[more], size, longest
+            place, longest = place[~more], size - 1
+        place = np.flatnonzero(lengths < limit)
+        while len(place):
+            symbol = text[ends[place] - lengths[place]]
+            both = self.matrix.count(np.concatenate((symbol, symbol)), np.concatenate((low[place], high[place])))
+            below, above = self.first[symbol] + both[:len(place)], self.first[symbol] + both[len(place):]
+            more = above - below + copied[place] > 1
+            place = place[more]
+            low[place], high[place] = below[more], above[more]
             lengths[place] += 1
-        return lengths, low, high
+            place = place[lengths[place] < limit[place]]
+        full = lengths == most
+        return lengths, low[full], high[full]
 
 
 def repeated_in(shard: list[Runs], window: int = WINDOW):
@@ -143,12 +157,13 @@ def repeated_in(shard: list[Runs], window: int = WINDOW):
     earliest = np.full(len(number), np.iinfo(np.int64).max)
     np.minimum.at(earliest, of, doc)
 
-    symbols: dict[bytes, int] = {}
-    contents = [c.split() for c in number]
-    size = np.fromiter(map(len, contents), np.int64, len(contents))
+    symbols: dict[bytes, int] = defaultdict(itertools.count(1).__next__)
+    size = np.fromiter((c.count(b" ") for c in number), np.int64, len(number)) + 1
     begin = np.cumsum(size + 1) - size - 1
-    text = np.fromiter((s for words in contents for s in (*(
-        symbols.setdefault(w, len(symbols) + 1) for w in words), 0)), np.int64, int((size + 1).sum()))
+    text = np.zeros(int((size + 1).sum()), np.int64)
+    inside = np.ones(len(text), bool)
+    inside[begin + size] = False
+    text[inside] = np.fromiter(map(symbols.__getitem__, b" ".join(number).split()), np.int64, int(size.sum()))
     index = FmIndex(text, window)
     owner = np.repeat(np.arange(len(size)), size + 1)
     docs = np.append(earliest[owner[index.suffixes]], 0)

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from kestrel.llm import byte_repeats, word_repeats
@@ -80,3 +81,24 @@ def test_repeated_and_missing_ids(spark):
         ("1", False), ("1", True), ("1", True), ("None", False), ("None", True)]
     for remove in (word_repeats.remove_repeated_words, byte_repeats.remove_repeated_bytes):
         assert remove(docs.limit(0)).count() == 0
+
+
+def test_match_lengths_take_few_lookups(monkeypatch):
+    rng, most = random.Random(5), 13
+    text = [rng.randrange(1, 40) for _ in range(1500)]
+    text = np.array(text + [0] + text[200:260] + text[700:712] + [0])
+    ends = np.array([i for i in range(most - 1, len(text)) if 0 not in text[i - most + 1:i + 1]])
+    looked_up, count = [], word_repeats.WaveletMatrix.count
+    monkeypatch.setattr(word_repeats.WaveletMatrix, "count",
+                        lambda self, values, at: looked_up.append(len(at)) or count(self, values, at))
+    lengths, low, high = word_repeats.FmIndex(text, most).matches(text, ends, most, np.zeros(len(ends), bool))
+
+    data = bytes(text.tolist())
+
+    def longest(end):
+        return max(n for n in range(most + 1) if data.find(data[end - n + 1:end + 1], data.find(
+            data[end - n + 1:end + 1]) + 1) >= 0)
+
+    assert lengths.tolist() == [longest(e) for e in ends.tolist()]
+    assert (high - low).tolist() == [2] * int((lengths == most).sum()) and (lengths == most).any()
+    assert sum(looked_up) < 4 * len(ends)
