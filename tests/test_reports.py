@@ -1,6 +1,7 @@
 """Reports against SQL, their own sums and small invented inputs."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,18 @@ def test_episodes_do_not_depend_on_how_the_scan_is_split(spark, sf001):
     assert rows_of(reports.high_episodes(r, bucket_width=50)) == rows_of(reports.high_episodes(r, bucket_width=None))
 
 
+def shuffle_partitions(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan)]
+
+
+def test_large_episode_scans_are_not_left_to_a_few_tasks(spark):
+    readings = spark.range(1000).selectExpr(
+        "id AS seq", "concat('s', id % 7) AS id", "id AS timestamp", "double(id % 90) AS temperature")
+    dealt = shuffle_partitions(reports.high_episodes(readings, bucket_width=100))
+    assert dealt and min(dealt) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_spikes_do_not_depend_on_how_sensors_are_split(spark, sf001):
     r = feed.sensor_readings(spark, sf001, blank_sentinel=False)
     spikes = rows_of(reports.temperature_spikes(r, block_rows=20, bucket_width=3600))
