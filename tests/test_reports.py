@@ -45,6 +45,16 @@ def test_large_episode_scans_are_not_left_to_a_few_tasks(spark):
     assert dealt and min(dealt) > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_many_landing_lines_are_not_left_to_a_few_tasks(spark, scratch):
+    spark.range(50).selectExpr("id AS line_id", "concat('f', id % 3) AS file_name", "int(id div 3 + 1) AS line_no",
+                               "concat('s,', id % 40, ',20.5') AS value").write.parquet(f"{scratch}/reading_lines.parquet")
+    quality = reports.landing_file_quality_job(spark, scratch)
+    dealt = shuffle_partitions(quality)
+    assert dealt and min(dealt) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted((r.file_name, r.lines, r.resent, r.missing) for r in quality.collect()) == [
+        ("f0", 17, 3, 0), ("f1", 17, 4, 0), ("f2", 16, 3, 0)]
+
+
 def test_spikes_do_not_depend_on_how_sensors_are_split(spark, sf001):
     r = feed.sensor_readings(spark, sf001, blank_sentinel=False)
     spikes = rows_of(reports.temperature_spikes(r, block_rows=20, bucket_width=3600))
