@@ -29,6 +29,10 @@ from kestrel.streaming.topic import SENSOR_TOPIC, TEXT_TOPIC
 
 LONGEST = 9223372036854775807
 
+# Parts that lines are dealt into before they are sorted.  Up to 200, Spark writes a shuffle straight
+# to files; with more, it would hold all lines of a file split in memory.
+SORTED_PARTS = 200
+
 
 def _count(condition) -> F.Column:
     return F.count_if(F.coalesce(condition, F.lit(False)))
@@ -167,14 +171,24 @@ def landing_file_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = F.when(invalid, split_fields("value"))
     short = F.coalesce(F.size(fields), F.lit(0)) < 3
     untimed = parse_long(F.try_element_at(fields, F.lit(2))).isNull()
-    files = lines.groupBy("file_name").agg(
+    # 64 line numbers share one row of bits, so a task that scans millions of lines holds few rows.
+    blocks = lines.groupBy("file_name", F.shiftright("line_no", 6).alias("_block")).agg(
         F.count(F.lit(1)).alias("lines"), _count(status == BLANK).alias("blank"),
         _count(invalid & short).alias("short"), _count(invalid & ~short & untimed).alias("bad_timestamp"),
         _count(invalid & ~short & ~untimed).alias("bad_temperature"), _count(status == VALID).alias("readings"),
-        (F.max("line_no") - F.count_distinct("line_no")).cast("bigint").alias("missing"))
+        F.max("line_no").alias("_last"), F.bit_or(F.expr("shiftleft(1L, line_no & 63)")).alias("_seen"))
+    counts = ("lines", "blank", "short", "bad_timestamp", "bad_temperature", "readings")
+    files = blocks.groupBy("file_name").agg(
+        *[F.sum(c).alias(c) for c in counts],
+        (F.max("_last") - F.coalesce(F.sum(F.bit_count("_seen")), F.lit(0))).cast("bigint").alias("missing"))
     # Of equal readings only the first is new: counting these per file needs no join of the lines.
-    firsts = lines.where(status == VALID).groupBy("value").agg(
-        F.min_by("file_name", "line_id").alias("file_name")).groupBy("file_name").agg(F.count(F.lit(1)).alias("_new"))
+    # Finding them sorts the lines, so lines are dealt out first: a file split may hold millions.
+    dealt = lines.select("line_id", "file_name", "value", (status == VALID).alias("_valid")).repartition(
+        SORTED_PARTS, "line_id")
+    # Faulty lines come along: a filter on the status would parse every line once more.
+    firsts = dealt.groupBy("value").agg(
+        F.min_by("file_name", "line_id").alias("file_name"), F.max("_valid").alias("_valid")).groupBy(
+        "file_name").agg(_count(F.col("_valid")).alias("_new"))
     return files.join(firsts, "file_name", "left").select(
         "file_name", "lines", "blank", "short", "bad_timestamp", "bad_temperature", "readings",
         (F.col("readings") - F.coalesce("_new", F.lit(0))).alias("resent"), "missing")

@@ -55,6 +55,18 @@ def test_many_landing_lines_are_not_left_to_a_few_tasks(spark, scratch):
         ("f0", 17, 3, 0), ("f1", 17, 4, 0), ("f2", 16, 3, 0)]
 
 
+def test_landing_lines_are_dealt_out_before_they_are_sorted(spark, scratch):
+    # Made-up lines 1 to 200 of one file, without every 50th; the last one is sent twice.
+    spark.range(1, 201).where("id % 50 > 0 or id = 200").selectExpr(
+        "id AS line_id", "'f' AS file_name", "int(id) AS line_no",
+        "concat('s,', least(id, 199), ',20.5') AS value").write.parquet(f"{scratch}/reading_lines.parquet")
+    quality = reports.landing_file_quality_job(spark, scratch)
+    plan = quality._jdf.queryExecution().executedPlan().toString()
+    sorts = plan[plan.index("SortAggregate"):]
+    assert re.search(r"hashpartitioning\(line_id#\d+L, \d+\)", sorts)
+    assert [(r.lines, r.readings, r.resent, r.missing) for r in quality.collect()] == [(197, 197, 1, 3)]
+
+
 def test_spikes_do_not_depend_on_how_sensors_are_split(spark, sf001):
     r = feed.sensor_readings(spark, sf001, blank_sentinel=False)
     spikes = rows_of(reports.temperature_spikes(r, block_rows=20, bucket_width=3600))
