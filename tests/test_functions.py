@@ -3,6 +3,8 @@ import random
 
 
 from kestrel.functions import double_text, is_blank, split_fields, utf16_length
+from kestrel.functions.numbers import LONG_PATTERN
+from kestrel.operators.ingest import INVALID, tag_lines
 
 
 def java_double_text(x: float) -> str:
@@ -60,3 +62,12 @@ def test_blank_and_utf16_length(spark):
     out = df.select("v", is_blank("v").alias("b"), utf16_length("v").alias("n")).collect()
     assert [r["b"] for r in out] == [True, True, True, False, False, False, False, False, False, True]
     assert [r["n"] for r in out] == [0, 3, 1, 1, 1, 2, 4, 2, 1, 1]
+
+
+def test_filters_on_parsed_lines_do_not_parse_them_again(spark):
+    # Made-up lines: one is valid, one has no time, one does not parse.
+    text = "element_at(array('a,5,1.5', 'b,0,2.5', 'c,x,3.5'), int(id) + 1)"
+    kept = tag_lines(spark.range(3).selectExpr("id line_id", f"{text} value")).where(f"status != '{INVALID}'").where(
+        "timestamp != 0").select("line_id", "id", "timestamp", "temperature")
+    assert [tuple(r) for r in kept.collect()] == [(0, "a", 5, 1.5)]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count(LONG_PATTERN) == 1
