@@ -21,6 +21,7 @@ from kestrel.streaming import topic as tp
 # carries the greatest event time.
 STATE = ("place struct<id:string,start:bigint>, end bigint, on_time bigint, late bigint, greatest bigint")
 _CLOCK = -(1 << 63)
+_COUNTED = ((ON_TIME, "on_time"), (LATE, "late"))
 FIRING = "id string, window_start timestamp, window_end timestamp, fire_partition int, fire_offset long, count long"
 
 
@@ -44,16 +45,20 @@ def allowed_lateness(size: int = 15, slide: int = 5, lateness: int = 60):
         pairs = lateness_pairs(batch, size=size, slide=slide, lateness=lateness).where(F.col("status") != EXPIRED)
         pairs = pairs.select(F.struct("id", F.col("window_start_s").alias("start")).alias("place"),
                              F.col("window_end_s").alias("end"), "status", "arrival")
-        own = pairs.groupBy("place", "end").agg(F.count_if(F.col("status") == ON_TIME).alias("on_time"),
-                                                F.count_if(F.col("status") == LATE).alias("late"))
         clock = batch.agg(F.greatest(F.max("watermark"), F.max(F.when(placeable("timestamp"), F.col("timestamp"))),
                                      F.lit(before).cast("bigint"))).first()[0]
         held = carried.where(F.col("end") + lateness > (_CLOCK if before is None else before))
 
+        # Each window once, with its pairs of this batch and those that it had before.
+        own = pairs.select("place", "end", *[(F.col("status") == s).cast("bigint").alias(n) for s, n in _COUNTED],
+                           F.lit(0).cast("bigint").alias("earlier"), F.lit(True).alias("changed"))
+        kept = held.select("place", "end", "on_time", F.lit(0).cast("bigint").alias("late"),
+                           F.col("late").alias("earlier"), F.lit(False).alias("changed"))
+        windows = own.unionByName(kept).groupBy("place", "end").agg(
+            *[F.sum(c).alias(c) for c in ("on_time", "late", "earlier")], F.max("changed").alias("changed")).persist()
+
         # On-time pairs all come before the reading that reaches their window's end.
-        counts = own.select("place", "end", "on_time").unionByName(held.select("place", "end", "on_time"))
-        counts = counts.groupBy("place", "end").agg(F.sum("on_time").alias("on_time"))
-        due = counts.where((F.col("on_time") > 0) & (F.col("end") <= clock))
+        due = windows.where((F.col("on_time") > 0) & (F.col("end") <= clock))
         if before is not None:
             due = due.where(F.col("end") > before)
         reached = first_reaching(batch, due.select(F.col("end").alias("q")).distinct(), seq="arrival")
@@ -63,17 +68,14 @@ def allowed_lateness(size: int = 15, slide: int = 5, lateness: int = 60):
         so_far = F.count(F.lit(1)).over(Window.partitionBy("place").orderBy("arrival").rowsBetween(
             Window.unboundedPreceding, Window.currentRow))
         again = pairs.where(F.col("status") == LATE).withColumn("so_far", so_far).join(
-            counts.select("place", "on_time"), "place").join(
-            held.select("place", F.col("late").alias("earlier")), "place", "left").select(
+            windows.where(F.col("late") > 0).select("place", "on_time", "earlier"), "place").select(
             "place", "end", F.col("arrival").alias("at"),
-            (F.col("on_time") + F.col("so_far") + F.coalesce("earlier", F.lit(0))).alias("count"))
+            (F.col("on_time") + F.col("earlier") + F.col("so_far")).alias("count"))
 
-        touched = held.drop("greatest").join(own.select("place"), "place", "left_semi")
-        changed = own.unionByName(touched).groupBy("place", "end").agg(
-            F.sum("on_time").alias("on_time"), F.sum("late").alias("late")).withColumn(
-            "greatest", F.lit(None).cast("bigint"))
+        changed = windows.where("changed").select("place", "end", "on_time", (F.col("late") + F.col("earlier")).alias("late"),
+                                                  F.lit(None).cast("bigint").alias("greatest"))
         row = batch.sparkSession.createDataFrame([(("", _CLOCK), None, 0, 0, clock)], STATE)
-        return _firing(first.unionByName(again)), changed.unionByName(row), held
+        return _firing(first.unionByName(again)), changed.unionByName(row), held, windows
 
     return prepare, step
 

@@ -93,7 +93,8 @@ def run_keyed(stream: DataFrame, step, output: str, checkpoint: str, *, key: str
 
     ``rows`` are appended below ``output`` (see ``read_rows``); ``changed`` is written to the
     state, of schema ``state`` (see ``StateTable``).  It may be a function of the rows as they
-    were written.  A third result names the carried rows that are still needed (default: all).
+    were written.  A third result names the carried rows that are still needed (default: all);
+    any further ones are frames that the step persisted, released when the batch is done.
     ``prepare(batch, batch_id, carried)`` may derive the batch's rows first.  With ``reach``,
     readings whose windows of so many seconds have no timestamps go to ``output/set_aside``.
     """
@@ -111,6 +112,7 @@ def run_keyed(stream: DataFrame, step, output: str, checkpoint: str, *, key: str
                 batch = prepare(batch, batch_id, carried).persist()
                 held.append(batch)
             rows, changed, *needed = step(batch, carried)
+            held.extend(needed[1:])
             written = write_attempt(rows, f"{output}/rows/batch_id={batch_id}")
             if callable(changed):
                 changed = changed(spark.read.schema(rows.schema).parquet(written))

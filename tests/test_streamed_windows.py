@@ -11,6 +11,7 @@ from kestrel.operators import lateness
 from kestrel.plans import jobs
 from kestrel.streaming import arrival, closing, firings, keyed, partitions
 from kestrel.streaming import jobs as sj
+from kestrel.streaming import topic as tp
 from tests.conftest import data_root, rows_of
 from tests.test_streamed_functions import in_three_runs
 
@@ -36,6 +37,26 @@ def test_late_firings_equal_the_batch_query(spark, scratch):
     assert len(want) > r.count() and state.count() < len(want)
 
 
+def test_late_firings_count_the_windows_of_a_batch_once(spark, scratch):
+    # Made-up readings; what the step keeps for its results is released with the batch.
+    prepare, step = firings.allowed_lateness()
+    made = []
+
+    def watched(batch, carried):
+        rows, changed, held, *kept = step(batch, carried)
+        made.extend(kept)
+        assert [df.is_cached for df in kept] == [True]
+        return rows, changed, held, *kept
+
+    spark.createDataFrame([(i, 7 * i) for i in range(20)], "o long, s long").selectExpr(
+        "'sensor-readings' topic", "0 kafka_partition", "o kafka_offset", "timestamp_seconds(s) msg_ts",
+        "cast(null as binary) msg_key", "cast(concat('a,', s, ',1.0') as binary) value").write.parquet(f"{scratch}/src")
+    readings = tp.readings(sj.TopicSource(export_path=f"{scratch}/src").records(spark, tp.SENSOR_TOPIC))
+    keyed.run_keyed(readings, watched, f"{scratch}/out", f"{scratch}/ck", key="place", state=firings.STATE, prepare=prepare)
+    assert sum(r["count"] for r in firings.firings(spark, f"{scratch}/out").collect()) == 60
+    assert [df.is_cached for df in made] == [False]
+
+
 def test_windows_of_arrival_time_close_by_the_clock(spark, scratch):
     # Made-up readings and ticks of a clock that the test sets.
     def at(name, rows, schema):
