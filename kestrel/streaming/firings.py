@@ -26,7 +26,8 @@ FIRING = "id string, window_start timestamp, window_end timestamp, fire_partitio
 
 
 def _greatest(carried: DataFrame) -> int | None:
-    return carried.agg(F.max("greatest")).first()[0]  # one number for the whole stream
+    clock = carried.where(F.col("place.start") == _CLOCK)  # by its key, so that other rows need not be read
+    return clock.agg(F.max("greatest")).first()[0]  # one number for the whole stream
 
 
 def _firing(rows: DataFrame) -> DataFrame:
@@ -37,8 +38,12 @@ def _firing(rows: DataFrame) -> DataFrame:
 
 def allowed_lateness(size: int = 15, slide: int = 5, lateness: int = 60):
     """``prepare`` and ``step`` for ``run_keyed``: the firings of every batch."""
+    def may_fire(watermark):
+        return F.col("end") + lateness > (_CLOCK if watermark is None else watermark)
+
     def prepare(batch, batch_id, carried):
-        return keyed.in_arrival_order(batch, _greatest(carried))
+        ordered = keyed.in_arrival_order(batch.drop("temperature"), _greatest(carried))
+        return ordered.select("id", "timestamp", "arrival", "watermark")
 
     def step(batch, carried):
         before = _greatest(carried)
@@ -47,7 +52,7 @@ def allowed_lateness(size: int = 15, slide: int = 5, lateness: int = 60):
                              F.col("window_end_s").alias("end"), "status", "arrival")
         clock = batch.agg(F.greatest(F.max("watermark"), F.max(F.when(placeable("timestamp"), F.col("timestamp"))),
                                      F.lit(before).cast("bigint"))).first()[0]
-        held = carried.where(F.col("end") + lateness > (_CLOCK if before is None else before))
+        held = carried.where(may_fire(before))
 
         # Each window once, with its pairs of this batch and those that it had before.
         own = pairs.select("place", "end", *[(F.col("status") == s).cast("bigint").alias(n) for s, n in _COUNTED],
@@ -72,10 +77,12 @@ def allowed_lateness(size: int = 15, slide: int = 5, lateness: int = 60):
             "place", "end", F.col("arrival").alias("at"),
             (F.col("on_time") + F.col("earlier") + F.col("so_far")).alias("count"))
 
-        changed = windows.where("changed").select("place", "end", "on_time", (F.col("late") + F.col("earlier")).alias("late"),
-                                                  F.lit(None).cast("bigint").alias("greatest"))
+        # Windows whose lateness has passed by the end of the batch never fire again, so they are not kept.
+        changed = windows.where(F.col("changed") & may_fire(clock)).select(
+            "place", "end", "on_time", (F.col("late") + F.col("earlier")).alias("late"),
+            F.lit(None).cast("bigint").alias("greatest"))
         row = batch.sparkSession.createDataFrame([(("", _CLOCK), None, 0, 0, clock)], STATE)
-        return _firing(first.unionByName(again)), changed.unionByName(row), held, windows
+        return _firing(first.unionByName(again)), changed.unionByName(row), held.where(may_fire(clock)), windows
 
     return prepare, step
 

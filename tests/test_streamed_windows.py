@@ -23,13 +23,18 @@ def numbered(spark, folder):
                                  "id string, timestamp long, temperature double, msg_ts timestamp")
 
 
-def test_late_firings_equal_the_batch_query(spark, scratch):
-    d = os.path.join(data_root(), "sf0.001")
-    r = numbered(spark, d).persist()
+def batch_firings(r):
+    """The rows of the firing stream for ``numbered`` readings, from the batch operator."""
     place = r.select(F.col("seq").alias("fire_seq"), F.col("kafka_partition").alias("fire_partition"),
                      F.col("kafka_offset").alias("fire_offset"))
-    want = rows_of(lateness.allowed_lateness_firings(r).join(place, "fire_seq", "left").select(
+    return rows_of(lateness.allowed_lateness_firings(r).join(place, "fire_seq", "left").select(
         "id", "window_start", "window_end", "fire_partition", "fire_offset", "count"))
+
+
+def test_late_firings_equal_the_batch_query(spark, scratch):
+    d = os.path.join(data_root(), "sf0.001")
+    r = numbered(spark, d).persist()
+    want = batch_firings(r)
     assert rows_of(firings.window_allowed_lateness_stream(spark, d)) == want
     out = in_three_runs(spark, d, scratch, firings.run_allowed_lateness)
     assert rows_of(firings.firings(spark, out)) == want
@@ -57,6 +62,23 @@ def test_late_firings_count_the_windows_of_a_batch_once(spark, scratch):
     assert [df.is_cached for df in made] == [False]
 
 
+def test_windows_that_cannot_fire_again_are_not_kept(spark, scratch):
+    # Made-up values, one list a batch: repeated, late, blank and missing ones, and a time outside the calendar.
+    early = [f"a,{1000 + 7 * i},1.0" for i in range(20)]
+    for n, values in enumerate([[*early, "", f"a,{1 << 62},1.0", early[-1]], ["a,1090,2.0", None, ",1100,2.0", "a,1300,2.0"]]):
+        spark.createDataFrame([(n * 100 + i, v) for i, v in enumerate(values)], "o long, v string").selectExpr(
+            "'sensor-readings' topic", "0 kafka_partition", "o kafka_offset", "timestamp_seconds(o) msg_ts",
+            "cast(null as binary) msg_key", "cast(v as binary) value").coalesce(1).write.mode("append").parquet(
+                f"{scratch}/reading_messages.parquet")
+        firings.run_allowed_lateness(spark, sj.export_source(scratch), f"{scratch}/out", f"{scratch}/ck")
+        assert rows_of(firings.firings(spark, f"{scratch}/out")) == batch_firings(numbered(spark, scratch))
+        kept = keyed.StateTable(spark, f"{scratch}/out/state", "place", firings.STATE).before(n + 1)
+        newest = [1133, 1300][n]
+        own = kept.where("end is not null and on_time + late > 0").collect()
+        assert {r.place.start for r in own if r.end + 60 > newest} == set(range([1060, 1290][n], newest + 1, 5))
+        assert n or all(r.end + 60 > newest for r in own)
+
+
 def test_windows_of_arrival_time_close_by_the_clock(spark, scratch):
     # Made-up readings and ticks of a clock that the test sets.
     def at(name, rows, schema):
