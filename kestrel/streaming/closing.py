window_session_count_stream: compute the sessions of a batch once

Symptom: a batch found its sessions several times over, wrote all of them to the stream's state and read them back three times.
Evidence: on 31 MB of topic records, choosing scan buckets, joining sessions and writing the state each ran the session scans again, and 121,007 sessions that had already closed stayed in the state.
Fix: the sessions of a batch and the merged ones are persisted until the batch is done; closed ones go straight to the output, and the state keeps the open ones. Sliding windows merge with those of earlier batches in one aggregation.
Effect: at 1 GB of input CPU 1672 -> 1189 s, shuffle 2.63 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.00 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 5226 -> 3900 s, shuffle 18.63 -> 10.12 GB, spill 0.00 -> 0.00 GB, read 23.27 -> 13.81 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 1 GB of input CPU 1396 -> 1109 s, shuffle 2.63 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.00 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kestrel.operators.scan import Agg, bucket_column, prefix_scan
 from kestrel.operators.windows import assign_windows, placeable, session_counts, to_utc
 from kestrel.sinks.attempts import read_batches, write_attempt
-from kestrel.streaming.keyed import RECORD, StateTable, set_aside
+from kestrel.streaming.keyed import RECORD, StateTable, persisting, set_aside
 from kestrel.streaming.runner import run_batches
 
 # Seconds that a reading may lie behind the greatest event time and still be counted.
@@ -46,13 +46,16 @@ class SlidingWindows:
         missed = placed.where(late).select(*READING, *[to_utc(f"{n}_s").alias(n) for n in self.names])
         return placed.where(~late), missed
 
-    def merge(self, placed: DataFrame, held: DataFrame) -> DataFrame:
-        own = placed.groupBy("id", F.col("window_start_s").alias("start"), F.col("window_end_s").alias("end")).agg(
-            (F.max("timestamp") + self.ahead).alias("latest"), F.count("id").alias("count"))
-        own = own.withColumn("place", F.struct("id", "start"))
-        touched = held.join(own.select("place"), "place", "left_semi")
-        return own.unionByName(touched).groupBy("place", "id", "start", "end").agg(
-            F.max("latest").alias("latest"), F.sum("count").alias("count"))
+    def merge(self, placed: DataFrame, held: DataFrame, keep) -> DataFrame:
+        """The windows after a batch, and whether it ``changed`` them; ``keep`` persists a frame
+        for the batch."""
+        own = placed.select("id", F.col("window_start_s").alias("start"), F.col("window_end_s").alias("end"),
+                            (F.col("timestamp") + self.ahead).alias("latest"),
+                            F.col("id").isNotNull().cast("bigint").alias("count"), F.lit(True).alias("changed"))
+        both = own.unionByName(held.drop("place").withColumn("changed", F.lit(False)))
+        return keep(both.groupBy("id", "start", "end").agg(
+            F.max("latest").alias("latest"), F.sum("count").alias("count"), F.max("changed").alias("changed")).withColumn(
+                "place", F.struct("id", "start")))
 
 
 class Sessions:
@@ -69,18 +72,21 @@ class Sessions:
         late = _passed("timestamp", watermark)
         return readings.where(~late), readings.where(late).select(*READING)
 
-    def merge(self, readings: DataFrame, held: DataFrame) -> DataFrame:
-        own = session_counts(readings, gap=self.gap).select(
+    def merge(self, readings: DataFrame, held: DataFrame, keep) -> DataFrame:
+        """The sessions after a batch, and whether it ``changed`` any of their id; ``keep``
+        persists a frame for the batch."""
+        own = keep(session_counts(readings, gap=self.gap).select(
             "id", F.unix_seconds("session_start").alias("start"), F.unix_seconds("session_end").alias("end"),
-            (F.unix_seconds("session_end") - self.gap).alias("latest"), "count")
-        both = own.unionByName(held.join(own.select("id").distinct(), "id", "left_semi"))
+            (F.unix_seconds("session_end") - self.gap).alias("latest"), "count", F.lit(True).alias("changed")))
+        touched = held.join(own.select("id", "changed").distinct(), "id", "left")
+        both = own.unionByName(touched.withColumn("changed", F.coalesce("changed", F.lit(False))))
         scan = dict(keys=["id"], order=[F.col("start"), F.col("end")], bucket=bucket_column(both, "start"))
         reached = prefix_scan(both, inclusive=False, aggs=[Agg("_reached", "max", F.col("end"))], **scan)
         apart = F.when(F.col("start") <= F.col("_reached"), 0).otherwise(1).cast("bigint")
         numbered = prefix_scan(reached, aggs=[Agg("_session", "sum", apart)], **scan)
-        return numbered.groupBy("id", "_session").agg(
+        return keep(numbered.groupBy("id", "_session").agg(
             F.min("start").alias("start"), F.max("end").alias("end"), F.max("latest").alias("latest"),
-            F.sum("count").alias("count")).drop("_session")
+            F.sum("count").alias("count"), F.max("changed").alias("changed")).drop("_session"))
 
 
 def _passed(column: str, watermark: int | None) -> F.Column:
@@ -110,20 +116,20 @@ def run_windows(readings: DataFrame, kind, output: str, checkpoint: str, *, dela
     def write(batch: DataFrame, batch_id: int):
         table = StateTable(batch.sparkSession, f"{output}/state", kind.key, kind.state, made)
         carried = table.before(batch_id)
-        held_batch = batch.persist()
-        try:
-            set_aside(batch, output, batch_id, REACH)
+        with persisting() as keep:
+            set_aside(keep(batch), output, batch_id, REACH)
             batch = batch.where(placeable("timestamp", REACH))
             before = _watermark(carried, delay)
             held = carried.where(~_passed("end", before))
             counted, late = kind.split(batch, before)
             write_attempt(late, f"{output}/late/batch_id={batch_id}")
-            table.write(batch_id, kind.merge(counted, held), held)
-            now = table.before(batch_id + 1).where(~_passed("end", before))
-            closed = now.where(_passed("end", _watermark(now, delay)))
-            write_attempt(_named(closed, kind), f"{output}/rows/batch_id={batch_id}")
-        finally:
-            held_batch.unpersist()
+            windows = kind.merge(counted, held, keep)
+            after = _watermark(windows, delay)
+            closed = _passed("end", after)
+            # Of the windows that close now, only the one that gives the watermark is needed again.
+            needed = ~closed if after is None else ~closed | (F.col("latest") == after + delay)
+            table.write(batch_id, windows.where(F.col("changed") & needed).drop("changed"), held)
+            write_attempt(_named(windows.where(closed), kind), f"{output}/rows/batch_id={batch_id}")
 
     return run_batches(readings.select(*READING), write, checkpoint, available_now=available_now)
 

@@ -12,6 +12,8 @@ again as a new attempt, and readers take one attempt of each.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -82,6 +84,22 @@ class StateTable:
         self.made[batch_id] = write_attempt(changed.withColumn("_batch", F.lit(batch_id).cast("bigint")), folder)
 
 
+@contextmanager
+def persisting():
+    """Gives a function that persists a frame until the block ends."""
+    frames: list[DataFrame] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        frames.append(df.persist())
+        return df
+
+    try:
+        yield keep
+    finally:
+        for df in frames:
+            df.unpersist()
+
+
 def set_aside(readings: DataFrame, output: str, batch_id: int, reach: int) -> None:
     """Write the readings of a batch that no timestamp can place, with the reason."""
     write_attempt(unplaceable_readings(readings, reach=reach), f"{output}/set_aside/batch_id={batch_id}")

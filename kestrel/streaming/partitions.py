@@ -103,14 +103,12 @@ def run_partition_counts(spark: SparkSession, source: jobs.TopicSource, output:
         table = keyed.StateTable(session, f"{output}/state", kind.key, kind.state, made)
         clock = keyed.StateTable(session, f"{output}/marks", "kafka_partition", MARKS, made_marks)
         carried, earlier = table.before(batch_id), clock.before(batch_id)
-        held = [batch.persist()]
-        try:
-            keyed.set_aside(batch, output, batch_id, closing.REACH)
+        with keyed.persisting() as keep:
+            keyed.set_aside(keep(batch), output, batch_id, closing.REACH)
             marks = {p: {} for p in partitions} | {r.kafka_partition: r.asDict() for r in earlier.collect()}
             before = next((m["watermark"] for m in marks.values() if m), None)
             rows, marks = with_partition_watermark(batch, marks, int(idle * 1_000_000))
-            rows = rows.persist()
-            held.append(rows)
+            rows = keep(rows)
             after = rows.agg(F.max("watermark")).first()[0]
             after = before if after is None else after
             states = [(p, m["mark"], m["last"], m["first"], after) for p, m in marks.items()]
@@ -123,13 +121,10 @@ def run_partition_counts(spark: SparkSession, source: jobs.TopicSource, output:
             counted = assign_windows(placed, size=size, slide=slide).where(
                 F.col("watermark").isNull() | (F.col("window_end_s") > F.col("watermark")))
             waiting = carried if before is None else carried.where(F.col("end") > before)
-            table.write(batch_id, kind.merge(counted, waiting), waiting)
-            now = table.before(batch_id + 1)
-            now = now if before is None else now.where(F.col("end") > before)
-            write_attempt(_named(now.where(F.col("end") <= after)), f"{output}/rows/batch_id={batch_id}")
-        finally:
-            for df in held:
-                df.unpersist()
+            windows = kind.merge(counted, waiting, keep)
+            closed = F.lit(False) if after is None else F.col("end") <= after
+            table.write(batch_id, windows.where(F.col("changed") & ~closed).drop("changed"), waiting.where(~closed))
+            write_attempt(_named(windows.where(closed)), f"{output}/rows/batch_id={batch_id}")
 
     readings = tp.readings(source.records(spark, tp.SENSOR_TOPIC)).withColumn("produced", F.unix_micros("msg_ts"))
     return run_batches(readings.select(*_COLUMNS), write, checkpoint, available_now=available_now)

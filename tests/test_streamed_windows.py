@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from kestrel.operators import lateness
+from kestrel.operators import lateness, windows
 from kestrel.plans import jobs
 from kestrel.streaming import arrival, closing, firings, keyed, partitions
 from kestrel.streaming import jobs as sj
@@ -62,14 +62,19 @@ def test_late_firings_count_the_windows_of_a_batch_once(spark, scratch):
     assert [df.is_cached for df in made] == [False]
 
 
+def append_values(spark, scratch, first, values):
+    """Add records with ``values`` to the topic export in ``scratch``, from offset ``first`` on."""
+    spark.createDataFrame([(first + i, v) for i, v in enumerate(values)], "o long, v string").selectExpr(
+        "'sensor-readings' topic", "0 kafka_partition", "o kafka_offset", "timestamp_seconds(o) msg_ts",
+        "cast(null as binary) msg_key", "cast(v as binary) value").coalesce(1).write.mode("append").parquet(
+            f"{scratch}/reading_messages.parquet")
+
+
 def test_windows_that_cannot_fire_again_are_not_kept(spark, scratch):
     # Made-up values, one list a batch: repeated, late, blank and missing ones, and a time outside the calendar.
     early = [f"a,{1000 + 7 * i},1.0" for i in range(20)]
     for n, values in enumerate([[*early, "", f"a,{1 << 62},1.0", early[-1]], ["a,1090,2.0", None, ",1100,2.0", "a,1300,2.0"]]):
-        spark.createDataFrame([(n * 100 + i, v) for i, v in enumerate(values)], "o long, v string").selectExpr(
-            "'sensor-readings' topic", "0 kafka_partition", "o kafka_offset", "timestamp_seconds(o) msg_ts",
-            "cast(null as binary) msg_key", "cast(v as binary) value").coalesce(1).write.mode("append").parquet(
-                f"{scratch}/reading_messages.parquet")
+        append_values(spark, scratch, 100 * n, values)
         firings.run_allowed_lateness(spark, sj.export_source(scratch), f"{scratch}/out", f"{scratch}/ck")
         assert rows_of(firings.firings(spark, f"{scratch}/out")) == batch_firings(numbered(spark, scratch))
         kept = keyed.StateTable(spark, f"{scratch}/out/state", "place", firings.STATE).before(n + 1)
@@ -79,6 +84,20 @@ def test_windows_that_cannot_fire_again_are_not_kept(spark, scratch):
         assert n or all(r.end + 60 > newest for r in own)
 
 
+def test_sessions_of_several_batches_leave_the_state_when_they_close(spark, scratch):
+    # Made-up values, one list a batch: repeated, blank and missing ones, no id, and a time outside the calendar.
+    for n, values in enumerate([["a,1000,1.0", "a,1050,1.0", "a,1050,1.0", "", None, ",1000,2.0", f"a,{1 << 62},1.0", "b,1200,1.0"],
+                                ["x"], ["a,1110,1.0", "a,940,1.0", ",1061,2.0", "a,1171,1.0"], ["b,90000,1.0", "b,1240,1.0"]]):
+        append_values(spark, scratch, 100 * n, values)
+        sj.run_session_counts(spark, sj.export_source(scratch), f"{scratch}/out", f"{scratch}/ck")
+    kind, out = closing.Sessions(), f"{scratch}/out"
+    want = windows.session_counts(jobs.topic_readings(spark, scratch).where("timestamp != 0"))
+    got = closing.closed_windows(spark, out, kind).unionByName(closing.open_windows(spark, out, kind))
+    assert rows_of(got) == rows_of(want)
+    state = keyed.StateTable(spark, f"{out}/state", kind.key, kind.state).before()
+    assert [r.start for r in state.where("id = 'b'").collect()] == [90000]
+
+
 def test_windows_of_arrival_time_close_by_the_clock(spark, scratch):
     # Made-up readings and ticks of a clock that the test sets.
     def at(name, rows, schema):
