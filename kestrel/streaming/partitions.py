@@ -51,14 +51,16 @@ def least_marks(partition: np.ndarray, time: np.ndarray, produced: np.ndarray, m
     return least, known & active_any
 
 
-def with_partition_watermark(readings: DataFrame, marks: dict[int, dict], idle: int) -> tuple[DataFrame, dict[int, dict]]:
+def with_partition_watermark(readings: DataFrame, marks: dict[int, dict], idle: int,
+                             keep) -> tuple[DataFrame, dict[int, dict]]:
     """``readings`` (with ``produced``) and the ``watermark`` before each, and the marks after them.
 
     ``marks`` maps every partition to the row that earlier batches left, or to an empty one.
-    Readings are cut into spans of production time that tasks go through in order; the driver
-    holds one row for each span and partition.
+    Readings are cut into spans of production time that tasks go through in order, once; the
+    driver holds one row for each span and partition.  ``keep`` persists a frame for the batch.
     """
-    spanned = readings.withColumn("span", F.coalesce(global_bucket(readings, "produced", None), F.lit(0)).cast("bigint"))
+    bucket = global_bucket(readings, "produced", None)  # None without readings
+    spanned = readings.withColumn("span", F.lit(0).cast("bigint") if bucket is None else F.coalesce(bucket, F.lit(0)))
     time = F.when(placeable("timestamp"), F.col("timestamp")).otherwise(_NONE)
     totals = spanned.groupBy("span", "kafka_partition").agg(
         F.max(time).alias("mark"), F.max("produced").alias("last"), F.min("produced").alias("first")).collect()
@@ -77,14 +79,17 @@ def with_partition_watermark(readings: DataFrame, marks: dict[int, dict], idle:
         table = table.sort_by([(c, "ascending") for c in ("produced", "kafka_partition", "kafka_offset")])
         least, known = least_marks(table["kafka_partition"].to_numpy(), table["time"].to_numpy(),
                                    table["produced"].to_numpy(), start[key[0].as_py()], first, idle)
-        return table.select(_COLUMNS).append_column("least", pa.array(least, mask=~known))
-
-    fields = ", ".join(f"{c} {readings.schema[c].dataType.simpleString()}" for c in _COLUMNS)
-    swept = spanned.withColumn("time", time).groupBy("span").applyInArrow(sweep, f"{fields}, least bigint")
+        reached = np.maximum.accumulate(np.where(known, least, _NONE))
+        return table.select([*closing.READING, "span"]).append_column("reached", pa.array(reached, mask=reached == _NONE))
+
+    fields = ", ".join(f"{c} {readings.schema[c].dataType.simpleString()}" for c in closing.READING)
+    swept = keep(spanned.withColumn("time", time).groupBy("span").applyInArrow(sweep, f"{fields}, span bigint, reached bigint"))
+    spans = swept.groupBy("span").agg(F.max("reached").alias("last"))
+    earlier = keep(prefix_scan(spans, keys=[], order=[F.col("span")], inclusive=False,
+                               aggs=[Agg("earlier", "max", F.col("last"))]).select("span", "earlier"))
     before = next((m["watermark"] for m in marks.values() if m), None)
-    rows = prefix_scan(swept, keys=[], order=[F.col("produced"), *[F.col(c) for c in jobs.RECORD]],
-                       bucket=global_bucket(readings, "produced", None), aggs=[Agg("watermark", "max", F.col("least"))])
-    rows = rows.drop("least").withColumn("watermark", F.greatest("watermark", F.lit(before).cast("bigint")))
+    watermark = F.greatest("reached", "earlier", F.lit(before).cast("bigint")).alias("watermark")
+    rows = swept.join(F.broadcast(earlier), "span").select(*closing.READING, watermark)
     return rows, {p: {"mark": m, "last": last, "first": first} for p, (m, last) in held.items()}
 
 
@@ -107,8 +112,7 @@ def run_partition_counts(spark: SparkSession, source: jobs.TopicSource, output:
             keyed.set_aside(keep(batch), output, batch_id, closing.REACH)
             marks = {p: {} for p in partitions} | {r.kafka_partition: r.asDict() for r in earlier.collect()}
             before = next((m["watermark"] for m in marks.values() if m), None)
-            rows, marks = with_partition_watermark(batch, marks, int(idle * 1_000_000))
-            rows = keep(rows)
+            rows, marks = with_partition_watermark(batch, marks, int(idle * 1_000_000), keep)
             after = rows.agg(F.max("watermark")).first()[0]
             after = before if after is None else after
             states = [(p, m["mark"], m["last"], m["first"], after) for p, m in marks.items()]

@@ -195,3 +195,18 @@ def test_slowest_partition_of_the_topic(spark):
     want, _ = counts_by_slowest_partition([(r.kafka_partition, r.msg_ts.timestamp(), r.id, r.timestamp) for r in rows])
     got = partitions.window_partition_watermark_stream(spark, d).collect()
     assert {(r.id, int(r.window_start.timestamp())): r["count"] for r in got} == want
+
+
+def test_the_slowest_partition_keeps_only_open_windows(spark, scratch):
+    # Made-up values, one list a batch: blank, missing and repeated ones, no id, and a batch without a reading.
+    for n, values in enumerate([["a,1000,1.0", "a,1007,1.0", "", None, ",1001,2.0", "a,1100,1.0", "a,1100,1.0"], ["x"],
+                                ["a,1090,1.0", "a,1091,1.0", "a,1200,1.0", "a,1000,1.0"]]):
+        append_values(spark, scratch, 100 * n, values)
+        partitions.run_partition_counts(spark, sj.export_source(scratch), f"{scratch}/out", f"{scratch}/ck", partitions=[0])
+        rows = numbered(spark, scratch).orderBy("seq").collect()
+        want, _ = counts_by_slowest_partition([(0, r.msg_ts.timestamp(), r.id, r.timestamp) for r in rows])
+        got = partitions.counted_windows(spark, f"{scratch}/out").collect()
+        assert {(r.id, int(r.window_start.timestamp())): r["count"] for r in got} == want and len(got) == len(want)
+        if n == 0:
+            state = keyed.StateTable(spark, f"{scratch}/out/state", "place", closing.SlidingWindows.state).before()
+            assert min(r.end for r in state.collect()) > 1100
